@@ -1,0 +1,67 @@
+"""Small file operations through Hadoop's file system API, so that they work wherever Spark can read and write."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+
+def _resolve(spark: SparkSession, path: str):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to the folder ran to its end."""
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    file_system, hadoop_path = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or []]
+
+
+def create_temporary(spark: SparkSession, folder: str) -> None:
+    """Create a new folder that is removed when the application ends. An existing folder is never taken over."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    if file_system.exists(hadoop_path):
+        raise FileExistsError(folder)
+    file_system.mkdirs(hadoop_path)
+    file_system.deleteOnExit(hadoop_path)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Store a short note."""
+    file_system, hadoop_path = _resolve(spark, path)
+    stream = file_system.create(hadoop_path, True)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a note stored by ``write_text``."""
+    file_system, hadoop_path = _resolve(spark, path)
+    stream = file_system.open(hadoop_path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the names, sizes and times of all files under the paths. No file's content is read."""
+    present = [path for path in paths if exists(spark, path)]
+    if not present:
+        return "no files"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(present)
+    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{count} files, {digest}"

@@ -1,0 +1,44 @@
+"""Working space in the cluster's shared checkpoint folder, where data outlives the loss of any executor."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wardlake.sources import folders
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="wardlake-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder on shared storage that lasts as long as the application."""
+    folder = f"{shared_root(spark)}/wardlake-{purpose}-{uuid.uuid4().hex}"
+    folders.create_temporary(spark, folder)
+    return folder
+
+
+def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute the rows once, store them and read them back, which cuts their lineage.
+
+    Parquet is used rather than ``checkpoint()`` because later steps can then prune columns, and because joins are
+    planned from the stored size instead of an estimate that grows with every iteration.
+    """
+    spark = df.sparkSession
+    path = f"{scratch_folder(spark, 'stage')}/rows"
+    df.write.parquet(path, partitionBy=partition_by)
+    stored = spark.read.schema(df.schema).parquet(path)
+    return stored.select(*df.columns) if partition_by else stored
