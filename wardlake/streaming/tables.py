@@ -1,0 +1,65 @@
+"""A stored table that a stream keeps current by key."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from wardlake.model import LONG
+from wardlake.operators.frames import latest_row, small_frame
+from wardlake.sources import folders
+
+
+@dataclass(frozen=True)
+class UpsertTable:
+    """The newest row of each key, kept in Parquet at a cost that follows the batch and not the table.
+
+    Every micro-batch stores the rows that it changed in a folder of its own, and reading takes each key from the
+    last batch that has it. A batch that is repeated after a stop overwrites its own folder, so nothing is doubled.
+    Every ``snapshot_every``-th batch stores all rows; older folders are not read after that, and may be expired.
+    """
+
+    spark: SparkSession
+    folder: str
+    schema: StructType
+    keys: Sequence[str]
+    snapshot_every: int = 20
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Store one micro-batch's rows, at most one for each key. Fit for ``foreachBatch``."""
+        if batch_id % self.snapshot_every:
+            rows.write.parquet(f"{self.folder}/kind=changes/batch={batch_id}", mode="overwrite")
+            return
+        if earlier := self._live_batches(before=batch_id):
+            stamped = rows.selectExpr("*", f"{batch_id}L AS batch")
+            rows = self._newest(self._load(earlier, rows.sparkSession).unionByName(stamped))
+        rows.write.parquet(f"{self.folder}/kind=snapshot/batch={batch_id}", mode="overwrite")
+
+    def read(self) -> DataFrame:
+        """The current rows. A batch that is still being written, or was cut off, is not seen."""
+        batches = self._live_batches()
+        if not batches:
+            return small_frame(self.spark, [], self.schema)
+        rows = self._load(batches, self.spark)
+        return self._newest(rows) if len(batches) > 1 else rows.drop("batch")
+
+    def _live_batches(self, before: float = float("inf")) -> list[str]:
+        """The complete batch folders from the last snapshot on."""
+        complete = [path.removesuffix("/_SUCCESS") for path in folders.matching(self.spark, f"{self.folder}/*/*/_SUCCESS")]
+        live = []
+        for batch_id, path in sorted(((int(path.rpartition("=")[2]), path) for path in complete), reverse=True):
+            if batch_id < before:
+                live.append(path)
+                if path.endswith(f"kind=snapshot/batch={batch_id}"):
+                    break
+        return live
+
+    def _load(self, batches: list[str], spark: SparkSession) -> DataFrame:
+        reader = spark.read.schema(StructType(self.schema.fields[:]).add("batch", LONG)).option("basePath", self.folder)
+        return reader.parquet(*batches).select(*self.schema.names, "batch")
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return latest_row(rows, self.keys, ["batch"]).drop("batch")
