@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.text import is_missing, label
 from wardlake.operators.frames import small_frame
-from wardlake.operators.skew import lookup, shuffle_partitions
+from wardlake.operators.sizing import shuffle_partitions
+from wardlake.operators.skew import lookup
 from wardlake.sources.extract import Extract
 from wardlake.sources.scratch import materialize
 

@@ -19,9 +19,9 @@ def courses(appointments: DataFrame) -> DataFrame:
     """
     rows = appointments.filter(is_known("appointment_id")).select(F.col("appointment_id").alias("node"), "follow_up_of")
     visits = rows.select("node").distinct()
-    references = rows.filter(is_known("follow_up_of")).distinct()
+    references = rows.filter(is_known("follow_up_of"))
     parents = (
-        lookup(references, visits.toDF("follow_up_of"), "follow_up_of", "left_semi")
+        lookup(references.distinct(), visits.toDF("follow_up_of"), "follow_up_of", "left_semi", sized_by=references)
         .groupBy("node")
         .agg(F.min("follow_up_of").alias("parent"))
     )
@@ -40,7 +40,7 @@ def handovers(appointments: DataFrame) -> DataFrame:
     rows = appointments.filter(is_known("appointment_id") & is_known("doctor_id"))
     earlier = rows.select(F.col("appointment_id").alias("follow_up_of"), F.col("doctor_id").alias("source"))
     later = rows.filter(is_known("follow_up_of")).select("appointment_id", "follow_up_of", F.col("doctor_id").alias("target"))
-    linked = lookup(later.distinct(), earlier.distinct(), "follow_up_of", "inner")
+    linked = lookup(later.distinct(), earlier.distinct(), "follow_up_of", "inner", sized_by=later)
     return count_ids(linked.filter(F.col("source") != F.col("target")), ["source", "target"], "appointment_id", "weight")
 
 

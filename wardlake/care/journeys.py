@@ -25,7 +25,7 @@ def return_visits(appointments: DataFrame, within_days: int = 30) -> DataFrame:
     next_day = F.lead("appointment_date").over(Window.partitionBy("patient_id").orderBy("appointment_date"))
     gaps = visits.select(*day).distinct().withColumn("gap", F.datediff(next_day, "appointment_date"))
     return (
-        lookup(visits, gaps.filter(F.col("gap") <= within_days), day)
+        lookup(visits, gaps.filter(F.col("gap") <= within_days), day, sized_by=appointments)
         .groupBy("reason", month_start("appointment_date").alias("visit_month"))
         .agg(
             F.count("*").alias("visits"),
@@ -86,7 +86,7 @@ def funnel(appointments: DataFrame, treatments: DataFrame, billing: DataFrame) -
     # ``settled`` is null where there is no bill, and aggregates skip nulls.
     bills = billing.groupBy("treatment_id").agg(F.bool_and(is_paid()).alias("settled"))
     given = (
-        lookup(treatments.select("appointment_id", "treatment_id").distinct(), bills, "treatment_id")
+        lookup(treatments.select("appointment_id", "treatment_id").distinct(), bills, "treatment_id", sized_by=treatments)
         .groupBy("appointment_id")
         .agg(F.lit(True).alias("treated"), F.bool_and("settled").alias("settled"))
     )

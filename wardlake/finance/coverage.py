@@ -9,7 +9,8 @@ from wardlake.model import INT, LONG, TEXT, TIMESTAMP, schema_of
 from wardlake.operators.cleansing import standardize
 from wardlake.operators.frames import latest_row
 from wardlake.operators.ordering import OrderedGroups
-from wardlake.operators.skew import lookup, scan_tasks
+from wardlake.operators.sizing import fitting_tasks
+from wardlake.operators.skew import lookup
 from wardlake.sources.extract import Extract
 from wardlake.sources.feeds import arrival_batches
 from wardlake.sources.partitioned import PartitionedTable
@@ -36,13 +37,17 @@ def mark_periods(changes: DataFrame) -> DataFrame:
 
     ``changes`` holds all changes of the patients concerned, one for each patient and moment.
     """
-    timelines = OrderedGroups(changes, ["patient_id"], ["changed_at"])
-    compared = timelines.sliding(changes, 1, lambda window: {"before": F.lag("insurance_provider").over(window)})
+    timelines = OrderedGroups.of(changes, ["patient_id"], ["changed_at"])
+    compared = timelines.sliding(1, lambda window: {"before": F.lag("insurance_provider").over(window)})
     restates = F.col("insurance_provider").eqNullSafe(F.col("before"))
-    openings = compared.filter(~restates)
-    ended = timelines.sliding(openings, 1, lambda window: {"valid_to": F.lead("changed_at").over(window)})
-    periods = timelines.numbered(ended, "version").withColumn("version", F.col("version").cast(INT))
-    return periods.unionByName(compared.filter(restates), allowMissingColumns=True).drop("before")
+    periods = (
+        compared.where(~restates)
+        .numbered("version")
+        .sliding(1, lambda window: {"valid_to": F.lead("changed_at").over(window)})
+        .rows()
+        .withColumn("version", F.col("version").cast(INT))
+    )
+    return periods.unionByName(compared.where(restates).rows(), allowMissingColumns=True).drop("before")
 
 
 class CoverageHistory:
@@ -85,7 +90,7 @@ class CoverageHistory:
 def coverage_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the coverage feed into a stored history, one year of arrivals at a time, and return the periods."""
     changes = Extract(spark, data_dir).raw("coverage_changes")
-    history = CoverageHistory(spark, f"{scratch_folder(spark, 'coverage')}/history", buckets=scan_tasks(changes))
+    history = CoverageHistory(spark, f"{scratch_folder(spark, 'coverage')}/history", buckets=fitting_tasks(changes))
     for batch in arrival_batches(changes, "year"):
         history.merge(batch)
     return history.periods()

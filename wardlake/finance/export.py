@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.dates import UNDATED
 from wardlake.functions.measures import money_total
-from wardlake.model import SOURCES
 from wardlake.operators.frames import least_row
 from wardlake.operators.skew import lookup
+from wardlake.plans.silver import SilverTables
 from wardlake.sources.extract import Extract
 from wardlake.sources.partitioned import PartitionedTable
 from wardlake.sources.scratch import materialize, scratch_folder
@@ -22,26 +20,30 @@ TREATMENT_COLUMNS = ["appointment_id", "treatment_type"]
 APPOINTMENT_COLUMNS = ["patient_id", "doctor_id", "appointment_date"]
 
 
-def billing_facts(silver: Mapping[str, DataFrame]) -> DataFrame:
+def billing_facts(bills: DataFrame, silver: SilverTables) -> DataFrame:
     """Each bill with its treatment, appointment, insurer and department.
 
     Where an id repeats, its least row stands for it, so no bill is multiplied. A broken reference leaves the columns
     beyond it null. Parents are resolved from the top down, so the bills, the largest table, are joined only once.
     """
-    insurers = silver["patients"].groupBy("patient_id").agg(F.min("insurance_provider").alias("insurance_provider"))
-    departments = silver["doctors"].groupBy("doctor_id").agg(F.min("hospital_branch").alias("department"))
-    visits = least_row(silver["appointments"], ["appointment_id"], APPOINTMENT_COLUMNS)
-    visits = lookup(lookup(visits, departments, "doctor_id"), insurers, "patient_id")
-    treatments = lookup(least_row(silver["treatments"], ["treatment_id"], TREATMENT_COLUMNS), visits, "appointment_id")
-    facts = lookup(silver["billing"].select(*BILL_COLUMNS, "treatment_id"), treatments, "treatment_id")
+    insurers = least_row(silver.values("patients"), ["patient_id"], ["insurance_provider"])
+    departments = least_row(silver.values("doctors"), ["doctor_id"], ["hospital_branch"]).toDF("doctor_id", "department")
+    appointments, treatments = silver.values("appointments"), silver.values("treatments")
+
+    visits = least_row(appointments, ["appointment_id"], APPOINTMENT_COLUMNS)
+    visits = lookup(visits, departments, "doctor_id", sized_by=appointments)
+    visits = lookup(visits, insurers, "patient_id", sized_by=appointments)
+    given = least_row(treatments, ["treatment_id"], TREATMENT_COLUMNS)
+    given = lookup(given, visits, "appointment_id", sized_by=treatments)
+    facts = lookup(bills, given, "treatment_id")
     return facts.select(*BILL_COLUMNS, *TREATMENT_COLUMNS, *APPOINTMENT_COLUMNS, "insurance_provider", "department")
 
 
-def export_facts(silver: Mapping[str, DataFrame], folder: str) -> DataFrame:
+def export_facts(silver: SilverTables, folder: str) -> DataFrame:
     """Replace the export in ``folder``, divided by year, and return it once its rows and total match the bills'."""
-    bills = materialize(silver["billing"].select(*BILL_COLUMNS, "treatment_id"))
+    bills = materialize(silver.rows("billing").select(*BILL_COLUMNS, "treatment_id"))
     year = F.coalesce(F.year("bill_date").cast("string"), F.lit(UNDATED))
-    facts = billing_facts({**silver, "billing": bills}).withColumn("bill_year", year)
+    facts = billing_facts(bills, silver).withColumn("bill_year", year)
     export = PartitionedTable(facts.sparkSession, folder, facts.schema, "bill_year")
     export.replace_all(facts)
 
@@ -54,6 +56,5 @@ def export_facts(silver: Mapping[str, DataFrame], folder: str) -> DataFrame:
 
 def billing_fact_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the wide billing facts, verify them against silver billing, and return them as read back."""
-    extract = Extract(spark, data_dir)
-    silver = {source.name: extract.standardized(source.name) for source in SOURCES} | {"billing": extract.silver("billing")}
+    silver = SilverTables.cleansed(Extract(spark, data_dir))
     return export_facts(silver, f"{scratch_folder(spark, 'export')}/billing_facts")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -45,15 +43,16 @@ def repeated_charges(billing: DataFrame, within_days: int = 7) -> DataFrame:
     usable = F.col("bill_date").isNotNull() & (F.col("amount") > 0) & is_known("bill_id") & is_known("treatment_id")
     bills = materialize(least_row(billing.filter(usable), ["bill_id"], ["bill_date", "treatment_id", "amount"]))
 
-    def predecessor(window: WindowSpec) -> Mapping[str, Column]:
+    def predecessor(window: WindowSpec) -> dict[str, Column]:
         return {
             "earlier_bill_id": F.lag("bill_id").over(window),
             "days_apart": F.datediff("bill_date", F.lag("bill_date").over(window)),
         }
 
     return (
-        OrderedGroups(bills, ["treatment_id", "amount"], ["bill_date", "bill_id"])
-        .sliding(bills, 1, predecessor)
+        OrderedGroups.of(bills, ["treatment_id", "amount"], ["bill_date", "bill_id"])
+        .sliding(1, predecessor)
+        .rows()
         .filter(F.col("days_apart") <= within_days)
         .select("bill_id", "treatment_id", "amount", "bill_date", "earlier_bill_id", "days_apart")
     )

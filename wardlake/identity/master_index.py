@@ -22,18 +22,18 @@ MOST_HOLDERS = 20
 
 def shared_values(patients: DataFrame, columns: Sequence[str], most_holders: int = MOST_HOLDERS) -> DataFrame:
     """The values that several ids hold, placeholders aside: ``field``, ``value``, ``patient_id`` and ``first_holder``."""
-    held = (
+    entered = (
         patients.select("patient_id", *(label(name).alias(name) for name in columns))
         .unpivot("patient_id", list(columns), "field", "value")
         .filter(F.col("value") != "")
-        .distinct()
     )
+    held = entered.distinct()
     shared = (
         held.groupBy("field", "value")
         .agg(F.count("*").alias("holders"), F.min("patient_id").alias("first_holder"))
         .filter(F.col("holders").between(2, most_holders))
     )
-    return lookup(held, shared.drop("holders"), ["field", "value"], "inner")
+    return lookup(held, shared.drop("holders"), ["field", "value"], "inner", sized_by=entered)
 
 
 def master_index(raw_patients: DataFrame) -> DataFrame:

@@ -43,7 +43,8 @@ def traced_bills(silver: Mapping[str, DataFrame]) -> DataFrame:
     )
     net_amounts = bills.groupBy("treatment_id").agg(money_total("amount").alias("net_billed"))
     billed = latest_row(treatments, ["treatment_id"], ["cost"]).join(net_amounts, "treatment_id")
-    context = lookup(billed, latest_row(visits, ["appointment_id"], ["completed"]), "appointment_id")
+    visits = latest_row(visits, ["appointment_id"], ["completed"])
+    context = lookup(billed, visits, "appointment_id", sized_by=treatments)
     return lookup(bills.filter(F.col("amount") > 0), context, "treatment_id").fillna({"treatment_type": "unknown"})
 
 

@@ -45,11 +45,11 @@ class CostModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_cost``, which is always positive."""
-        rows = rows.withColumn("predicted_cost", F.exp(F.lit(self.base)))
+        predicted = rows.withColumn("predicted_cost", F.exp(F.lit(self.base)))
         for factor, effects in self.effects.items():
-            adjusted = F.col("predicted_cost") * F.exp(or_zero("effect"))
-            rows = lookup(rows, effects, factor).withColumn("predicted_cost", adjusted).drop("effect")
-        return rows
+            adjusted = {"predicted_cost": F.col("predicted_cost") * F.exp(or_zero("effect"))}
+            predicted = lookup(predicted, effects, factor, sized_by=rows).withColumns(adjusted).drop("effect")
+        return predicted
 
 
 def impute_costs(treatments: DataFrame, doctors: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def impute_costs(treatments: DataFrame, doctors: DataFrame) -> DataFrame:
     # Where the type is missing, the doctor's field is the best hint at what was done.
     kind = F.when(is_known("treatment_type"), F.lower("treatment_type"))
     rows = materialize(
-        lookup(unique.filter(cost >= 0), attributes, "doctor_id").select(
+        lookup(unique.filter(cost >= 0), attributes, "doctor_id", sized_by=treatments).select(
             "treatment_id",
             F.when(cost == 0, "missing").when(F.col("treatment_id").endswith("0"), "holdout").alias("role"),
             cost,

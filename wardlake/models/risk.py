@@ -111,7 +111,8 @@ def train_and_score(
 def no_show_risk(appointments: DataFrame, patients: DataFrame, folder: str, cutoff: date = TRAINING_ENDS) -> DataFrame:
     """The risk that each appointment from the cutoff on is missed. Ids with conflicting rows are left out."""
     outcome = F.when(has_label("status", "no-show"), 1).when(has_label("status", "completed"), 0)
-    examples = unambiguous_rows(appointments, "appointment_id").withColumns({"label": outcome, "day": F.col("appointment_date")})
+    examples = unambiguous_rows(appointments.drop("doctor_id", "duration_minutes"), "appointment_id")
+    examples = examples.withColumns({"label": outcome, "day": F.col("appointment_date")})
     days_ahead = F.datediff("day", F.col("booked_at").cast("date"))
     features = {
         "weeks_ahead": F.when(days_ahead >= 0, F.least(days_ahead, F.lit(120)) / 7),
@@ -159,7 +160,7 @@ def _with_patient(examples: DataFrame, patients: DataFrame) -> DataFrame:
     attributes = patients.groupBy("patient_id").agg(
         F.min(F.lower("insurance_provider")).alias("insurer"), F.max("date_of_birth").alias("date_of_birth")
     )
-    return lookup(examples.dropna(subset=["label", "day"]), attributes, "patient_id")
+    return lookup(materialize(examples.dropna(subset=["label", "day"])), attributes, "patient_id")
 
 
 def _patient_features() -> dict[str, Column]:

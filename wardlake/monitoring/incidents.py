@@ -27,8 +27,9 @@ def volume_anomalies(audit: DataFrame, history: int = 7, tolerance: Decimal = De
     landed, baseline = F.col("landing_record_count"), F.col("baseline")
     finding = F.when(landed < baseline * (1 - tolerance), "drop").when(landed > baseline * (1 + tolerance), "spike")
     return (
-        OrderedGroups(loads, ["table_name"], RUN_ORDER)
-        .sliding(loads, history, previous_counts)
+        OrderedGroups.of(loads, ["table_name"], RUN_ORDER)
+        .sliding(history, previous_counts)
+        .rows()
         .filter(F.size("previous") == history)
         .select(*loads.columns, F.get(F.sort_array("previous"), history // 2).alias("baseline"))
         .withColumn("finding", finding)
@@ -39,9 +40,14 @@ def volume_anomalies(audit: DataFrame, history: int = 7, tolerance: Decimal = De
 def failure_streaks(audit: DataFrame) -> DataFrame:
     """One incident for each unbroken series of a source's failed runs, with the time at which it recovered."""
     runs = audit.select("table_name", *RUN_ORDER, has_failed().alias("failed")).distinct()
-    groups = OrderedGroups(runs, ["table_name"], RUN_ORDER)
-    followed = groups.sliding(runs, 1, lambda window: {"next_at": F.lead("run_timestamp").over(window)})
-    failures = groups.numbered(groups.numbered(followed, "run_no").filter("failed"), "failure_no")
+    failures = (
+        OrderedGroups.of(runs, ["table_name"], RUN_ORDER)
+        .numbered("run_no")
+        .sliding(1, lambda window: {"next_at": F.lead("run_timestamp").over(window)})
+        .where(F.col("failed"))
+        .numbered("failure_no")
+        .rows()
+    )
     # Within a streak both numbers rise together, so their difference names the streak.
     return (
         failures.groupBy("table_name", (F.col("run_no") - F.col("failure_no")).alias("streak"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.frames import zero_fill
-from wardlake.operators.skew import lookup
+from wardlake.operators.skew import key_hash, lookup
 from wardlake.sources.scratch import materialize
 
 
@@ -36,7 +36,7 @@ def unambiguous_rows(df: DataFrame, key: str) -> DataFrame:
     return grouped.filter(F.col("rows") == 1).select(key, "only.*")
 
 
-def attach_totals(members: DataFrame, key: str, *totals: DataFrame) -> DataFrame:
+def attach_totals(members: DataFrame, key: str, *totals: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
     """Give every member row the metrics of its key from each frame of totals, or zeros where a frame lacks the key.
 
     Each frame has one row for each key, so facts of different kinds cannot multiply each other.
@@ -44,28 +44,32 @@ def attach_totals(members: DataFrame, key: str, *totals: DataFrame) -> DataFrame
     combined = totals[0]
     for more in totals[1:]:
         combined = combined.join(more, key, "full")
-    return zero_fill(lookup(members, combined, key), [name for name in combined.columns if name != key])
+    metrics = [name for name in combined.columns if name != key]
+    return zero_fill(lookup(members, combined, key, sized_by=sized_by), metrics)
 
 
 def surplus_paths(items: DataFrame, owners: DataFrame, item: str, link: str, owner: str) -> DataFrame:
     """For each owner, how many too many its distinct items come to when they are added up link by link.
 
-    ``items`` holds (item, link) pairs and ``owners`` (link, owner) pairs. Counting distinct items over their join
-    would pair every item of a link with every owner of it, and a placeholder link has a great many of both. Adding up
-    each link's count is linear, and is wrong only for items with several links; ``surplus`` corrects for those.
+    ``items`` holds (item, link) pairs and ``owners`` (link, owner) pairs, in which copies do not matter. Counting
+    distinct items over their join would pair every item of a link with every owner of it, and a placeholder link has
+    a great many of both. Adding up each link's count is linear, and is wrong only for items with several links;
+    ``surplus`` corrects for those.
 
     Even those items are not expanded along their most shared link: for the owners that their other links reach, one
     more lookup tells whether they hold that link too.
     """
-    repeated = items.groupBy(item).count().filter(F.col("count") > 1).select(item)
-    paths = materialize(lookup(items.select(item, link), repeated, item, "left_semi").distinct())
-    pairs = materialize(lookup(owners.select(link, owner), paths.select(link).distinct(), link, "left_semi").distinct())
+    hashed = items.select(item, link, key_hash([item]).alias("item_hash"))
+    repeated = materialize(hashed.groupBy("item_hash").count().filter(F.col("count") > 1).drop("count"))
+    paths = materialize(lookup(hashed, repeated, "item_hash", "left_semi").select(item, link).distinct())
+    pairs = lookup(owners.select(link, owner), paths.select(link).distinct(), link, "left_semi", sized_by=owners)
+    pairs = materialize(pairs.distinct())
 
     widths = lookup(paths, pairs.groupBy(link).agg(F.count("*").alias("owners")), link, "inner")
     widest = widths.groupBy(item).agg(F.max(F.struct("owners", link))[link].alias("widest"))
     narrow_paths = lookup(paths, widest, item, "inner").filter(F.col(link) != F.col("widest"))
     reached = (
-        lookup(narrow_paths, pairs, link, "inner")
+        lookup(narrow_paths, pairs, link, "inner", sized_by=paths)
         .groupBy(owner, item, "widest")
         .agg(F.count("*").alias("paths"))
         .groupBy(owner, F.col("widest").alias(link))

@@ -27,14 +27,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of each link on to that node's own least neighbour."""
-    least = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least")).toDF("low", "least")
+    least = links.groupBy("high").agg(F.min("low")).toDF("low", "least")
     return lookup(links, least, "low").select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and all its lower neighbours, to the least of them."""
     least = links.groupBy("high").agg(F.min("low").alias("least"))
-    moved = lookup(links.distinct(), least, "high").filter(F.col("low") != F.col("least")).select("low", "least")
+    moved = lookup(links, least, "high").filter(F.col("low") != F.col("least")).select("low", "least")
     return moved.union(least).toDF("high", "low").distinct()
 
 

@@ -7,13 +7,14 @@ the groups that are not.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardlake.functions.measures import any_of
 from wardlake.operators.frames import small_frame
-from wardlake.operators.skew import KEY_HASH, hot_keys, key_hash
+from wardlake.operators.skew import hot_keys, key_hash
 from wardlake.sources.scratch import materialize
 
 _RANGE, _ROW, _SHIFT, _POSITION, _BLOCK = "_range", "_row", "_shift", "_position", "_block"
@@ -81,54 +82,69 @@ def exact_quantiles(
     )
 
 
+@dataclass(frozen=True)
 class OrderedGroups:
     """Window calculations over groups of which a few may be huge.
 
-    Creating this counts the groups of ``df`` once. Its methods then take ``df`` or any subset of its rows. Ordinary
-    groups go through an ordinary window; the rows of hot groups are sorted across tasks. ``order`` must be unique
-    within a group.
+    Ordinary groups go through an ordinary window. The rows of hot groups are numbered across tasks instead, and
+    worked on in blocks of ``block_rows``. Start with ``of``, chain the calculations, and end with ``rows``.
     """
 
-    def __init__(self, df: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int = 10_000):
-        self._keys, self._order, self._block_rows = list(keys), list(order), block_rows
-        self._window = Window.partitionBy(*keys).orderBy(*order)
-        self._hot = [row[KEY_HASH] for row in hot_keys(df, keys).collect()]
-
-    def sliding(self, df: DataFrame, reach: int, columns: Callable[[WindowSpec], Mapping[str, Column]]) -> DataFrame:
+    keys: list[str]
+    order: list[str]
+    ordinary: DataFrame
+    hot: DataFrame | None
+    block_rows: int
+
+    @classmethod
+    def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int = 10_000) -> OrderedGroups:
+        """Look for hot groups, which takes one pass over the rows. ``order`` must be unique within a group."""
+        hashes = list(hot_keys(df, keys))
+        is_hot = key_hash(keys).isin(hashes)
+        parts = (df.filter(~is_hot), df.filter(is_hot)) if hashes else (df, None)
+        return cls(list(keys), list(order), *parts, block_rows)
+
+    def sliding(self, reach: int, columns: Callable[[WindowSpec], dict[str, Column]]) -> OrderedGroups:
         """Add window columns that look at most ``reach`` rows back or ahead, such as ``lag`` or a moving median."""
 
+        def block(offset: int) -> Column:
+            return F.floor((F.col(_POSITION) + offset) / max(self.block_rows, reach))
+
         def in_blocks(rows: DataFrame) -> DataFrame:
             # A row near the edge of its block also serves as context in the block next to it.
-            def block(offset: int) -> Column:
-                return F.floor((F.col(_POSITION) + offset) / max(self._block_rows, reach))
-
             blocks = F.array_distinct(F.array(block(-reach), block(0), block(reach)))
-            window = Window.partitionBy(_BLOCK, *self._keys).orderBy(_POSITION)
-            with_context = self._positioned(rows).withColumn(_BLOCK, F.explode(blocks))
-            computed = with_context.withColumns(dict(columns(window)))
-            return computed.filter(F.col(_BLOCK) == block(0)).drop(_BLOCK, _POSITION)
+            window = Window.partitionBy(_BLOCK, *self.keys).orderBy(_POSITION)
+            computed = rows.withColumn(_BLOCK, F.explode(blocks)).withColumns(columns(window))
+            return computed.filter(F.col(_BLOCK) == block(0)).drop(_BLOCK)
 
-        return self._apply(df, columns(self._window), in_blocks)
+        return self._with(columns, in_blocks)
 
-    def numbered(self, df: DataFrame, name: str) -> DataFrame:
+    def numbered(self, name: str) -> OrderedGroups:
         """Add each row's number within its group, from 1."""
 
         def from_group_start(rows: DataFrame) -> DataFrame:
-            positioned = self._positioned(rows).withColumn(_BLOCK, F.struct(*self._keys))
-            starts = positioned.groupBy(_BLOCK).agg(F.min(_POSITION).alias(_SHIFT))
-            number = F.col(_POSITION) - F.col(_SHIFT) + 1
-            # There is one start for each hot group, so no more of them than shuffle partitions.
-            return positioned.join(F.broadcast(starts), _BLOCK).select(*rows.columns, number.alias(name))
-
-        return self._apply(df, {name: F.row_number().over(self._window).cast("long")}, from_group_start)
-
-    def _positioned(self, rows: DataFrame) -> DataFrame:
-        return number_rows(rows, self._keys + self._order, _POSITION)
-
-    def _apply(
-        self, df: DataFrame, windowed: Mapping[str, Column], across_tasks: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        if not self._hot:
-            return df.withColumns(dict(windowed))
-        is_hot = key_hash(self._keys).isin(self._hot)
-        return df.filter(~is_hot).withColumns(dict(windowed)).unionByName(across_tasks(df.filter(is_hot)))
+            grouped = rows.withColumn(_BLOCK, F.struct(*self.keys))
+            # There is one start for each hot group, so no more of them than there are shuffle partitions.
+            starts = F.broadcast(grouped.groupBy(_BLOCK).agg(F.min(_POSITION).alias(_SHIFT)))
+            return grouped.join(starts, _BLOCK).select(*rows.columns, (F.col(_POSITION) - F.col(_SHIFT) + 1).alias(name))
+
+        return self._with(lambda window: {name: F.row_number().over(window).cast("long")}, from_group_start)
+
+    def where(self, condition: Column) -> OrderedGroups:
+        """Keep some rows; later calculations see only those."""
+        hot = None if self.hot is None else self.hot.filter(condition).drop(_POSITION)
+        return replace(self, ordinary=self.ordinary.filter(condition), hot=hot)
+
+    def rows(self) -> DataFrame:
+        """All rows, with the columns that were added."""
+        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot.drop(_POSITION))
+
+    def _with(
+        self, columns: Callable[[WindowSpec], dict[str, Column]], by_position: Callable[[DataFrame], DataFrame]
+    ) -> OrderedGroups:
+        ordinary = self.ordinary.withColumns(columns(Window.partitionBy(*self.keys).orderBy(*self.order)))
+        if self.hot is None:
+            return replace(self, ordinary=ordinary)
+        is_numbered = _POSITION in self.hot.columns
+        numbered = self.hot if is_numbered else number_rows(self.hot, self.keys + self.order, _POSITION)
+        return replace(self, ordinary=ordinary, hot=by_position(numbered))

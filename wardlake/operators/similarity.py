@@ -15,7 +15,7 @@ MAX_EDITS = 2
 
 # How many segments the texts of a block are cut into, by the most texts that the block holds. More segments give more
 # signatures for each text, but each keeps more of the text and so meets fewer strangers.
-SEGMENTS_BY_BLOCK_SIZE = ((16, 2), (2_000, 4))
+SEGMENTS_BY_BLOCK_SIZE = ((48, 2), (10_000, 4), (1_000_000, 6))
 SEGMENTS_IN_LARGER_BLOCKS = 8
 
 
@@ -38,12 +38,13 @@ def near_pairs(texts: DataFrame, block: str, text: str) -> DataFrame:
     signed = (
         materialize(lookup(texts.select(block, text), blocks, block, "inner"))
         .join(F.broadcast(masks), "segments")
-        .withColumn("signature", _signature(F.col(text)))
+        .withColumn("signature", F.xxhash64(block, _signature(F.col(text))))
     )
     probes = signed.select(block, "signature", F.col(text).alias("probe"))
     index = signed.filter((F.col("growth_1") == 0) & (F.col("growth_2") == 0)).select(block, "signature", text)
+    # Both sides come straight from a shuffle, so Spark's adaptive skew join can split a crowded signature.
     return (
-        lookup(probes, index, [block, "signature"], "inner")
+        probes.join(index, ["signature", block])
         .select(
             block,
             F.least("probe", text).alias("text_a"),

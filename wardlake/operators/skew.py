@@ -4,41 +4,30 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.text import column
+from wardlake.operators.frames import small_frame
+from wardlake.operators.sizing import is_small, shuffle_partitions
 
 HOT_KEY_ROWS_SETTING = "spark.wardlake.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 20_000
+DEFAULT_HOT_KEY_ROWS = 50_000
 
-# A stream's hot keys cannot be counted beforehand, so all its keys are dealt over this many slices.
-STREAM_SLICES = 16
-
-KEY_HASH = "_key_hash"
-_SLICES = "_slices"
-_SLICE = "_slice"
-
-
-def input_bytes(df: DataFrame) -> int:
-    """The size of everything the frame reads, according to Spark's statistics. No job runs."""
-    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
-
-
-def is_small(df: DataFrame) -> bool:
-    """Whether the frame's input is within the size that the session is willing to broadcast."""
-    return input_bytes(df) <= _settings(df).autoBroadcastJoinThreshold()
+# Key sizes are estimated from a sample in which a key that is just hot has about this many rows.
+SAMPLED_ROWS_OF_HOT_KEY = 100
 
+# Slices land on partitions by hash, so there are several for each task's worth of rows to even that out.
+SLICES_PER_TASK = 4
 
-def shuffle_partitions(df: DataFrame) -> int:
-    return _settings(df).numShufflePartitions()
+# A stream's hot keys cannot be counted beforehand, so all its keys are dealt over this many slices.
+STREAM_SLICES = 16
 
+_KEY_HASH, _SLICES, _SLICE = "_key_hash", "_slices", "_slice"
 
-def scan_tasks(df: DataFrame) -> int:
-    """A fitting number of tasks for the frame's input: one for every few megabytes, up to the shuffle partitions."""
-    return max(1, min(shuffle_partitions(df), math.ceil(input_bytes(df) / _settings(df).filesOpenCostInBytes())))
+_measured: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], dict[int, int]]] = WeakKeyDictionary()
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -46,54 +35,59 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*map(column, keys))
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The hashes of the keys with more than ``spark.wardlake.hotKeyRows`` rows, and how many tasks each deserves.
+def hot_keys(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The hashes of the keys with more than about ``spark.wardlake.hotKeyRows`` rows, each with its due of slices.
 
-    Only as many keys are listed as there are shuffle partitions, which makes the list safe to broadcast. No more are
-    needed: any further key holds less than one partition's even share of the rows.
+    This only steers how work is spread, never what is computed, so an estimate will do, and a frame is measured once.
+    At most as many keys are returned as there are shuffle partitions. No more are needed: any further key holds less
+    than one partition's even share of the rows.
     """
-    limit = int(df.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    partitions = shuffle_partitions(df)
-    sizes = df.groupBy(key_hash(keys).alias(KEY_HASH)).count()
-    return (
-        sizes.filter(F.col("count") > limit)
-        .orderBy(F.desc("count"), KEY_HASH)
-        .limit(partitions)
-        .select(KEY_HASH, F.least(F.ceil(F.col("count") / limit), F.lit(4 * partitions)).alias(_SLICES))
-    )
-
-
-def lookup(facts: DataFrame, parents: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+    known = _measured.setdefault(df, {})
+    if tuple(keys) not in known:
+        hot_rows = int(df.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        threshold, partitions = min(hot_rows, SAMPLED_ROWS_OF_HOT_KEY), shuffle_partitions(df)
+        sizes = df.sample(threshold / hot_rows, seed=0).groupBy(key_hash(keys)).count()
+        largest = sizes.filter(F.col("count") > threshold).orderBy(F.desc("count")).take(partitions)
+        known[tuple(keys)] = {key: SLICES_PER_TASK * min(math.ceil(n / threshold), partitions) for key, n in largest}
+    return known[tuple(keys)]
+
+
+def lookup(
+    facts: DataFrame, parents: DataFrame, on: str | Sequence[str], how: str = "left", sized_by: DataFrame | None = None
+) -> DataFrame:
     """``facts.join(parents, on, how)`` for facts in which one key may hold a large part of all rows.
 
-    If either side is small, this is the plain join. Otherwise the facts of each hot key are dealt over several slices
-    and only that key's parent rows are repeated for each. Spark's adaptive skew join cannot stand in for this, as it
-    does not apply when a side has just been aggregated by the join key, and parents usually have been.
+    If either side is small, or no key is hot, this is the plain join. Otherwise the facts of each hot key are dealt
+    over several slices, and only that key's parent rows are repeated for each. Spark's adaptive skew join cannot stand
+    in for this: it does not apply when a side has just been aggregated by the join key, as parents usually have.
 
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Both sides must give their keys the same types.
+    Looking for hot keys takes one pass over the facts, at once. If they are costly to compute, give as ``sized_by``
+    the stored rows that they come from. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated parent rows")
     if any(facts.schema[key].dataType != parents.schema[key].dataType for key in keys):
-        raise TypeError(f"the two sides give {', '.join(keys)} different types")
-    if is_small(parents) or (not facts.isStreaming and is_small(facts)):
-        return facts.join(parents, keys, how)
+        raise TypeError(f"the two sides give {', '.join(keys)} different types, which hash differently")
 
-    hot = None if facts.isStreaming else F.broadcast(hot_keys(facts, keys))
+    if is_small(parents):
+        return facts.join(parents, keys, how)
+    if facts.isStreaming:
+        return _sliced_join(*(df.withColumn(_SLICES, F.lit(STREAM_SLICES)) for df in (facts, parents)), keys, how)
+    hot = {} if is_small(facts) else hot_keys(facts if sized_by is None else sized_by, keys)
+    if not hot:
+        return facts.join(parents, keys, how)
+    slices = F.broadcast(small_frame(facts.sparkSession, hot.items(), f"{_KEY_HASH} long, {_SLICES} int"))
+    sides = (df.withColumn(_KEY_HASH, key_hash(keys)).join(slices, _KEY_HASH, "left") for df in (facts, parents))
+    return _sliced_join(*(side.drop(_KEY_HASH) for side in sides), keys, how)
 
-    def sliced(side: DataFrame, slice_number: Column) -> DataFrame:
-        if hot is None:
-            marked = side.withColumn(_SLICES, F.lit(STREAM_SLICES).cast("long"))
-        else:
-            marked = side.withColumn(KEY_HASH, key_hash(keys)).join(hot, KEY_HASH, "left")
-        return marked.withColumn(_SLICE, slice_number).drop(KEY_HASH, _SLICES)
 
+def _sliced_join(facts: DataFrame, parents: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join two sides that both carry their key's number of slices, null meaning one."""
     slices = F.coalesce(_SLICES, F.lit(1))
-    dealt = sliced(facts, F.pmod(key_hash(facts.columns), slices))
-    repeated = sliced(parents, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return dealt.join(repeated, [*keys, _SLICE], how).drop(_SLICE)
-
-
-def _settings(df: DataFrame):
-    return df.sparkSession._jsparkSession.sessionState().conf()
+    # A hash of the row, unlike a random number, sends it to the same slice if its task has to run again.
+    dealt = facts.withColumn(_SLICE, F.pmod(key_hash(facts.columns), slices).cast("int"))
+    repeated = parents.withColumn(_SLICE, F.explode(F.sequence(F.lit(0), slices - 1)))
+    # Leading with a hash also speeds up the join's sort, since ids tend to begin alike.
+    dealt, repeated = (df.withColumn(_SLICE, key_hash([*keys, _SLICE])).drop(_SLICES) for df in (dealt, repeated))
+    return dealt.join(repeated, [_SLICE, *keys], how).drop(_SLICE)

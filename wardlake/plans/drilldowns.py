@@ -11,28 +11,36 @@ from wardlake.operators.aggregates import attach_totals, count_ids
 from wardlake.operators.cleansing import count_copies
 from wardlake.operators.skew import lookup
 from wardlake.plans.marts import billed_totals, cost_statistics, doctor_labels, patient_labels
+from wardlake.plans.silver import SilverTables
 from wardlake.sources.extract import Extract
 
 LARGEST_BILLS = 7
 
 
-def credit_treatments(treatments: DataFrame, appointments: DataFrame) -> DataFrame:
-    """Each treatment row with every patient and doctor that the marts credit it to, and along how many ``paths``.
+def credit_treatments(silver: SilverTables) -> DataFrame:
+    """Each treatment row with the number of ``paths`` along which the marts count it, and the patient they lead to.
 
-    A treatment without an appointment stays, with nulls.
+    An appointment id can repeat with different patients. The least and the greatest of them are then shown, so that a
+    placeholder id cannot multiply the rows. A treatment without an appointment stays, with nulls.
     """
-    visits = count_copies(appointments.select("appointment_id", "patient_id", "doctor_id"), "paths")
-    return lookup(treatments.select("appointment_id", "treatment_id", "cost"), visits, "appointment_id")
-
+    visits = silver.rows("appointments").groupBy("appointment_id").agg(
+        F.count("*").alias("paths"),
+        F.min("patient_id").alias("first_patient_id"),
+        F.max("patient_id").alias("last_patient_id"),
+    )
+    treatments = silver.rows("treatments").select("appointment_id", "treatment_id", "cost")
+    return lookup(treatments, visits, "appointment_id", sized_by=silver.values("treatments"))
 
-def credit_bills(billing: DataFrame, treatments: DataFrame, appointments: DataFrame) -> DataFrame:
-    """Each bill row with every patient that the marts credit it to, and along how many ``paths``.
 
-    A bill that reaches no patient stays, with nulls.
-    """
-    credited = credit_treatments(treatments, appointments).dropna(subset=["paths"])
-    patients = credited.groupBy("treatment_id", "patient_id").agg(F.sum("paths").alias("paths"))
-    return lookup(billing.select("treatment_id", "bill_id", "amount"), patients, "treatment_id")
+def credit_bills(silver: SilverTables) -> DataFrame:
+    """The same for each bill row, followed through its treatment."""
+    treatments = credit_treatments(silver).groupBy("treatment_id").agg(
+        F.sum("paths").alias("paths"),
+        F.min("first_patient_id").alias("first_patient_id"),
+        F.max("last_patient_id").alias("last_patient_id"),
+    )
+    bills = silver.rows("billing").select("treatment_id", "bill_id", "amount")
+    return lookup(bills, treatments, "treatment_id", sized_by=silver.values("billing"))
 
 
 def patient_directory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,13 +54,13 @@ def doctor_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def credited_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Treatments with the patient and doctor of their appointment."""
-    return credit_treatments(*map(Extract(spark, data_dir).silver, ("treatments", "appointments")))
+    """Treatments with the patient of their appointment."""
+    return credit_treatments(SilverTables.cleansed(Extract(spark, data_dir)))
 
 
 def credited_bills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bills with the patient of their treatment's appointment."""
-    return credit_bills(*map(Extract(spark, data_dir).silver, ("billing", "treatments", "appointments")))
+    return credit_bills(SilverTables.cleansed(Extract(spark, data_dir)))
 
 
 def patient_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

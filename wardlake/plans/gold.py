@@ -10,10 +10,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.functions.measures import count_total
-from wardlake.model import APPOINTMENTS, BILLING, DOCTORS, PATIENTS, TREATMENTS, Source
+from wardlake.model import APPOINTMENTS, BILLING, DOCTORS, PATIENTS, TREATMENTS
 from wardlake.operators.frames import small_frame
 from wardlake.plans import marts
-from wardlake.plans.silver import scratch_silver
+from wardlake.plans.silver import SilverTables, scratch_silver
 from wardlake.plans.stage import loading, show
 from wardlake.session import side_by_side
 from wardlake.sources.extract import Extract
@@ -24,28 +24,24 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Mart:
-    """A gold table: how it is built, from which silver tables, and the count that serves as its control total."""
+    """A gold table: the count that serves as its control total, and how it is built."""
 
     name: str
-    builder: Callable[..., DataFrame]
-    inputs: tuple[Source, ...]
     control_column: str
+    build: Callable[[SilverTables], DataFrame]
 
-    def build(self, read_silver: Callable[[str], DataFrame]) -> DataFrame:
-        return self.builder(*(read_silver(source.name) for source in self.inputs))
 
-
-PATIENT_SUMMARY = Mart(
-    PATIENTS.mart, marts.patient_summary, (PATIENTS, APPOINTMENTS, TREATMENTS, BILLING), "total_appointments"
-)
-DOCTOR_PERFORMANCE = Mart(
-    DOCTORS.mart, marts.doctor_performance, (DOCTORS, APPOINTMENTS, TREATMENTS), "total_appointments"
-)
+PATIENT_SUMMARY = Mart(PATIENTS.mart, "total_appointments", marts.patient_summary)
+DOCTOR_PERFORMANCE = Mart(DOCTORS.mart, "total_appointments", marts.doctor_performance)
 APPOINTMENT_DASHBOARD = Mart(
-    APPOINTMENTS.mart, marts.appointment_dashboard, (APPOINTMENTS, DOCTORS), "total_appointments"
+    APPOINTMENTS.mart,
+    "total_appointments",
+    lambda silver: marts.appointment_dashboard(silver.values("appointments"), silver.values("doctors")),
+)
+TREATMENT_ANALYSIS = Mart(
+    TREATMENTS.mart, "total_treatments", lambda silver: marts.treatment_analysis(silver.rows("treatments"))
 )
-TREATMENT_ANALYSIS = Mart(TREATMENTS.mart, marts.treatment_analysis, (TREATMENTS,), "total_treatments")
-HOSPITAL_REVENUE = Mart(BILLING.mart, marts.hospital_revenue, (BILLING,), "total_bills")
+HOSPITAL_REVENUE = Mart(BILLING.mart, "total_bills", lambda silver: marts.hospital_revenue(silver.rows("billing")))
 
 MARTS = (PATIENT_SUMMARY, DOCTOR_PERFORMANCE, APPOINTMENT_DASHBOARD, TREATMENT_ANALYSIS, HOSPITAL_REVENUE)
 
@@ -64,7 +60,7 @@ def publish_mart(silver: Tables, gold: Database, mart: Mart) -> GoldLoad:
     The mart is computed once; its sample rows and totals are read from the stored table.
     """
     with loading("gold", mart.name):
-        rows = gold.publish(mart.build(silver.read), mart.name)
+        rows = gold.publish(mart.build(SilverTables.stored(silver)), mart.name)
         stored = gold.read(mart.name)
         show(mart.name, stored)
         control_total = stored.agg(count_total(mart.control_column)).first()[0]
@@ -82,7 +78,8 @@ def scratch_gold(extract: Extract) -> Lakehouse:
     """A scratch lakehouse whose silver and gold layers are loaded from an extract, each layer's tables at once."""
     lake = scratch_silver(extract)
     lake.gold.create()
-    list(side_by_side(lake.spark, lambda mart: lake.gold.publish(mart.build(lake.silver.read), mart.name), MARTS))
+    silver = SilverTables.stored(lake.silver)
+    list(side_by_side(lake.spark, lambda mart: lake.gold.publish(mart.build(silver), mart.name), MARTS))
     return lake
 
 
@@ -119,5 +116,5 @@ def gold_hospital_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _published(spark: SparkSession, data_dir: str, mart: Mart) -> DataFrame:
     gold = Lakehouse.scratch(spark).gold
-    gold.publish(mart.build(Extract(spark, data_dir).silver), mart.name)
+    gold.publish(mart.build(SilverTables.cleansed(Extract(spark, data_dir))), mart.name)
     return gold.read(mart.name)

@@ -19,6 +19,7 @@ from wardlake.functions.text import full_name, has_label
 from wardlake.operators.aggregates import attach_totals, count_ids, surplus_paths
 from wardlake.operators.frames import zero_fill
 from wardlake.operators.skew import lookup
+from wardlake.plans.silver import SilverTables
 
 DASHBOARD_GRAIN = ["appointment_date", "status", "department"]
 REVENUE_GRAIN = ["bill_date", "payment_status", "payment_method"]
@@ -54,21 +55,21 @@ def cost_statistics() -> list[Column]:
     ]
 
 
-def patient_summary(patients: DataFrame, appointments: DataFrame, treatments: DataFrame, billing: DataFrame) -> DataFrame:
+def patient_summary(silver: SilverTables) -> DataFrame:
     """Visits, treatments and billed, paid and pending amounts for each patient row."""
-    bills = billing.groupBy("treatment_id").agg(*billed_totals())
-    billed_treatments = lookup(_distinct_treatments(treatments), bills, "treatment_id")
-    amounts = {"total_treatment_cost": F.col("cost")} | {name: F.col(name) * F.col("rows") for name in bills.columns[1:]}
-    totals = _totals_by("patient_id", ["completed"], appointments, treatments, billed_treatments, amounts)
-    return attach_totals(patient_labels(patients), "patient_id", totals)
+    bills = silver.rows("billing").groupBy("treatment_id").agg(*billed_totals())
+    treatments = lookup(_distinct_treatments(silver), bills, "treatment_id", sized_by=silver.values("treatments"))
+    billed = {name: F.col(name) * F.col("rows") for name in bills.columns[1:]}
+    amounts = {"total_treatment_cost": F.col("cost"), **billed}
+    totals = _totals_by("patient_id", silver, ["completed"], treatments, amounts)
+    return attach_totals(patient_labels(silver.rows("patients")), "patient_id", totals, sized_by=silver.values("patients"))
 
 
-def doctor_performance(doctors: DataFrame, appointments: DataFrame, treatments: DataFrame) -> DataFrame:
+def doctor_performance(silver: SilverTables) -> DataFrame:
     """Workload and the value of the treatments given, for each doctor row."""
     amounts = {"total_treatment_revenue": F.col("cost")}
-    outcomes = ["completed", "cancelled"]
-    totals = _totals_by("doctor_id", outcomes, appointments, treatments, _distinct_treatments(treatments), amounts)
-    return attach_totals(doctor_labels(doctors), "doctor_id", totals)
+    totals = _totals_by("doctor_id", silver, ["completed", "cancelled"], _distinct_treatments(silver), amounts)
+    return attach_totals(doctor_labels(silver.rows("doctors")), "doctor_id", totals, sized_by=silver.values("doctors"))
 
 
 def doctor_departments(doctors: DataFrame) -> DataFrame:
@@ -105,38 +106,31 @@ def hospital_revenue(billing: DataFrame) -> DataFrame:
     return billing.groupBy(*REVENUE_GRAIN).agg(F.count_distinct("bill_id").alias("total_bills"), *billed_totals())
 
 
-def _distinct_treatments(treatments: DataFrame) -> DataFrame:
+def _distinct_treatments(silver: SilverTables) -> DataFrame:
     """Each treatment id once for each appointment, with the number of its rows there and their summed cost."""
-    return treatments.groupBy("treatment_id", "appointment_id").agg(
-        F.count("*").alias("rows"), money_total("cost").alias("cost")
-    )
+    treatments = silver.rows("treatments").groupBy("treatment_id", "appointment_id")
+    return treatments.agg(F.count("*").alias("rows"), money_total("cost").alias("cost"))
 
 
 def _totals_by(
-    owner: str,
-    outcomes: list[str],
-    appointments: DataFrame,
-    treatments: DataFrame,
-    distinct_treatments: DataFrame,
-    amounts: Mapping[str, Column],
+    owner: str, silver: SilverTables, outcomes: list[str], treatments: DataFrame, amounts: Mapping[str, Column]
 ) -> DataFrame:
-    """Appointment counts, the treatment count and the summed ``amounts`` for each patient or doctor id."""
-    visits = appointments.groupBy("appointment_id", owner).agg(
-        F.count("*").alias("rows"), *(F.max(has_label("status", outcome)).alias(outcome) for outcome in outcomes)
-    )
-    per_appointment = distinct_treatments.groupBy("appointment_id").agg(
-        F.count("treatment_id").alias("treatments"), *(money_total(value).alias(name) for name, value in amounts.items())
-    )
+    """For each patient or doctor id: its appointments, those with each outcome, its treatments and their ``amounts``."""
+    flags = [F.max(has_label("status", outcome)).alias(outcome) for outcome in outcomes]
+    visits = silver.rows("appointments").groupBy("appointment_id", owner).agg(F.count("*").alias("rows"), *flags)
+    sums = [money_total(value).alias(name) for name, value in amounts.items()]
+    given = treatments.groupBy("appointment_id").agg(F.count("treatment_id").alias("treatments"), *sums)
+    visit_links, treatment_links = silver.values("appointments"), silver.values("treatments")
     totals = (
-        lookup(visits, per_appointment, "appointment_id")
+        lookup(visits, given, "appointment_id", sized_by=visit_links)
         .groupBy(owner)
         .agg(
-            F.count("appointment_id").alias("total_appointments"),
-            *(F.count(F.when(F.col(each), F.col("appointment_id"))).alias(f"{each}_appointments") for each in outcomes),
+            F.count("*").alias("total_appointments"),
+            *(F.count_if(outcome).alias(f"{outcome}_appointments") for outcome in outcomes),
             count_total("treatments").alias("total_treatments"),
             *(money_total(F.col(name) * F.col("rows")).alias(name) for name in amounts),
         )
     )
-    surplus = surplus_paths(treatments, appointments, "treatment_id", "appointment_id", owner)
+    surplus = surplus_paths(treatment_links, visit_links, "treatment_id", "appointment_id", owner)
     corrected = F.col("total_treatments") - or_zero("surplus")
     return totals.join(surplus, owner, "left").withColumn("total_treatments", corrected).drop("surplus")

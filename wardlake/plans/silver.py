@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -23,6 +25,27 @@ from wardlake.sources.tables import Database, Lakehouse, Tables
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class SilverTables:
+    """The silver tables for a job that reads them more than once, whether they are stored or cleansed on the fly.
+
+    ``rows`` gives a table exactly. ``values`` gives the same rows, but maybe with copies still in; it is always a
+    plain scan, and so is the one to use wherever copies cannot change the result.
+    """
+
+    rows: Callable[[str], DataFrame]
+    values: Callable[[str], DataFrame]
+
+    @classmethod
+    def stored(cls, silver: Tables) -> SilverTables:
+        read = cache(silver.read)
+        return cls(read, read)
+
+    @classmethod
+    def cleansed(cls, extract: Extract) -> SilverTables:
+        return cls(cache(extract.silver), cache(extract.standardized))
+
+
 class SilverLoad(NamedTuple):
     """Where one table's rows went: bronze rows = duplicates removed + rejected + silver rows."""
 

@@ -1,7 +1,7 @@
-SELECT treatment_id, bill_id, amount, reached.patient_id, paths
+SELECT treatment_id, bill_id, amount, paths, first_patient_id, last_patient_id
 FROM silver_billing
 LEFT JOIN (
-    SELECT treatment_id, a.patient_id, count(*) AS paths
+    SELECT treatment_id, count(*) AS paths, min(a.patient_id) AS first_patient_id, max(a.patient_id) AS last_patient_id
     FROM silver_treatments JOIN silver_appointments a USING (appointment_id)
     GROUP BY ALL
-) reached USING (treatment_id)
+) USING (treatment_id)

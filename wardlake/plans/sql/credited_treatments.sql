@@ -1,4 +1,7 @@
-SELECT appointment_id, treatment_id, cost, a.patient_id, a.doctor_id, paths
+SELECT appointment_id, treatment_id, cost, paths, first_patient_id, last_patient_id
 FROM silver_treatments
-LEFT JOIN (SELECT appointment_id, patient_id, doctor_id, count(*) AS paths FROM silver_appointments GROUP BY ALL) a
-    USING (appointment_id)
+LEFT JOIN (
+    SELECT appointment_id, count(*) AS paths, min(patient_id) AS first_patient_id, max(patient_id) AS last_patient_id
+    FROM silver_appointments
+    GROUP BY ALL
+) USING (appointment_id)

@@ -15,6 +15,7 @@ from wardlake.quality.profiles import missing_key_count
 from wardlake.session import side_by_side
 from wardlake.sources.extract import Extract
 from wardlake.sources.feeds import arrival_batches
+from wardlake.sources.scratch import materialize
 from wardlake.sources.tables import Lakehouse
 
 
@@ -31,7 +32,8 @@ def reloaded_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     extract = Extract(spark, data_dir)
     silver = scratch_silver(extract, [BILLING]).silver
-    silver.overwrite(apply_changes(extract.silver(BILLING.name), extract.raw("billing_changes")), BILLING.name)
+    changed = materialize(apply_changes(silver.read(BILLING.name), extract.raw("billing_changes")))
+    silver.overwrite(changed, BILLING.name)
     return silver.read(BILLING.name)
 
 

@@ -12,6 +12,7 @@ from wardlake.functions.text import is_known, is_missing
 from wardlake.model import SOURCES, Source
 from wardlake.operators.frames import literal_rows, union_all
 from wardlake.operators.skew import lookup
+from wardlake.plans.silver import SilverTables
 from wardlake.sources.extract import Extract
 from wardlake.sources.scratch import materialize
 
@@ -58,38 +59,43 @@ def broken_references(raw: Mapping[str, DataFrame]) -> DataFrame:
 def misattributed_bills(billing: DataFrame, treatments: DataFrame, appointments: DataFrame) -> DataFrame:
     """Bills that name one patient while their treatment's appointment, which the marts go by, names another."""
     visitors = appointments.select("appointment_id", F.col("patient_id").alias("visit_patient_id")).distinct()
-    treated = lookup(treatments.select("treatment_id", "appointment_id").distinct(), visitors, "appointment_id", "inner")
+    links = treatments.select("treatment_id", "appointment_id").distinct()
+    treated = lookup(links, visitors, "appointment_id", "inner", sized_by=treatments).drop("appointment_id").distinct()
     bills = (
         billing.filter(is_known("patient_id"))
         .groupBy("bill_id", F.col("patient_id").alias("billed_patient_id"), "treatment_id")
         .agg(F.max("amount").alias("amount"))
     )
     return (
-        lookup(bills, treated.select("treatment_id", "visit_patient_id").distinct(), "treatment_id", "inner")
+        lookup(bills, treated, "treatment_id", "inner", sized_by=billing)
         .filter(F.col("billed_patient_id") != F.col("visit_patient_id"))
         .groupBy("bill_id", "billed_patient_id", "visit_patient_id")
         .agg(F.max("amount").alias("amount"))
     )
 
 
-def reconcile_marts(silver: Mapping[str, DataFrame]) -> DataFrame:
+def reconcile_marts(silver: SilverTables) -> DataFrame:
     """Bridge source totals to mart totals: less the money that reaches nobody, plus the money counted several times.
 
     A mart counts a fact once for every path of rows from it to a patient or doctor row. The number of paths is handed
     down from those rows, one table at a time, without any path being listed.
     """
-    patients = silver["patients"].groupBy("patient_id").agg(F.count("*").alias("patient_paths"))
-    doctors = silver["doctors"].groupBy("doctor_id").agg(F.count("*").alias("doctor_paths"))
-    visits = silver["appointments"].select("appointment_id", "patient_id", "doctor_id")
-    appointment_paths = (
-        lookup(lookup(visits, doctors, "doctor_id"), patients, "patient_id")
-        .groupBy("appointment_id")
-        .agg(F.sum("patient_paths").alias("patient_paths"), F.sum("doctor_paths").alias("doctor_paths"))
+    patients = silver.rows("patients").groupBy("patient_id").agg(F.count("*").alias("patient_paths"))
+    doctors = silver.rows("doctors").groupBy("doctor_id").agg(F.count("*").alias("doctor_paths"))
+    visits = silver.rows("appointments").select("appointment_id", "patient_id", "doctor_id")
+    for owners, key in ((doctors, "doctor_id"), (patients, "patient_id")):
+        visits = lookup(visits, owners, key, sized_by=silver.values("appointments"))
+    appointment_paths = visits.groupBy("appointment_id").agg(
+        F.sum("patient_paths").alias("patient_paths"), F.sum("doctor_paths").alias("doctor_paths")
     )
-    costs = silver["treatments"].select("treatment_id", "appointment_id", "cost")
-    treatments = materialize(lookup(costs, appointment_paths, "appointment_id").drop("appointment_id"))
+
+    treatments = silver.rows("treatments").select("treatment_id", "appointment_id", "cost")
+    treatments = lookup(treatments, appointment_paths, "appointment_id", sized_by=silver.values("treatments"))
+    treatments = materialize(treatments.drop("appointment_id"))
     treatment_paths = treatments.groupBy("treatment_id").agg(F.sum("patient_paths").alias("patient_paths"))
-    bills = lookup(silver["billing"].select("bill_id", "treatment_id", "amount"), treatment_paths, "treatment_id")
+
+    bills = silver.rows("billing").select("bill_id", "treatment_id", "amount")
+    bills = lookup(bills, treatment_paths, "treatment_id", sized_by=silver.values("billing"))
 
     billed = bills.select(literal_rows([_bridge("patient_billed", "amount", "patient_paths")]))
     cost_bridges = [_bridge("patient_cost", "cost", "patient_paths"), _bridge("doctor_cost", "cost", "doctor_paths")]
@@ -110,8 +116,7 @@ def bill_attribution_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the patient and doctor marts disagree with the source totals."""
-    extract = Extract(spark, data_dir)
-    return reconcile_marts({source.name: extract.silver(source.name) for source in SOURCES})
+    return reconcile_marts(SilverTables.cleansed(Extract(spark, data_dir)))
 
 
 def _bridge(measure: str, value: str, path_count: str) -> dict[str, str | Column]:

@@ -16,6 +16,8 @@ Result = TypeVar("Result")
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Skip a join's sort when every partition of its smaller side is seen to fit in this much memory.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
 }
 
 

@@ -12,7 +12,7 @@ from wardlake.functions.fields import INFERRED_TYPES, fitting_types, narrowest_t
 from wardlake.functions.text import column
 from wardlake.model import SOURCES, TEXT, Source, schema_of
 from wardlake.operators.frames import literal_rows
-from wardlake.operators.skew import scan_tasks
+from wardlake.operators.sizing import fitting_tasks
 from wardlake.sources.extract import Extract
 from wardlake.sources.scratch import scratch_folder
 
@@ -85,7 +85,7 @@ def restore_landing(lines: DataFrame, folder: str, sources: Sequence[Source] = S
     standard header. Every source has at least one file.
     """
     spark = lines.sparkSession
-    files = scan_tasks(lines)
+    files = fitting_tasks(lines)
     # The CSV reader skips a line of nothing but control characters; in quotes it stays the same record.
     text = F.regexp_replace("line_text", r"^([\x00-\x20]++)\z", '"$1"')
     records = lines.filter(is_record() & is_from(*sources)).select(

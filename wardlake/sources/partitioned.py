@@ -9,8 +9,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardlake.operators.sizing import is_small
+from wardlake.operators.skew import key_hash
 from wardlake.sources import folders
 
+# Unless there is little data, each partition is written by at least this many tasks, as one may hold most rows.
+SHARES_OF_PARTITION = 4
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -51,8 +56,10 @@ class PartitionedTable:
         return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema))
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
-        return rows.select(*self.schema.names).hint("rebalance", self.partition)
+        """Gather each partition into a few files. Rebalancing splits any share of it that outgrows a task."""
+        shares = 1 if is_small(rows) else SHARES_OF_PARTITION
+        share = F.pmod(key_hash(self.schema.names), F.lit(shares)).alias("_share")
+        return rows.select(*self.schema.names, share).hint("rebalance", self.partition, "_share").drop("_share")
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         writer = rows.write.option("partitionOverwriteMode", overwrite_mode)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardlake.model import SCHEMAS
-from wardlake.operators.skew import scan_tasks
+from wardlake.operators.sizing import fitting_tasks
 from wardlake.session import temporary_settings
 from wardlake.sources.extract import Extract
 from wardlake.sources.scratch import scratch_folder
@@ -41,7 +41,7 @@ def replay(extract: Extract, table: str, batches: int = REPLAY_BATCHES) -> DataF
     stored, folder = extract.raw(table), extract.path(table)
     files = len(stored.inputFiles())
     if files < batches:
-        files, folder = batches * scan_tasks(stored), f"{scratch_folder(extract.spark, 'replay')}/{table}"
+        files, folder = batches * fitting_tasks(stored), f"{scratch_folder(extract.spark, 'replay')}/{table}"
         stored.repartition(files).write.parquet(folder)
     return read_stream(extract.spark, folder, table, min(math.ceil(files / batches), MOST_FILES_IN_BATCH))
 
@@ -99,7 +99,7 @@ class StreamJob:
 
 def backfill(extract: Extract, start: Callable[..., None], *tables: str) -> StreamJob:
     """Run ``start(job, *streams)`` over an extract's tables in scratch space, and return the job once it is done."""
-    state_partitions = max(scan_tasks(extract.raw(table)) for table in tables)
+    state_partitions = max(fitting_tasks(extract.raw(table)) for table in tables)
     job = StreamJob(extract.spark, scratch_folder(extract.spark, "stream"), state_partitions=state_partitions)
     start(job, *(replay(extract, table) for table in tables))
     job.wait()
