@@ -16,6 +16,10 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from wardlake.model import SCHEMAS
+from wardlake.operators.skew import HOT_KEY_ROWS_SETTING
+
+# These make small inputs take the paths of large ones: nothing counts as small, and a few rows make a key hot.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": -1, HOT_KEY_ROWS_SETTING: 6}
 
 _READERS = {T.DateType: date.fromisoformat, T.TimestampNTZType: datetime.fromisoformat, T.DecimalType: Decimal}
 
@@ -75,6 +79,16 @@ def assert_same(found: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
         assert one == other or all(map(_close, one, other)), f"{one} instead of {other}"
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def files_under(folder: Path) -> set[Path]:
+    """The Parquet files below a folder. Spark names them anew on every write."""
+    return {path.relative_to(folder) for path in folder.rglob("*.parquet")}
+
+
 def _sort_key(row: tuple) -> tuple:
     return tuple((value is not None, float(f"{value:.9g}") if isinstance(value, float) else value) for value in row)
 

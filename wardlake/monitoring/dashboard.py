@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.measures import count_total, health, percentage_text, quality_percentage
-from wardlake.monitoring.runs import latest_rows, read_audit_log
+from wardlake.monitoring.runs import latest_rows
 from wardlake.operators.frames import literal_rows
 from wardlake.operators.profiling import row_counts
 from wardlake.plans.gold import MARTS, scratch_gold
@@ -96,32 +96,32 @@ def mart_sizes(gold: Tables) -> DataFrame:
 
 def monitor_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures and health of the latest run."""
-    return headline_figures(read_audit_log(spark, data_dir))
+    return headline_figures(Extract(spark, data_dir).raw("audit_log"))
 
 
 def monitor_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest run as seven labelled values, from landing to monitoring."""
-    return flow(read_audit_log(spark, data_dir))
+    return flow(Extract(spark, data_dir).raw("audit_log"))
 
 
 def monitor_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts and status of each source in the latest run."""
-    return datasets(read_audit_log(spark, data_dir))
+    return datasets(Extract(spark, data_dir).raw("audit_log"))
 
 
 def monitor_records_by_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze against silver rows for each source in the latest run."""
-    return records_by_layer(read_audit_log(spark, data_dir))
+    return records_by_layer(Extract(spark, data_dir).raw("audit_log"))
 
 
 def monitor_dataset_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The defects and quality percentage of each source in the latest run."""
-    return dataset_quality(read_audit_log(spark, data_dir))
+    return dataset_quality(Extract(spark, data_dir).raw("audit_log"))
 
 
 def monitor_dq_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid, rejected, duplicate and null totals of the latest run."""
-    return quality_breakdown(read_audit_log(spark, data_dir))
+    return quality_breakdown(Extract(spark, data_dir).raw("audit_log"))
 
 
 def monitor_gold_outputs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,10 +12,6 @@ from wardlake.sources.extract import Extract
 RECENT_RUNS = 7
 
 
-def read_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Extract(spark, data_dir).raw("audit_log")
-
-
 def newest_first() -> list[Column]:
     """The order of runs; of two with one timestamp, the greater id is the newer."""
     return [F.desc("run_timestamp"), F.desc("run_id")]
@@ -69,29 +65,29 @@ def numbered_history(audit: DataFrame) -> DataFrame:
 
 def monitor_latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id of the newest audit run."""
-    return latest_run(read_audit_log(spark, data_dir))
+    return latest_run(Extract(spark, data_dir).raw("audit_log"))
 
 
 def latest_run_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All audit rows of the newest run."""
-    return latest_rows(read_audit_log(spark, data_dir))
+    return latest_rows(Extract(spark, data_dir).raw("audit_log"))
 
 
 def audit_run_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All audit rows of the run that failed last."""
-    return rows_of_run(read_audit_log(spark, data_dir))
+    return rows_of_run(Extract(spark, data_dir).raw("audit_log"))
 
 
 def monitor_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status and totals of the seven newest runs."""
-    return recent_runs(read_audit_log(spark, data_dir))
+    return recent_runs(Extract(spark, data_dir).raw("audit_log"))
 
 
 def monitor_dq_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overall data quality of every run, oldest first."""
-    return quality_trend(read_audit_log(spark, data_dir))
+    return quality_trend(Extract(spark, data_dir).raw("audit_log"))
 
 
 def audit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole audit log, numbered from the newest row."""
-    return numbered_history(read_audit_log(spark, data_dir))
+    return numbered_history(Extract(spark, data_dir).raw("audit_log"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.finance.changes import apply_changes
 from wardlake.model import BILLING, DOCTORS, FAILED, SCHEMAS, SOURCES, SUCCESS
-from wardlake.monitoring.runs import read_audit_log, run_totals
+from wardlake.monitoring.runs import run_totals
 from wardlake.operators.frames import small_frame
 from wardlake.plans.audit import Auditor, Run, key_rule_violation, rows_if_present
 from wardlake.plans.gold import MARTS, scratch_gold
@@ -40,7 +40,7 @@ def reloaded_billing(spark: SparkSession, data_dir: str) -> DataFrame:
 def published_run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the totals of every audit run as a gold table, and return its name and verified row count."""
     table = "gold_run_totals"
-    rows = Lakehouse.scratch(spark).gold.publish(run_totals(read_audit_log(spark, data_dir)), table)
+    rows = Lakehouse.scratch(spark).gold.publish(run_totals(Extract(spark, data_dir).raw("audit_log")), table)
     return small_frame(spark, [(table, rows)], "gold_table string, row_count long")
 
 

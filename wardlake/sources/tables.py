@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -64,20 +65,18 @@ class Database:
 
     def create(self) -> None:
         """Create the database, with its comment, unless it exists."""
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS `{self.name}` COMMENT {{comment}} LOCATION {{folder}}",
-            comment=self.comment,
-            folder=self.folder,
-        )
+        if not self._is_registered():
+            statement = f"CREATE DATABASE IF NOT EXISTS `{self.name}` COMMENT {{comment}} LOCATION {{folder}}"
+            self.spark.sql(statement, comment=self.comment, folder=folders.qualified(self.spark, self.folder))
 
     def exists(self, table: str) -> bool:
         """Whether the table is in the catalog, registering it first if only its folder is there."""
-        if self.spark.catalog.tableExists(self.qualified(table)):
+        if self._is_registered() and self.spark.catalog.tableExists(self.qualified(table)):
             return True
         if not folders.is_complete(self.spark, self.path(table)):
             return False
         self.create()
-        self.spark.catalog.createTable(self.qualified(table), path=self.path(table), source="parquet")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} USING parquet LOCATION {{path}}", path=self.path(table))
         return True
 
     def read(self, table: str) -> DataFrame:
@@ -119,6 +118,15 @@ class Database:
         else:
             self.replace(df, table)
 
+    def _is_registered(self) -> bool:
+        """Whether the catalog has the database. One of this name that lives elsewhere is somebody else's."""
+        if not self.spark.catalog.databaseExists(self.name):
+            return False
+        location = unquote(self.spark.catalog.getDatabase(self.name).locationUri)
+        if folders.qualified(self.spark, location) != folders.qualified(self.spark, self.folder):
+            raise ValueError(f"database {self.name} lives in {location}, not in {self.folder}; choose another prefix")
+        return True
+
 
 @dataclass(frozen=True)
 class Lakehouse:
@@ -133,6 +141,7 @@ class Lakehouse:
     @classmethod
     def at(cls, spark: SparkSession, root: str, prefix: str = "") -> Lakehouse:
         """The lakehouse stored under ``root``, with databases named ``<prefix>bronze``, ``<prefix>silver`` and so on."""
+        root = folders.qualified(spark, root)
 
         def layer(name: str, comment: str) -> Database:
             return Database(spark, prefix + name, f"{root}/{name}", comment)
