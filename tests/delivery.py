@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from wardlake.model import SOURCES
+from wardlake.schemas import SOURCES
 
 RECORDS = {
     "patients": [

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime, timedelta
 from random import Random
 
-from wardlake.model import SOURCES
+from wardlake.schemas import LANDING_LINES, SOURCES
 
 NOTHING = [None, None, "", "  ", "Unknown"]
 TEXT_DATES = [
@@ -50,7 +50,8 @@ class OddRows:
         value = self.pick(pool)
         if self.random.random() < 0.75:
             return value
-        return self.pick([*NOTHING, f" {value}", f"{value}  ", value.lower(), value.upper(), f"{value}\t", f"{value}\xa0"])
+        variants = [f" {value}", f"{value}  ", value.lower(), value.upper(), f"{value}\t", f"{value}\xa0"]
+        return self.pick([*NOTHING, *variants])
 
     def key(self, letter: str, count: int) -> str | None:
         return self.text([f"{letter}{number}" for number in [*range(count), *[1] * (count // 8)]])
@@ -165,13 +166,13 @@ class OddRows:
         files += [("Patients.csv", [None, "P1"]), ("doctors.csv", ["doctor_id"])]
         for source in SOURCES:
             names = source.schema.names
-            headers = ["﻿" + " , ".join(names).upper(), ",".join([*names[:-1], '"new, name"', ""]), None]
+            headers = ["\ufeff" + " , ".join(names).upper(), ",".join([*names[:-1], '"new, name"', ""]), None]
             for header in [",".join(names), *headers]:
                 lines = [_csv_line(getattr(self, source.name)()) for _ in range(15)]
                 damaged = DAMAGED_LINES if source.name != "doctors" else []
                 files.append((source.file_name, [header, *self.with_copies(lines + damaged)]))
         return [
-            {"file_id": file_id, "line_no": line_no, "source_file": name, "delivered_at": self.moment(2), "line_text": line}
+            dict(zip(LANDING_LINES.names, (file_id, line_no, name, self.moment(2), line)))
             for file_id, (name, lines) in enumerate(files)
             for line_no, line in enumerate(lines, start=1)
             if line is not None

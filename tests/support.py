@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from wardlake.model import SCHEMAS
 from wardlake.operators.skew import HOT_KEY_ROWS_SETTING
+from wardlake.schemas import SCHEMAS
 
 # These make small inputs take the paths of large ones: nothing counts as small, and a few rows make a key hot.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": -1, HOT_KEY_ROWS_SETTING: 6}

@@ -12,7 +12,6 @@ from wardlake.finance.export import export_facts
 from wardlake.finance.ledger import BillingLedger, RevenueMart
 from wardlake.operators.cleansing import cleanse
 from wardlake.plans.marts import hospital_revenue
-from wardlake.plans.silver import SilverTables
 from wardlake.sources.extract import Extract
 
 
@@ -26,7 +25,8 @@ def amounts(ledger):
 
 @pytest.fixture
 def ledger(spark, tmp_path):
-    bills = [("B1", "2024-01-10", 1), ("B2", "2024-02-10", 2), ("B2", "2024-02-11", 2), ("B3", None, 3), ("B4", "2024-04-10", 4)]
+    repeated = [("B2", "2024-02-10", 2), ("B2", "2024-02-11", 2)]
+    bills = [("B1", "2024-01-10", 1), *repeated, ("B3", None, 3), ("B4", "2024-04-10", 4)]
     ledger = BillingLedger(spark, str(tmp_path / "ledger"))
     ledger.load(cleanse(frame(spark, "billing", "bill_id bill_date amount", *bills)))
     return ledger
@@ -66,7 +66,9 @@ def test_the_mart_rewrites_only_touched_months(spark, ledger, tmp_path):
     mart = RevenueMart(ledger, str(tmp_path / "mart"))
     mart.rebuild()
     february = files_under(tmp_path / "mart" / "bill_month=2024-02")
-    batch = changes(spark, (1, "2025-01-05", "update", "B1", "2024-04-10", 10), (2, "2025-01-05", "delete", "B3", None, None))
+    batch = changes(
+        spark, (1, "2025-01-05", "update", "B1", "2024-04-10", 10), (2, "2025-01-05", "delete", "B3", None, None)
+    )
     assert mart.refresh(batch) == ["2024-01", "2024-04", "undated"]
     assert files_under(tmp_path / "mart" / "bill_month=2024-02") == february
     assert rows_of(mart.read(), "bill_date", "total_bills", "total_billed_amount")[-1] == (date(2024, 4, 10), 2, 14)
@@ -94,10 +96,20 @@ def test_late_coverage_changes_split_and_join_periods(spark, tmp_path):
     assert merge((3, march, "P1", "Beta"), (5, march, None, "Beta")) == unbroken
 
 
+def test_a_stored_history_keeps_its_number_of_buckets(spark, tmp_path):
+    columns, patients = "change_id changed_at patient_id insurance_provider", [f"P{number}" for number in range(12)]
+    for buckets, change in ((3, (1, "2024-01-01")), (5, (2, "2024-02-01"))):
+        batch = frame(spark, "coverage_changes", columns, *((*change, patient, "Acme") for patient in patients))
+        history = CoverageHistory(spark, str(tmp_path), buckets)
+        history.merge(batch)
+    assert rows_of(history.periods(), "patient_id") == sorted((patient,) for patient in patients)
+
+
 def test_results_do_not_depend_on_batching(spark, odd_dir, tmp_path):
     extract = Extract(spark, odd_dir)
-    ledger, history = BillingLedger(spark, str(tmp_path / "ledger")), CoverageHistory(spark, str(tmp_path / "coverage"), 3)
-    ledger.load(extract.silver("billing"))
+    ledger = BillingLedger(spark, str(tmp_path / "ledger"))
+    history = CoverageHistory(spark, str(tmp_path / "coverage"), buckets=3)
+    ledger.load(extract.silver.rows("billing"))
     for part in (2, 0, 1):
         ledger.merge(extract.raw("billing_changes").filter(F.col("change_id") % 3 == part))
         history.merge(extract.raw("coverage_changes").filter(F.col("change_id") % 3 == part))
@@ -106,6 +118,6 @@ def test_results_do_not_depend_on_batching(spark, odd_dir, tmp_path):
 
 
 def test_a_rerun_replaces_the_whole_export(spark, odd_dir, empty_dir, tmp_path):
-    export_facts(SilverTables.cleansed(Extract(spark, odd_dir)), str(tmp_path))
+    export_facts(Extract(spark, odd_dir).silver, str(tmp_path))
     assert {"bill_year=2024", "bill_year=undated"} <= {path.parts[0] for path in files_under(tmp_path)}
-    assert export_facts(SilverTables.cleansed(Extract(spark, empty_dir)), str(tmp_path)).count() == 0
+    assert export_facts(Extract(spark, empty_dir).silver, str(tmp_path)).count() == 0

@@ -4,21 +4,25 @@ import math
 from datetime import date, datetime
 from decimal import Decimal
 
+import pytest
+
 from tests.support import rows_of
-from wardlake.model import BILLING
 from wardlake.operators.cleansing import cleanse, conform_types, convert_dates, fill_nulls
 from wardlake.operators.frames import small_frame, zero_fill
 from wardlake.operators.profiling import frequent_values, profile_columns, profile_table
+from wardlake.schemas import BILLING
 
 
-def test_rows_that_differ_only_in_padding_both_stay(spark):
+@pytest.mark.parametrize("cluster_by", [None, "id"])
+def test_rows_that_differ_only_in_padding_both_stay(spark, cluster_by):
     raw = small_frame(spark, [("a",), ("a",), (" a",), (None,), (None,), ("  ",)], "id string")
-    assert rows_of(cleanse(raw)) == [("",), ("Unknown",), ("a",), ("a",)]
-    assert rows_of(cleanse(raw, required_keys=["id"])) == [("a",), ("a",)]
+    assert rows_of(cleanse(raw, cluster_by=cluster_by)) == [("",), ("Unknown",), ("a",), ("a",)]
+    assert rows_of(cleanse(raw, required_keys=["id"], cluster_by=cluster_by)) == [("a",), ("a",)]
 
 
 def test_filling_keeps_types_and_nan_but_zero_fill_does_not_keep_nan(spark):
-    raw = small_frame(spark, [(None, None, math.nan, None)], "small short, money decimal(4,2), ratio double, flag boolean")
+    schema = "small short, money decimal(4,2), ratio double, flag boolean"
+    raw = small_frame(spark, [(None, None, math.nan, None)], schema)
     filled = fill_nulls(raw)
     assert filled.dtypes == raw.dtypes
     small, money, ratio, flag = filled.first()

@@ -6,7 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.delivery import deliver
+from tests.support import assert_same, run_sql
 from wardlake.cli import PANELS, extract_jobs, main
+from wardlake.definitions import definition
+from wardlake.finance.changes import apply_changes
+from wardlake.finance.coverage import CoverageHistory
+from wardlake.finance.ledger import RevenueMart
+from wardlake.plans.marts import hospital_revenue
+from wardlake.sources.extract import open_extract
 
 
 @pytest.fixture(autouse=True)
@@ -30,10 +37,25 @@ def test_refresh_audit_and_monitor(tmp_path, capsys, caplog):
 
 
 def test_a_failed_load_ends_with_status_1(tmp_path, caplog):
-    assert main(["refresh", "--root", str(tmp_path / "lake"), "--prefix", "cli_failed_", "--landing", str(tmp_path)]) == 1
+    lake = ["--root", str(tmp_path / "lake"), "--prefix", "cli_failed_"]
+    assert main(["refresh", *lake, "--landing", str(tmp_path)]) == 1
     assert "bronze table patients" in caplog.text
 
 
+def test_an_archived_delivery_is_reloaded_and_then_kept_current(spark, small_dir, tmp_path):
+    lake = ["--root", str(tmp_path), "--prefix", "cli_merged_"]
+    assert main(["refresh", *lake, "--archive", small_dir]) == 0
+    for _ in range(2):
+        assert main(["merge-bills", *lake, "--changes", f"{small_dir}/billing_changes.parquet"]) == 0
+        assert main(["merge-coverage", *lake, "--changes", f"{small_dir}/coverage_changes.parquet"]) == 0
+
+    loaded = open_extract(spark, str(tmp_path)).silver.rows("billing")
+    changed = apply_changes(loaded, open_extract(spark, small_dir).raw("billing_changes"))
+    assert_same(RevenueMart.open(f"{tmp_path}/merged", loaded).read(), hospital_revenue(changed))
+    history = CoverageHistory(spark, f"{tmp_path}/merged/coverage", buckets=1)
+    assert_same(history.periods(), run_sql(definition("coverage_periods"), small_dir))
+
+
 def test_run_writes_a_jobs_result(small_dir, tmp_path):
     assert main(["run", "monitor_run_history", "--data", small_dir, "--output", str(tmp_path / "runs")]) == 0
     assert pq.read_table(tmp_path / "runs").num_rows == 7

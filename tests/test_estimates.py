@@ -5,12 +5,14 @@ from bisect import bisect_left, bisect_right
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import rows_of, run_sql
 from wardlake.care.population import approx_patient_reach
 from wardlake.definitions import definition, self_contained
 from wardlake.finance.revenue import approx_bill_quantiles
 from wardlake.finance.reviews import bill_review_sample, review_sample
+from wardlake.operators.profiling import estimate_cardinalities
 from wardlake.quality.profiles import approx_column_cardinality, sample_rows
 from wardlake.sources.extract import Extract
 
@@ -42,9 +44,16 @@ def test_distinct_estimates_are_within_five_percent(spark, data_dir, job, exact)
         assert abs(estimate - distinct) <= distinct * 0.05
 
 
+@pytest.mark.parametrize("distinct", [100, 1600, 100_000])
+def test_a_distinct_estimate_does_not_depend_on_order_or_repeats(spark, distinct):
+    once = spark.range(distinct, numPartitions=1)
+    layouts = [once, once.orderBy(F.hash("id")), once.union(once).repartition(7)]
+    assert len({estimate_cardinalities(rows).first().distinct_estimate for rows in layouts}) == 1
+
+
 def test_quantiles_are_billed_amounts_near_their_rank(spark, data_dir):
-    pairs = zip(rows_of(approx_bill_quantiles(spark, data_dir)), rows_of(run_sql(SORTED_AMOUNTS, data_dir)), strict=True)
-    for (method, year, size, *estimates), (*group, amounts) in pairs:
+    found, expected = rows_of(approx_bill_quantiles(spark, data_dir)), rows_of(run_sql(SORTED_AMOUNTS, data_dir))
+    for (method, year, size, *estimates), (*group, amounts) in zip(found, expected, strict=True):
         assert [method, year, size] == [*group, len(amounts)]
         assert estimates == sorted(estimates)
         for quantile, estimate in zip((0.5, 0.9, 0.99), estimates):
@@ -63,7 +72,7 @@ def test_review_sample_takes_each_stratums_quota_evenly(spark, data_dir):
 
 
 def test_review_sample_depends_on_the_seed_and_not_on_row_order(spark, medium_dir):
-    billing = Extract(spark, medium_dir).standardized("billing")
+    billing = Extract(spark, medium_dir).silver.values("billing")
     sample = rows_of(review_sample(billing, seed=7))
     assert rows_of(review_sample(billing.repartition(5), seed=7)) == sample
     assert len(set(rows_of(review_sample(billing, seed=8))) & set(sample)) < len(sample) / 5

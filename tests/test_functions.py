@@ -10,8 +10,8 @@ from wardlake.functions.dates import month_name, parse_date
 from wardlake.functions.fields import fitting_types, has_open_quote, narrowest_type, parse_field, split_fields
 from wardlake.functions.measures import health, paid_total, pending_total, percentage, percentage_text
 from wardlake.functions.text import full_name, is_missing, label
-from wardlake.model import DATE, INT, MONEY, TEXT, TIMESTAMP
 from wardlake.operators.frames import small_frame
+from wardlake.schemas import DATE, INT, MONEY, TEXT, TIMESTAMP
 
 
 def assert_maps(spark, function, cases, schema="value string"):
@@ -31,8 +31,8 @@ def test_full_name_skips_a_null_part(spark):
 
 
 def test_text_dates(spark):
-    leap_day = date(2024, 2, 29)
-    readable = dict.fromkeys(["2024-02-29", "2024-2-29", "\t2024-02-29 \n", "2024-02-29T8", "2024-02-29 or so"], leap_day)
+    spellings = ["2024-02-29", "2024-2-29", "\t2024-02-29 \n", "2024-02-29T8", "2024-02-29 or so"]
+    readable = dict.fromkeys(spellings, date(2024, 2, 29))
     partial = {"2024": date(2024, 1, 1), "2024-7": date(2024, 7, 1)}
     unreadable = ["2023-02-29", "2024/02/29", "2024-02-29x", "2024-02 x", "+2024", "12024", "0000", "Unknown", "", None]
     assert_maps(spark, parse_date, readable | partial | dict.fromkeys(unreadable))
@@ -63,7 +63,8 @@ def test_splitting_lines(spark):
         (INT, {"+007": 7, " 7": None, "7\n": None, "7.0": None, "2147483648": None}),
         (MONEY, {"1.005": Decimal("1.01"), "-.5": Decimal("-0.50"), "1e3": None, "1" * 17: None, "12.50 due": None}),
         (DATE, {"2024-02-29": date(2024, 2, 29), "2024-2-29": None, "2023-02-29": None}),
-        (TIMESTAMP, {"2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30), "2024-03-10": None, "2024-03-10 24:00:00": None}),
+        (TIMESTAMP, {"2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30)}),
+        (TIMESTAMP, {"2024-03-10": None, "2024-03-10 24:00:00": None}),
     ],
 )
 def test_fields_must_be_written_plainly(spark, data_type, cases):

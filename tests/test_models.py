@@ -65,7 +65,8 @@ PREDICTIONS = {
         lambda number: number in range(5),
         """
         SELECT patient_id,
-            (SELECT count(DISTINCT appointment_id) FROM silver_appointments a WHERE a.patient_id = p.patient_id) AS visits,
+            (SELECT count(DISTINCT appointment_id) FROM silver_appointments a WHERE a.patient_id = p.patient_id)
+                AS visits,
             sum(if(amount > 0, amount, 0)) AS billed,
             sum(if(amount > 0 AND lower(payment_status) <> 'paid', amount, 0)) AS unpaid
         FROM (SELECT DISTINCT patient_id FROM silver_patients) p LEFT JOIN silver_billing USING (patient_id)
@@ -85,7 +86,9 @@ def test_every_due_row_gets_a_usable_prediction(request, spark, job, extract):
     assert all(map(is_usable, result[predicted].to_pylist()))
 
 
-@pytest.mark.parametrize("job, least_area, most_bias", [(no_show_model, 0.67, 0.05), (bill_nonpayment_model, 0.66, 0.08)])
+@pytest.mark.parametrize(
+    "job, least_area, most_bias", [(no_show_model, 0.67, 0.05), (bill_nonpayment_model, 0.66, 0.08)]
+)
 def test_risks_rank_later_outcomes_and_match_their_rate(spark, medium_dir, job, least_area, most_bias):
     labels, risks = np.array(rows_of(job(spark, medium_dir), "label", "risk")).T
     assert np.greater.outer(risks[labels == 1], risks[labels == 0]).mean() >= least_area
@@ -103,8 +106,9 @@ def test_risks_do_not_depend_on_the_scored_outcomes(spark, small_dir, tmp_path,
     extract = Extract(spark, small_dir)
 
     def risks_if_all_end(outcome):
-        rows = extract.silver(table).withColumn(status, F.when(F.col(day) >= TRAINING_ENDS, outcome).otherwise(F.col(status)))
-        return [row[-1] for row in rows_of(model(rows, extract.silver("patients"), str(tmp_path / outcome)))]
+        rewritten = F.when(F.col(day) >= TRAINING_ENDS, outcome).otherwise(F.col(status))
+        rows = extract.silver.rows(table).withColumn(status, rewritten)
+        return [row[-1] for row in rows_of(model(rows, extract.silver.rows("patients"), str(tmp_path / outcome)))]
 
     one, other = map(risks_if_all_end, outcomes)
     assert len(set(one)) > 50 and one == pytest.approx(other, abs=1e-6)
@@ -118,7 +122,7 @@ def test_held_out_costs_are_predicted_closely(spark, medium_dir):
 
 def test_costs_ignore_held_out_rows_and_wild_prices(spark):
     priced = [("T1", "MRI", 100), ("T2", "mri", 100), ("T3", "MRI", 10_000), ("T4", "ECG", 100)]
-    to_predict = [("T10", "MRI", 7), ("T20", "MRI", 7), ("T30", "MRI", 7), ("T40", "MRI", 7), ("T5", "never seen", None)]
+    to_predict = [*((f"T{number}0", "MRI", 7) for number in range(1, 5)), ("T5", "never seen", None)]
     treatments = standardize(frame(spark, "treatments", "treatment_id treatment_type cost", *priced, *to_predict))
     predicted = impute_costs(treatments, standardize(frame(spark, "doctors")))
     assert [cost for (cost,) in rows_of(predicted, "predicted_cost")] == pytest.approx([100] * 5)
@@ -172,7 +176,8 @@ def test_linkage_finds_planted_doubles_but_not_households(spark):
     # Made-up people: a tenth register twice with a typing error, and a tenth have a relative at the same address.
     people, doubles = [], set()
     for number in range(600):
-        first, last, born, email, address = word(), word(), str(date(1950, 1, 1) + timedelta(number * 9)), word(), word()
+        first, last, email, address = word(), word(), word(), word()
+        born = str(date(1950, 1, 1) + timedelta(number * 9))
         phone = "000" if number % 4 == 0 else word()
         people.append((f"P{number}", first, last, born, phone, email, address))
         if number % 10 == 0:
@@ -193,12 +198,15 @@ def test_anomaly_scores_point_to_the_planted_doctor_and_bill(spark, tmp_path):
     def amount(number):
         return 9000 if number == 1 else 130 if number % 6 == 3 and number < 300 else 90 + number % 20
 
+    visits = [(f"A{n}", "P1", f"D{n % 6}", "Completed") for n in numbers]
+    treatments = [(f"T{n}", f"A{n}", "ECG", 100) for n in numbers]
+    bills = [(f"B{n}", "P1", f"T{n}", amount(n)) for n in numbers]
     data_dir = write_extract(
         tmp_path,
         doctors=records("doctor_id specialization", *((f"D{number}", "Cardiology") for number in range(6))),
-        appointments=records("appointment_id patient_id doctor_id status", *((f"A{n}", "P1", f"D{n % 6}", "Completed") for n in numbers)),
-        treatments=records("treatment_id appointment_id treatment_type cost", *((f"T{n}", f"A{n}", "ECG", 100) for n in numbers)),
-        billing=records("bill_id patient_id treatment_id amount", *((f"B{n}", "P1", f"T{n}", amount(n)) for n in numbers)),
+        appointments=records("appointment_id patient_id doctor_id status", *visits),
+        treatments=records("treatment_id appointment_id treatment_type cost", *treatments),
+        billing=records("bill_id patient_id treatment_id amount", *bills),
     )
     scores = billing_anomaly_scores(spark, data_dir).orderBy(F.desc("score")).collect()
     doctors, bills = ([row for row in scores if row.subject == subject] for subject in ("doctor", "bill"))

@@ -1,6 +1,7 @@
 """The operators for hot keys, order, graphs and similarity, against plain or brute-force versions."""
 
 import math
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 from random import Random
@@ -17,6 +18,7 @@ from wardlake.operators.frames import least_row, small_frame
 from wardlake.operators.graph import connected_components, page_rank, trace_to_roots
 from wardlake.operators.ordering import OrderedGroups, exact_quantiles, number_rows
 from wardlake.operators.skew import hot_keys, lookup
+from wardlake.session import temporary_settings
 
 
 def largest_task_share(df):
@@ -33,7 +35,8 @@ def facts(spark):
 
 @pytest.fixture
 def parents(spark):
-    return small_frame(spark, [(0, "a"), (0, "b"), (None, "c"), *((key, "d") for key in range(2000, 3500))], "key long, tag string")
+    rows = [(0, "a"), (0, "b"), (None, "c"), *((key, "d") for key in range(2000, 3500))]
+    return small_frame(spark, rows, "key long, tag string")
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
@@ -53,6 +56,20 @@ def test_hot_keys_are_no_more_than_the_shuffle_partitions(spark, as_if_large):
     assert len(hot_keys(spark.range(1000).select((F.col("id") % 50).alias("key")), ["key"])) == 8
 
 
+@pytest.mark.parametrize("keys, hot", [(3, 3), (12, 0)])
+def test_by_default_a_key_is_hot_beyond_one_partitions_share(spark, keys, hot):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert len(hot_keys(spark.range(3_000_000).select((F.col("id") % keys).alias("key")), ["key"])) == hot
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_few_facts_thin_out_many_parents_before_any_shuffle(spark, facts, how):
+    many = spark.range(2_000_000).select((F.col("id") * 2).alias("key"), F.lit("even").alias("tag"))
+    found = lookup(facts, many, "key", how)
+    assert re.search("BroadcastHashJoin.*LeftSemi", plan_of(found))
+    assert_same(found, facts.join(many.filter("key < 3000"), "key", how))
+
+
 def test_lookup_refuses_what_it_would_get_wrong(facts, parents):
     with pytest.raises(ValueError):
         lookup(facts, parents, "key", "full")
@@ -83,19 +100,24 @@ def test_ordered_groups_equal_a_window(facts, block_rows, as_if_large):
 
 def test_exact_quantiles(spark):
     random = Random(3)
-    groups = {size: sorted(random.choice([1, 1000, 1001, random.randint(1, 10**12)]) for _ in range(size)) for size in range(1, 40)}
+    groups = {
+        size: sorted(random.choice([1, 1000, 1001, random.randint(1, 10**12)]) for _ in range(size))
+        for size in range(1, 40)
+    }
     df = small_frame(spark, [(key, value) for key, values in groups.items() for value in values], "key int, value long")
     expected = [(n, values[math.ceil(n / 4) - 1], values[math.ceil(n * 9 / 10) - 1]) for n, values in groups.items()]
     assert rows_of(exact_quantiles(df, ["key"], "value", {"low": (1, 4), "high": (9, 10)})) == expected
 
 
 def test_least_row_puts_nulls_last(spark):
-    df = small_frame(spark, [(1, "a", None), (1, "a", 5), (1, None, 0), (2, None, None)], "key int, text string, number int")
+    rows = [(1, "a", None), (1, "a", 5), (1, None, 0), (2, None, None)]
+    df = small_frame(spark, rows, "key int, text string, number int")
     assert rows_of(least_row(df, ["key"], ["text", "number"])) == [(1, "a", 5), (2, None, None)]
 
 
 def test_count_ids_skips_null_ids(spark):
-    df = small_frame(spark, [(1, "a", True), (1, "a", False), (1, "b", None), (1, None, True)], "key int, id string, done boolean")
+    rows = [(1, "a", True), (1, "a", False), (1, "b", None), (1, None, True)]
+    df = small_frame(spark, rows, "key int, id string, done boolean")
     assert rows_of(count_ids(df, ["key"], "id", "ids", {"finished": F.col("done")})) == [(1, 2, 1)]
 
 
@@ -108,10 +130,9 @@ def test_surplus_turns_summed_counts_into_distinct_counts(spark, seed):
     for item, link in set(items):
         for owner in {owner for held, owner in owners if held == link}:
             reached[owner].append(item)
-    found = surplus_paths(
-        small_frame(spark, items, "item int, link int"), small_frame(spark, owners, "link int, owner int"), "item", "link", "owner"
-    )
-    assert Counter(dict(rows_of(found))) == Counter({owner: len(seen) - len(set(seen)) for owner, seen in reached.items()})
+    pairs = small_frame(spark, items, "item int, link int"), small_frame(spark, owners, "link int, owner int")
+    found = dict(rows_of(surplus_paths(*pairs, "item", "link", "owner")))
+    assert Counter(found) == Counter({owner: len(seen) - len(set(seen)) for owner, seen in reached.items()})
 
 
 def test_connected_components_of_a_long_shuffled_chain_a_hub_and_noise(spark):
@@ -131,7 +152,8 @@ def test_tracing_long_chains_and_loops(spark):
     chain = {node: node - 1 for node in range(1, 600)}
     loop_with_tail = {node: node - 1 for node in range(1001, 1100)} | {1000: 1007}
     parents = chain | {700: 256} | loop_with_tail | {2000: 2000}
-    expected = [(node, 0, node) for node in chain] + [(700, 0, 257)] + [(n, None, None) for n in [*range(1000, 1100), 2000]]
+    looping = [(node, None, None) for node in [*range(1000, 1100), 2000]]
+    expected = [*((node, 0, node) for node in chain), (700, 0, 257), *looping]
     assert rows_of(trace_to_roots(small_frame(spark, parents.items(), "node int, parent int"))) == expected
 
 
@@ -173,4 +195,5 @@ def test_near_pairs_misses_nothing(spark, monkeypatch, segments):
             texts.add(text)
     distances = {pair: edit_distance(*pair) for pair in combinations(sorted(texts), 2)}
     df = small_frame(spark, [*((1, text) for text in texts), (2, "a")], "block int, text string")
-    assert rows_of(similarity.near_pairs(df, "block", "text")) == [(1, *pair, d) for pair, d in distances.items() if d <= 2]
+    expected = [(1, *pair, distance) for pair, distance in distances.items() if distance <= 2]
+    assert rows_of(similarity.near_pairs(df, "block", "text")) == expected

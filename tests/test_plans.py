@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.support import plan_of, run_sql
+from tests.support import AS_IF_LARGE, assert_same, plan_of, run_sql
 from wardlake.care import journeys, scheduling
 from wardlake.definitions import definition
 from wardlake.finance import changes, revenue, reviews
@@ -12,8 +12,8 @@ from wardlake.monitoring import dashboard, incidents, runs, totals
 from wardlake.operators.profiling import profile_table
 from wardlake.plans import drilldowns
 from wardlake.plans.gold import MARTS
-from wardlake.plans.silver import SilverTables
 from wardlake.quality import profiles, relationships
+from wardlake.session import temporary_settings
 from wardlake.sources.extract import Extract
 
 UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|Window .*\n.*Sort .*\n.*SinglePartition")
@@ -21,7 +21,7 @@ UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|Wi
 
 @pytest.mark.parametrize("mart", MARTS, ids=lambda mart: mart.name)
 def test_marts_neither_expand_rows_nor_leave_the_jvm(spark, small_dir, mart):
-    plan = plan_of(mart.build(SilverTables.cleansed(Extract(spark, small_dir))))
+    plan = plan_of(mart.build(Extract(spark, small_dir).silver))
     assert not UNSCALABLE.search(plan) and "Expand" not in plan
 
 
@@ -42,6 +42,18 @@ def test_no_plan_pairs_all_rows_or_sorts_in_one_task(spark, small_dir, job):
     assert not UNSCALABLE.search(plan_of(job(spark, small_dir)))
 
 
+def test_dropping_copies_shares_the_next_shuffle_unless_the_key_is_hot(spark, odd_dir):
+    def totals():
+        bills = Extract(spark, odd_dir).silver.rows("billing", cluster_by="treatment_id")
+        return bills.groupBy("treatment_id").sum("amount")
+
+    even = totals()
+    with temporary_settings(spark, AS_IF_LARGE):
+        hot = totals()
+    assert [plan_of(each).count("Exchange") for each in (even, hot)] == [1, 2]
+    assert_same(even, hot)
+
+
 def test_a_profile_takes_one_scan(spark, small_dir):
     assert plan_of(profile_table(Extract(spark, small_dir).raw("appointments"), ["patient_id"])).count("FileScan") == 1
     plan = plan_of(profiles.column_profile(spark, small_dir))
@@ -77,4 +89,5 @@ def test_the_latest_run_is_found_without_a_sort(spark, small_dir):
     ],
 )
 def test_row_order(spark, odd_dir, job, expected, column):
-    assert job(spark, odd_dir).toArrow()[column].to_pylist() == run_sql(definition(expected), odd_dir)[column].to_pylist()
+    found, defined = job(spark, odd_dir).toArrow(), run_sql(definition(expected), odd_dir)
+    assert found[column].to_pylist() == defined[column].to_pylist()

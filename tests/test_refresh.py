@@ -1,5 +1,6 @@
 """The refresh from CSV files to the audit, on a delivery whose results were worked out by hand."""
 
+import csv
 import logging
 from dataclasses import replace
 from datetime import date
@@ -8,15 +9,17 @@ import pytest
 
 from tests.delivery import RECORDS, deliver
 from tests.support import assert_same, frame, rows_of
-from wardlake.model import APPOINTMENTS, BILLING, DOCTORS, PATIENTS, SOURCES
 from wardlake.monitoring import dashboard
-from wardlake.plans.audit import AUDIT_TABLE, Auditor, Run
+from wardlake.plans import drilldowns
+from wardlake.plans.audit import Auditor, Run
 from wardlake.plans.bronze import load_bronze
-from wardlake.plans.gold import MARTS, load_gold
+from wardlake.plans.gold import HOSPITAL_REVENUE, MARTS, load_gold
 from wardlake.plans.refresh import PROGRESS_FILE, Progress, refresh
 from wardlake.plans.silver import cleanse_table, load_silver
 from wardlake.plans.stage import LoadError
+from wardlake.schemas import APPOINTMENTS, AUDIT_TABLE, BILLING, DOCTORS, PATIENTS, SOURCES
 from wardlake.sources import folders
+from wardlake.sources.extract import open_extract
 from wardlake.sources.landing import LandingFolder
 from wardlake.sources.tables import Lakehouse
 
@@ -72,7 +75,10 @@ def test_dashboard_tells_an_unregistered_doctor_from_an_unknown_branch(loaded):
 
 
 def test_treatments_and_bills_that_reach_no_patient_stay_in_their_own_marts(loaded):
-    assert rows_of(loaded.gold.read("gold_treatment_analysis")) == [("ECG", 2, 50, 40, 60, 100), ("MRI", 2, 50, 0, 100, 100)]
+    assert rows_of(loaded.gold.read("gold_treatment_analysis")) == [
+        ("ECG", 2, 50, 40, 60, 100),
+        ("MRI", 2, 50, 0, 100, 100),
+    ]
     assert rows_of(loaded.gold.read("gold_hospital_revenue")) == [
         (date(2024, 1, 5), "Failed", "Card", 1, 30, 0, 30),
         (date(2024, 1, 5), "Paid", "Card", 2, 130, 130, 0),
@@ -101,6 +107,36 @@ def test_monitoring(loaded):
     assert [row.value for row in dashboard.quality_breakdown(audit).collect()] == [18, 4, 2, 7]
 
 
+def test_jobs_read_a_lakehouse_without_cleansing_it_again(spark, loaded):
+    treatments = drilldowns.credited_treatments(spark, loaded.root)
+    assert rows_of(treatments, "treatment_id", "paths") == [("T1", 1), ("T2", 1), ("T3", 2), ("T4", None)]
+    assert all("/silver/" in path for path in treatments.inputFiles())
+    assert rows_of(dashboard.monitor_kpis(spark, loaded.root), "bronze_records") == [(22,)]
+    assert open_extract(spark, loaded.root).raw("billing").schema == BILLING.schema
+
+
+def test_a_delivery_with_its_own_columns_gives_the_same_marts(spark, loaded, lake, tmp_path):
+    unused = {"email", "address", "description", "booked_at", "start_minute"}
+    for source in SOURCES:
+        with open(tmp_path / source.file_name, "w", newline="") as file:
+            names = ["ward", *sorted(set(source.schema.names) - unused)]
+            writer = csv.DictWriter(file, names, restval="7", extrasaction="ignore")
+            writer.writeheader()
+            writer.writerows(csv.DictReader(RECORDS[source.name], source.schema.names))
+    refresh(lake, LandingFolder(spark, str(tmp_path), by_header=True))
+    for source in SOURCES:
+        assert_same(lake.gold.read(source.mart), loaded.gold.read(source.mart))
+        assert set(rows_of(lake.silver.read(source.name), "ward")) == {(7,)}
+
+
+def test_a_mart_that_cannot_be_built_leaves_the_published_one(loaded, lake):
+    list(load_gold(loaded.silver, lake.gold, [HOSPITAL_REVENUE]))
+    broken = replace(HOSPITAL_REVENUE, build=lambda silver: silver.rows("billing").selectExpr("int(bill_id) AS bill"))
+    with pytest.raises(LoadError, match="gold table gold_hospital_revenue"):
+        list(load_gold(loaded.silver, lake.gold, [broken]))
+    assert_same(lake.gold.read(BILLING.mart), loaded.gold.read(BILLING.mart))
+
+
 def test_a_missing_mart_is_an_error_for_the_monitor_but_not_for_the_audit(loaded, landing, lake, caplog):
     with pytest.raises(LookupError, match="gold_patient_summary"):
         dashboard.mart_sizes(lake.gold)
@@ -192,6 +228,13 @@ def test_silver_cleanses_further_columns_and_warns_of_rejects(spark, lake, caplo
         cleanse_table(lake.bronze, lake.silver, APPOINTMENTS)
 
 
+def test_a_source_can_list_its_date_columns(spark, lake):
+    raw = frame(spark, "doctors", "doctor_id", ("D1",)).selectExpr("*", "'ann' AS updated_by", "'2024-5' AS hired")
+    lake.bronze.replace(raw, "doctors")
+    cleanse_table(lake.bronze, lake.silver, replace(DOCTORS, date_columns=("hired",)))
+    assert rows_of(lake.silver.read("doctors"), "updated_by", "hired") == [("ann", date(2024, 5, 1))]
+
+
 def test_silver_and_gold_stop_at_the_first_failing_table(loaded, lake):
     for source in SOURCES:
         if source != DOCTORS:

@@ -8,14 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import files_under, rows_of
-from wardlake.model import BILLING, INT, TEXT, schema_of
 from wardlake.operators.frames import small_frame
+from wardlake.schemas import BILLING, INT, TEXT, schema_of
 from wardlake.session import side_by_side, temporary_settings
 from wardlake.sources import folders
 from wardlake.sources.landing import LandingFolder
 from wardlake.sources.partitioned import PartitionedTable
 from wardlake.sources.scratch import materialize, shared_root
-from wardlake.sources.tables import Database, Lakehouse, SchemaChangeError, VerificationError
+from wardlake.sources.tables import TABLE_FORMAT_SETTING, Database, Lakehouse, SchemaChangeError, VerificationError
 
 
 @pytest.fixture
@@ -31,7 +31,8 @@ def test_overwrite_replaces_rows_matching_columns_by_name(lake, rows):
 
 def test_overwrite_names_the_changed_columns_and_keeps_the_table(lake, rows):
     lake.bronze.overwrite(rows, "things")
-    with pytest.raises(SchemaChangeError, match=r"id \(int -> string\), name \(string -> absent\), new \(absent -> int\)"):
+    differences = r"id \(int -> string\), name \(string -> absent\), new \(absent -> int\)"
+    with pytest.raises(SchemaChangeError, match=differences):
         lake.bronze.overwrite(rows.select(F.col("id").cast("string"), F.lit(1).alias("new")), "things")
     assert rows_of(lake.bronze.read("things")) == rows_of(rows)
 
@@ -64,6 +65,14 @@ def test_tables_are_found_again_by_their_folders(spark, lake, rows):
         reopened.silver.read("others")
 
 
+def test_tables_can_be_stored_in_another_format(spark, lake, rows):
+    with temporary_settings(spark, {TABLE_FORMAT_SETTING: "orc"}):
+        for _ in range(2):
+            lake.bronze.overwrite(rows, "things")
+        stored = Lakehouse.at(spark, lake.root, prefix=f"again_{lake.silver.name}_").bronze.read("things")
+    assert rows_of(stored) == rows_of(rows) and all(path.endswith(".orc") for path in stored.inputFiles())
+
+
 def test_a_database_name_cannot_serve_two_folders(spark, lake, rows, tmp_path):
     lake.silver.replace(rows, "things")
     elsewhere = Database(spark, lake.silver.name, str(tmp_path))
@@ -92,11 +101,13 @@ def test_a_failed_write_leaves_partitions_as_they_were(spark, rows, tmp_path):
 
 def test_landing_keeps_damaged_records_and_junk(spark, tmp_path):
     # Made-up records: one sound, one with junk and a surplus field, one cut short.
-    lines = ["ANY,HEADER", "B1,P1,A1,T1,2024-01-05,7.5,Card,Paid", "", 'B2,"",A1,T1,2024-01-06,waived," Cash",Paid,X', "B3"]
+    sound, junk = "B1,P1,A1,T1,2024-01-05,7.5,Card,Paid", 'B2,"",A1,T1,2024-01-06,waived," Cash",Paid,X'
+    lines = ["ANY,HEADER", sound, "", junk, "B3"]
     (tmp_path / "billing.csv").write_text("\r\n".join(lines))
     landing = LandingFolder(spark, str(tmp_path))
     assert landing.record_count(BILLING) == 3
-    assert rows_of(landing.read_inferred(BILLING), "bill_id", "patient_id", "bill_date", "amount", "payment_method") == [
+    inferred = landing.read_inferred(BILLING)
+    assert rows_of(inferred, "bill_id", "patient_id", "bill_date", "amount", "payment_method") == [
         ("B1", "P1", date(2024, 1, 5), "7.5", "Card"),
         ("B2", None, date(2024, 1, 6), "waived", " Cash"),
         ("B3", None, None, None, None),
@@ -104,6 +115,21 @@ def test_landing_keeps_damaged_records_and_junk(spark, tmp_path):
     assert rows_of(landing.read_declared(BILLING), "bill_id", "amount") == [("B1", 7.5), ("B2", None), ("B3", None)]
 
 
+def test_a_header_can_name_the_columns(spark, tmp_path):
+    (tmp_path / "billing.csv").write_text("\ufeffAMOUNT, Bill_ID ,desk.no\n7.5,B1,3\nwaived,B2\n", encoding="utf-8")
+    landing = LandingFolder(spark, str(tmp_path), by_header=True)
+    assert landing.read_inferred(BILLING).dtypes == [("amount", "string"), ("bill_id", "string"), ("desk.no", "int")]
+    assert rows_of(landing.read_declared(BILLING)) == [(None, "B2", None), (7.5, "B1", "3")]
+
+
+def test_files_that_name_their_columns_must_agree(spark, tmp_path):
+    (tmp_path / "billing.csv").mkdir()
+    (tmp_path / "billing.csv" / "1.csv").write_text("bill_id,amount\nB1,1\n")
+    (tmp_path / "billing.csv" / "2.csv").write_text("amount,bill_id\n2,B2\n")
+    with pytest.raises(Exception, match="header"):
+        LandingFolder(spark, str(tmp_path), by_header=True).read_inferred(BILLING)
+
+
 def test_materialized_rows_lie_in_the_shared_folder(spark, rows):
     stored = materialize(rows)
     assert rows_of(stored) == rows_of(rows)
@@ -114,7 +140,8 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
-    assert shared_root(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///work/"})) == "hdfs:///work"
+    named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///work/"})
+    assert shared_root(named) == "hdfs:///work"
 
 
 def test_an_existing_folder_never_becomes_temporary(spark, tmp_path: Path):

@@ -9,8 +9,8 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import arrow_table, assert_same, records, rows_of, run_sql
 from wardlake.definitions import definition
-from wardlake.model import APPOINTMENTS, BILLING, INT, SOURCES, TEXT, schema_of
 from wardlake.operators.frames import small_frame
+from wardlake.schemas import APPOINTMENTS, BILLING, INT, SOURCES, TEXT, schema_of
 from wardlake.sources.extract import Extract
 from wardlake.streaming import billing, layers, run_health
 from wardlake.streaming.job import StreamJob, read_stream, replay
@@ -54,7 +54,9 @@ class Inbox:
         (billing.total_payments, "billing_changes", billing.PAYMENT_WINDOWS, "payment_windows"),
     ],
 )
-def test_a_batch_stored_just_before_a_crash_is_not_doubled(spark, odd_dir, tmp_path, monkeypatch, start, source, table, expected):
+def test_a_batch_stored_just_before_a_crash_is_not_doubled(
+    spark, odd_dir, tmp_path, monkeypatch, start, source, table, expected
+):
     inbox, upsert = Inbox(spark, tmp_path, start, source), UpsertTable.upsert
     inbox.receive_half(odd_dir, 0)
     inbox.catch_up()
@@ -78,9 +80,10 @@ def test_appointments_are_deduplicated_across_restarts(spark, odd_dir, tmp_path)
 
 
 def test_the_dashboard_resumes(spark, odd_dir, tmp_path):
-    doctors = Extract(spark, odd_dir).silver("doctors")
+    doctors = Extract(spark, odd_dir).silver.rows("doctors")
     inbox = Inbox(spark, tmp_path, lambda job, stream: layers.maintain_dashboard(job, stream, doctors), "appointments")
-    assert_same(inbox.run_in_two_starts(odd_dir).read(APPOINTMENTS.mart), run_sql(definition("appointment_dashboard"), odd_dir))
+    job = inbox.run_in_two_starts(odd_dir)
+    assert_same(job.read(APPOINTMENTS.mart), run_sql(definition("appointment_dashboard"), odd_dir))
 
 
 def test_each_delivered_record_reaches_bronze_once_with_its_origin(spark, odd_dir, tmp_path):

@@ -10,7 +10,7 @@ from wardlake.functions.text import is_missing, label
 from wardlake.operators.frames import small_frame
 from wardlake.operators.sizing import shuffle_partitions
 from wardlake.operators.skew import lookup
-from wardlake.sources.extract import Extract
+from wardlake.sources.extract import open_extract
 from wardlake.sources.scratch import materialize
 
 BUNDLE_SCHEMA = "bundle string, size int, appointments long, support double, lift double"
@@ -61,4 +61,4 @@ def frequent_bundles(treatments: DataFrame, one_in: int = 500) -> DataFrame:
 
 def treatment_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of treatments that are often given in the same appointment."""
-    return frequent_bundles(Extract(spark, data_dir).raw("treatments"))
+    return frequent_bundles(open_extract(spark, data_dir).raw("treatments"))

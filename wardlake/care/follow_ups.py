@@ -9,7 +9,7 @@ from wardlake.functions.text import is_known
 from wardlake.operators.aggregates import count_ids
 from wardlake.operators.graph import page_rank, trace_to_roots
 from wardlake.operators.skew import lookup
-from wardlake.sources.extract import Extract
+from wardlake.sources.extract import open_extract
 
 
 def courses(appointments: DataFrame) -> DataFrame:
@@ -39,21 +39,24 @@ def handovers(appointments: DataFrame) -> DataFrame:
     """Edges from a ``source`` doctor to the ``target`` doctor who held follow-ups of their visits, by number."""
     rows = appointments.filter(is_known("appointment_id") & is_known("doctor_id"))
     earlier = rows.select(F.col("appointment_id").alias("follow_up_of"), F.col("doctor_id").alias("source"))
-    later = rows.filter(is_known("follow_up_of")).select("appointment_id", "follow_up_of", F.col("doctor_id").alias("target"))
+    follow_ups = rows.filter(is_known("follow_up_of"))
+    later = follow_ups.select("appointment_id", "follow_up_of", F.col("doctor_id").alias("target"))
     linked = lookup(later.distinct(), earlier.distinct(), "follow_up_of", "inner", sized_by=later)
-    return count_ids(linked.filter(F.col("source") != F.col("target")), ["source", "target"], "appointment_id", "weight")
+    handed_over = linked.filter(F.col("source") != F.col("target"))
+    return count_ids(handed_over, ["source", "target"], "appointment_id", "weight")
 
 
 def referral_rank(appointments: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each doctor's referrals and PageRank in the network of handovers."""
-    return page_rank(handovers(appointments), iterations, damping).toDF("doctor_id", "referrals_in", "referrals_out", "score")
+    ranked = page_rank(handovers(appointments), iterations, damping)
+    return ranked.toDF("doctor_id", "referrals_in", "referrals_out", "score")
 
 
 def follow_up_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every appointment traced back through its follow-ups to the visit that began the course."""
-    return courses(Extract(spark, data_dir).standardized("appointments"))
+    return courses(open_extract(spark, data_dir).silver.values("appointments"))
 
 
 def doctor_referral_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Doctors scored by their weight in the network of follow-up handovers."""
-    return referral_rank(Extract(spark, data_dir).standardized("appointments"))
+    return referral_rank(open_extract(spark, data_dir).silver.values("appointments"))

@@ -15,7 +15,7 @@ from wardlake.functions.measures import count_total, is_paid, money_total, ratio
 from wardlake.functions.text import has_label
 from wardlake.operators.frames import least_row
 from wardlake.operators.skew import lookup
-from wardlake.sources.extract import Extract
+from wardlake.sources.extract import open_extract
 
 
 def return_visits(appointments: DataFrame, within_days: int = 30) -> DataFrame:
@@ -85,8 +85,9 @@ def funnel(appointments: DataFrame, treatments: DataFrame, billing: DataFrame) -
     """By month, how many appointments were booked, then completed, then treated, then billed, then paid in full."""
     # ``settled`` is null where there is no bill, and aggregates skip nulls.
     bills = billing.groupBy("treatment_id").agg(F.bool_and(is_paid()).alias("settled"))
+    links = treatments.select("appointment_id", "treatment_id")
     given = (
-        lookup(treatments.select("appointment_id", "treatment_id").distinct(), bills, "treatment_id", sized_by=treatments)
+        lookup(links.distinct(), bills, "treatment_id", sized_by=treatments)
         .groupBy("appointment_id")
         .agg(F.lit(True).alias("treated"), F.bool_and("settled").alias("settled"))
     )
@@ -110,20 +111,20 @@ def funnel(appointments: DataFrame, treatments: DataFrame, billing: DataFrame) -
 
 def patient_return_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of completed visits followed by another within 30 days, by reason and month."""
-    return return_visits(Extract(spark, data_dir).standardized("appointments"))
+    return return_visits(open_extract(spark, data_dir).silver.values("appointments"))
 
 
 def patient_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many patients come back in each month after their first completed visit."""
-    return cohort_retention(Extract(spark, data_dir).standardized("appointments"))
+    return cohort_retention(open_extract(spark, data_dir).silver.values("appointments"))
 
 
 def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's completed visits, grouped into episodes of care and priced."""
-    extract = Extract(spark, data_dir)
-    return episodes(extract.standardized("appointments"), extract.standardized("treatments"))
+    silver = open_extract(spark, data_dir).silver
+    return episodes(silver.values("appointments"), silver.values("treatments"))
 
 
 def care_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many appointments get from booked to completed, treated, billed and fully paid, by month."""
-    return funnel(*map(Extract(spark, data_dir).standardized, ("appointments", "treatments", "billing")))
+    return funnel(*map(open_extract(spark, data_dir).silver.values, ("appointments", "treatments", "billing")))

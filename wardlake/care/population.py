@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from wardlake.care.visits import dated, with_department
 from wardlake.functions.dates import month_name
-from wardlake.operators.profiling import distinct_sketch
-from wardlake.sources.extract import Extract
+from wardlake.operators.profiling import distinct_estimate, distinct_sketch
+from wardlake.sources.extract import open_extract
 from wardlake.sources.tables import Lakehouse
 
 REPORTING_YEAR = 2024
@@ -35,7 +35,8 @@ def demographics(patients: DataFrame, year: int = REPORTING_YEAR) -> DataFrame:
 def monthly_reach_sketches(appointments: DataFrame, doctors: DataFrame) -> DataFrame:
     """For each department and month, a small sketch of the patients with an appointment there."""
     visits = dated(appointments).select("doctor_id", "patient_id", month_name("appointment_date").alias("month"))
-    return with_department(visits, doctors).groupBy("department", "month").agg(distinct_sketch("patient_id").alias("sketch"))
+    months = with_department(visits, doctors).groupBy("department", "month")
+    return months.agg(distinct_sketch("patient_id").alias("sketch"))
 
 
 def reach_by_period(sketches: DataFrame) -> DataFrame:
@@ -44,17 +45,17 @@ def reach_by_period(sketches: DataFrame) -> DataFrame:
     return (
         sketches.withColumn("period", F.explode(periods))
         .groupBy("department", "period")
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("patients_estimate"))
+        .agg(distinct_estimate(F.hll_union_agg("sketch")).alias("patients_estimate"))
     )
 
 
 def patient_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patient counts by gender, age band and insurer, with every subtotal."""
-    return demographics(Extract(spark, data_dir).standardized("patients"))
+    return demographics(open_extract(spark, data_dir).silver.values("patients"))
 
 
 def approx_patient_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a patient sketch for each department and month, and estimate the reach of every period from them."""
-    extract, gold = Extract(spark, data_dir), Lakehouse.scratch(spark).gold
-    gold.replace(monthly_reach_sketches(extract.standardized("appointments"), extract.standardized("doctors")), REACH_TABLE)
+    silver, gold = open_extract(spark, data_dir).silver, Lakehouse.scratch(spark).gold
+    gold.replace(monthly_reach_sketches(silver.values("appointments"), silver.values("doctors")), REACH_TABLE)
     return reach_by_period(gold.read(REACH_TABLE))

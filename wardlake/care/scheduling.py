@@ -1,21 +1,23 @@
-"""Workload and attendance of doctors and departments."""
+"""Workload, attendance and waiting times of doctors and departments."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlake.care.visits import completed_visits, dated, with_department
-from wardlake.functions.dates import month_number, month_start
-from wardlake.functions.measures import ratio
+from wardlake.functions.dates import month_number, month_start, real_date
+from wardlake.functions.measures import count_total, ratio
 from wardlake.functions.text import has_label, is_known
 from wardlake.operators.aggregates import count_ids
 from wardlake.operators.frames import literal_rows
-from wardlake.operators.ordering import running_counts
+from wardlake.operators.ordering import holds_quantile, running_counts
 from wardlake.operators.skew import lookup
-from wardlake.sources.extract import Extract
+from wardlake.sources.extract import open_extract
 from wardlake.sources.scratch import materialize
 
+DOCTOR_DAY = ["doctor_id", "appointment_date"]
+
 
 def busiest_doctors(appointments: DataFrame, doctors: DataFrame, places: int = 3) -> DataFrame:
     """The doctors with the most completed visits in each department and month; tied doctors all stay.
@@ -54,28 +56,63 @@ def attendance(appointments: DataFrame, doctors: DataFrame) -> DataFrame:
     )
 
 
-def double_bookings(appointments: DataFrame) -> DataFrame:
-    """The days on which a doctor's slots overlap, with the overlapping pairs and the most slots running at once.
+def lead_times(appointments: DataFrame, doctors: DataFrame) -> DataFrame:
+    """The days from booking to visit in each department and month: mean, exact median and 90th percentile.
 
-    Pairs are counted, not listed: a slot overlaps those still running when it starts, and those that start with it.
-    Slots are first reduced to starts and ends by minute, so even the duty account's day is a short window.
+    Visits entered after the fact had no wait and are left out. Quantiles are read from the counts by days waited.
+    """
+    month, days, count = ["department", "visit_month"], F.col("days"), F.col("count")
+    waited = F.datediff(real_date("appointment_date"), real_date("booked_at"))
+    bookings = appointments.select(
+        "appointment_id", "doctor_id", month_start("appointment_date").alias("visit_month"), waited.alias("days")
+    )
+    waits = count_ids(with_department(bookings.filter(days >= 0), doctors), [*month, "days"], "appointment_id", "count")
+
+    def days_at(fraction: tuple[int, int]) -> Column:
+        return F.max(F.when(holds_quantile(F.col("rows_before"), F.col("group_rows"), fraction), days))
+
+    return (
+        running_counts(waits, month, "days")
+        .groupBy(*month)
+        .agg(
+            F.sum(count).alias("bookings"),
+            ratio(F.sum(days * count), F.sum(count)).alias("mean_days"),
+            days_at((1, 2)).alias("median_days"),
+            days_at((9, 10)).alias("p90_days"),
+        )
+    )
+
+
+def slot_timeline(appointments: DataFrame) -> DataFrame:
+    """Each ``minute`` of a doctor's day at which slots start or end, with those ``running`` and for how many minutes.
+
+    Slots are first reduced to ``starts`` and ``ends`` by minute, so even the duty account's day is a short window.
     """
-    day = ["doctor_id", "appointment_date"]
     booked = (F.col("duration_minutes") > 0) & ~has_label("status", "cancelled") & is_known("doctor_id")
-    slots = dated(appointments).filter(booked).select("appointment_id", *day, "start_minute", "duration_minutes")
+    slots = dated(appointments).filter(booked).select("appointment_id", *DOCTOR_DAY, "start_minute", "duration_minutes")
     start = F.col("start_minute").cast("long")
-    edges = literal_rows([{"minute": start, "opens": True}, {"minute": start + F.col("duration_minutes"), "opens": False}])
-    minutes = (
+    end = start + F.col("duration_minutes")
+    day = Window.partitionBy(*DOCTOR_DAY).orderBy("minute")
+    return (
         slots.distinct()
-        .select(*day, edges)
-        .groupBy(*day, "minute")
+        .select(*DOCTOR_DAY, literal_rows([{"minute": start, "opens": True}, {"minute": end, "opens": False}]))
+        .groupBy(*DOCTOR_DAY, "minute")
         .agg(F.count_if("opens").alias("starts"), F.count_if(~F.col("opens")).alias("ends"))
+        .withColumn("running", F.sum(F.col("starts") - F.col("ends")).over(day))
+        .withColumn("lasting", F.lead("minute").over(day) - F.col("minute"))
     )
+
+
+def double_bookings(appointments: DataFrame) -> DataFrame:
+    """The days on which a doctor's slots overlap, with the overlapping pairs and the most slots running at once.
+
+    Pairs are counted, not listed: a slot overlaps those still running when it starts, and those that start with it.
+    """
     starts, running = F.col("starts"), F.col("running")
     new_pairs = starts * (running - starts) + F.shiftright(starts * (starts - 1), 1)
     return (
-        minutes.withColumn("running", F.sum(starts - F.col("ends")).over(Window.partitionBy(*day).orderBy("minute")))
-        .groupBy(*day)
+        slot_timeline(appointments)
+        .groupBy(*DOCTOR_DAY)
         .agg(
             F.sum(starts).alias("slots"),
             F.sum(new_pairs).alias("overlapping_pairs"),
@@ -85,18 +122,47 @@ def double_bookings(appointments: DataFrame) -> DataFrame:
     )
 
 
+def utilization(appointments: DataFrame) -> DataFrame:
+    """For each doctor and month, the share of the time from each day's first to its last slot in which any is running.
+
+    ``booked_minutes`` adds up the slots, while ``busy_minutes`` counts a double-booked minute once.
+    """
+    return (
+        slot_timeline(appointments)
+        .groupBy("doctor_id", month_start("appointment_date").alias("visit_month"))
+        .agg(
+            F.count_if(F.isnull("lasting")).alias("working_days"),
+            F.sum(F.col("lasting") * F.col("running")).alias("booked_minutes"),
+            count_total("lasting", F.col("running") > 0).alias("busy_minutes"),
+            F.sum("lasting").alias("present_minutes"),
+        )
+        .withColumn("utilization", ratio("busy_minutes", "present_minutes"))
+    )
+
+
 def doctor_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three busiest doctors of each department and month."""
-    extract = Extract(spark, data_dir)
-    return busiest_doctors(extract.standardized("appointments"), extract.standardized("doctors"))
+    silver = open_extract(spark, data_dir).silver
+    return busiest_doctors(silver.values("appointments"), silver.values("doctors"))
 
 
 def department_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly outcomes and no-show rate of each department, with the rate of the month before."""
-    extract = Extract(spark, data_dir)
-    return attendance(extract.standardized("appointments"), extract.standardized("doctors"))
+    silver = open_extract(spark, data_dir).silver
+    return attendance(silver.values("appointments"), silver.values("doctors"))
 
 
 def doctor_double_booking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a doctor's appointments overlap."""
-    return double_bookings(Extract(spark, data_dir).standardized("appointments"))
+    return double_bookings(open_extract(spark, data_dir).silver.values("appointments"))
+
+
+def doctor_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each doctor's working day is filled with appointments, by month."""
+    return utilization(open_extract(spark, data_dir).silver.values("appointments"))
+
+
+def booking_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long patients wait for an appointment in each department, by month."""
+    silver = open_extract(spark, data_dir).silver
+    return lead_times(silver.values("appointments"), silver.values("doctors"))

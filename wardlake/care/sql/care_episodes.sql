@@ -11,5 +11,6 @@ WITH visits AS (
 SELECT patient_id, episode_no, min(day) AS start_date, max(day) AS end_date, count(DISTINCT appointment_id) AS visits,
     count(treatment_id) AS treatments, coalesce(sum(cost), 0)::DECIMAL(28, 2) AS total_cost
 FROM numbered
-LEFT JOIN (SELECT appointment_id, treatment_id, max(cost) AS cost FROM silver_treatments GROUP BY ALL) USING (appointment_id)
+LEFT JOIN (SELECT appointment_id, treatment_id, max(cost) AS cost FROM silver_treatments GROUP BY ALL)
+    USING (appointment_id)
 GROUP BY patient_id, episode_no

@@ -1,11 +1,6 @@
-WITH booked AS (
-    SELECT DISTINCT appointment_id, doctor_id, appointment_date, start_minute AS opens,
-        start_minute::BIGINT + duration_minutes AS closes
-    FROM department_visits
-    WHERE duration_minutes > 0 AND lower(status) <> 'cancelled' AND doctor_id NOT IN ('Unknown', '')
-), compared AS (
+WITH compared AS (
     SELECT doctor_id, appointment_date, count(*) - 1 AS others, count(*) FILTER (b.opens <= a.opens) AS running
-    FROM booked a JOIN booked b USING (doctor_id, appointment_date)
+    FROM booked_slots a JOIN booked_slots b USING (doctor_id, appointment_date)
     WHERE a.opens < b.closes AND b.opens < a.closes
     GROUP BY doctor_id, appointment_date, a.appointment_id, a.opens, a.closes
 )

@@ -7,6 +7,7 @@ WITH RECURSIVE visits AS (
 ), reached(appointment_id, root_id, depth) AS (
     SELECT appointment_id, appointment_id, 0 FROM parents WHERE parent IS NULL
     UNION ALL
-    SELECT child.appointment_id, root_id, depth + 1 FROM parents child JOIN reached ON child.parent = reached.appointment_id
+    SELECT child.appointment_id, root_id, depth + 1
+    FROM parents child JOIN reached ON child.parent = reached.appointment_id
 )
 SELECT appointment_id, root_id, depth, root_id IS NULL AS in_loop FROM visits LEFT JOIN reached USING (appointment_id)

@@ -1,4 +1,4 @@
-"""The command line: refresh, audit and monitor a lakehouse, keep a stream running, or run a job on an extract."""
+"""The command line: refresh, audit and monitor a lakehouse, keep it current, or run a single job."""
 
 from __future__ import annotations
 
@@ -12,12 +12,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 import wardlake
+from wardlake.finance.coverage import CoverageHistory
+from wardlake.finance.ledger import RevenueMart
 from wardlake.monitoring import dashboard, incidents, runs
-from wardlake.plans.audit import AUDIT_TABLE, Auditor
+from wardlake.plans.audit import Auditor
 from wardlake.plans.refresh import refresh
 from wardlake.plans.stage import LoadError, sample_log
+from wardlake.schemas import AUDIT_TABLE, BILLING_CHANGES, COVERAGE_CHANGES
 from wardlake.session import start_session
-from wardlake.sources.landing import LandingFolder
+from wardlake.sources.extract import open_extract
+from wardlake.sources.landing import LandingFolder, landing_of
 from wardlake.sources.tables import Lakehouse
 from wardlake.streaming import billing, layers, run_health
 from wardlake.streaming.job import StreamJob, read_stream
@@ -99,6 +103,18 @@ def _monitor(options: argparse.Namespace) -> None:
         _show(PANELS[options.panel](lake.monitoring.read(AUDIT_TABLE)))
 
 
+def _merge_bills(options: argparse.Namespace) -> None:
+    lake = _lake(options)
+    mart = RevenueMart.open(f"{lake.root}/merged", lake.silver.read("billing"))
+    mart.refresh(lake.spark.read.schema(BILLING_CHANGES).parquet(options.changes))
+
+
+def _merge_coverage(options: argparse.Namespace) -> None:
+    lake = _lake(options)
+    history = CoverageHistory(lake.spark, f"{lake.root}/merged/coverage", options.buckets)
+    history.merge(lake.spark.read.schema(COVERAGE_CHANGES).parquet(options.changes))
+
+
 def _stream(options: argparse.Namespace) -> None:
     lake = _lake(options)
     start, streamed, stored = STREAMS[options.name]
@@ -126,7 +142,9 @@ def _lake(options: argparse.Namespace) -> Lakehouse:
 
 
 def _landing(lake: Lakehouse, options: argparse.Namespace) -> LandingFolder | None:
-    return LandingFolder(lake.spark, options.landing) if options.landing else None
+    if options.archive:
+        return landing_of(open_extract(lake.spark, options.archive))
+    return LandingFolder(lake.spark, options.landing, options.by_header) if options.landing else None
 
 
 def _show(result: DataFrame) -> None:
@@ -147,19 +165,31 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--prefix", default="", help="put before the names of its databases")
         return sub
 
-    landing_help = "the folder of delivered CSV files; without it, bronze is taken as it is"
-    add("refresh", _refresh, "reload all layers and audit them").add_argument("--landing", help=landing_help)
-    add("audit", _audit, "audit the layers as they are stored").add_argument("--landing", help=landing_help)
+    for sub in (
+        add("refresh", _refresh, "reload all layers and audit them; without a delivery, start from bronze"),
+        add("audit", _audit, "audit the layers as they are stored"),
+    ):
+        delivery = sub.add_mutually_exclusive_group()
+        delivery.add_argument("--landing", help="the folder of delivered CSV files")
+        delivery.add_argument("--archive", help="an extract whose landing_lines hold an earlier delivery")
+        sub.add_argument("--by-header", action="store_true", help="name columns by the header, not by position")
+
     add("monitor", _monitor, "show one monitoring panel").add_argument("panel", choices=[*PANELS, "marts"])
 
+    bills = add("merge-bills", _merge_bills, "apply billing changes to the bills and revenue under ROOT/merged")
+    coverage = add("merge-coverage", _merge_coverage, "fit coverage changes into the history under ROOT/merged")
+    for sub in (bills, coverage):
+        sub.add_argument("--changes", required=True, help="a Parquet file or folder with one batch of the feed")
+    coverage.add_argument("--buckets", type=int, default=64, help="how many parts a new history is divided into")
+
     stream = add("stream", _stream, "keep a table under ROOT/streams current from arriving Parquet files")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="the folder with one subfolder of arriving files for each table")
-    stream.add_argument("--interval", help="keep running at this pace, such as '1 minute'; by default, catch up and end")
+    stream.add_argument("--interval", help="keep running at this pace, such as '1 minute'; by default, only catch up")
 
-    run = add("run", _run, "run one job on a folder of Parquet extracts", on_lake=False)
+    run = add("run", _run, "run one job and show or store its result", on_lake=False)
     run.add_argument("job", choices=sorted(extract_jobs()), metavar="job", help="a name listed by the jobs command")
-    run.add_argument("--data", required=True, help="the folder with one <table>.parquet for each table")
+    run.add_argument("--data", required=True, help="a lakehouse's folder, or one with a <table>.parquet for each table")
     run.add_argument("--output", help="a new folder to write the result to as Parquet; by default, it is shown")
 
     add("jobs", _jobs, "list the jobs that the run command knows", on_lake=False)

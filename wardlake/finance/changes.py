@@ -9,7 +9,7 @@ from wardlake.functions.measures import money_total
 from wardlake.operators.cleansing import standardize
 from wardlake.operators.frames import latest_row
 from wardlake.operators.skew import lookup
-from wardlake.sources.extract import Extract
+from wardlake.sources.extract import open_extract
 from wardlake.sources.scratch import materialize
 
 # Changes take effect in this order, whenever they arrive.
@@ -55,6 +55,6 @@ def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def billing_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bills that were added, removed or changed between the loads before and after the change feed."""
-    extract = Extract(spark, data_dir)
-    before = materialize(extract.silver("billing"))
+    extract = open_extract(spark, data_dir)
+    before = materialize(extract.silver.rows("billing"))
     return snapshot_diff(before, apply_changes(before, extract.raw("billing_changes")))

@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.model import INT, LONG, TEXT, TIMESTAMP, schema_of
 from wardlake.operators.cleansing import standardize
 from wardlake.operators.frames import latest_row
 from wardlake.operators.ordering import OrderedGroups
 from wardlake.operators.sizing import fitting_tasks
 from wardlake.operators.skew import lookup
-from wardlake.sources.extract import Extract
+from wardlake.schemas import INT, LONG, TEXT, TIMESTAMP, schema_of
+from wardlake.sources import folders
+from wardlake.sources.extract import open_extract
 from wardlake.sources.feeds import arrival_batches
 from wardlake.sources.partitioned import PartitionedTable
 from wardlake.sources.scratch import materialize, scratch_folder
 
+BUCKETS_FILE = "_buckets"
+
 HISTORY_SCHEMA = schema_of(
     patient_id=TEXT,
     changed_at=TIMESTAMP,
@@ -51,14 +54,17 @@ def mark_periods(changes: DataFrame) -> DataFrame:
 
 
 class CoverageHistory:
-    """The stored history, divided into ``buckets`` by patient. Keep that number fixed for the life of the table.
+    """The stored history, divided by patient. ``buckets`` counts only for a new history; a stored one keeps its own.
 
     Changes that only restated the insurer are kept as well, since a backdated change can turn one into a switch.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int):
         self.table = PartitionedTable(spark, folder, HISTORY_SCHEMA, "bucket")
-        self.buckets = buckets
+        note = f"{folder}/{BUCKETS_FILE}"
+        if not self.table.exists():
+            folders.write_text(spark, note, str(buckets))
+        self.buckets = int(folders.read_text(spark, note))
 
     def merge(self, changes: DataFrame) -> None:
         """Fit a batch of changes into place, recomputing the periods of only the patients that it names."""
@@ -68,10 +74,11 @@ class CoverageHistory:
         if not touched:
             return
         stored = self.table.read(touched)
-        earlier = lookup(stored.select(*incoming.columns), patients, "patient_id", "left_semi")
-        timelines = materialize(latest_row(earlier.unionByName(incoming), ["patient_id", "changed_at"], ["change_id"]))
+        earlier, others = (lookup(stored, patients, "patient_id", how) for how in ("left_semi", "left_anti"))
+        combined = earlier.select(*incoming.columns).unionByName(incoming)
+        timelines = materialize(latest_row(combined, ["patient_id", "changed_at"], ["change_id"]))
         recomputed = mark_periods(timelines).withColumn("bucket", self._bucket())
-        self.table.replace_partitions(lookup(stored, patients, "patient_id", "left_anti").unionByName(recomputed), touched)
+        self.table.replace_partitions(others.unionByName(recomputed), touched)
 
     def periods(self) -> DataFrame:
         """One row for each patient and period. ``valid_to`` is exclusive, and null for the current period."""
@@ -89,7 +96,7 @@ class CoverageHistory:
 
 def coverage_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the coverage feed into a stored history, one year of arrivals at a time, and return the periods."""
-    changes = Extract(spark, data_dir).raw("coverage_changes")
+    changes = open_extract(spark, data_dir).raw("coverage_changes")
     history = CoverageHistory(spark, f"{scratch_folder(spark, 'coverage')}/history", buckets=fitting_tasks(changes))
     for batch in arrival_batches(changes, "year"):
         history.merge(batch)

@@ -9,10 +9,11 @@ from wardlake.functions.dates import UNDATED
 from wardlake.functions.measures import money_total
 from wardlake.operators.frames import least_row
 from wardlake.operators.skew import lookup
-from wardlake.plans.silver import SilverTables
-from wardlake.sources.extract import Extract
+from wardlake.plans.marts import doctor_labels
+from wardlake.sources.extract import open_extract
 from wardlake.sources.partitioned import PartitionedTable
 from wardlake.sources.scratch import materialize, scratch_folder
+from wardlake.sources.silver_tables import SilverTables
 from wardlake.sources.tables import VerificationError
 
 BILL_COLUMNS = ["bill_id", "bill_date", "amount", "payment_status"]
@@ -27,7 +28,7 @@ def billing_facts(bills: DataFrame, silver: SilverTables) -> DataFrame:
     beyond it null. Parents are resolved from the top down, so the bills, the largest table, are joined only once.
     """
     insurers = least_row(silver.values("patients"), ["patient_id"], ["insurance_provider"])
-    departments = least_row(silver.values("doctors"), ["doctor_id"], ["hospital_branch"]).toDF("doctor_id", "department")
+    departments = least_row(doctor_labels(silver.values("doctors")), ["doctor_id"], ["department"])
     appointments, treatments = silver.values("appointments"), silver.values("treatments")
 
     visits = least_row(appointments, ["appointment_id"], APPOINTMENT_COLUMNS)
@@ -56,5 +57,5 @@ def export_facts(silver: SilverTables, folder: str) -> DataFrame:
 
 def billing_fact_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the wide billing facts, verify them against silver billing, and return them as read back."""
-    silver = SilverTables.cleansed(Extract(spark, data_dir))
+    silver = open_extract(spark, data_dir).silver
     return export_facts(silver, f"{scratch_folder(spark, 'export')}/billing_facts")

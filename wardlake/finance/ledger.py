@@ -12,10 +12,11 @@ from pyspark.sql.types import BooleanType, StructType
 from wardlake.finance.changes import CHANGE_ORDER, winning_changes
 from wardlake.functions.dates import month_name
 from wardlake.functions.text import is_missing
-from wardlake.model import BILLING, DATE, LONG, MONEY_TOTAL, TEXT, TIMESTAMP, schema_of
 from wardlake.operators.skew import lookup
 from wardlake.plans.marts import hospital_revenue
-from wardlake.sources.extract import Extract
+from wardlake.schemas import BILLING, DATE, LONG, MONEY_TOTAL, TEXT, TIMESTAMP, schema_of
+from wardlake.sources import folders
+from wardlake.sources.extract import open_extract
 from wardlake.sources.feeds import arrival_batches
 from wardlake.sources.partitioned import PartitionedTable
 from wardlake.sources.scratch import materialize, scratch_folder
@@ -71,7 +72,9 @@ class BillingLedger:
         stored = self.table.read()
         version = F.struct(*CHANGE_ORDER)
         winners = materialize(winning_changes(changes)).withColumn("bill_month", month_name("bill_date"))
-        matched = lookup(stored.select("bill_id", "bill_month", "amount", *CHANGE_ORDER), winners, "bill_id", "left_semi")
+        # The amount is only there to tell the rows of a hot id apart, so that the lookup can spread them.
+        versions = stored.select("bill_id", "bill_month", "amount", *CHANGE_ORDER)
+        matched = lookup(versions, winners, "bill_id", "left_semi")
         known = matched.groupBy("bill_id").agg(
             F.min(version).alias("oldest"), F.max(version).alias("newest"), F.collect_set("bill_month").alias("months")
         )
@@ -85,9 +88,10 @@ class BillingLedger:
         return Merge(months, kept.unionByName(accepted.drop("months")), changes.filter(is_missing("bill_id")).count())
 
     def commit(self, merge: Merge) -> None:
+        """Write what ``prepare`` worked out."""
         if merge.months:
             self.table.replace_partitions(merge.rows, merge.months)
-        log.info("rewrote %d months of bills; skipped %d changes without a bill_id", len(merge.months), merge.skipped_changes)
+        log.info("rewrote %d months; skipped %d changes without a bill_id", len(merge.months), merge.skipped_changes)
 
     def merge(self, changes: DataFrame) -> int:
         """Apply a batch of inserts, updates and deletes, and return how many were skipped for naming no bill."""
@@ -103,6 +107,15 @@ class RevenueMart:
         self.ledger = ledger
         self.table = PartitionedTable(ledger.table.spark, folder, REVENUE_SCHEMA, "bill_month")
 
+    @classmethod
+    def open(cls, folder: str, billing: DataFrame) -> RevenueMart:
+        """The mart and its ledger under ``folder``. If they have not been stored yet, they start from ``billing``."""
+        mart = cls(BillingLedger(billing.sparkSession, f"{folder}/billing"), f"{folder}/revenue")
+        if not folders.is_complete(billing.sparkSession, mart.table.folder):
+            mart.ledger.load(billing)
+            mart.rebuild()
+        return mart
+
     def rebuild(self) -> None:
         """Compute every month from the ledger."""
         self.table.replace_all(_monthly_revenue(self.ledger.bills()))
@@ -129,8 +142,9 @@ def live_bills(ledger_rows: DataFrame) -> DataFrame:
 
 def billing_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver billing, merge the change feed into it one month of arrivals at a time, and return the bills."""
-    extract = Extract(spark, data_dir)
-    ledger = _scratch_ledger(extract)
+    extract = open_extract(spark, data_dir)
+    ledger = BillingLedger(spark, f"{scratch_folder(spark, 'ledger')}/billing")
+    ledger.load(extract.silver.rows("billing"))
     for batch in arrival_batches(extract.raw("billing_changes"), "month"):
         ledger.merge(batch)
     return ledger.bills()
@@ -138,18 +152,11 @@ def billing_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the revenue mart, bring only the months that the change feed touches up to date, and return the mart."""
-    extract = Extract(spark, data_dir)
-    mart = RevenueMart(_scratch_ledger(extract), f"{scratch_folder(spark, 'revenue')}/mart")
-    mart.rebuild()
+    extract = open_extract(spark, data_dir)
+    mart = RevenueMart.open(scratch_folder(spark, "revenue"), extract.silver.rows("billing"))
     mart.refresh(extract.raw("billing_changes"))
     return mart.read()
 
 
-def _scratch_ledger(extract: Extract) -> BillingLedger:
-    ledger = BillingLedger(extract.spark, f"{scratch_folder(extract.spark, 'ledger')}/billing")
-    ledger.load(extract.silver("billing"))
-    return ledger
-
-
 def _monthly_revenue(bills: DataFrame) -> DataFrame:
     return hospital_revenue(bills).withColumn("bill_month", month_name("bill_date"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,12 +10,12 @@ from pyspark.sql import functions as F
 
 from wardlake.finance.coverage import cleanse_coverage
 from wardlake.functions.dates import month_start
-from wardlake.functions.measures import is_paid, money_total, paid_total, pending_total, ratio
+from wardlake.functions.measures import any_of, is_paid, money_total, paid_total, pending_total, ratio
 from wardlake.functions.text import is_known, or_unknown
-from wardlake.model import MONEY, MONEY_TOTAL
 from wardlake.operators.frames import latest_row
 from wardlake.operators.ordering import number_rows
-from wardlake.sources.extract import Extract
+from wardlake.schemas import MONEY, MONEY_TOTAL
+from wardlake.sources.extract import open_extract
 
 BALANCE_DATE = date(2024, 12, 31)
 
@@ -26,18 +27,35 @@ QUANTILE_SKETCH_SIZE = 4096
 
 
 def rollup_by_period(billing: DataFrame) -> DataFrame:
-    """Dated bills by year, month and payment method, with subtotals and a grand total."""
-    levels = {0b000: "method", 0b001: "month", 0b011: "year", 0b111: "total"}
-    level = F.coalesce(*(F.when(F.grouping_id() == rolled_up, name) for rolled_up, name in levels.items()))
-    dated = _dated(billing).withColumns({"bill_year": F.year("bill_date"), "bill_month": F.month("bill_date")})
-    totals = dated.rollup("bill_year", "bill_month", "payment_method").agg(
-        F.count_distinct("bill_id").alias("total_bills"),
-        money_total("amount").alias("billed_amount"),
-        paid_total().alias("paid_amount"),
-        pending_total().alias("pending_amount"),
-        level.alias("level"),
+    """Dated bills by year, month and payment method, with subtotals and a grand total.
+
+    A distinct count under a roll-up would shuffle every bill once for each level. Instead, the few groups in which an
+    id occurs are put in order, and the id is counted at a level wherever it enters a new group of that level.
+    """
+    grain = ["bill_year", "bill_month", "payment_method"]
+    levels = {"total": [], "year": grain[:1], "month": grain[:2], "method": grain}
+    amounts = {"billed_amount": money_total("amount"), "paid_amount": paid_total(), "pending_amount": pending_total()}
+    sums = [money_total(name).alias(name) for name in amounts]
+
+    def enters(keys: list[str]) -> Column:
+        return F.isnull("before") | any_of(F.col("before")[key] != F.col(key) for key in keys)
+
+    def by_level(value: Callable[[str], Column]) -> Column:
+        depth = len(grain) - F.bit_count(F.grouping_id())
+        return F.coalesce(*(F.when(depth == len(keys), value(level)) for level, keys in levels.items()))
+
+    return (
+        _dated(billing)
+        .withColumns({"bill_year": F.year("bill_date"), "bill_month": F.month("bill_date")})
+        .groupBy("bill_id", *grain)
+        .agg(*(total.alias(name) for name, total in amounts.items()))
+        .withColumn("before", F.lag(F.struct(*grain)).over(Window.partitionBy("bill_id").orderBy(*grain)))
+        .groupBy(*grain)
+        .agg(*(F.count_if(enters(keys)).alias(level) for level, keys in levels.items()), *sums)
+        .rollup(*grain)
+        .agg(by_level(F.lit).alias("level"), by_level(F.sum).alias("total_bills"), *sums)
+        .select("level", *grain, "total_bills", *amounts)
     )
-    return totals.select("level", *totals.columns[:-1])
 
 
 def daily_trend(billing: DataFrame) -> DataFrame:
@@ -163,34 +181,34 @@ def amount_quantiles(billing: DataFrame) -> DataFrame:
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billing by year, month and payment method, with subtotals and a grand total."""
-    return rollup_by_period(Extract(spark, data_dir).silver("billing"))
+    return rollup_by_period(open_extract(spark, data_dir).silver.rows("billing", cluster_by="bill_id"))
 
 
 def revenue_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily billing for each payment method, with trailing, year-to-date and prior-year figures."""
-    return daily_trend(Extract(spark, data_dir).silver("billing"))
+    return daily_trend(open_extract(spark, data_dir).silver.rows("billing"))
 
 
 def revenue_by_insurer_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly billing by the insurer that covered the patient on the bill's date."""
-    extract = Extract(spark, data_dir)
-    return by_covering_insurer(extract.silver("billing"), extract.raw("coverage_changes"))
+    extract = open_extract(spark, data_dir)
+    return by_covering_insurer(extract.silver.rows("billing"), extract.raw("coverage_changes"))
 
 
 def receivables_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpaid amounts for each insurer at the end of 2024, by the age of the bill."""
-    extract = Extract(spark, data_dir)
-    return aged_receivables(extract.silver("billing"), extract.standardized("patients"))
+    silver = open_extract(spark, data_dir).silver
+    return aged_receivables(silver.rows("billing"), silver.values("patients"))
 
 
 def patient_spend_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How billing concentrates on the costliest patients."""
-    return spend_deciles(Extract(spark, data_dir).silver("billing"))
+    return spend_deciles(open_extract(spark, data_dir).silver.rows("billing"))
 
 
 def approx_bill_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median, 90th and 99th percentile bill amounts for each payment method and year."""
-    return amount_quantiles(Extract(spark, data_dir).silver("billing"))
+    return amount_quantiles(open_extract(spark, data_dir).silver.rows("billing"))
 
 
 def _dated(billing: DataFrame) -> DataFrame:

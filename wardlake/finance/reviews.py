@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.measures import money_total
 from wardlake.functions.text import is_known
-from wardlake.model import MONEY_TOTAL
 from wardlake.operators.frames import least_row, zero_fill
 from wardlake.operators.ordering import OrderedGroups, exact_quantiles, running_counts
 from wardlake.operators.skew import lookup
-from wardlake.sources.extract import Extract
+from wardlake.schemas import MONEY_TOTAL
+from wardlake.sources.extract import open_extract
 from wardlake.sources.scratch import materialize
 
 # A sample's random draws are counted in 2^14 buckets, by their leading bits.
@@ -101,20 +101,20 @@ def review_sample(billing: DataFrame, one_in: int = 50, seed: int = 0) -> DataFr
 
 def treatment_billing_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Treatments that were never billed, or billed above or below their cost."""
-    extract = Extract(spark, data_dir)
-    return billing_variance(extract.standardized("treatments"), extract.standardized("billing"))
+    silver = open_extract(spark, data_dir).silver
+    return billing_variance(silver.values("treatments"), silver.values("billing"))
 
 
 def repeat_bill_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charges billed again under a new id within a week."""
-    return repeated_charges(Extract(spark, data_dir).standardized("billing"))
+    return repeated_charges(open_extract(spark, data_dir).silver.values("billing"))
 
 
 def treatment_cost_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Treatments priced far outside the usual range of their type."""
-    return cost_outliers(Extract(spark, data_dir).standardized("treatments"))
+    return cost_outliers(open_extract(spark, data_dir).silver.values("treatments"))
 
 
 def bill_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random 2% of each payment method's bills, for manual review."""
-    return review_sample(Extract(spark, data_dir).standardized("billing"))
+    return review_sample(open_extract(spark, data_dir).silver.values("billing"))

@@ -3,7 +3,7 @@ WITH t AS (
     QUALIFY row_number() OVER (PARTITION BY treatment_id ORDER BY appointment_id, treatment_type) = 1
 ), a AS (
     SELECT * FROM silver_appointments
-    QUALIFY row_number() OVER (PARTITION BY appointment_id ORDER BY patient_id, doctor_id, appointment_date NULLS LAST) = 1
+    QUALIFY row_number() OVER (PARTITION BY appointment_id ORDER BY patient_id, doctor_id, appointment_date) = 1
 ), p AS (
     SELECT patient_id, min(insurance_provider) AS insurance_provider FROM silver_patients GROUP BY ALL
 ), d AS (

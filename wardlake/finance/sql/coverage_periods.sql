@@ -1,14 +1,9 @@
-WITH moments AS (
-    SELECT trim(patient_id, ' ') AS patient_id, changed_at,
-        arg_max(coalesce(trim(insurance_provider, ' '), 'Unknown'), change_id) AS insurance_provider
-    FROM coverage_changes
-    WHERE trim(patient_id, ' ') <> ''
-    GROUP BY 1, 2
-), openings AS (
-    SELECT * FROM moments
-    QUALIFY insurance_provider IS DISTINCT FROM lag(insurance_provider) OVER (PARTITION BY patient_id ORDER BY changed_at)
+WITH openings AS (
+    SELECT * FROM coverage_moments
+    WINDOW timeline AS (PARTITION BY patient_id ORDER BY changed_at)
+    QUALIFY insurance_provider IS DISTINCT FROM lag(insurance_provider) OVER timeline
 )
-SELECT patient_id, (row_number() OVER timeline)::INTEGER AS version, insurance_provider, changed_at AS valid_from,
-    lead(changed_at) OVER timeline AS valid_to, valid_to IS NULL AS is_current
+SELECT patient_id, (row_number() OVER periods)::INTEGER AS version, insurance_provider, changed_at AS valid_from,
+    lead(changed_at) OVER periods AS valid_to, valid_to IS NULL AS is_current
 FROM openings
-WINDOW timeline AS (PARTITION BY patient_id ORDER BY changed_at)
+WINDOW periods AS (PARTITION BY patient_id ORDER BY changed_at)

@@ -1,7 +1,8 @@
 WITH bills AS (
     SELECT bill_id, treatment_id, amount, bill_date
     FROM silver_billing
-    WHERE bill_date IS NOT NULL AND amount > 0 AND bill_id NOT IN ('Unknown', '') AND treatment_id NOT IN ('Unknown', '')
+    WHERE bill_date IS NOT NULL AND amount > 0
+        AND bill_id NOT IN ('Unknown', '') AND treatment_id NOT IN ('Unknown', '')
     QUALIFY row_number() OVER (PARTITION BY bill_id ORDER BY bill_date, treatment_id, amount) = 1
 )
 SELECT *, lag(bill_id) OVER charge AS earlier_bill_id, (bill_date - lag(bill_date) OVER charge)::INTEGER AS days_apart

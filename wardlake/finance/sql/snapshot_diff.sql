@@ -8,7 +8,8 @@ WITH earlier AS (
     GROUP BY bill_id
 )
 SELECT bill_id,
-    CASE WHEN earlier.content IS NULL THEN 'added' WHEN later.content IS NULL THEN 'removed' ELSE 'changed' END AS difference,
+    CASE WHEN earlier.content IS NULL THEN 'added' WHEN later.content IS NULL THEN 'removed' ELSE 'changed' END
+        AS difference,
     coalesce(earlier.row_count, 0) AS old_rows, coalesce(later.row_count, 0) AS new_rows,
     (coalesce(later.total, 0) - coalesce(earlier.total, 0))::DECIMAL(28, 2) AS amount_delta
 FROM earlier FULL JOIN later USING (bill_id)

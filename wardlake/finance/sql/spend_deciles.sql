@@ -1,5 +1,6 @@
 WITH spends AS (
-    SELECT sum(amount)::DECIMAL(28, 2) AS spend, ntile(10) OVER (ORDER BY sum(amount) DESC, patient_id)::INTEGER AS decile
+    SELECT sum(amount)::DECIMAL(28, 2) AS spend,
+        ntile(10) OVER (ORDER BY sum(amount) DESC, patient_id)::INTEGER AS decile
     FROM silver_billing
     WHERE patient_id NOT IN ('Unknown', '')
     GROUP BY patient_id

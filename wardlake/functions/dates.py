@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,10 @@ from wardlake.functions.text import column
 
 UNDATED = "undated"
 
+# What the source systems enter for a birth date, and for any other date, that they do not know.
+PLACEHOLDER_BIRTH_DATE = date(1900, 1, 1)
+PLACEHOLDER_DATES = (PLACEHOLDER_BIRTH_DATE, date(1970, 1, 1), date(2099, 12, 31))
+
 # Spark's cast alone would also take signed, five-digit and zero years, which in these exports are typing errors.
 _TEXT_DATE = r"(?s)^\s*(?!0000)\d{4}(-\d{1,2}(-\d{1,2}([ T].*)?)?)?\s*\z"
 
@@ -19,6 +25,12 @@ def parse_date(text: str | Column) -> Column:
     return F.when(text.rlike(_TEXT_DATE), text.try_cast("date"))
 
 
+def real_date(moment: str | Column) -> Column:
+    """The day of a date or timestamp; null if it is a placeholder."""
+    day = column(moment).cast("date")
+    return F.when(~day.isin(*PLACEHOLDER_DATES), day)
+
+
 def month_start(day: str | Column) -> Column:
     """The first day of the date's month."""
     return F.trunc(column(day), "month")

@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardlake.model import DATE, DOUBLE, INT, LONG, TEXT, TIMESTAMP
+from wardlake.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIMESTAMP
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _INSIDE_QUOTES = r'(?:[^"\\]++|\\.?)*+'

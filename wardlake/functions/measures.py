@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wardlake.functions.text import column, has_label
-from wardlake.model import FAILED, HEALTHY, MONEY_TOTAL, SUCCESS
+from wardlake.schemas import FAILED, HEALTHY, MONEY_TOTAL, SUCCESS
 
 
 def or_zero(value: str | Column) -> Column:
@@ -38,6 +38,12 @@ def money_total(amount: str | Column, where: Column | None = None) -> Column:
     return count_total(amount, where).cast(MONEY_TOTAL)
 
 
+def times(amount: str | Column, count: str | Column) -> Column:
+    """An amount taken ``count`` times. That is nearly always once, which skips a slow wide-decimal multiplication."""
+    amount, count = column(amount), column(count)
+    return F.when(count == 1, amount).otherwise((amount * count).cast(MONEY_TOTAL))
+
+
 def is_paid(status: str | Column = "payment_status") -> Column:
     """Whether a bill is settled."""
     return has_label(status, "paid")

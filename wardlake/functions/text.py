@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardlake.model import UNKNOWN
+from wardlake.schemas import UNKNOWN
 
 
 def column(value: str | Column) -> Column:

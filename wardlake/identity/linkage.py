@@ -15,14 +15,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake.functions.dates import PLACEHOLDER_BIRTH_DATE
 from wardlake.functions.measures import added
 from wardlake.functions.text import is_known
 from wardlake.identity.master_index import CONTACT_COLUMNS, shared_values
-from wardlake.identity.name_matches import PLACEHOLDER_BIRTH_DATE, similar_registrations
+from wardlake.identity.name_matches import similar_registrations
 from wardlake.operators.graph import connected_components
 from wardlake.operators.similarity import MAX_EDITS
 from wardlake.operators.skew import lookup
-from wardlake.sources.extract import Extract
+from wardlake.sources.extract import open_extract
 from wardlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -98,7 +99,8 @@ def random_pairs(registrations: DataFrame, count: int) -> DataFrame:
         registrations.groupBy(F.pmod(F.hash("patient_id"), F.lit(count // 3 + 1)))
         .agg(F.min(drawn).alias("a"), F.max(drawn).alias("b"))
         .filter(F.col("a.draw") != F.col("b.draw"))
-        .select(F.col("a.details").alias("a"), F.col("b.details").alias("b"), F.lit([]).cast("array<string>").alias("shares"))
+        .select("a.details", "b.details", F.lit([]).cast("array<string>"))
+        .toDF("a", "b", "shares")
     )
 
 
@@ -131,9 +133,7 @@ def link_registrations(patients: DataFrame, merge_from: float = 0.95) -> DataFra
     model = LinkageModel.fit(compared, compare(random_pairs(registrations, count)), count)
 
     agreeing = F.concat_ws(",", *(F.when(F.col(name).isin(SIMILAR, EQUAL), name) for name in FIELDS))
-    scored = compared.select(
-        "patient_id_a", "patient_id_b", model.probability().alias("match_probability"), agreeing.alias("agreeing_fields")
-    )
+    scored = compared.withColumns({"match_probability": model.probability(), "agreeing_fields": agreeing}).drop(*FIELDS)
     is_match = F.col("match_probability") >= merge_from
     masters = connected_components(scored.filter(is_match).select("patient_id_a", "patient_id_b"))
     with_master = lookup(scored, masters.toDF("patient_id_b", "master_id"), "patient_id_b")
@@ -142,7 +142,7 @@ def link_registrations(patients: DataFrame, merge_from: float = 0.95) -> DataFra
 
 def patient_linkage_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learned match probabilities between registrations, with the id under which sure matches should be merged."""
-    return link_registrations(Extract(spark, data_dir).standardized("patients"))
+    return link_registrations(open_extract(spark, data_dir).silver.values("patients"))
 
 
 def _pattern_counts(compared: DataFrame) -> tuple[np.ndarray, np.ndarray]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardlake.functions.text import is_missing, label
 from wardlake.operators.graph import connected_components
 from wardlake.operators.skew import lookup
-from wardlake.sources.extract import Extract
+from wardlake.sources.extract import open_extract
 from wardlake.sources.tables import Lakehouse
 
 CONTACT_COLUMNS = ("email", "contact_number", "insurance_number")
@@ -21,7 +21,7 @@ MOST_HOLDERS = 20
 
 
 def shared_values(patients: DataFrame, columns: Sequence[str], most_holders: int = MOST_HOLDERS) -> DataFrame:
-    """The values that several ids hold, placeholders aside: ``field``, ``value``, ``patient_id`` and ``first_holder``."""
+    """Values that several ids hold, placeholders aside: ``field``, ``value``, ``patient_id``, ``first_holder``."""
     entered = (
         patients.select("patient_id", *(label(name).alias(name) for name in columns))
         .unpivot("patient_id", list(columns), "field", "value")
@@ -61,5 +61,5 @@ def master_index(raw_patients: DataFrame) -> DataFrame:
 def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the master patient index."""
     gold = Lakehouse.scratch(spark).gold
-    gold.replace(master_index(Extract(spark, data_dir).raw("patients")), MASTER_INDEX_TABLE)
+    gold.replace(master_index(open_extract(spark, data_dir).raw("patients")), MASTER_INDEX_TABLE)
     return gold.read(MASTER_INDEX_TABLE)

@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake.functions.dates import PLACEHOLDER_BIRTH_DATE
 from wardlake.functions.text import full_name, is_known
 from wardlake.operators.similarity import near_pairs
 from wardlake.operators.skew import lookup
-from wardlake.sources.extract import Extract
+from wardlake.sources.extract import open_extract
 from wardlake.sources.scratch import materialize
 
-# What the front desk enters when it does not know the birth date.
-PLACEHOLDER_BIRTH_DATE = date(1900, 1, 1)
-
 
 def similar_registrations(patients: DataFrame) -> DataFrame:
     """Every pair of ids with one birth date and names at most two edits apart, at their least ``distance``.
@@ -45,4 +41,4 @@ def similar_registrations(patients: DataFrame) -> DataFrame:
 
 def patient_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of patient ids with the same birth date and nearly the same name."""
-    return similar_registrations(Extract(spark, data_dir).standardized("patients"))
+    return similar_registrations(open_extract(spark, data_dir).silver.values("patients"))

@@ -10,7 +10,8 @@ WITH people AS (
     FROM people a JOIN people b ON a.date_of_birth = b.date_of_birth AND a.patient_id < b.patient_id
 )
 SELECT patient_id_a, patient_id_b,
-    min(levenshtein(translate(name_a, alphabet, stand_ins), translate(name_b, alphabet, stand_ins)))::INTEGER AS distance
+    min(levenshtein(translate(name_a, alphabet, stand_ins), translate(name_b, alphabet, stand_ins)))::INTEGER
+        AS distance
 FROM pairs
 GROUP BY patient_id_a, patient_id_b
 HAVING distance <= 2

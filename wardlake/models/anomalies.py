@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.measures import added, money_total
 from wardlake.functions.text import has_label, is_known
-from wardlake.model import MONEY_TOTAL
 from wardlake.operators.frames import latest_row
 from wardlake.operators.skew import lookup
-from wardlake.sources.extract import Extract
+from wardlake.schemas import MONEY_TOTAL
+from wardlake.sources.extract import open_extract
 from wardlake.sources.scratch import materialize
+from wardlake.sources.silver_tables import SilverTables
 
 SIGNS = ("high_amount", "billed_above_cost", "no_completed_visit", "other_patient")
 
@@ -31,15 +32,21 @@ AMOUNT_FENCE = 1.5
 NOTABLE_SURPRISE = 3.0
 
 
-def traced_bills(silver: Mapping[str, DataFrame]) -> DataFrame:
+def traced_bills(silver: SilverTables) -> DataFrame:
     """One row for each charged bill id, with what is known of its treatment and that treatment's visit."""
-    charges = silver["billing"].filter(is_known("bill_id") & (F.col("amount") != 0))
-    bills = materialize(latest_row(charges.select("bill_id", "amount", "treatment_id", "patient_id"), ["bill_id"], ["amount"]))
-    visits = silver["appointments"].filter(is_known("appointment_id")).select(
-        "appointment_id", has_label("status", "completed").alias("completed"), "doctor_id", F.col("patient_id").alias("visitor")
+    charges = silver.values("billing").filter(is_known("bill_id") & (F.col("amount") != 0))
+    charges = charges.select("bill_id", "amount", "treatment_id", "patient_id")
+    bills = materialize(latest_row(charges, ["bill_id"], ["amount"]))
+    visits = (
+        silver.values("appointments")
+        .filter(is_known("appointment_id"))
+        .withColumn("completed", has_label("status", "completed"))
+        .select("appointment_id", "completed", "doctor_id", F.col("patient_id").alias("visitor"))
     )
-    treatments = silver["treatments"].filter(is_known("treatment_id")).select(
-        "treatment_id", "cost", "appointment_id", F.lower("treatment_type").alias("treatment_type")
+    treatments = (
+        silver.values("treatments")
+        .filter(is_known("treatment_id"))
+        .select("treatment_id", "cost", "appointment_id", F.lower("treatment_type").alias("treatment_type"))
     )
     net_amounts = bills.groupBy("treatment_id").agg(money_total("amount").alias("net_billed"))
     billed = latest_row(treatments, ["treatment_id"], ["cost"]).join(net_amounts, "treatment_id")
@@ -87,10 +94,11 @@ def score_doctors(flagged: DataFrame, doctors: DataFrame) -> DataFrame:
     doctor is not suspect for volume, nor a quiet one for a single odd bill.
     """
     fields = doctors.groupBy("doctor_id").agg(F.min(F.lower("specialization")).alias("peer_group"))
+    sign_counts = [F.count_if(sign).alias(sign) for sign in SIGNS]
     totals = materialize(
         flagged.filter(is_known("doctor_id"))
         .groupBy("doctor_id")
-        .agg(F.count("*").alias("bills"), money_total("amount").alias("billed_amount"), *(F.count_if(s).alias(s) for s in SIGNS))
+        .agg(F.count("*").alias("bills"), money_total("amount").alias("billed_amount"), *sign_counts)
         .join(fields, "doctor_id")
     )
     peers = totals.groupBy("peer_group").agg(*(F.sum(name).alias(f"all_{name}") for name in ("bills", *SIGNS)))
@@ -111,16 +119,15 @@ def score_doctors(flagged: DataFrame, doctors: DataFrame) -> DataFrame:
     )
 
 
-def anomaly_scores(silver: Mapping[str, DataFrame]) -> DataFrame:
+def anomaly_scores(silver: SilverTables) -> DataFrame:
     """A score with its reasons for every charged bill, and for every registered doctor who has some."""
     flagged = flag_bills(materialize(traced_bills(silver)))
-    return score_doctors(flagged, silver["doctors"]).unionByName(score_bills(flagged))
+    return score_doctors(flagged, silver.values("doctors")).unionByName(score_bills(flagged))
 
 
 def billing_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Doctors and bills scored for unusual billing against their peers."""
-    extract = Extract(spark, data_dir)
-    return anomaly_scores({name: extract.standardized(name) for name in ("billing", "treatments", "appointments", "doctors")})
+    return anomaly_scores(open_extract(spark, data_dir).silver)
 
 
 def _score_and_reasons(surprises: Mapping[str, Column], from_surprise: float) -> list[Column]:

@@ -12,7 +12,7 @@ from wardlake.functions.measures import or_zero
 from wardlake.functions.text import is_known, or_unknown
 from wardlake.operators.aggregates import unambiguous_rows
 from wardlake.operators.skew import lookup
-from wardlake.sources.extract import Extract
+from wardlake.sources.extract import open_extract
 from wardlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -83,5 +83,5 @@ def impute_costs(treatments: DataFrame, doctors: DataFrame) -> DataFrame:
 
 def treatment_cost_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the missing treatment costs, beside those of held-out treatments whose cost is known."""
-    extract = Extract(spark, data_dir)
-    return impute_costs(extract.silver("treatments"), extract.standardized("doctors"))
+    silver = open_extract(spark, data_dir).silver
+    return impute_costs(silver.rows("treatments", cluster_by="treatment_id"), silver.values("doctors"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wardlake.care.visits import dated, with_department
 from wardlake.functions.measures import count_total, or_zero
 from wardlake.operators.aggregates import count_ids
-from wardlake.sources.extract import Extract
+from wardlake.sources.extract import open_extract
 from wardlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -98,5 +98,5 @@ def backtest_demand(appointments: DataFrame, doctors: DataFrame, start: date = F
 
 def appointment_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's forecast and actual daily appointments for the four weeks from 4 November 2024."""
-    extract = Extract(spark, data_dir)
-    return backtest_demand(extract.standardized("appointments"), extract.standardized("doctors"))
+    silver = open_extract(spark, data_dir).silver
+    return backtest_demand(silver.values("appointments"), silver.values("doctors"))

@@ -25,7 +25,7 @@ from wardlake.functions.text import has_label, is_known
 from wardlake.operators.aggregates import unambiguous_rows
 from wardlake.operators.frames import literal_rows
 from wardlake.operators.skew import lookup
-from wardlake.sources.extract import Extract
+from wardlake.sources.extract import open_extract
 from wardlake.sources.scratch import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -82,8 +82,8 @@ class RiskModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``risk``, the probability of outcome 1. The rows need no label."""
-        known = lookup(rows, self.histories, "patient_id")
-        predicted = self.classifier.transform(known.withColumn("history", _history(or_zero("excess"), or_zero("outcomes"))))
+        history = _history(or_zero("excess"), or_zero("outcomes"))
+        predicted = self.classifier.transform(lookup(rows, self.histories, "patient_id").withColumn("history", history))
         return predicted.select(*rows.columns, vector_to_array("probability")[1].alias("risk"))
 
 
@@ -141,14 +141,16 @@ def nonpayment_risk(billing: DataFrame, patients: DataFrame, folder: str, cutoff
 
 def no_show_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn which appointments are missed, and score those from July 2024 on."""
-    extract = Extract(spark, data_dir)
-    return no_show_risk(extract.silver("appointments"), extract.standardized("patients"), scratch_folder(spark, "model"))
+    silver = open_extract(spark, data_dir).silver
+    appointments = silver.rows("appointments", cluster_by="appointment_id")
+    return no_show_risk(appointments, silver.values("patients"), scratch_folder(spark, "model"))
 
 
 def bill_nonpayment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn which bills stay unpaid, and score those from July 2024 on for collection."""
-    extract = Extract(spark, data_dir)
-    return nonpayment_risk(extract.silver("billing"), extract.standardized("patients"), scratch_folder(spark, "model"))
+    silver = open_extract(spark, data_dir).silver
+    billing = silver.rows("billing", cluster_by="bill_id")
+    return nonpayment_risk(billing, silver.values("patients"), scratch_folder(spark, "model"))
 
 
 def _history(excess: Column, outcomes: Column) -> Column:
@@ -164,4 +166,5 @@ def _with_patient(examples: DataFrame, patients: DataFrame) -> DataFrame:
 
 
 def _patient_features() -> dict[str, Column]:
-    return {"insurer": F.col("insurer"), "decade": F.floor((F.year("day") - F.year("date_of_birth")) / 10).cast("string")}
+    age = F.year("day") - F.year("date_of_birth")
+    return {"insurer": F.col("insurer"), "decade": F.floor(age / 10).cast("string")}

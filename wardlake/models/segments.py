@@ -13,7 +13,7 @@ from wardlake.functions.measures import money_total, pending_total
 from wardlake.operators.aggregates import count_ids
 from wardlake.operators.frames import zero_fill
 from wardlake.session import side_by_side
-from wardlake.sources.extract import Extract
+from wardlake.sources.extract import open_extract
 from wardlake.sources.scratch import materialize
 
 MEASURES = ("visits", "billed", "unpaid")
@@ -54,6 +54,6 @@ def segment(activity: DataFrame, measures: Sequence[str] = MEASURES, segments: i
 
 def patient_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients in five segments by visits, billing and unpaid amounts."""
-    extract = Extract(spark, data_dir)
-    patients, appointments = extract.standardized("patients"), extract.standardized("appointments")
-    return segment(patient_activity(patients, appointments, extract.silver("billing")))
+    silver = open_extract(spark, data_dir).silver
+    patients, appointments = silver.values("patients"), silver.values("appointments")
+    return segment(patient_activity(patients, appointments, silver.rows("billing")))

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.measures import count_total, health, percentage_text, quality_percentage
-from wardlake.monitoring.runs import latest_rows
+from wardlake.monitoring.runs import latest_rows, read_log
 from wardlake.operators.frames import literal_rows
 from wardlake.operators.profiling import row_counts
 from wardlake.plans.gold import MARTS, scratch_gold
-from wardlake.sources.extract import Extract
+from wardlake.sources.extract import open_extract
 from wardlake.sources.tables import Tables
 
 
@@ -38,8 +38,8 @@ def flow(audit: DataFrame) -> DataFrame:
         ("Monitoring", "Latest DQ %", percentage_text(F.sum("valid_record_count"), F.sum("landing_record_count"))),
         ("Monitoring", "Latest Status", health()),
     ]
-    rows = literal_rows({"stage": stage, "label": label, "value": value.cast("string")} for stage, label, value in steps)
-    return latest_rows(audit).select(rows)
+    rows = ({"stage": stage, "label": label, "value": value.cast("string")} for stage, label, value in steps)
+    return latest_rows(audit).select(literal_rows(rows))
 
 
 def datasets(audit: DataFrame) -> DataFrame:
@@ -62,7 +62,8 @@ def datasets(audit: DataFrame) -> DataFrame:
 
 def records_by_layer(audit: DataFrame) -> DataFrame:
     """Bronze against silver rows for each source in the latest run, named as a bar chart labels them."""
-    return datasets(audit).select("dataset", "bronze_record_count", "silver_record_count").toDF("name", "Bronze", "Silver")
+    counts = datasets(audit).select("dataset", "bronze_record_count", "silver_record_count")
+    return counts.toDF("name", "Bronze", "Silver")
 
 
 def dataset_quality(audit: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def dataset_quality(audit: DataFrame) -> DataFrame:
 
 
 def quality_breakdown(audit: DataFrame) -> DataFrame:
-    """Four totals of the latest run. They overlap: duplicates are among the rejected, and nulls are counted in cells."""
+    """Four totals of the latest run. They overlap: duplicates are among the rejected, and nulls are cells."""
     slices = {
         "Valid Records": "silver_record_count",
         "Rejected Records": "rejected_record_count",
@@ -96,34 +97,34 @@ def mart_sizes(gold: Tables) -> DataFrame:
 
 def monitor_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures and health of the latest run."""
-    return headline_figures(Extract(spark, data_dir).raw("audit_log"))
+    return headline_figures(read_log(spark, data_dir))
 
 
 def monitor_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest run as seven labelled values, from landing to monitoring."""
-    return flow(Extract(spark, data_dir).raw("audit_log"))
+    return flow(read_log(spark, data_dir))
 
 
 def monitor_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts and status of each source in the latest run."""
-    return datasets(Extract(spark, data_dir).raw("audit_log"))
+    return datasets(read_log(spark, data_dir))
 
 
 def monitor_records_by_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze against silver rows for each source in the latest run."""
-    return records_by_layer(Extract(spark, data_dir).raw("audit_log"))
+    return records_by_layer(read_log(spark, data_dir))
 
 
 def monitor_dataset_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The defects and quality percentage of each source in the latest run."""
-    return dataset_quality(Extract(spark, data_dir).raw("audit_log"))
+    return dataset_quality(read_log(spark, data_dir))
 
 
 def monitor_dq_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid, rejected, duplicate and null totals of the latest run."""
-    return quality_breakdown(Extract(spark, data_dir).raw("audit_log"))
+    return quality_breakdown(read_log(spark, data_dir))
 
 
 def monitor_gold_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the five marts, and count the rows that each then holds."""
-    return mart_sizes(scratch_gold(Extract(spark, data_dir)).gold)
+    return mart_sizes(scratch_gold(open_extract(spark, data_dir)).gold)

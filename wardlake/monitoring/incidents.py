@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from wardlake.functions.measures import has_failed
+from wardlake.monitoring.runs import read_log
 from wardlake.operators.ordering import OrderedGroups
-from wardlake.sources.extract import Extract
 
 RUN_ORDER = ["run_timestamp", "run_id"]
 
@@ -76,14 +76,14 @@ def error_summary(audit: DataFrame) -> DataFrame:
 
 def audit_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads whose volume departs sharply from the source's recent runs."""
-    return volume_anomalies(Extract(spark, data_dir).raw("audit_log"))
+    return volume_anomalies(read_log(spark, data_dir))
 
 
 def audit_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unbroken series of failed runs for each source, with their recovery."""
-    return failure_streaks(Extract(spark, data_dir).raw("audit_log"))
+    return failure_streaks(read_log(spark, data_dir))
 
 
 def audit_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit failures grouped by kind of error message."""
-    return error_summary(Extract(spark, data_dir).raw("audit_log"))
+    return error_summary(read_log(spark, data_dir))

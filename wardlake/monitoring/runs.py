@@ -7,11 +7,17 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.measures import has_failed, health, quality_percentage
 from wardlake.operators.ordering import number_rows
-from wardlake.sources.extract import Extract
+from wardlake.schemas import AUDIT_TABLE
+from wardlake.sources.extract import open_extract
 
 RECENT_RUNS = 7
 
 
+def read_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The audit log of an extract or a lakehouse."""
+    return open_extract(spark, folder).raw(AUDIT_TABLE)
+
+
 def newest_first() -> list[Column]:
     """The order of runs; of two with one timestamp, the greater id is the newer."""
     return [F.desc("run_timestamp"), F.desc("run_id")]
@@ -65,29 +71,29 @@ def numbered_history(audit: DataFrame) -> DataFrame:
 
 def monitor_latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id of the newest audit run."""
-    return latest_run(Extract(spark, data_dir).raw("audit_log"))
+    return latest_run(read_log(spark, data_dir))
 
 
 def latest_run_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All audit rows of the newest run."""
-    return latest_rows(Extract(spark, data_dir).raw("audit_log"))
+    return latest_rows(read_log(spark, data_dir))
 
 
 def audit_run_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All audit rows of the run that failed last."""
-    return rows_of_run(Extract(spark, data_dir).raw("audit_log"))
+    return rows_of_run(read_log(spark, data_dir))
 
 
 def monitor_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status and totals of the seven newest runs."""
-    return recent_runs(Extract(spark, data_dir).raw("audit_log"))
+    return recent_runs(read_log(spark, data_dir))
 
 
 def monitor_dq_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overall data quality of every run, oldest first."""
-    return quality_trend(Extract(spark, data_dir).raw("audit_log"))
+    return quality_trend(read_log(spark, data_dir))
 
 
 def audit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole audit log, numbered from the newest row."""
-    return numbered_history(Extract(spark, data_dir).raw("audit_log"))
+    return numbered_history(read_log(spark, data_dir))

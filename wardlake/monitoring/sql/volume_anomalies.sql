@@ -6,7 +6,8 @@ WITH compared AS (
     QUALIFY count(*) OVER previous = 7
 )
 SELECT *,
-    CASE WHEN landing_record_count < 0.7 * baseline THEN 'drop' WHEN landing_record_count > 1.3 * baseline THEN 'spike' END
+    CASE WHEN landing_record_count < 0.7 * baseline THEN 'drop'
+        WHEN landing_record_count > 1.3 * baseline THEN 'spike' END
         AS finding
 FROM compared
 WHERE finding IS NOT NULL

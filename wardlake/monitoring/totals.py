@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.measures import count_total, health, or_zero, percentage, percentage_text, quality_percentage
-from wardlake.monitoring.runs import latest_rows, newest_first
+from wardlake.monitoring.runs import latest_rows, newest_first, read_log
 from wardlake.operators.frames import stack
-from wardlake.sources.extract import Extract
 
 
 def log_totals(audit: DataFrame) -> DataFrame:
@@ -23,41 +22,41 @@ def log_totals(audit: DataFrame) -> DataFrame:
 
 def audit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs and records of the whole log."""
-    return log_totals(Extract(spark, data_dir).raw("audit_log"))
+    return log_totals(read_log(spark, data_dir))
 
 
 def latest_against_all_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals of the latest run and of all runs, one above the other."""
-    audit = Extract(spark, data_dir).raw("audit_log")
+    audit = read_log(spark, data_dir)
     return stack({"latest run": log_totals(latest_rows(audit)), "all runs": log_totals(audit)}, "scope")
 
 
 def quality_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's valid records for every hundred landed, over all runs."""
-    return Extract(spark, data_dir).raw("audit_log").groupBy("table_name").agg(quality_percentage().alias("dq_pct"))
+    return read_log(spark, data_dir).groupBy("table_name").agg(quality_percentage().alias("dq_pct"))
 
 
 def quality_text_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's valid records and data quality as the dashboard writes them."""
     valid, landed = F.sum("valid_record_count"), F.sum("landing_record_count")
-    runs = Extract(spark, data_dir).raw("audit_log").groupBy("run_id")
+    runs = read_log(spark, data_dir).groupBy("run_id")
     return runs.agg(valid.cast("string").alias("valid_records"), percentage_text(valid, landed).alias("dq_pct"))
 
 
 def health_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day with a run, whether everything audited that day succeeded."""
-    days = Extract(spark, data_dir).raw("audit_log").groupBy(F.col("run_timestamp").cast("date").alias("run_date"))
+    days = read_log(spark, data_dir).groupBy(F.col("run_timestamp").cast("date").alias("run_date"))
     return days.agg(health().alias("status"))
 
 
 def loss_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each audit row, the records lost between landing and silver, also as a percentage of those landed."""
     lost = F.col("landing_record_count") - F.col("silver_record_count")
-    lost_pct = or_zero(percentage(lost, "landing_record_count"))
-    return Extract(spark, data_dir).raw("audit_log").select("run_id", "table_name", lost.alias("lost_records"), lost_pct.alias("lost_pct"))
+    lost_pct = or_zero(percentage(lost, "landing_record_count")).alias("lost_pct")
+    return read_log(spark, data_dir).select("run_id", "table_name", lost.alias("lost_records"), lost_pct)
 
 
 def loads_worst_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """All audited loads from the lowest data quality up; among equals, the newest comes first."""
-    loads = Extract(spark, data_dir).raw("audit_log").orderBy("data_quality_percentage", *newest_first(), "table_name")
+    loads = read_log(spark, data_dir).orderBy("data_quality_percentage", *newest_first(), "table_name")
     return loads.select("run_id", "table_name", "data_quality_percentage", "pipeline_status")

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from wardlake.functions.dates import parse_date
 from wardlake.functions.measures import any_of
 from wardlake.functions.text import column, is_missing, or_unknown
+from wardlake.operators.frames import spare_name
 
 
 def drop_copies(df: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def count_copies(df: DataFrame, name: str) -> DataFrame:
 
 def trim_text(df: DataFrame) -> DataFrame:
     """Remove outer spaces from every text column."""
-    return _replaced(df, {name: F.trim(column(name)) for name in columns_of_type(df, T.StringType)})
+    return _replaced(df, {field.name: _trimmed(column(field.name), field.dataType) for field in df.schema})
 
 
 def lacks_key(keys: Sequence[str]) -> Column:
@@ -46,19 +47,20 @@ def conform_types(df: DataFrame, declared: T.StructType) -> DataFrame:
 
     Raw types are inferred anew for each delivery, so one stray word can turn an amount column into text.
     """
+
+    def conformed(field: T.StructField) -> Column:
+        if isinstance(field.dataType, T.DateType):
+            return _as_date(column(field.name))
+        return column(field.name).cast("string").try_cast(field.dataType)
+
     found = {field.name: field.dataType for field in df.schema}
     retyped = [field for field in declared if found.get(field.name, field.dataType) != field.dataType]
-    return _replaced(df, {f.name: column(f.name).cast("string").try_cast(f.dataType) for f in retyped})
+    return _replaced(df, {field.name: conformed(field) for field in retyped})
 
 
 def fill_nulls(df: DataFrame) -> DataFrame:
     """Make null text ``Unknown`` and null numbers 0. Empty text, NaN and other types stay as they are."""
-    text = {name: or_unknown(name) for name in columns_of_type(df, T.StringType)}
-    numbers = {
-        name: F.coalesce(column(name), F.lit(0).cast(df.schema[name].dataType))
-        for name in columns_of_type(df, T.NumericType)
-    }
-    return _replaced(df, text | numbers)
+    return _replaced(df, {field.name: _filled(column(field.name), field.dataType) for field in df.schema})
 
 
 def unconverted_dates(df: DataFrame) -> list[str]:
@@ -72,20 +74,29 @@ def convert_dates(df: DataFrame, names: Sequence[str] | None = None) -> DataFram
     Columns are chosen by ``unconverted_dates`` unless listed; list them if a name such as ``updated_by`` would mislead.
     """
     names = unconverted_dates(df) if names is None else names
-    return _replaced(df, {name: parse_date(column(name).cast("string")) for name in names})
+    return _replaced(df, {name: _as_date(column(name)) for name in names})
 
 
 def standardize(df: DataFrame, required_keys: Sequence[str] = (), dates: Sequence[str] | None = None) -> DataFrame:
-    """Every rule that looks at one row at a time: trim, require keys, fill nulls, convert dates."""
-    return convert_dates(fill_nulls(drop_keyless(trim_text(df), required_keys)), dates)
+    """Every rule that looks at one row at a time: require keys, trim, fill nulls, convert dates."""
+    return _replaced(drop_keyless(df, required_keys), _standard_values(df, dates))
 
 
-def cleanse(df: DataFrame, required_keys: Sequence[str] = (), dates: Sequence[str] | None = None) -> DataFrame:
+def cleanse(
+    df: DataFrame, required_keys: Sequence[str] = (), dates: Sequence[str] | None = None, cluster_by: str | None = None
+) -> DataFrame:
     """Drop exact copies, then standardize.
 
     Copies go first, so rows that differ only in padding both stay: they were delivered as different records.
+
+    With ``cluster_by``, copies are brought together by that column's cleansed value, and a grouping or join on it
+    needs no further shuffle. All rows of one value then meet in one task, so the column must have no hot value.
     """
-    return standardize(drop_copies(df), required_keys, dates)
+    if cluster_by is None:
+        return standardize(drop_copies(df), required_keys, dates)
+    values, cluster = _standard_values(df, dates), spare_name(df, "cluster")
+    clustered = drop_keyless(df, required_keys).withColumn(cluster, values[cluster_by]).repartition(cluster)
+    return drop_copies(clustered).withColumns(values | {cluster_by: column(cluster)}).drop(cluster)
 
 
 def columns_of_type(df: DataFrame, *types: type) -> list[str]:
@@ -93,5 +104,24 @@ def columns_of_type(df: DataFrame, *types: type) -> list[str]:
     return [field.name for field in df.schema if isinstance(field.dataType, types)]
 
 
+def _standard_values(df: DataFrame, dates: Sequence[str] | None) -> dict[str, Column]:
+    values = {f.name: _filled(_trimmed(column(f.name), f.dataType), f.dataType) for f in df.schema}
+    return values | {name: _as_date(values[name]) for name in (unconverted_dates(df) if dates is None else dates)}
+
+
+def _trimmed(value: Column, data_type: T.DataType) -> Column:
+    return F.trim(value) if isinstance(data_type, T.StringType) else value
+
+
+def _filled(value: Column, data_type: T.DataType) -> Column:
+    if isinstance(data_type, T.StringType):
+        return or_unknown(value)
+    return F.coalesce(value, F.lit(0).cast(data_type)) if isinstance(data_type, T.NumericType) else value
+
+
+def _as_date(value: Column) -> Column:
+    return parse_date(value.cast("string"))
+
+
 def _replaced(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return df.withColumns(dict(columns)) if columns else df

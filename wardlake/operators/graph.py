@@ -68,7 +68,8 @@ def trace_to_roots(parents: DataFrame) -> DataFrame:
             (F.col("depth") + or_zero("next_depth")).alias("depth"),
             F.coalesce("next_arrived", F.lit(True)).alias("arrived"),
         )
-        known = materialize(advanced.observe(progress, F.count_if("arrived").alias("arrived"), F.count("*").alias("all")))
+        counts = [F.count_if("arrived").alias("arrived"), F.count("*").alias("all")]
+        known = materialize(advanced.observe(progress, *counts))
         finished.append(known.filter("arrived"))
         walking = known.filter(~F.col("arrived"))
         if progress.get["arrived"] in (0, progress.get["all"]):
@@ -109,4 +110,5 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         inflow = flows.agg(F.sum(F.col("share") * (or_zero("received") + even_share)).alias("received"))
         received = materialize(inflow.observe(passed, F.sum("received").alias("total")))
         even_share = (1 - passed.get["total"]) / node_count
-    return nodes.join(received, "node", "left").select(*nodes.columns, (or_zero("received") + even_share).alias("score"))
+    score = or_zero("received") + even_share
+    return nodes.join(received, "node", "left").select(*nodes.columns, score.alias("score"))

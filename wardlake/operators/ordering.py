@@ -52,6 +52,13 @@ def running_counts(histogram: DataFrame, keys: Sequence[str], order: str | Colum
     return histogram.withColumns({"rows_before": so_far - F.col(size), "group_rows": in_all})
 
 
+def holds_quantile(rows_before: Column, group_rows: Column, fraction: tuple[int, int]) -> Column:
+    """Whether a histogram's bucket of ``count`` rows holds the rank ``ceil(group_rows * fraction)``."""
+    above, below = fraction
+    rank = F.call_function("div", group_rows * above + below - 1, F.lit(below))
+    return rank.between(rows_before + 1, rows_before + F.col("count"))
+
+
 def exact_quantiles(
     df: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, tuple[int, int]]
 ) -> DataFrame:
@@ -63,22 +70,17 @@ def exact_quantiles(
     band = F.floor(F.log(value) * 100).alias("band")
     values = materialize(df.groupBy(*keys, band, value).count())
     bands = running_counts(values.groupBy(*keys, "band").agg(F.sum("count").alias("count")), keys, "band")
-
-    def holds(rows_before: Column, fraction: tuple[int, int]) -> Column:
-        above, below = fraction
-        rank = F.call_function("div", F.col("rows") * above + below - 1, F.lit(below))
-        return rank.between(rows_before + 1, rows_before + F.col("count"))
-
+    before_band, rows = F.col("before_band"), F.col("rows")
     wanted = (
         bands.withColumnsRenamed({"rows_before": "before_band", "group_rows": "rows"})
-        .filter(any_of(holds(F.col("before_band"), fraction) for fraction in fractions.values()))
+        .filter(any_of(holds_quantile(before_band, rows, fraction) for fraction in fractions.values()))
         .drop("count")
     )
-    before_value = F.col("before_band") + F.col("rows_before")
+    found = {name: holds_quantile(before_band + F.col("rows_before"), rows, part) for name, part in fractions.items()}
     return (
         running_counts(values.join(wanted, [*keys, "band"]), [*keys, "band"], value)
         .groupBy(*keys)
-        .agg(*(F.max(F.when(holds(before_value, f), F.col(value))).alias(name) for name, f in fractions.items()))
+        .agg(*(F.max(F.when(is_there, F.col(value))).alias(name) for name, is_there in found.items()))
     )
 
 
@@ -126,7 +128,8 @@ class OrderedGroups:
             grouped = rows.withColumn(_BLOCK, F.struct(*self.keys))
             # There is one start for each hot group, so no more of them than there are shuffle partitions.
             starts = F.broadcast(grouped.groupBy(_BLOCK).agg(F.min(_POSITION).alias(_SHIFT)))
-            return grouped.join(starts, _BLOCK).select(*rows.columns, (F.col(_POSITION) - F.col(_SHIFT) + 1).alias(name))
+            number = F.col(_POSITION) - F.col(_SHIFT) + 1
+            return grouped.join(starts, _BLOCK).select(*rows.columns, number.alias(name))
 
         return self._with(lambda window: {name: F.row_number().over(window).cast("long")}, from_group_start)
 

@@ -79,6 +79,14 @@ def distinct_sketch(value: str | Column) -> Column:
     return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_PRECISION)
 
 
+def distinct_estimate(sketch: Column) -> Column:
+    """The number of distinct values in a sketch, the same however the rows were ordered, split or repeated.
+
+    A sketch that was never merged estimates from the order in which it was filled, so it is merged with itself.
+    """
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def estimate_cardinalities(df: DataFrame) -> DataFrame:
     """For each column, the exact number of filled rows and an estimate of its distinct values. Nothing is shuffled."""
     return df.select(
@@ -86,7 +94,7 @@ def estimate_cardinalities(df: DataFrame) -> DataFrame:
             {
                 "column_name": name,
                 "filled_rows": F.count(column(name)),
-                "distinct_estimate": F.hll_sketch_estimate(distinct_sketch(name)),
+                "distinct_estimate": distinct_estimate(distinct_sketch(name)),
             }
             for name in df.columns
         )

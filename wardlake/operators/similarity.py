@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.frames import small_frame
+from wardlake.operators.sizing import shuffle_partitions
 from wardlake.operators.skew import lookup
-from wardlake.sources.scratch import materialize
 
 MAX_EDITS = 2
 
@@ -36,7 +36,9 @@ def near_pairs(texts: DataFrame, block: str, text: str) -> DataFrame:
     blocks = texts.groupBy(block).count().filter(size > 1).select(block, segments.alias("segments"))
     masks = small_frame(texts.sparkSession, _masks(), "segments int, gap_1 int, gap_2 int, growth_1 int, growth_2 int")
     signed = (
-        materialize(lookup(texts.select(block, text), blocks, block, "inner"))
+        lookup(texts.select(block, text), blocks, block, "inner")
+        # A text turns into dozens of signatures, so texts are spread more thinly than their own size calls for.
+        .repartition(shuffle_partitions(texts), block, text)
         .join(F.broadcast(masks), "segments")
         .withColumn("signature", F.xxhash64(block, _signature(F.col(text))))
     )

@@ -13,8 +13,10 @@ from wardlake.functions.text import column
 from wardlake.operators.frames import small_frame
 from wardlake.operators.sizing import is_small, shuffle_partitions
 
+# A key is hot if it has more rows than this setting says. Unless it is set, that is one shuffle partition's even share
+# of the rows, but no fewer than any task can work through in a moment.
 HOT_KEY_ROWS_SETTING = "spark.wardlake.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 50_000
+FEWEST_HOT_KEY_ROWS = 50_000
 
 # Key sizes are estimated from a sample in which a key that is just hot has about this many rows.
 SAMPLED_ROWS_OF_HOT_KEY = 100
@@ -36,19 +38,17 @@ def key_hash(keys: Sequence[str]) -> Column:
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hashes of the keys with more than about ``spark.wardlake.hotKeyRows`` rows, each with its due of slices.
+    """The hashes of the keys that have too many rows for one task, each with its due of slices.
 
-    This only steers how work is spread, never what is computed, so an estimate will do, and a frame is measured once.
-    At most as many keys are returned as there are shuffle partitions. No more are needed: any further key holds less
-    than one partition's even share of the rows.
+    This only steers how work is spread, never what is computed, so an estimate will do. It takes one pass over the key
+    columns, once for each frame, and none for a small frame. At most as many keys are returned as there are shuffle
+    partitions. No more are needed: any further key holds less than one partition's even share of the rows.
     """
+    if is_small(df):
+        return {}
     known = _measured.setdefault(df, {})
     if tuple(keys) not in known:
-        hot_rows = int(df.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-        threshold, partitions = min(hot_rows, SAMPLED_ROWS_OF_HOT_KEY), shuffle_partitions(df)
-        sizes = df.sample(threshold / hot_rows, seed=0).groupBy(key_hash(keys)).count()
-        largest = sizes.filter(F.col("count") > threshold).orderBy(F.desc("count")).take(partitions)
-        known[tuple(keys)] = {key: SLICES_PER_TASK * min(math.ceil(n / threshold), partitions) for key, n in largest}
+        known[tuple(keys)] = _measure_hot_keys(df, keys)
     return known[tuple(keys)]
 
 
@@ -57,7 +57,7 @@ def lookup(
 ) -> DataFrame:
     """``facts.join(parents, on, how)`` for facts in which one key may hold a large part of all rows.
 
-    If either side is small, or no key is hot, this is the plain join. Otherwise the facts of each hot key are dealt
+    If either side is small, or no key is hot, this is a plain join. Otherwise the facts of each hot key are dealt
     over several slices, and only that key's parent rows are repeated for each. Spark's adaptive skew join cannot stand
     in for this: it does not apply when a side has just been aggregated by the join key, as parents usually have.
 
@@ -74,7 +74,10 @@ def lookup(
         return facts.join(parents, keys, how)
     if facts.isStreaming:
         return _sliced_join(*(df.withColumn(_SLICES, F.lit(STREAM_SLICES)) for df in (facts, parents)), keys, how)
-    hot = {} if is_small(facts) else hot_keys(facts if sized_by is None else sized_by, keys)
+    if is_small(facts):
+        # Spark cannot broadcast the left side of a left join, but can use its keys to thin out the other side's scan.
+        return facts.join(parents.join(facts.select(*keys), keys, "left_semi"), keys, how)
+    hot = hot_keys(facts if sized_by is None else sized_by, keys)
     if not hot:
         return facts.join(parents, keys, how)
     slices = F.broadcast(small_frame(facts.sparkSession, hot.items(), f"{_KEY_HASH} long, {_SLICES} int"))
@@ -82,6 +85,21 @@ def lookup(
     return _sliced_join(*(side.drop(_KEY_HASH) for side in sides), keys, how)
 
 
+def _measure_hot_keys(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    chosen_rows, partitions = df.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, None), shuffle_partitions(df)
+    hot_rows = int(chosen_rows or FEWEST_HOT_KEY_ROWS)
+    threshold = min(hot_rows, SAMPLED_ROWS_OF_HOT_KEY)
+    # The roll-up adds the size of the whole sample, under a null hash.
+    counts = df.select(key_hash(keys).alias(_KEY_HASH)).sample(threshold / hot_rows, seed=0).rollup(_KEY_HASH).count()
+    sizes = dict(counts.filter(F.col("count") > threshold).orderBy(F.desc("count")).take(partitions + 1))
+    even_share = sizes.pop(None, 0) / partitions
+    return {
+        key: SLICES_PER_TASK * min(math.ceil(size / threshold), partitions)
+        for key, size in sizes.items()
+        if chosen_rows or size > even_share
+    }
+
+
 def _sliced_join(facts: DataFrame, parents: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Join two sides that both carry their key's number of slices, null meaning one."""
     slices = F.coalesce(_SLICES, F.lit(1))

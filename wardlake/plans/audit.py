@@ -10,18 +10,16 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 
-from wardlake.model import AUDIT_LOG, FAILED, SOURCES, SUCCESS, Source
 from wardlake.monitoring.runs import rows_of_run
 from wardlake.operators.frames import small_frame
 from wardlake.operators.profiling import profile_table
+from wardlake.schemas import AUDIT_LOG, AUDIT_TABLE, FAILED, SOURCES, SUCCESS, Source
 from wardlake.session import side_by_side
 from wardlake.sources.landing import LandingFolder
 from wardlake.sources.tables import Database, Lakehouse, Tables
 
 log = logging.getLogger(__name__)
 
-AUDIT_TABLE = "audit_log"
-
 # The wording of a broken key rule. Alerts and the error summary match on it.
 MISSING_KEY_MESSAGE = "Critical data quality failure: {count} {record} record(s) have missing {keys}."
 

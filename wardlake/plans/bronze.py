@@ -8,12 +8,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.model import SOURCES, Source
 from wardlake.operators.frames import small_frame
 from wardlake.operators.profiling import profile_table
 from wardlake.plans.stage import loading, show
+from wardlake.schemas import SOURCES, Source
 from wardlake.session import side_by_side
-from wardlake.sources.extract import Extract
+from wardlake.sources.extract import open_extract
 from wardlake.sources.landing import LandingFolder, landing_of
 from wardlake.sources.tables import Database, Lakehouse
 
@@ -59,5 +59,5 @@ def load_bronze(landing: LandingFolder, bronze: Database, sources: Sequence[Sour
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archived delivery into bronze, and return each table's rows, duplicates and null cells."""
-    loads = load_bronze(landing_of(Extract(spark, data_dir)), Lakehouse.scratch(spark).bronze)
+    loads = load_bronze(landing_of(open_extract(spark, data_dir)), Lakehouse.scratch(spark).bronze)
     return small_frame(spark, loads, "table_name string, row_count long, duplicate_count long, null_cells long")

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from wardlake.functions.measures import is_paid, money_total, or_zero
 from wardlake.functions.text import has_label, or_unknown
 from wardlake.operators.aggregates import attach_totals, count_ids
-from wardlake.operators.cleansing import count_copies
 from wardlake.operators.skew import lookup
 from wardlake.plans.marts import billed_totals, cost_statistics, doctor_labels, patient_labels
-from wardlake.plans.silver import SilverTables
-from wardlake.sources.extract import Extract
+from wardlake.sources.extract import open_extract
+from wardlake.sources.silver_tables import SilverTables
 
 LARGEST_BILLS = 7
 
@@ -45,74 +44,74 @@ def credit_bills(silver: SilverTables) -> DataFrame:
 
 def patient_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient row as reports show it, with a full name."""
-    return patient_labels(Extract(spark, data_dir).silver("patients"))
+    return patient_labels(open_extract(spark, data_dir).silver.rows("patients"))
 
 
 def doctor_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each doctor row as reports show it, with a full name and a department."""
-    return doctor_labels(Extract(spark, data_dir).silver("doctors"))
+    return doctor_labels(open_extract(spark, data_dir).silver.rows("doctors"))
 
 
 def credited_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Treatments with the patient of their appointment."""
-    return credit_treatments(SilverTables.cleansed(Extract(spark, data_dir)))
+    return credit_treatments(open_extract(spark, data_dir).silver)
 
 
 def credited_bills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bills with the patient of their treatment's appointment."""
-    return credit_bills(SilverTables.cleansed(Extract(spark, data_dir)))
+    return credit_bills(open_extract(spark, data_dir).silver)
 
 
 def patient_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient row with the treatments and bills that name it directly, to hold against the patient summary."""
-    extract = Extract(spark, data_dir)
-    costs = extract.silver("treatments").groupBy("patient_id").agg(money_total("cost").alias("total_treatment_cost"))
-    bills = extract.silver("billing").groupBy("patient_id").agg(*billed_totals())
-    return attach_totals(patient_labels(extract.silver("patients")), "patient_id", costs, bills)
+    silver = open_extract(spark, data_dir).silver
+    costs = silver.rows("treatments").groupBy("patient_id").agg(money_total("cost").alias("total_treatment_cost"))
+    bills = silver.rows("billing").groupBy("patient_id").agg(*billed_totals())
+    return attach_totals(patient_labels(silver.rows("patients")), "patient_id", costs, bills)
 
 
 def doctor_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each doctor row with its booked hours and mean slot length; idle doctors have zeros."""
-    extract = Extract(spark, data_dir)
-    hours = extract.silver("appointments").groupBy("doctor_id").agg(
+    silver = open_extract(spark, data_dir).silver
+    hours = silver.rows("appointments").groupBy("doctor_id").agg(
         (F.sum("duration_minutes") / 60).alias("booked_hours"), F.avg("duration_minutes").alias("mean_minutes")
     )
-    return attach_totals(doctor_labels(extract.silver("doctors")), "doctor_id", hours)
+    return attach_totals(doctor_labels(silver.rows("doctors")), "doctor_id", hours)
 
 
 def appointments_by_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct appointments of every patient id, registered or not."""
-    appointments = Extract(spark, data_dir).standardized("appointments")
+    appointments = open_extract(spark, data_dir).silver.values("appointments")
     return count_ids(appointments, ["patient_id"], "appointment_id", "total_appointments")
 
 
 def outcomes_by_doctor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct, completed and cancelled appointments of every doctor id, registered or not."""
-    appointments = Extract(spark, data_dir).standardized("appointments")
+    appointments = open_extract(spark, data_dir).silver.values("appointments")
     outcomes = {f"{outcome}_appointments": has_label("status", outcome) for outcome in ("completed", "cancelled")}
     return count_ids(appointments, ["doctor_id"], "appointment_id", "total_appointments", outcomes)
 
 
 def cost_by_appointment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summed treatment cost of every appointment id that treatments name."""
-    treatments = Extract(spark, data_dir).silver("treatments")
+    treatments = open_extract(spark, data_dir).silver.rows("treatments")
     return treatments.groupBy("appointment_id").agg(money_total("cost").alias("total_treatment_cost"))
 
 
 def cost_statistics_by_doctor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean, least, greatest and total cost of the treatments that name each doctor id."""
-    return Extract(spark, data_dir).silver("treatments").groupBy("doctor_id").agg(*cost_statistics())
+    return open_extract(spark, data_dir).silver.rows("treatments").groupBy("doctor_id").agg(*cost_statistics())
 
 
 def settlement_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
     """The billed, paid and pending amounts of each payment method."""
-    return Extract(spark, data_dir).silver("billing").groupBy("payment_method").agg(*billed_totals())
+    return open_extract(spark, data_dir).silver.rows("billing").groupBy("payment_method").agg(*billed_totals())
 
 
 def settlement_by_bill(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each raw bill row would add to the paid and the pending sum, with refunds noted."""
     amount = or_zero("amount")
-    return Extract(spark, data_dir).raw("billing").select(
+    return open_extract(spark, data_dir).raw("billing").select(
         or_unknown("bill_id").alias("bill_id"),
         F.when(is_paid(), amount).otherwise(0).alias("paid_amount"),
         F.when(is_paid(), 0).otherwise(amount).alias("pending_amount"),
@@ -122,5 +121,5 @@ def settlement_by_bill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def largest_bills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven largest bills, the first place to look when a day's revenue seems too high."""
-    bills = Extract(spark, data_dir).silver("billing").select("bill_id", "bill_date", "amount")
+    bills = open_extract(spark, data_dir).silver.rows("billing").select("bill_id", "bill_date", "amount")
     return bills.orderBy(F.desc("amount"), "bill_id", "bill_date").limit(LARGEST_BILLS)

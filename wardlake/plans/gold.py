@@ -5,18 +5,21 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.functions.measures import count_total
-from wardlake.model import APPOINTMENTS, BILLING, DOCTORS, PATIENTS, TREATMENTS
 from wardlake.operators.frames import small_frame
 from wardlake.plans import marts
-from wardlake.plans.silver import SilverTables, scratch_silver
+from wardlake.plans.silver import scratch_silver
 from wardlake.plans.stage import loading, show
+from wardlake.schemas import APPOINTMENTS, BILLING, DOCTORS, PATIENTS, TREATMENTS
 from wardlake.session import side_by_side
-from wardlake.sources.extract import Extract
+from wardlake.sources.extract import Extract, open_extract
+from wardlake.sources.scratch import materialize
+from wardlake.sources.silver_tables import SilverTables
 from wardlake.sources.tables import Database, Lakehouse, Tables
 
 log = logging.getLogger(__name__)
@@ -39,9 +42,13 @@ APPOINTMENT_DASHBOARD = Mart(
     lambda silver: marts.appointment_dashboard(silver.values("appointments"), silver.values("doctors")),
 )
 TREATMENT_ANALYSIS = Mart(
-    TREATMENTS.mart, "total_treatments", lambda silver: marts.treatment_analysis(silver.rows("treatments"))
+    TREATMENTS.mart,
+    "total_treatments",
+    lambda silver: marts.treatment_analysis(silver.rows("treatments", cluster_by="treatment_id")),
+)
+HOSPITAL_REVENUE = Mart(
+    BILLING.mart, "total_bills", lambda silver: marts.hospital_revenue(silver.rows("billing", cluster_by="bill_id"))
 )
-HOSPITAL_REVENUE = Mart(BILLING.mart, "total_bills", lambda silver: marts.hospital_revenue(silver.rows("billing")))
 
 MARTS = (PATIENT_SUMMARY, DOCTOR_PERFORMANCE, APPOINTMENT_DASHBOARD, TREATMENT_ANALYSIS, HOSPITAL_REVENUE)
 
@@ -54,39 +61,43 @@ class GoldLoad(NamedTuple):
     control_total: int
 
 
-def publish_mart(silver: Tables, gold: Database, mart: Mart) -> GoldLoad:
-    """Build one mart from stored silver, and replace its rows and schema.
-
-    The mart is computed once; its sample rows and totals are read from the stored table.
-    """
+def build_mart(silver: SilverTables, mart: Mart) -> DataFrame:
+    """Compute one mart into scratch space, and report its schema and sample rows."""
     with loading("gold", mart.name):
-        rows = gold.publish(mart.build(SilverTables.stored(silver)), mart.name)
-        stored = gold.read(mart.name)
-        show(mart.name, stored)
-        control_total = stored.agg(count_total(mart.control_column)).first()[0]
-    log.info("%s: verified %d stored rows", mart.name, rows)
-    return GoldLoad(mart.name, rows, control_total)
+        built = materialize(mart.build(silver))
+        show(mart.name, built)
+    return built
 
 
 def load_gold(silver: Tables, gold: Database, selected: Sequence[Mart] = MARTS) -> Iterator[GoldLoad]:
-    """Publish the marts in order, up to the first that fails, yielding each one's totals once it is verified."""
-    for mart in selected:
-        yield publish_mart(silver, gold, mart)
+    """Replace the rows and schema of each mart, yielding its totals once they are verified.
+
+    Building changes no table, so all marts are built at once, and readers keep the old ones meanwhile. They are then
+    published in order, up to the first that could not be built or stored.
+    """
+    builds = side_by_side(gold.spark, partial(build_mart, SilverTables(silver.read)), selected)
+    for mart, built in zip(selected, builds):
+        with loading("gold", mart.name):
+            rows = gold.publish(built, mart.name)
+            control_total = gold.read(mart.name).agg(count_total(mart.control_column)).first()[0]
+        log.info("%s: verified %d stored rows", mart.name, rows)
+        yield GoldLoad(mart.name, rows, control_total)
 
 
 def scratch_gold(extract: Extract) -> Lakehouse:
     """A scratch lakehouse whose silver and gold layers are loaded from an extract, each layer's tables at once."""
     lake = scratch_silver(extract)
     lake.gold.create()
-    silver = SilverTables.stored(lake.silver)
+    silver = SilverTables(lake.silver.read)
     list(side_by_side(lake.spark, lambda mart: lake.gold.publish(mart.build(silver), mart.name), MARTS))
     return lake
 
 
 def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all five marts from stored silver, and return each one's stored rows and control total."""
-    lake = scratch_silver(Extract(spark, data_dir))
-    return small_frame(spark, load_gold(lake.silver, lake.gold), "gold_table string, row_count long, control_total long")
+    lake = scratch_silver(open_extract(spark, data_dir))
+    loads = load_gold(lake.silver, lake.gold)
+    return small_frame(spark, loads, "gold_table string, row_count long, control_total long")
 
 
 def gold_patient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,5 +127,5 @@ def gold_hospital_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _published(spark: SparkSession, data_dir: str, mart: Mart) -> DataFrame:
     gold = Lakehouse.scratch(spark).gold
-    gold.publish(mart.build(SilverTables.cleansed(Extract(spark, data_dir))), mart.name)
+    gold.publish(mart.build(open_extract(spark, data_dir).silver), mart.name)
     return gold.read(mart.name)

@@ -14,12 +14,22 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.measures import count_total, money_total, or_zero, paid_total, pending_total, ratio
+from wardlake.functions.measures import (
+    count_total,
+    is_paid,
+    money_total,
+    or_zero,
+    paid_total,
+    pending_total,
+    ratio,
+    times,
+)
 from wardlake.functions.text import full_name, has_label
 from wardlake.operators.aggregates import attach_totals, count_ids, surplus_paths
 from wardlake.operators.frames import zero_fill
 from wardlake.operators.skew import lookup
-from wardlake.plans.silver import SilverTables
+from wardlake.schemas import MONEY_TOTAL
+from wardlake.sources.silver_tables import SilverTables
 
 DASHBOARD_GRAIN = ["appointment_date", "status", "department"]
 REVENUE_GRAIN = ["bill_date", "payment_status", "payment_method"]
@@ -57,19 +67,25 @@ def cost_statistics() -> list[Column]:
 
 def patient_summary(silver: SilverTables) -> DataFrame:
     """Visits, treatments and billed, paid and pending amounts for each patient row."""
-    bills = silver.rows("billing").groupBy("treatment_id").agg(*billed_totals())
+    bills = (
+        silver.rows("billing", cluster_by="treatment_id")
+        .groupBy("treatment_id")
+        .agg(money_total("amount").alias("total_billed_amount"), paid_total().alias("total_paid_amount"))
+    )
     treatments = lookup(_distinct_treatments(silver), bills, "treatment_id", sized_by=silver.values("treatments"))
-    billed = {name: F.col(name) * F.col("rows") for name in bills.columns[1:]}
+    billed = {name: times(name, "rows") for name in bills.columns[1:]}
     amounts = {"total_treatment_cost": F.col("cost"), **billed}
     totals = _totals_by("patient_id", silver, ["completed"], treatments, amounts)
-    return attach_totals(patient_labels(silver.rows("patients")), "patient_id", totals, sized_by=silver.values("patients"))
+    patients = patient_labels(silver.rows("patients", cluster_by="patient_id"))
+    return _with_pending(attach_totals(patients, "patient_id", totals, sized_by=silver.values("patients")))
 
 
 def doctor_performance(silver: SilverTables) -> DataFrame:
     """Workload and the value of the treatments given, for each doctor row."""
     amounts = {"total_treatment_revenue": F.col("cost")}
     totals = _totals_by("doctor_id", silver, ["completed", "cancelled"], _distinct_treatments(silver), amounts)
-    return attach_totals(doctor_labels(silver.rows("doctors")), "doctor_id", totals, sized_by=silver.values("doctors"))
+    doctors = doctor_labels(silver.rows("doctors", cluster_by="doctor_id"))
+    return attach_totals(doctors, "doctor_id", totals, sized_by=silver.values("doctors"))
 
 
 def doctor_departments(doctors: DataFrame) -> DataFrame:
@@ -101,23 +117,37 @@ def treatment_analysis(treatments: DataFrame) -> DataFrame:
     return zero_fill(statistics, statistics.columns[1:])
 
 
+def with_settlement(totals: DataFrame) -> DataFrame:
+    """Add paid and pending amounts to totals that are grouped by payment status, where each is all or nothing."""
+    paid = F.when(is_paid(), F.col("total_billed_amount")).otherwise(0)
+    return _with_pending(totals.withColumn("total_paid_amount", paid))
+
+
 def hospital_revenue(billing: DataFrame) -> DataFrame:
     """Billed, paid and pending amounts by day, payment status and payment method."""
-    return billing.groupBy(*REVENUE_GRAIN).agg(F.count_distinct("bill_id").alias("total_bills"), *billed_totals())
+    bills, billed = F.count_distinct("bill_id").alias("total_bills"), money_total("amount").alias("total_billed_amount")
+    return with_settlement(billing.groupBy(*REVENUE_GRAIN).agg(bills, billed))
+
+
+def _with_pending(totals: DataFrame) -> DataFrame:
+    """Every silver bill has a status, so whatever is not paid is pending, failed and refunded bills included."""
+    pending = F.col("total_billed_amount") - F.col("total_paid_amount")
+    return totals.withColumn("total_pending_amount", pending.cast(MONEY_TOTAL))
 
 
 def _distinct_treatments(silver: SilverTables) -> DataFrame:
     """Each treatment id once for each appointment, with the number of its rows there and their summed cost."""
-    treatments = silver.rows("treatments").groupBy("treatment_id", "appointment_id")
+    treatments = silver.rows("treatments", cluster_by="treatment_id").groupBy("treatment_id", "appointment_id")
     return treatments.agg(F.count("*").alias("rows"), money_total("cost").alias("cost"))
 
 
 def _totals_by(
     owner: str, silver: SilverTables, outcomes: list[str], treatments: DataFrame, amounts: Mapping[str, Column]
 ) -> DataFrame:
-    """For each patient or doctor id: its appointments, those with each outcome, its treatments and their ``amounts``."""
+    """For each patient or doctor id: its appointments, in all and by outcome, its treatments and their amounts."""
     flags = [F.max(has_label("status", outcome)).alias(outcome) for outcome in outcomes]
-    visits = silver.rows("appointments").groupBy("appointment_id", owner).agg(F.count("*").alias("rows"), *flags)
+    appointments = silver.rows("appointments", cluster_by="appointment_id")
+    visits = appointments.groupBy("appointment_id", owner).agg(F.count("*").alias("rows"), *flags)
     sums = [money_total(value).alias(name) for name, value in amounts.items()]
     given = treatments.groupBy("appointment_id").agg(F.count("treatment_id").alias("treatments"), *sums)
     visit_links, treatment_links = silver.values("appointments"), silver.values("treatments")
@@ -128,7 +158,7 @@ def _totals_by(
             F.count("*").alias("total_appointments"),
             *(F.count_if(outcome).alias(f"{outcome}_appointments") for outcome in outcomes),
             count_total("treatments").alias("total_treatments"),
-            *(money_total(F.col(name) * F.col("rows")).alias(name) for name in amounts),
+            *(money_total(times(name, "rows")).alias(name) for name in amounts),
         )
     )
     surplus = surplus_paths(treatment_links, visit_links, "treatment_id", "appointment_id", owner)

@@ -9,14 +9,14 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.model import SOURCES
 from wardlake.monitoring.runs import rows_of_run
-from wardlake.plans.audit import AUDIT_TABLE, Auditor, Run
+from wardlake.plans.audit import Auditor, Run
 from wardlake.plans.bronze import load_bronze
 from wardlake.plans.gold import MARTS, load_gold
 from wardlake.plans.silver import load_silver
+from wardlake.schemas import AUDIT_TABLE, SOURCES
 from wardlake.sources import folders
-from wardlake.sources.extract import Extract
+from wardlake.sources.extract import open_extract
 from wardlake.sources.landing import LandingFolder, landing_of
 from wardlake.sources.tables import Lakehouse
 
@@ -86,7 +86,7 @@ def refresh(
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the archived delivery through bronze, silver and gold, and return the audit of each source."""
-    audit = refresh(Lakehouse.scratch(spark), landing_of(Extract(spark, data_dir)))
+    audit = refresh(Lakehouse.scratch(spark), landing_of(open_extract(spark, data_dir)))
     return audit.drop("run_id", "run_timestamp", "source_file", "layer_name", "valid_record_count", "error_message")
 
 

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from functools import cache
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -13,39 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from wardlake.functions.measures import count_total
-from wardlake.model import APPOINTMENTS, BILLING, DOCTORS, PATIENTS, SOURCES, TREATMENTS, Source
 from wardlake.operators.cleansing import columns_of_type, conform_types, count_copies, standardize
 from wardlake.operators.frames import small_frame, spare_name
 from wardlake.operators.profiling import nulls_in_row
 from wardlake.plans.stage import loading
+from wardlake.schemas import APPOINTMENTS, BILLING, DOCTORS, PATIENTS, SOURCES, TREATMENTS, Source
 from wardlake.session import side_by_side
-from wardlake.sources.extract import Extract
+from wardlake.sources.extract import Extract, open_extract
 from wardlake.sources.tables import Database, Lakehouse, Tables
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class SilverTables:
-    """The silver tables for a job that reads them more than once, whether they are stored or cleansed on the fly.
-
-    ``rows`` gives a table exactly. ``values`` gives the same rows, but maybe with copies still in; it is always a
-    plain scan, and so is the one to use wherever copies cannot change the result.
-    """
-
-    rows: Callable[[str], DataFrame]
-    values: Callable[[str], DataFrame]
-
-    @classmethod
-    def stored(cls, silver: Tables) -> SilverTables:
-        read = cache(silver.read)
-        return cls(read, read)
-
-    @classmethod
-    def cleansed(cls, extract: Extract) -> SilverTables:
-        return cls(cache(extract.silver), cache(extract.standardized))
-
-
 class SilverLoad(NamedTuple):
     """Where one table's rows went: bronze rows = duplicates removed + rejected + silver rows."""
 
@@ -70,7 +47,8 @@ def cleanse_table(bronze: Tables, silver: Database, source: Source) -> SilverLoa
         distinct = count_copies(raw, copies).observe(
             before, count_total(copies).alias("rows"), F.count("*").alias("distinct")
         )
-        rows = standardize(conform_types(distinct.drop(copies), source.schema), source.required_keys)
+        typed = conform_types(distinct.drop(copies), source.schema)
+        rows = standardize(typed, source.required_keys, source.date_columns)
         null_dates = count_total(nulls_in_row(columns_of_type(rows, DateType)))
         silver.overwrite(rows.observe(after, F.count("*").alias("rows"), null_dates.alias("null_dates")), source.name)
 
@@ -105,7 +83,7 @@ def scratch_silver(extract: Extract, sources: Sequence[Source] = SOURCES) -> Lak
 
 def silver_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleanse all five tables into silver, and return for each where its rows went."""
-    loads = load_silver(Extract(spark, data_dir), Lakehouse.scratch(spark).silver)
+    loads = load_silver(open_extract(spark, data_dir), Lakehouse.scratch(spark).silver)
     schema = (
         "table_name string, bronze_rows long, duplicates_removed long, missing_key_rejected long, "
         "silver_rows long, null_dates long"
@@ -140,5 +118,5 @@ def silver_billing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
     silver = Lakehouse.scratch(spark).silver
-    cleanse_table(Extract(spark, data_dir), silver, source)
+    cleanse_table(open_extract(spark, data_dir), silver, source)
     return silver.read(source.name)

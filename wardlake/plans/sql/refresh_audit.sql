@@ -10,7 +10,8 @@ WITH kept AS (
     UNION ALL
     SELECT 'treatments', count(DISTINCT cell[5]) FROM kept WHERE table_name = 'treatments'
     UNION ALL
-    SELECT 'billing', count(DISTINCT (try_cast(cell[5] AS DATE), cell[7], cell[8])) FROM kept WHERE table_name = 'billing'
+    SELECT 'billing', count(DISTINCT (try_cast(cell[5] AS DATE), cell[7], cell[8]))
+    FROM kept WHERE table_name = 'billing'
 ), keyless AS (
     SELECT DISTINCT table_name, 'FAILED' AS status
     FROM bronze_cells

@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.finance.changes import apply_changes
-from wardlake.model import BILLING, DOCTORS, FAILED, SCHEMAS, SOURCES, SUCCESS
 from wardlake.monitoring.runs import run_totals
 from wardlake.operators.frames import small_frame
 from wardlake.plans.audit import Auditor, Run, key_rule_violation, rows_if_present
 from wardlake.plans.gold import MARTS, scratch_gold
 from wardlake.plans.silver import scratch_silver
 from wardlake.quality.profiles import missing_key_count
+from wardlake.schemas import BILLING, DOCTORS, FAILED, SCHEMAS, SOURCES, SUCCESS
 from wardlake.session import side_by_side
-from wardlake.sources.extract import Extract
+from wardlake.sources.extract import open_extract
 from wardlake.sources.feeds import arrival_batches
 from wardlake.sources.scratch import materialize
 from wardlake.sources.tables import Lakehouse
@@ -21,7 +21,7 @@ from wardlake.sources.tables import Lakehouse
 
 def cataloged_doctors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the silver doctors, and read them from the catalog by qualified name, as a SQL client would."""
-    silver = scratch_silver(Extract(spark, data_dir), [DOCTORS]).silver
+    silver = scratch_silver(open_extract(spark, data_dir), [DOCTORS]).silver
     return spark.table(silver.qualified(DOCTORS.name))
 
 
@@ -30,7 +30,7 @@ def reloaded_billing(spark: SparkSession, data_dir: str) -> DataFrame:
 
     When nearly every month has changed, this is cheaper than merging.
     """
-    extract = Extract(spark, data_dir)
+    extract = open_extract(spark, data_dir)
     silver = scratch_silver(extract, [BILLING]).silver
     changed = materialize(apply_changes(silver.read(BILLING.name), extract.raw("billing_changes")))
     silver.overwrite(changed, BILLING.name)
@@ -40,14 +40,14 @@ def reloaded_billing(spark: SparkSession, data_dir: str) -> DataFrame:
 def published_run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the totals of every audit run as a gold table, and return its name and verified row count."""
     table = "gold_run_totals"
-    rows = Lakehouse.scratch(spark).gold.publish(run_totals(Extract(spark, data_dir).raw("audit_log")), table)
+    rows = Lakehouse.scratch(spark).gold.publish(run_totals(open_extract(spark, data_dir).raw("audit_log")), table)
     return small_frame(spark, [(table, rows)], "gold_table string, row_count long")
 
 
 def archived_billing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the billing change feed to a bronze table, one month of arrivals at a time, and return the table."""
     bronze, table = Lakehouse.scratch(spark).bronze, "billing_changes"
-    changes = Extract(spark, data_dir).raw(table)
+    changes = open_extract(spark, data_dir).raw(table)
     bronze.replace(small_frame(spark, [], changes.schema), table)
     for batch in arrival_batches(changes, "month"):
         bronze.append(batch, table)
@@ -56,14 +56,14 @@ def archived_billing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that an extract holds of each known table and mart; one that it lacks counts 0, with a warning."""
-    extract, tables = Extract(spark, data_dir), [*SCHEMAS, *(mart.name for mart in MARTS)]
+    extract, tables = open_extract(spark, data_dir), [*SCHEMAS, *(mart.name for mart in MARTS)]
     counts = side_by_side(spark, lambda table: (table, rows_if_present(extract, table)), tables)
     return small_frame(spark, counts, "table_name string, row_count long")
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load silver and gold from an extract, and reconcile each source across the layers without logging a run."""
-    extract = Extract(spark, data_dir)
+    extract = open_extract(spark, data_dir)
     lake = scratch_gold(extract)
     audit = Auditor(None, extract, lake.silver, lake.gold).check_all(Run())
     return audit.drop("run_id", "run_timestamp", "source_file", "layer_name", "pipeline_status", "error_message")

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.dates import parse_date
 from wardlake.functions.text import or_unknown
-from wardlake.model import SOURCES, Source
 from wardlake.operators.cleansing import cleanse, count_copies, lacks_key, unconverted_dates
 from wardlake.operators.frames import literal_rows, stack, union_all
 from wardlake.operators.skew import lookup
 from wardlake.quality.profiles import for_each_source
+from wardlake.schemas import SOURCES, Source
 from wardlake.session import side_by_side
-from wardlake.sources.extract import Extract
+from wardlake.sources.extract import open_extract
 from wardlake.sources.tables import Database, Lakehouse, Tables
 
 # The free-text columns by which the marts group.
@@ -27,7 +27,7 @@ LABEL_COLUMNS = {
 }
 
 # Space, tab, no-break space, hyphen and full stop: what two spellings of one label may differ in, besides case.
-LABEL_SEPARATORS = " \t -."
+LABEL_SEPARATORS = " \t\u00a0-."
 
 
 def rejected_rows(raw: DataFrame, required_keys: Sequence[str]) -> DataFrame:
@@ -48,7 +48,8 @@ def keep_rejects(bronze: Tables, set_aside: Database) -> DataFrame:
     def keep(source: Source) -> tuple[str, DataFrame]:
         table = f"rejected_{source.name}"
         set_aside.replace(rejected_rows(bronze.read(source.name), source.required_keys), table)
-        return source.name, set_aside.read(table).select(F.col(source.key).alias("record_id"), "reason", "rejected_rows")
+        record_id = F.col(source.key).alias("record_id")
+        return source.name, set_aside.read(table).select(record_id, "reason", "rejected_rows")
 
     set_aside.create()
     rejects = stack(dict(side_by_side(set_aside.spark, keep, SOURCES)), "table_name")
@@ -107,12 +108,12 @@ def repeated_keys(raw: DataFrame, source: Source) -> DataFrame:
 
 def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every row lost between bronze and silver, and explain the losses by table, id and reason."""
-    return keep_rejects(Extract(spark, data_dir), Lakehouse.scratch(spark).monitoring)
+    return keep_rejects(open_extract(spark, data_dir), Lakehouse.scratch(spark).monitoring)
 
 
 def date_parse_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date values that cleansing turns into nulls."""
-    extract = Extract(spark, data_dir)
+    extract = open_extract(spark, data_dir)
     tables = {source: extract.raw(source.name) for source in SOURCES}
     reports = {s.name: unreadable_dates(raw, s.key) for s, raw in tables.items() if unconverted_dates(raw)}
     return stack(reports, "table_name")
@@ -120,11 +121,11 @@ def date_parse_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spellings of one label that split the groups of a mart, with the usual one proposed."""
-    extract = Extract(spark, data_dir)
-    labels = (extract.silver(t).unpivot([], names, "column_name", "spelling") for t, names in LABEL_COLUMNS.items())
+    silver = open_extract(spark, data_dir).silver
+    labels = (silver.rows(t).unpivot([], names, "column_name", "spelling") for t, names in LABEL_COLUMNS.items())
     return spelling_variants(union_all(labels))
 
 
 def repeated_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that still repeat in silver, and so inflate the sums of the marts."""
-    return for_each_source(Extract(spark, data_dir), repeated_keys)
+    return for_each_source(open_extract(spark, data_dir), repeated_keys)

@@ -5,22 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.functions.fields import (
-    fitting_types,
-    has_open_quote,
-    header_fields,
-    narrowest_type,
-    parse_field,
-    split_fields,
-)
-from wardlake.functions.measures import any_of, or_zero
+from wardlake.functions.fields import has_open_quote, header_fields, parse_field, split_fields
+from wardlake.functions.measures import any_of
 from wardlake.functions.text import label
-from wardlake.model import SOURCES, TEXT, TREATMENTS, Source
 from wardlake.operators.frames import least_row
 from wardlake.operators.skew import lookup
+from wardlake.schemas import SOURCES, TEXT, TREATMENTS, Source
 from wardlake.session import side_by_side
-from wardlake.sources.extract import Extract
-from wardlake.sources.landing import is_from, is_header, is_record, landing_of, typed_columns
+from wardlake.sources.extract import open_extract
+from wardlake.sources.landing import infer_types, is_from, is_header, is_record, landing_of, typed_columns
 from wardlake.sources.scratch import materialize
 from wardlake.sources.tables import Database, Lakehouse, VerificationError
 
@@ -46,21 +39,13 @@ def delivery_counts(lines: DataFrame) -> DataFrame:
 def infer_schemas(lines: DataFrame) -> DataFrame:
     """For each file name, the columns of its first header and the narrowest type that fits all values below them."""
     line = F.col("line_text")
-    first_headers = least_row(lines.filter(is_header()), ["source_file"], ["file_id", "line_text"])
-    names = first_headers.select("source_file", F.posexplode(header_fields(line)).alias("index", "column_name"))
-    values = (
-        lines.filter(is_record())
-        .select("source_file", F.posexplode(split_fields(line)).alias("index", "value"))
-        .filter(F.col("value") != "")
-        .groupBy("source_file", "index")
-        .agg(F.bit_and(fitting_types(F.col("value"))).alias("fitting"), F.count("*").alias("filled"))
-    )
-    return names.join(values, ["source_file", "index"], "left").select(
-        "source_file",
-        (F.col("index") + 1).alias("position"),
-        "column_name",
-        narrowest_type(F.col("fitting")).alias("inferred_type"),
-        or_zero("filled").alias("filled_values"),
+    types = infer_types(lines.filter(is_record()), split_fields(line), ["source_file"])
+    return (
+        least_row(lines.filter(is_header()), ["source_file"], ["file_id", "line_text"])
+        .select("source_file", F.posexplode(header_fields(line)).alias("index", "column_name"))
+        .select("source_file", (F.col("index") + 1).alias("position"), "column_name")
+        .join(types, ["source_file", "position"], "left")
+        .fillna({"inferred_type": "string", "filled_values": 0})
     )
 
 
@@ -96,6 +81,23 @@ def judge_records(lines: DataFrame) -> DataFrame:
     return split.select("file_id", "line_no", "source_file", reason.alias("reason"), "line_text")
 
 
+def rejoin_records(lines: DataFrame) -> DataFrame:
+    """The records that one line break inside quotes cut in two, whole again, with the place of their first half.
+
+    A line that ends inside quotes is tried with the next line of its file, and kept if the two make a sound record.
+    """
+    line = F.col("line_text")
+    second_halves = lines.filter(line.contains('"')).select("file_id", F.col("line_no") - 1, line)
+    rejoined = (
+        lines.filter(is_record() & has_open_quote(line))
+        .join(second_halves.toDF("file_id", "line_no", "rest"), ["file_id", "line_no"])
+        .withColumn("line_text", F.concat_ws("\n", line, "rest"))
+        .drop("rest")
+    )
+    judged = judge_records(materialize(rejoined.unionByName(lines.filter(is_header()))))
+    return judged.filter(F.isnull("reason")).select("file_id", "line_no", "source_file", line.alias("record_text"))
+
+
 def quarantine(lines: DataFrame, accepted: Database, set_aside: Database) -> DataFrame:
     """Store sound records, typed, in one table for each source, and malformed ones with their place and reason.
 
@@ -119,28 +121,33 @@ def quarantine(lines: DataFrame, accepted: Database, set_aside: Database) -> Dat
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the delivered treatments as CSV with their declared types, keeping damaged records."""
-    return landing_of(Extract(spark, data_dir), [TREATMENTS]).read_declared(TREATMENTS)
+    return landing_of(open_extract(spark, data_dir), [TREATMENTS]).read_declared(TREATMENTS)
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's column names and types, inferred from all its records."""
-    return infer_schemas(Extract(spark, data_dir).raw("landing_lines"))
+    return infer_schemas(open_extract(spark, data_dir).raw("landing_lines"))
 
 
 def landing_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files and records delivered for each source."""
-    return delivery_counts(Extract(spark, data_dir).raw("landing_lines"))
+    return delivery_counts(open_extract(spark, data_dir).raw("landing_lines"))
 
 
 def landing_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered files whose header departs from the source's schema."""
-    return header_drift(Extract(spark, data_dir).raw("landing_lines"))
+    return header_drift(open_extract(spark, data_dir).raw("landing_lines"))
 
 
 def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sound records, and return the malformed ones with their place and reason."""
     lake = Lakehouse.scratch(spark)
-    return quarantine(Extract(spark, data_dir).raw("landing_lines"), lake.bronze, lake.monitoring)
+    return quarantine(open_extract(spark, data_dir).raw("landing_lines"), lake.bronze, lake.monitoring)
+
+
+def landing_record_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined records that were only split by a line break, put together for redelivery."""
+    return rejoin_records(open_extract(spark, data_dir).raw("landing_lines"))
 
 
 def _has_unfit_value(fields: Column, source: Source) -> Column:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.measures import count_total
 from wardlake.functions.text import or_unknown
-from wardlake.model import SOURCES, Source
 from wardlake.operators.cleansing import lacks_key
 from wardlake.operators.frames import stack
 from wardlake.operators.profiling import (
@@ -21,7 +20,8 @@ from wardlake.operators.profiling import (
     profile_table,
     row_counts,
 )
-from wardlake.sources.extract import Extract
+from wardlake.schemas import SOURCES, Source
+from wardlake.sources.extract import Extract, open_extract
 
 # The keys under which shared accounts, such as walk-in patients or the doctor on duty, tend to appear.
 ACCOUNT_KEYS = ("patient_id", "doctor_id")
@@ -41,18 +41,19 @@ def shared_accounts(raw: DataFrame, source: Source, share: float = SHARED_ACCOUN
 
 def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Any five bills, exactly as stored."""
-    return preview(Extract(spark, data_dir).raw("billing"))
+    return preview(open_extract(spark, data_dir).raw("billing"))
 
 
 def table_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each raw table."""
-    extract = Extract(spark, data_dir)
+    extract = open_extract(spark, data_dir)
     return row_counts({source.name: extract.raw(source.name) for source in SOURCES})
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows, duplicates, null cells and rows without a required key of each raw table."""
-    profiles = for_each_source(Extract(spark, data_dir), lambda raw, source: profile_table(raw, source.required_keys))
+    extract = open_extract(spark, data_dir)
+    profiles = for_each_source(extract, lambda raw, source: profile_table(raw, source.required_keys))
     return profiles.drop("nulls_by_column")
 
 
@@ -63,14 +64,13 @@ def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_cell_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null cells of each raw table, over all its columns."""
-    return for_each_source(
-        Extract(spark, data_dir), lambda raw, _: raw.agg(count_total(nulls_in_row(raw.columns)).alias("null_cells"))
-    )
+    extract = open_extract(spark, data_dir)
+    return for_each_source(extract, lambda raw, _: raw.agg(count_total(nulls_in_row(raw.columns)).alias("null_cells")))
 
 
 def missing_key_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows, copies included, that lack a required key, for each table that requires one."""
-    extract = Extract(spark, data_dir)
+    extract = open_extract(spark, data_dir)
 
     def count(source: Source) -> DataFrame:
         return extract.raw(source.name).agg(F.count_if(lacks_key(source.required_keys)).alias("missing_key_count"))
@@ -80,16 +80,16 @@ def missing_key_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type, nulls, blanks and padding of every column of the raw tables."""
-    return for_each_source(Extract(spark, data_dir), lambda raw, _: profile_columns(raw))
+    return for_each_source(open_extract(spark, data_dir), lambda raw, _: profile_columns(raw))
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the distinct values in every column of the raw tables, cheap enough for any load."""
-    return for_each_source(Extract(spark, data_dir), lambda raw, _: estimate_cardinalities(raw))
+    return for_each_source(open_extract(spark, data_dir), lambda raw, _: estimate_cardinalities(raw))
 
 
 def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shared or placeholder accounts that hold at least one in a hundred of a table's rows."""
-    extract = Extract(spark, data_dir)
+    extract = open_extract(spark, data_dir)
     facts = [source for source in SOURCES if source.foreign_keys]
     return stack({source.name: shared_accounts(extract.raw(source.name), source) for source in facts}, "table_name")

@@ -7,14 +7,15 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.functions.measures import count_total, money_total, or_zero
+from wardlake.functions.measures import count_total, money_total, or_zero, times
 from wardlake.functions.text import is_known, is_missing
-from wardlake.model import SOURCES, Source
+from wardlake.operators.cleansing import count_copies
 from wardlake.operators.frames import literal_rows, union_all
 from wardlake.operators.skew import lookup
-from wardlake.plans.silver import SilverTables
-from wardlake.sources.extract import Extract
+from wardlake.schemas import DOCTORS, PATIENTS, SOURCES, Source
+from wardlake.sources.extract import open_extract
 from wardlake.sources.scratch import materialize
+from wardlake.sources.silver_tables import SilverTables
 
 
 def broken_references(raw: Mapping[str, DataFrame]) -> DataFrame:
@@ -80,11 +81,11 @@ def reconcile_marts(silver: SilverTables) -> DataFrame:
     A mart counts a fact once for every path of rows from it to a patient or doctor row. The number of paths is handed
     down from those rows, one table at a time, without any path being listed.
     """
-    patients = silver.rows("patients").groupBy("patient_id").agg(F.count("*").alias("patient_paths"))
-    doctors = silver.rows("doctors").groupBy("doctor_id").agg(F.count("*").alias("doctor_paths"))
     visits = silver.rows("appointments").select("appointment_id", "patient_id", "doctor_id")
-    for owners, key in ((doctors, "doctor_id"), (patients, "patient_id")):
-        visits = lookup(visits, owners, key, sized_by=silver.values("appointments"))
+    for owner in (DOCTORS, PATIENTS):
+        ids = silver.rows(owner.name, cluster_by=owner.key).select(owner.key)
+        paths = count_copies(ids, f"{owner.record_name}_paths")
+        visits = lookup(visits, paths, owner.key, sized_by=silver.values("appointments"))
     appointment_paths = visits.groupBy("appointment_id").agg(
         F.sum("patient_paths").alias("patient_paths"), F.sum("doctor_paths").alias("doctor_paths")
     )
@@ -94,7 +95,7 @@ def reconcile_marts(silver: SilverTables) -> DataFrame:
     treatments = materialize(treatments.drop("appointment_id"))
     treatment_paths = treatments.groupBy("treatment_id").agg(F.sum("patient_paths").alias("patient_paths"))
 
-    bills = silver.rows("billing").select("bill_id", "treatment_id", "amount")
+    bills = silver.rows("billing", cluster_by="treatment_id").select("bill_id", "treatment_id", "amount")
     bills = lookup(bills, treatment_paths, "treatment_id", sized_by=silver.values("billing"))
 
     billed = bills.select(literal_rows([_bridge("patient_billed", "amount", "patient_paths")]))
@@ -104,19 +105,19 @@ def reconcile_marts(silver: SilverTables) -> DataFrame:
 
 def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and orphaned foreign keys for every documented relationship."""
-    extract = Extract(spark, data_dir)
+    extract = open_extract(spark, data_dir)
     return broken_references({source.name: extract.raw(source.name) for source in SOURCES})
 
 
 def bill_attribution_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bills that name one patient while the marts credit them to another."""
-    extract = Extract(spark, data_dir)
-    return misattributed_bills(*map(extract.standardized, ("billing", "treatments", "appointments")))
+    silver = open_extract(spark, data_dir).silver
+    return misattributed_bills(*map(silver.values, ("billing", "treatments", "appointments")))
 
 
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the patient and doctor marts disagree with the source totals."""
-    return reconcile_marts(SilverTables.cleansed(Extract(spark, data_dir)))
+    return reconcile_marts(open_extract(spark, data_dir).silver)
 
 
 def _bridge(measure: str, value: str, path_count: str) -> dict[str, str | Column]:
@@ -127,5 +128,5 @@ def _bridge(measure: str, value: str, path_count: str) -> dict[str, str | Column
         "unattributed": money_total(value, paths == 0),
         "unattributed_rows": F.count_if(paths == 0),
         "overcounted": money_total(F.col(value) * (paths - 1), paths > 1),
-        "mart_total": money_total(F.col(value) * paths),
+        "mart_total": money_total(times(value, paths)),
     }

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from wardlake.functions.dates import parse_date
 from wardlake.functions.measures import is_paid
 from wardlake.functions.text import is_missing, label
-from wardlake.model import APPOINTMENTS, BILLING
 from wardlake.operators.cleansing import (
     convert_dates,
     count_copies,
@@ -18,43 +17,44 @@ from wardlake.operators.cleansing import (
     lacks_key,
     trim_text,
 )
-from wardlake.sources.extract import Extract
+from wardlake.schemas import APPOINTMENTS, BILLING
+from wardlake.sources.extract import open_extract
 
 
 def distinct_bills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw bills without their exact copies."""
-    return drop_copies(Extract(spark, data_dir).raw("billing"))
+    return drop_copies(open_extract(spark, data_dir).raw("billing"))
 
 
 def trimmed_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw patients with outer spaces removed from all text."""
-    return trim_text(Extract(spark, data_dir).raw("patients"))
+    return trim_text(open_extract(spark, data_dir).raw("patients"))
 
 
 def appointments_with_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw appointments that name a patient."""
-    return drop_keyless(Extract(spark, data_dir).raw("appointments"), APPOINTMENTS.required_keys)
+    return drop_keyless(open_extract(spark, data_dir).raw("appointments"), APPOINTMENTS.required_keys)
 
 
 def filled_bills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw bills with null text as ``Unknown`` and null amounts as 0."""
-    return fill_nulls(Extract(spark, data_dir).raw("billing"))
+    return fill_nulls(open_extract(spark, data_dir).raw("billing"))
 
 
 def dated_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw treatments with their text dates converted."""
-    return convert_dates(Extract(spark, data_dir).raw("treatments"))
+    return convert_dates(open_extract(spark, data_dir).raw("treatments"))
 
 
 def birth_date_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every way a birth date was written, how often, and the date that it is read as."""
-    written = count_copies(Extract(spark, data_dir).raw("patients").select("date_of_birth"), "row_count")
+    written = count_copies(open_extract(spark, data_dir).raw("patients").select("date_of_birth"), "row_count")
     return written.withColumn("read_as", parse_date("date_of_birth"))
 
 
 def status_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every way an appointment status was written, how often, and the label that the marts compare it as."""
-    written = count_copies(Extract(spark, data_dir).raw("appointments").select("status"), "row_count")
+    written = count_copies(open_extract(spark, data_dir).raw("appointments").select("status"), "row_count")
     return written.withColumn("read_as", label("status"))
 
 
@@ -67,4 +67,4 @@ def bill_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
         "is_paid": is_paid(),
         "is_open": (F.col("amount") > 0) & ~is_paid(),
     }
-    return count_copies(Extract(spark, data_dir).raw("billing").withColumns(tests).select(*tests), "row_count")
+    return count_copies(open_extract(spark, data_dir).raw("billing").withColumns(tests).select(*tests), "row_count")

@@ -15,7 +15,9 @@ WITH kept AS (
 ), by_column AS (
     SELECT table_name, record_id,
         coalesce(string_agg(column_name, ',' ORDER BY position) FILTER (variants > 1), '') AS differing_columns
-    FROM (SELECT table_name, record_id, position, column_name, count(DISTINCT value) AS variants FROM cells GROUP BY ALL)
+    FROM (
+        SELECT table_name, record_id, position, column_name, count(DISTINCT value) AS variants FROM cells GROUP BY ALL
+    )
     GROUP BY ALL
 )
 SELECT * FROM by_row JOIN by_column USING (table_name, record_id) WHERE row_count > 1

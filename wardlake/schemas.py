@@ -23,7 +23,11 @@ def schema_of(**columns: T.DataType) -> T.StructType:
 
 @dataclass(frozen=True)
 class Source:
-    """One exported entity. Its first column is its id, which may be missing or repeated."""
+    """One exported entity. Its first column is its id, which may be missing or repeated.
+
+    Silver rejects the rows that lack one of the ``required_keys``. It converts the ``date_columns`` to dates, or, if
+    they are not listed, the text columns with "date" in their name.
+    """
 
     name: str
     record_name: str
@@ -31,6 +35,7 @@ class Source:
     mart: str
     foreign_keys: tuple[str, ...] = ()
     required_keys: tuple[str, ...] = ()
+    date_columns: tuple[str, ...] | None = None
 
     @property
     def key(self) -> str:
@@ -144,6 +149,7 @@ COVERAGE_CHANGES = schema_of(
     change_id=LONG, changed_at=TIMESTAMP, arrived_at=TIMESTAMP, patient_id=TEXT, insurance_provider=TEXT
 )
 
+AUDIT_TABLE = "audit_log"
 AUDIT_LOG = schema_of(
     run_id=TEXT,
     run_timestamp=TIMESTAMP,
@@ -168,7 +174,7 @@ SCHEMAS = {
     "landing_lines": LANDING_LINES,
     "billing_changes": BILLING_CHANGES,
     "coverage_changes": COVERAGE_CHANGES,
-    "audit_log": AUDIT_LOG,
+    AUDIT_TABLE: AUDIT_LOG,
 }
 
 # What cleansing writes for missing text.

@@ -18,6 +18,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Skip a join's sort when every partition of its smaller side is seen to fit in this much memory.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+    # A refresh runs hundreds of similar stages; with Spark's 100 entries, their generated code is compiled repeatedly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The application has one user, so its sessions and streams can share a class loader, and with it compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression takes longer than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

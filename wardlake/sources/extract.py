@@ -1,19 +1,22 @@
-"""A folder of Parquet extracts, one ``<table>.parquet`` for each raw table, change feed and log."""
+"""The folder that a job reads: a Parquet extract of the raw tables, or the root of a lakehouse."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.model import SCHEMAS, SOURCES_BY_NAME
-from wardlake.operators.cleansing import cleanse, standardize
+from wardlake.operators.cleansing import conform_types
+from wardlake.schemas import AUDIT_TABLE, SCHEMAS
 from wardlake.sources import folders
+from wardlake.sources.silver_tables import CleansedTables, SilverTables
+from wardlake.sources.tables import table_format
 
 
 @dataclass(frozen=True)
 class Extract:
-    """Reads the tables of one extract folder, raw or cleansed on the fly."""
+    """A folder with one ``<table>.parquet`` for each raw table, change feed and log."""
 
     spark: SparkSession
     folder: str
@@ -32,14 +35,32 @@ class Extract:
         """The table's documented columns. No file is opened until an action runs."""
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
 
-    def silver(self, table: str) -> DataFrame:
-        """The rows that the silver layer would hold."""
-        return cleanse(self.raw(table), SOURCES_BY_NAME[table].required_keys)
+    @cached_property
+    def silver(self) -> SilverTables:
+        """The five sources, cleansed."""
+        return CleansedTables(self.raw)
 
-    def standardized(self, table: str) -> DataFrame:
-        """Silver's values with the exact copies still in.
 
-        For results that copies cannot change (distinct counts, least and greatest values), this saves a shuffle of
-        every column and lets filters and column pruning reach the files.
-        """
-        return standardize(self.raw(table), SOURCES_BY_NAME[table].required_keys)
+class StoredLayers(Extract):
+    """A lakehouse read like an extract. Its silver layer is used as stored, so no report pays for cleansing again."""
+
+    def path(self, table: str) -> str:
+        return f"{self.folder}/{'monitoring' if table == AUDIT_TABLE else 'bronze'}/{table}"
+
+    def read(self, table: str) -> DataFrame:
+        return self._load(self.path(table))
+
+    def raw(self, table: str) -> DataFrame:
+        return conform_types(self.read(table), SCHEMAS[table]).to(SCHEMAS[table])
+
+    @cached_property
+    def silver(self) -> SilverTables:
+        return SilverTables(lambda table: self._load(f"{self.folder}/silver/{table}"))
+
+    def _load(self, path: str) -> DataFrame:
+        return self.spark.read.load(path, format=table_format(self.spark))
+
+
+def open_extract(spark: SparkSession, folder: str) -> Extract:
+    """The tables in a folder of either layout."""
+    return StoredLayers(spark, folder) if folders.exists(spark, f"{folder}/silver") else Extract(spark, folder)

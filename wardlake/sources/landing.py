@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.fields import INFERRED_TYPES, fitting_types, narrowest_type, parse_field
 from wardlake.functions.text import column
-from wardlake.model import SOURCES, TEXT, Source, schema_of
 from wardlake.operators.frames import literal_rows
 from wardlake.operators.sizing import fitting_tasks
+from wardlake.schemas import SOURCES, TEXT, Source, schema_of
 from wardlake.sources.extract import Extract
 from wardlake.sources.scratch import scratch_folder
 
@@ -21,12 +21,15 @@ from wardlake.sources.scratch import scratch_folder
 class LandingFolder:
     """A folder with one headered CSV file, or one subfolder of such files, for each source.
 
-    Fields map to a source's columns by position, whatever a header says. Short records are padded with nulls, long
-    ones are cut, and no record is dropped. ``options`` go to Spark's CSV reader.
+    Fields map to a source's documented columns by position, whatever a header says. With ``by_header``, the header
+    names the columns instead, in any case and order; further columns are then kept, and all files of a source must
+    have the same header. Either way, short records are padded with nulls, long ones are cut, and none is dropped.
+    ``options`` go to Spark's CSV reader.
     """
 
     spark: SparkSession
     folder: str
+    by_header: bool = False
     name_prefix: str = ""
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -35,13 +38,16 @@ class LandingFolder:
 
     def read_text(self, source: Source) -> DataFrame:
         """Every field as the text that was delivered; empty fields are null."""
-        schema = schema_of(**dict.fromkeys(source.schema.names, TEXT))
-        return self.spark.read.options(header=True, **self.options).schema(schema).csv(self.path(source))
+        reader = self.spark.read.options(header=True, **self.options)
+        if not self.by_header:
+            return reader.schema(schema_of(**dict.fromkeys(source.schema.names, TEXT))).csv(self.path(source))
+        text = reader.csv(self.path(source), enforceSchema=False)
+        return text.toDF(*(name.strip().lower() for name in text.columns))
 
     def read_declared(self, source: Source) -> DataFrame:
         """The records in the source's documented types; a value that does not fit is null."""
-        typed = [parse_field(column(f.name), f.dataType).alias(f.name) for f in source.schema]
-        return self.read_text(source).select(*typed)
+        text, types = self.read_text(source), {f.name: f.dataType for f in source.schema}
+        return text.withColumns({name: parse_field(column(name), types.get(name, TEXT)) for name in text.columns})
 
     def read_inferred(self, source: Source) -> DataFrame:
         """The records with each column in the narrowest type that fits all its values, found in one extra pass.
@@ -50,14 +56,27 @@ class LandingFolder:
         its column as text and nothing that was delivered is lost.
         """
         text = self.read_text(source)
-        types = text.agg(*(narrowest_type(F.bit_and(fitting_types(column(name)))) for name in text.columns)).first()
-        return text.withColumns({name: column(name).cast(INFERRED_TYPES[t]) for name, t in zip(text.columns, types)})
+        inferred = infer_types(text, F.array(*map(column, text.columns))).collect()
+        types = {text.columns[row.position - 1]: INFERRED_TYPES[row.inferred_type] for row in inferred}
+        return text.withColumns({name: column(name).cast(types.get(name, TEXT)) for name in text.columns})
 
     def record_count(self, source: Source) -> int:
         """The number of records, without headers and blank lines."""
         return self.read_text(source).count()
 
 
+def infer_types(records: DataFrame, fields: Column, keys: Sequence[str] = ()) -> DataFrame:
+    """For each key and each ``position`` with any ``filled_values``, the ``inferred_type`` that fits them all."""
+    value = F.col("value")
+    return (
+        records.select(*keys, F.posexplode(fields).alias("index", "value"))
+        .filter(value != "")
+        .groupBy(*keys, (F.col("index") + 1).alias("position"))
+        .agg(F.bit_and(fitting_types(value)).alias("fitting"), F.count("*").alias("filled_values"))
+        .select(*keys, "position", narrowest_type(F.col("fitting")).alias("inferred_type"), "filled_values")
+    )
+
+
 def is_header() -> Column:
     """Whether an archived line is its file's header."""
     return F.col("line_no") == 1

@@ -29,6 +29,10 @@ class PartitionedTable:
     schema: StructType
     partition: str
 
+    def exists(self) -> bool:
+        """Whether any partition has been stored."""
+        return bool(folders.matching(self.spark, f"{self.folder}/{self.partition}=*"))
+
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """All rows, or those of some partitions without opening the others. A table never written is empty."""
         if not folders.exists(self.spark, self.folder):

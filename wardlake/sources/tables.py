@@ -15,6 +15,8 @@ from wardlake.functions.text import column
 from wardlake.sources import folders
 from wardlake.sources.scratch import scratch_folder
 
+TABLE_FORMAT_SETTING = "spark.wardlake.tableFormat"
+
 
 class SchemaChangeError(ValueError):
     """A load would change the columns of a table whose schema is fixed."""
@@ -34,6 +36,11 @@ class Tables(Protocol):
     def read(self, table: str) -> DataFrame: ...
 
 
+def table_format(spark: SparkSession) -> str:
+    """The data source in which the layers are stored: Parquet, unless ``spark.wardlake.tableFormat`` names another."""
+    return spark.conf.get(TABLE_FORMAT_SETTING, "parquet")
+
+
 def schema_differences(stored: StructType, offered: StructType) -> list[str]:
     """Describe each column that was added, dropped or retyped. Order and nullability do not matter."""
     old, new = ({field.name: field.dataType.simpleString() for field in schema} for schema in (stored, offered))
@@ -76,7 +83,8 @@ class Database:
         if not folders.is_complete(self.spark, self.path(table)):
             return False
         self.create()
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} USING parquet LOCATION {{path}}", path=self.path(table))
+        name, source = self.qualified(table), table_format(self.spark)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING {source} LOCATION {{path}}", path=self.path(table))
         return True
 
     def read(self, table: str) -> DataFrame:
@@ -90,7 +98,8 @@ class Database:
     def replace(self, df: DataFrame, table: str) -> None:
         """Replace the table's rows and its schema."""
         self.create()
-        df.write.saveAsTable(self.qualified(table), format="parquet", mode="overwrite", path=self.path(table))
+        writer = df.write.format(table_format(self.spark)).mode("overwrite")
+        writer.saveAsTable(self.qualified(table), path=self.path(table))
 
     def overwrite(self, df: DataFrame, table: str) -> None:
         """Replace the table's rows, creating it if need be. A different schema is refused before anything changes."""
@@ -140,7 +149,7 @@ class Lakehouse:
 
     @classmethod
     def at(cls, spark: SparkSession, root: str, prefix: str = "") -> Lakehouse:
-        """The lakehouse stored under ``root``, with databases named ``<prefix>bronze``, ``<prefix>silver`` and so on."""
+        """The lakehouse under ``root``, with databases named ``<prefix>bronze``, ``<prefix>silver`` and so on."""
         root = folders.qualified(spark, root)
 
         def layer(name: str, comment: str) -> Database:

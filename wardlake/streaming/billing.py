@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardlake.finance.changes import CHANGE_ORDER, cleanse_changes
 from wardlake.functions.measures import is_paid, money_total
 from wardlake.functions.text import has_label, is_missing
-from wardlake.sources.extract import Extract
+from wardlake.sources.extract import open_extract
 from wardlake.streaming.job import StreamJob, backfill
 
 BILL_STATE = "bill_state"
@@ -79,8 +79,8 @@ def watch_billing_delays(job: StreamJob, appointments: DataFrame, billing: DataF
 
     def delay_of(visit_day: Column) -> Column:
         first_bill = F.array_min(F.filter("bill_days", lambda bill_day: bill_day >= visit_day))
-        delay = F.datediff(first_bill, visit_day)
-        return F.struct(visit_day.alias("appointment_date"), first_bill.alias("first_bill_date"), delay.alias("delay_days"))
+        delay = F.datediff(first_bill, visit_day).alias("delay_days")
+        return F.struct(visit_day.alias("appointment_date"), first_bill.alias("first_bill_date"), delay)
 
     def is_overdue(visit: Column) -> Column:
         return visit["delay_days"].isNull() | (visit["delay_days"] > due_days)
@@ -97,14 +97,14 @@ def overdue_visits(job: StreamJob) -> DataFrame:
 
 def stream_bill_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the billing change feed, and return each bill's final state."""
-    return backfill(Extract(spark, data_dir), track_bills, "billing_changes").read(BILL_STATE)
+    return backfill(open_extract(spark, data_dir), track_bills, "billing_changes").read(BILL_STATE)
 
 
 def stream_payment_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the billing change feed, and return the payments of sliding 24-hour windows."""
-    return backfill(Extract(spark, data_dir), total_payments, "billing_changes").read(PAYMENT_WINDOWS)
+    return backfill(open_extract(spark, data_dir), total_payments, "billing_changes").read(PAYMENT_WINDOWS)
 
 
 def stream_billing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match streams of visits and bills, and return the visits that were not billed within two weeks."""
-    return overdue_visits(backfill(Extract(spark, data_dir), watch_billing_delays, "appointments", "billing"))
+    return overdue_visits(backfill(open_extract(spark, data_dir), watch_billing_delays, "appointments", "billing"))

@@ -8,8 +8,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wardlake.model import SCHEMAS
 from wardlake.operators.sizing import fitting_tasks
+from wardlake.schemas import SCHEMAS
 from wardlake.session import temporary_settings
 from wardlake.sources.extract import Extract
 from wardlake.sources.scratch import scratch_folder
@@ -54,10 +54,13 @@ class StreamJob:
     ``state_partitions`` counts only on the first start, and defaults to the session's shuffle partitions.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, interval: str | None = None, state_partitions: int | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str, interval: str | None = None, state_partitions: int | None = None
+    ):
         self.spark, self.folder = spark, folder
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        self._settings = STATE_SETTINGS | ({"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {})
+        partitions = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
+        self._settings = STATE_SETTINGS | partitions
         self._queries: list[StreamingQuery] = []
         self._readers: dict[str, Callable[[], DataFrame]] = {}
 

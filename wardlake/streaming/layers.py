@@ -9,13 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.fields import split_fields
-from wardlake.model import APPOINTMENTS, BILLING, SOURCES, Source
+from wardlake.functions.measures import money_total
 from wardlake.operators.cleansing import cleanse, drop_copies, drop_keyless, lacks_key, standardize
 from wardlake.operators.frames import stack
 from wardlake.operators.profiling import nulls_in_row
 from wardlake.operators.skew import lookup
-from wardlake.plans.marts import DASHBOARD_GRAIN, REVENUE_GRAIN, billed_totals, doctor_departments, with_outcome_counts
-from wardlake.sources.extract import Extract
+from wardlake.plans.marts import (
+    DASHBOARD_GRAIN,
+    REVENUE_GRAIN,
+    doctor_departments,
+    with_outcome_counts,
+    with_settlement,
+)
+from wardlake.schemas import APPOINTMENTS, BILLING, SOURCES, Source
+from wardlake.sources.extract import open_extract
 from wardlake.sources.landing import is_from, is_record, typed_columns
 from wardlake.streaming.job import StreamJob, backfill
 
@@ -31,12 +38,12 @@ def ingest_lines(job: StreamJob, lines: DataFrame) -> None:
     """Append each delivered record, typed and with its origin, to its source's bronze table."""
     origin = ["file_id", "line_no", "delivered_at"]
     for source in SOURCES:
-        split = lines.filter(is_from(source) & is_record()).select(split_fields(F.col("line_text")).alias("fields"), *origin)
+        split = lines.filter(is_from(source) & is_record()).withColumn("fields", split_fields(F.col("line_text")))
         job.append(split.select(*typed_columns(F.col("fields"), source), *origin), bronze_table(source))
 
 
 def cleanse_appointments(job: StreamJob, appointments: DataFrame) -> None:
-    """Append each distinct raw appointment once: cleansed to silver, or as it came to quarantine if it has no patient."""
+    """Append each distinct raw appointment once: cleansed to silver, or unchanged to quarantine without a patient."""
     keys = APPOINTMENTS.required_keys
     job.append(cleanse(drop_keyless(appointments, keys)), SILVER_APPOINTMENTS)
     job.append(drop_copies(appointments.filter(lacks_key(keys))), REJECTED_APPOINTMENTS)
@@ -51,7 +58,8 @@ def maintain_revenue(job: StreamJob, billing: DataFrame) -> None:
     amounts = cleanse(billing).select(*REVENUE_GRAIN, "amount")
     new_ids = standardize(billing).select(*REVENUE_GRAIN, "bill_id").dropDuplicates()
     groups = amounts.unionByName(new_ids, allowMissingColumns=True).groupBy(*REVENUE_GRAIN)
-    job.upsert(groups.agg(F.count("bill_id").alias("total_bills"), *billed_totals()), BILLING.mart, REVENUE_GRAIN)
+    totals = groups.agg(F.count("bill_id").alias("total_bills"), money_total("amount").alias("total_billed_amount"))
+    job.upsert(with_settlement(totals), BILLING.mart, REVENUE_GRAIN)
 
 
 def maintain_dashboard(job: StreamJob, appointments: DataFrame, silver_doctors: DataFrame) -> None:
@@ -65,7 +73,7 @@ def maintain_dashboard(job: StreamJob, appointments: DataFrame, silver_doctors:
 
 def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the delivered lines into bronze, and return the stored records and null cells of each file."""
-    job = backfill(Extract(spark, data_dir), ingest_lines, "landing_lines")
+    job = backfill(open_extract(spark, data_dir), ingest_lines, "landing_lines")
     records = {
         source.name: job.read(bronze_table(source)).select("file_id", nulls_in_row(source.schema.names).alias("nulls"))
         for source in SOURCES
@@ -76,17 +84,17 @@ def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_silver_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleanse the appointments as a stream, and return the silver table."""
-    return backfill(Extract(spark, data_dir), cleanse_appointments, "appointments").read(SILVER_APPOINTMENTS)
+    return backfill(open_extract(spark, data_dir), cleanse_appointments, "appointments").read(SILVER_APPOINTMENTS)
 
 
 def stream_hospital_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the revenue mart from a stream of bills, and return it."""
-    return backfill(Extract(spark, data_dir), maintain_revenue, "billing").read(BILLING.mart)
+    return backfill(open_extract(spark, data_dir), maintain_revenue, "billing").read(BILLING.mart)
 
 
 def stream_appointment_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the appointment dashboard from a stream of appointments and the doctors table, and return it."""
-    extract = Extract(spark, data_dir)
-    doctors = extract.standardized("doctors")
+    extract = open_extract(spark, data_dir)
+    doctors = extract.silver.values("doctors")
     job = backfill(extract, lambda job, stream: maintain_dashboard(job, stream, doctors), "appointments")
     return job.read(APPOINTMENTS.mart)

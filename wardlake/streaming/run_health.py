@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.measures import has_failed, health, quality_percentage
-from wardlake.sources.extract import Extract
+from wardlake.sources.extract import open_extract
 from wardlake.streaming.job import StreamJob, backfill
 
 RUN_HEALTH = "run_health"
@@ -38,4 +38,4 @@ def follow_audit(job: StreamJob, audit: DataFrame) -> None:
 
 def stream_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the audit log, raising one alert for each failed run, and return the health of every run."""
-    return backfill(Extract(spark, data_dir), follow_audit, "audit_log").read(RUN_HEALTH)
+    return backfill(open_extract(spark, data_dir), follow_audit, "audit_log").read(RUN_HEALTH)

@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wardlake.model import LONG
 from wardlake.operators.frames import latest_row, small_frame
+from wardlake.schemas import LONG
 from wardlake.sources import folders
 
 
@@ -48,7 +48,8 @@ class UpsertTable:
 
     def _live_batches(self, before: float = float("inf")) -> list[str]:
         """The complete batch folders from the last snapshot on."""
-        complete = [path.removesuffix("/_SUCCESS") for path in folders.matching(self.spark, f"{self.folder}/*/*/_SUCCESS")]
+        markers = folders.matching(self.spark, f"{self.folder}/*/*/_SUCCESS")
+        complete = [marker.removesuffix("/_SUCCESS") for marker in markers]
         live = []
         for batch_id, path in sorted(((int(path.rpartition("=")[2]), path) for path in complete), reverse=True):
             if batch_id < before:
