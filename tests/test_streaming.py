@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import arrow_table, assert_same, records, rows_of, run_sql
 from wardlake.definitions import definition
@@ -13,7 +14,7 @@ from wardlake.operators.frames import small_frame
 from wardlake.schemas import APPOINTMENTS, BILLING, INT, SOURCES, TEXT, schema_of
 from wardlake.sources.extract import Extract
 from wardlake.streaming import billing, layers, run_health
-from wardlake.streaming.job import StreamJob, read_stream, replay
+from wardlake.streaming.job import StreamJob, read_stream, replay, thin_copies
 from wardlake.streaming.tables import UpsertTable
 
 
@@ -135,6 +136,14 @@ def test_upsert_table_across_snapshots_repeats_and_cut_off_batches(spark, tmp_pa
     assert dict(rows_of(table.read())) == expected
 
 
+def test_thinning_shrinks_a_flood_and_loses_no_distinct_row(spark, odd_dir):
+    bills = Extract(spark, odd_dir).raw("billing")
+    flood = bills.limit(1).select("*", F.explode(F.sequence(F.lit(1), F.lit(50_000)))).select(*bills.columns)
+    thinned = thin_copies(bills.union(flood))
+    assert thinned.count() < bills.count()
+    assert_same(thinned.distinct(), bills.distinct())
+
+
 @pytest.mark.parametrize("files", [1, 7])
 def test_replay_delivers_every_row_in_several_batches(spark, small_dir, tmp_path, files):
     stored = Extract(spark, small_dir).raw("billing")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake.functions.measures import count_total
 from wardlake.functions.text import is_known
-from wardlake.operators.aggregates import count_ids
 from wardlake.operators.graph import page_rank, trace_to_roots
 from wardlake.operators.skew import lookup
 from wardlake.sources.extract import open_extract
@@ -36,14 +36,28 @@ def courses(appointments: DataFrame) -> DataFrame:
 
 
 def handovers(appointments: DataFrame) -> DataFrame:
-    """Edges from a ``source`` doctor to the ``target`` doctor who held follow-ups of their visits, by number."""
+    """Edges from a ``source`` doctor to the ``target`` doctor who held follow-ups of their visits, by number.
+
+    A placeholder id has many doctors and many follow-ups, so follow-ups are counted before they meet its doctors. Only
+    one that names several visits keeps its id until then, as it could reach one doctor twice.
+    """
     rows = appointments.filter(is_known("appointment_id") & is_known("doctor_id"))
     earlier = rows.select(F.col("appointment_id").alias("follow_up_of"), F.col("doctor_id").alias("source"))
-    follow_ups = rows.filter(is_known("follow_up_of"))
-    later = follow_ups.select("appointment_id", "follow_up_of", F.col("doctor_id").alias("target"))
-    linked = lookup(later.distinct(), earlier.distinct(), "follow_up_of", "inner", sized_by=later)
-    handed_over = linked.filter(F.col("source") != F.col("target"))
-    return count_ids(handed_over, ["source", "target"], "appointment_id", "weight")
+    later = rows.filter(is_known("follow_up_of")).withColumnRenamed("doctor_id", "target")
+    follow_up = ["appointment_id", "target"]
+    links = later.select(*follow_up, "follow_up_of").distinct()
+    ambiguous = links.groupBy(*follow_up).count().filter(F.col("count") > 1)
+    counted = (
+        lookup(links, ambiguous.withColumn("kept_id", F.col("appointment_id")), follow_up, sized_by=later)
+        .groupBy("follow_up_of", "target", "kept_id")
+        .count()
+    )
+    return (
+        lookup(counted, earlier.distinct(), "follow_up_of", "inner", sized_by=later)
+        .filter(F.col("source") != F.col("target"))
+        .groupBy("source", "target")
+        .agg((count_total("count", F.isnull("kept_id")) + F.count_distinct("kept_id")).alias("weight"))
+    )
 
 
 def referral_rank(appointments: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:

@@ -24,7 +24,7 @@ from wardlake.sources.extract import open_extract
 from wardlake.sources.landing import LandingFolder, landing_of
 from wardlake.sources.tables import Lakehouse
 from wardlake.streaming import billing, layers, run_health
-from wardlake.streaming.job import StreamJob, read_stream
+from wardlake.streaming.job import StreamJob, read_stream, thin_copies
 
 log = logging.getLogger(__name__)
 
@@ -120,6 +120,8 @@ def _stream(options: argparse.Namespace) -> None:
     start, streamed, stored = STREAMS[options.name]
     job = StreamJob(lake.spark, f"{lake.root}/streams/{options.name}", options.interval)
     streams = [read_stream(lake.spark, f"{options.inbox}/{table}", table) for table in streamed]
+    if options.thin_copies:
+        streams = map(thin_copies, streams)
     start(job, *streams, *map(lake.silver.read, stored))
     job.wait()
 
@@ -186,6 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="the folder with one subfolder of arriving files for each table")
     stream.add_argument("--interval", help="keep running at this pace, such as '1 minute'; by default, only catch up")
+    stream.add_argument("--thin-copies", action="store_true", help="guard against floods of one repeated row")
 
     run = add("run", _run, "run one job and show or store its result", on_lake=False)
     run.add_argument("job", choices=sorted(extract_jobs()), metavar="job", help="a name listed by the jobs command")

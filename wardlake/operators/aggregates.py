@@ -36,6 +36,16 @@ def unambiguous_rows(df: DataFrame, key: str) -> DataFrame:
     return grouped.filter(F.col("rows") == 1).select(key, "only.*")
 
 
+def rows_of_repeated_keys(df: DataFrame, key: str) -> DataFrame:
+    """All rows whose key another row has too, and maybe a very few others, since only hashes are counted.
+
+    The repeated hashes are stored first. If they turn out to be few, the rows themselves are never shuffled.
+    """
+    hashed = df.withColumn("_hash", key_hash([key]))
+    repeated = materialize(hashed.groupBy("_hash").count().filter(F.col("count") > 1).drop("count"))
+    return lookup(hashed, repeated, "_hash", "left_semi").drop("_hash")
+
+
 def attach_totals(members: DataFrame, key: str, *totals: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
     """Give every member row the metrics of its key from each frame of totals, or zeros where a frame lacks the key.
 
@@ -59,9 +69,7 @@ def surplus_paths(items: DataFrame, owners: DataFrame, item: str, link: str, own
     Even those items are not expanded along their most shared link: for the owners that their other links reach, one
     more lookup tells whether they hold that link too.
     """
-    hashed = items.select(item, link, key_hash([item]).alias("item_hash"))
-    repeated = materialize(hashed.groupBy("item_hash").count().filter(F.col("count") > 1).drop("count"))
-    paths = materialize(lookup(hashed, repeated, "item_hash", "left_semi").select(item, link).distinct())
+    paths = materialize(rows_of_repeated_keys(items.select(item, link), item).distinct())
     pairs = lookup(owners.select(link, owner), paths.select(link).distinct(), link, "left_semi", sized_by=owners)
     pairs = materialize(pairs.distinct())
 

@@ -16,7 +16,7 @@ from wardlake.operators.sizing import is_small, shuffle_partitions
 # A key is hot if it has more rows than this setting says. Unless it is set, that is one shuffle partition's even share
 # of the rows, but no fewer than any task can work through in a moment.
 HOT_KEY_ROWS_SETTING = "spark.wardlake.hotKeyRows"
-FEWEST_HOT_KEY_ROWS = 50_000
+FEWEST_HOT_KEY_ROWS = 20_000
 
 # Key sizes are estimated from a sample in which a key that is just hot has about this many rows.
 SAMPLED_ROWS_OF_HOT_KEY = 100
@@ -41,11 +41,9 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hashes of the keys that have too many rows for one task, each with its due of slices.
 
     This only steers how work is spread, never what is computed, so an estimate will do. It takes one pass over the key
-    columns, once for each frame, and none for a small frame. At most as many keys are returned as there are shuffle
-    partitions. No more are needed: any further key holds less than one partition's even share of the rows.
+    columns, once for each frame. At most as many keys are returned as there are shuffle partitions. No more are needed:
+    any further key holds less than one partition's even share of the rows.
     """
-    if is_small(df):
-        return {}
     known = _measured.setdefault(df, {})
     if tuple(keys) not in known:
         known[tuple(keys)] = _measure_hot_keys(df, keys)
@@ -90,7 +88,7 @@ def _measure_hot_keys(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     hot_rows = int(chosen_rows or FEWEST_HOT_KEY_ROWS)
     threshold = min(hot_rows, SAMPLED_ROWS_OF_HOT_KEY)
     # The roll-up adds the size of the whole sample, under a null hash.
-    counts = df.select(key_hash(keys).alias(_KEY_HASH)).sample(threshold / hot_rows, seed=0).rollup(_KEY_HASH).count()
+    counts = df.sample(threshold / hot_rows, seed=0).rollup(key_hash(keys)).count()
     sizes = dict(counts.filter(F.col("count") > threshold).orderBy(F.desc("count")).take(partitions + 1))
     even_share = sizes.pop(None, 0) / partitions
     return {

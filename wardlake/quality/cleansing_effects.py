@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.dates import parse_date
 from wardlake.functions.text import or_unknown
+from wardlake.operators.aggregates import rows_of_repeated_keys
 from wardlake.operators.cleansing import cleanse, count_copies, lacks_key, unconverted_dates
 from wardlake.operators.frames import literal_rows, stack, union_all
-from wardlake.operators.skew import lookup
 from wardlake.quality.profiles import for_each_source
 from wardlake.schemas import SOURCES, Source
 from wardlake.session import side_by_side
@@ -88,8 +88,7 @@ def repeated_keys(raw: DataFrame, source: Source) -> DataFrame:
     Dates are compared as written. Only rows whose id repeats among the raw rows are cleansed and compared at all.
     """
     keyed = raw.withColumn("record_id", or_unknown(F.trim(source.key)))
-    repeated = keyed.groupBy("record_id").count().filter(F.col("count") > 1).select("record_id")
-    suspects = lookup(keyed, repeated, "record_id", "left_semi").drop("record_id")
+    suspects = rows_of_repeated_keys(keyed, "record_id").drop("record_id")
 
     def differs(name: str) -> Column:
         return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)

@@ -20,7 +20,8 @@ from wardlake.operators.profiling import (
     profile_table,
     row_counts,
 )
-from wardlake.schemas import SOURCES, Source
+from wardlake.schemas import SOURCES, SOURCES_BY_NAME, Source
+from wardlake.session import side_by_side
 from wardlake.sources.extract import Extract, open_extract
 
 # The keys under which shared accounts, such as walk-in patients or the doctor on duty, tend to appear.
@@ -30,7 +31,8 @@ SHARED_ACCOUNT_SHARE = 0.01
 
 def for_each_source(extract: Extract, report: Callable[[DataFrame, Source], DataFrame]) -> DataFrame:
     """One report on each of the five raw tables, stacked under a ``table_name`` column."""
-    return stack({source.name: report(extract.raw(source.name), source) for source in SOURCES}, "table_name")
+    reports = side_by_side(extract.spark, lambda source: report(extract.raw(source.name), source), SOURCES)
+    return stack(dict(zip(SOURCES_BY_NAME, reports)), "table_name")
 
 
 def shared_accounts(raw: DataFrame, source: Source, share: float = SHARED_ACCOUNT_SHARE) -> DataFrame:

@@ -21,6 +21,9 @@ class Extract:
     spark: SparkSession
     folder: str
 
+    # Whether the files are Parquet in the documented types, so that a stream can read them where they lie.
+    is_streamable = True
+
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
@@ -44,6 +47,8 @@ class Extract:
 class StoredLayers(Extract):
     """A lakehouse read like an extract. Its silver layer is used as stored, so no report pays for cleansing again."""
 
+    is_streamable = False
+
     def path(self, table: str) -> str:
         return f"{self.folder}/{'monitoring' if table == AUDIT_TABLE else 'bronze'}/{table}"
 

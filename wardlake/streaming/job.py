@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardlake.operators.sizing import fitting_tasks
+from wardlake.operators.skew import hot_keys
 from wardlake.schemas import SCHEMAS
 from wardlake.session import temporary_settings
 from wardlake.sources.extract import Extract
@@ -33,13 +35,27 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_in_batch: in
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_in_batch).parquet(folder)
 
 
+def thin_copies(stream: DataFrame) -> DataFrame:
+    """Drop the exact copies that lie close together, for a job that counts copies once anyway.
+
+    A stream's deduplication has no step before its shuffle, so a flood of one row would all go to one task. This
+    passes every row through Arrow, which pays only if there is such a flood.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema)
+
+
 def replay(extract: Extract, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored table as a stream of several batches, for backfilling a streaming job.
 
     A table of enough files is streamed where it lies; only one of fewer is first copied into more.
     """
     stored, folder = extract.raw(table), extract.path(table)
-    files = len(stored.inputFiles())
+    files = len(stored.inputFiles()) if extract.is_streamable else 0
     if files < batches:
         files, folder = batches * fitting_tasks(stored), f"{scratch_folder(extract.spark, 'replay')}/{table}"
         stored.repartition(files).write.parquet(folder)
@@ -102,8 +118,13 @@ class StreamJob:
 
 def backfill(extract: Extract, start: Callable[..., None], *tables: str) -> StreamJob:
     """Run ``start(job, *streams)`` over an extract's tables in scratch space, and return the job once it is done."""
+
+    def stream_of(table: str) -> DataFrame:
+        is_flooded = hot_keys(extract.raw(table), SCHEMAS[table].names)
+        return thin_copies(replay(extract, table)) if is_flooded else replay(extract, table)
+
     state_partitions = max(fitting_tasks(extract.raw(table)) for table in tables)
     job = StreamJob(extract.spark, scratch_folder(extract.spark, "stream"), state_partitions=state_partitions)
-    start(job, *(replay(extract, table) for table in tables))
+    start(job, *map(stream_of, tables))
     job.wait()
     return job
