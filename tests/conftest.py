@@ -18,11 +18,13 @@ from wardlake.sources.tables import Lakehouse
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-Xmn600m -XX:MetaspaceSize=512m -XX:+UseParallelGC",
+        "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.ui.retainedExecutions": "10",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.maxPlanStringLength": "100000",
     }
     session = start_session("local[*]", settings)

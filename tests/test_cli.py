@@ -1,5 +1,6 @@
 """The command line."""
 
+import json
 import logging
 
 import pyarrow.parquet as pq
@@ -13,6 +14,7 @@ from wardlake.finance.changes import apply_changes
 from wardlake.finance.coverage import CoverageHistory
 from wardlake.finance.ledger import RevenueMart
 from wardlake.plans.marts import hospital_revenue
+from wardlake.plans.refresh import PROGRESS_FILE
 from wardlake.sources.extract import open_extract
 
 
@@ -33,6 +35,9 @@ def test_refresh_audit_and_monitor(tmp_path, capsys, caplog):
     capsys.readouterr()
     assert main(["monitor", "runs", *lake]) == 0
     assert capsys.readouterr().out.count("FAILED") == 2
+    refreshed = json.loads((tmp_path / "lake" / PROGRESS_FILE).read_text())["run_id"]
+    assert main(["monitor", "runs", *lake, "--run-id", refreshed]) == 0
+    assert capsys.readouterr().out.count("FAILED") == 1
     assert all(main(["monitor", panel, *lake]) == 0 for panel in [*PANELS, "marts"])
 
 

@@ -14,7 +14,16 @@ from wardlake.identity.linkage import link_registrations, patient_linkage_model
 from wardlake.models.anomalies import billing_anomaly_scores
 from wardlake.models.costs import impute_costs, treatment_cost_imputation
 from wardlake.models.demand import FORECAST_STARTS, appointment_demand_forecast, forecast_demand
-from wardlake.models.risk import TRAINING_ENDS, bill_nonpayment_model, no_show_model, no_show_risk, nonpayment_risk
+from wardlake.models.risk import (
+    TRAINING_ENDS,
+    RiskModel,
+    bill_nonpayment_model,
+    no_show_model,
+    no_show_risk,
+    nonpayment_risk,
+    scheduled_no_show_risk,
+    score_scheduled,
+)
 from wardlake.models.segments import patient_segments, segment
 from wardlake.operators.cleansing import standardize
 from wardlake.operators.frames import small_frame
@@ -31,6 +40,15 @@ PREDICTIONS = {
             AND appointment_date >= '2024-07-01' AND lower(status) IN ('no-show', 'completed')
         """,
     ),
+    scheduled_no_show_risk: (
+        "risk",
+        lambda risk: 0 <= risk <= 1,
+        """
+        SELECT appointment_id, patient_id, appointment_date FROM silver_appointments
+        QUALIFY count(*) OVER (PARTITION BY appointment_id) = 1
+            AND appointment_date IS NOT NULL AND lower(status) = 'scheduled'
+        """,
+    ),
     bill_nonpayment_model: (
         "risk",
         lambda risk: 0 <= risk <= 1,
@@ -114,6 +132,14 @@ def test_risks_do_not_depend_on_the_scored_outcomes(spark, small_dir, tmp_path,
     assert len(set(one)) > 50 and one == pytest.approx(other, abs=1e-6)
 
 
+def test_a_scheduled_appointment_gets_the_risk_that_it_would_get_when_held_out(spark, small_dir, tmp_path):
+    appointments, patients = map(Extract(spark, small_dir).silver.rows, ("appointments", "patients"))
+    held_out = dict(rows_of(no_show_risk(appointments, patients, str(tmp_path)), "appointment_id", "risk"))
+    upcoming = appointments.withColumn("status", F.lit("Scheduled"))
+    scored = score_scheduled(upcoming, patients, RiskModel.load(spark, str(tmp_path)))
+    assert held_out and held_out.items() <= dict(rows_of(scored, "appointment_id", "risk")).items()
+
+
 def test_held_out_costs_are_predicted_closely(spark, medium_dir):
     held_out = treatment_cost_imputation(spark, medium_dir).filter("role = 'holdout'")
     costs, predicted = np.array(rows_of(held_out, "cost", "predicted_cost"), dtype=float).T

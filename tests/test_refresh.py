@@ -9,6 +9,7 @@ import pytest
 
 from tests.delivery import RECORDS, deliver
 from tests.support import assert_same, frame, rows_of
+from wardlake import folders
 from wardlake.monitoring import dashboard
 from wardlake.plans import drilldowns
 from wardlake.plans.audit import Auditor, Run
@@ -18,7 +19,6 @@ from wardlake.plans.refresh import PROGRESS_FILE, Progress, refresh
 from wardlake.plans.silver import cleanse_table, load_silver
 from wardlake.plans.stage import LoadError
 from wardlake.schemas import APPOINTMENTS, AUDIT_TABLE, BILLING, DOCTORS, PATIENTS, SOURCES
-from wardlake.sources import folders
 from wardlake.sources.extract import open_extract
 from wardlake.sources.landing import LandingFolder
 from wardlake.sources.tables import Lakehouse

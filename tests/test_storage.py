@@ -1,6 +1,7 @@
 """Databases, partitioned tables, landing folders and scratch space."""
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,13 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import files_under, rows_of
+from wardlake import folders
 from wardlake.operators.frames import small_frame
 from wardlake.schemas import BILLING, INT, TEXT, schema_of
+from wardlake.scratch import materialize, shared_root
 from wardlake.session import side_by_side, temporary_settings
-from wardlake.sources import folders
 from wardlake.sources.landing import LandingFolder
 from wardlake.sources.partitioned import PartitionedTable
-from wardlake.sources.scratch import materialize, shared_root
 from wardlake.sources.tables import TABLE_FORMAT_SETTING, Database, Lakehouse, SchemaChangeError, VerificationError
 
 
@@ -73,6 +74,17 @@ def test_tables_can_be_stored_in_another_format(spark, lake, rows):
     assert rows_of(stored) == rows_of(rows) and all(path.endswith(".orc") for path in stored.inputFiles())
 
 
+def test_scratch_databases_leave_a_permanent_catalog_at_exit(spark, lake, rows, monkeypatch):
+    at_exit = []
+    monkeypatch.setattr("wardlake.sources.tables.has_permanent_catalog", lambda _: True)
+    monkeypatch.setattr("atexit.register", lambda *call: at_exit.append(partial(*call)))
+    passing = Lakehouse.scratch(spark)
+    for each in (lake, passing):
+        each.gold.replace(rows, "things")
+    at_exit[0]()
+    assert not spark.catalog.databaseExists(passing.gold.name) and lake.gold.read("things").count() == 3
+
+
 def test_a_database_name_cannot_serve_two_folders(spark, lake, rows, tmp_path):
     lake.silver.replace(rows, "things")
     elsewhere = Database(spark, lake.silver.name, str(tmp_path))

@@ -10,8 +10,8 @@ from wardlake.functions.text import is_missing, label
 from wardlake.operators.frames import small_frame
 from wardlake.operators.sizing import shuffle_partitions
 from wardlake.operators.skew import lookup
+from wardlake.scratch import materialize
 from wardlake.sources.extract import open_extract
-from wardlake.sources.scratch import materialize
 
 BUNDLE_SCHEMA = "bundle string, size int, appointments long, support double, lift double"
 

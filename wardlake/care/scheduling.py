@@ -13,8 +13,8 @@ from wardlake.operators.aggregates import count_ids
 from wardlake.operators.frames import literal_rows
 from wardlake.operators.ordering import holds_quantile, running_counts
 from wardlake.operators.skew import lookup
+from wardlake.scratch import materialize
 from wardlake.sources.extract import open_extract
-from wardlake.sources.scratch import materialize
 
 DOCTOR_DAY = ["doctor_id", "appointment_date"]
 

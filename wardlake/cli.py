@@ -99,8 +99,9 @@ def _monitor(options: argparse.Namespace) -> None:
     lake = _lake(options)
     if options.panel == "marts":
         _show(dashboard.mart_sizes(lake.gold))
-    else:
-        _show(PANELS[options.panel](lake.monitoring.read(AUDIT_TABLE)))
+        return
+    audit = lake.monitoring.read(AUDIT_TABLE)
+    _show(PANELS[options.panel](runs.rows_of_run(audit, options.run_id) if options.run_id else audit))
 
 
 def _merge_bills(options: argparse.Namespace) -> None:
@@ -176,7 +177,9 @@ def _parser() -> argparse.ArgumentParser:
         delivery.add_argument("--archive", help="an extract whose landing_lines hold an earlier delivery")
         sub.add_argument("--by-header", action="store_true", help="name columns by the header, not by position")
 
-    add("monitor", _monitor, "show one monitoring panel").add_argument("panel", choices=[*PANELS, "marts"])
+    monitor = add("monitor", _monitor, "show one monitoring panel")
+    monitor.add_argument("panel", choices=[*PANELS, "marts"])
+    monitor.add_argument("--run-id", help="look only at this run of the audit log")
 
     bills = add("merge-bills", _merge_bills, "apply billing changes to the bills and revenue under ROOT/merged")
     coverage = add("merge-coverage", _merge_coverage, "fit coverage changes into the history under ROOT/merged")

@@ -9,8 +9,8 @@ from wardlake.functions.measures import money_total
 from wardlake.operators.cleansing import standardize
 from wardlake.operators.frames import latest_row
 from wardlake.operators.skew import lookup
+from wardlake.scratch import materialize
 from wardlake.sources.extract import open_extract
-from wardlake.sources.scratch import materialize
 
 # Changes take effect in this order, whenever they arrive.
 CHANGE_ORDER = ["changed_at", "change_id"]

@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake import folders
 from wardlake.operators.cleansing import standardize
 from wardlake.operators.frames import latest_row
 from wardlake.operators.ordering import OrderedGroups
 from wardlake.operators.sizing import fitting_tasks
 from wardlake.operators.skew import lookup
 from wardlake.schemas import INT, LONG, TEXT, TIMESTAMP, schema_of
-from wardlake.sources import folders
+from wardlake.scratch import materialize, scratch_folder
 from wardlake.sources.extract import open_extract
 from wardlake.sources.feeds import arrival_batches
 from wardlake.sources.partitioned import PartitionedTable
-from wardlake.sources.scratch import materialize, scratch_folder
 
 BUCKETS_FILE = "_buckets"
 

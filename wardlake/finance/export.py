@@ -10,9 +10,9 @@ from wardlake.functions.measures import money_total
 from wardlake.operators.frames import least_row
 from wardlake.operators.skew import lookup
 from wardlake.plans.marts import doctor_labels
+from wardlake.scratch import materialize, scratch_folder
 from wardlake.sources.extract import open_extract
 from wardlake.sources.partitioned import PartitionedTable
-from wardlake.sources.scratch import materialize, scratch_folder
 from wardlake.sources.silver_tables import SilverTables
 from wardlake.sources.tables import VerificationError
 

@@ -11,8 +11,8 @@ from wardlake.functions.text import is_known
 from wardlake.operators.frames import latest_row
 from wardlake.operators.ordering import OrderedGroups
 from wardlake.operators.skew import lookup
+from wardlake.scratch import materialize
 from wardlake.sources.extract import open_extract
-from wardlake.sources.scratch import materialize
 
 
 def switch_flows(coverage_changes: DataFrame) -> DataFrame:

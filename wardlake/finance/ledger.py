@@ -9,17 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from wardlake import folders
 from wardlake.finance.changes import CHANGE_ORDER, winning_changes
 from wardlake.functions.dates import month_name
 from wardlake.functions.text import is_missing
 from wardlake.operators.skew import lookup
 from wardlake.plans.marts import hospital_revenue
 from wardlake.schemas import BILLING, DATE, LONG, MONEY_TOTAL, TEXT, TIMESTAMP, schema_of
-from wardlake.sources import folders
+from wardlake.scratch import materialize, scratch_folder
 from wardlake.sources.extract import open_extract
 from wardlake.sources.feeds import arrival_batches
 from wardlake.sources.partitioned import PartitionedTable
-from wardlake.sources.scratch import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 

@@ -11,8 +11,8 @@ from wardlake.operators.frames import least_row, zero_fill
 from wardlake.operators.ordering import OrderedGroups, exact_quantiles, running_counts
 from wardlake.operators.skew import lookup
 from wardlake.schemas import MONEY_TOTAL
+from wardlake.scratch import materialize
 from wardlake.sources.extract import open_extract
-from wardlake.sources.scratch import materialize
 
 # A sample's random draws are counted in 2^14 buckets, by their leading bits.
 DRAW_BUCKET_BITS = 14

@@ -23,8 +23,8 @@ from wardlake.identity.name_matches import similar_registrations
 from wardlake.operators.graph import connected_components
 from wardlake.operators.similarity import MAX_EDITS
 from wardlake.operators.skew import lookup
+from wardlake.scratch import materialize
 from wardlake.sources.extract import open_extract
-from wardlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 

@@ -9,8 +9,8 @@ from wardlake.functions.dates import PLACEHOLDER_BIRTH_DATE
 from wardlake.functions.text import full_name, is_known
 from wardlake.operators.similarity import near_pairs
 from wardlake.operators.skew import lookup
+from wardlake.scratch import materialize
 from wardlake.sources.extract import open_extract
-from wardlake.sources.scratch import materialize
 
 
 def similar_registrations(patients: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ from wardlake.functions.text import has_label, is_known
 from wardlake.operators.frames import latest_row
 from wardlake.operators.skew import lookup
 from wardlake.schemas import MONEY_TOTAL
+from wardlake.scratch import materialize
 from wardlake.sources.extract import open_extract
-from wardlake.sources.scratch import materialize
 from wardlake.sources.silver_tables import SilverTables
 
 SIGNS = ("high_amount", "billed_above_cost", "no_completed_visit", "other_patient")

@@ -12,8 +12,8 @@ from wardlake.functions.measures import or_zero
 from wardlake.functions.text import is_known, or_unknown
 from wardlake.operators.aggregates import unambiguous_rows
 from wardlake.operators.skew import lookup
+from wardlake.scratch import materialize
 from wardlake.sources.extract import open_extract
-from wardlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 

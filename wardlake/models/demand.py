@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from wardlake.care.visits import dated, with_department
 from wardlake.functions.measures import count_total, or_zero
 from wardlake.operators.aggregates import count_ids
+from wardlake.scratch import materialize
 from wardlake.sources.extract import open_extract
-from wardlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 

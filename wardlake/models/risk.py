@@ -25,8 +25,8 @@ from wardlake.functions.text import has_label, is_known
 from wardlake.operators.aggregates import unambiguous_rows
 from wardlake.operators.frames import literal_rows
 from wardlake.operators.skew import lookup
+from wardlake.scratch import materialize, scratch_folder
 from wardlake.sources.extract import open_extract
-from wardlake.sources.scratch import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -111,19 +111,15 @@ def train_and_score(
 def no_show_risk(appointments: DataFrame, patients: DataFrame, folder: str, cutoff: date = TRAINING_ENDS) -> DataFrame:
     """The risk that each appointment from the cutoff on is missed. Ids with conflicting rows are left out."""
     outcome = F.when(has_label("status", "no-show"), 1).when(has_label("status", "completed"), 0)
-    examples = unambiguous_rows(appointments.drop("doctor_id", "duration_minutes"), "appointment_id")
-    examples = examples.withColumns({"label": outcome, "day": F.col("appointment_date")})
-    days_ahead = F.datediff("day", F.col("booked_at").cast("date"))
-    features = {
-        "weeks_ahead": F.when(days_ahead >= 0, F.least(days_ahead, F.lit(120)) / 7),
-        "booking": F.when(days_ahead == 0, "same day").when(days_ahead > 0, "ahead").otherwise("unknown"),
-        "weekday": F.dayofweek("day").cast("string"),
-        "hour": F.floor(F.col("start_minute") / 60).cast("string"),
-        "reason": F.lower("reason_for_visit"),
-        "is_follow_up": is_known("follow_up_of"),
-        **_patient_features(),
-    }
-    return train_and_score(_with_patient(examples, patients), features, ["appointment_id"], folder, cutoff)
+    examples = _bookings(appointments).withColumn("label", outcome).dropna(subset=["label"])
+    return train_and_score(_with_patient(examples, patients), _booking_features(), ["appointment_id"], folder, cutoff)
+
+
+def score_scheduled(appointments: DataFrame, patients: DataFrame, model: RiskModel) -> DataFrame:
+    """The risk of each appointment that has yet to take place, by a model that ``no_show_risk`` has saved."""
+    scheduled = _with_patient(_bookings(appointments).filter(has_label("status", "scheduled")), patients)
+    scored = model.score(scheduled.withColumns(_booking_features()))
+    return scored.select("appointment_id", "patient_id", "appointment_date", "risk")
 
 
 def nonpayment_risk(billing: DataFrame, patients: DataFrame, folder: str, cutoff: date = TRAINING_ENDS) -> DataFrame:
@@ -146,6 +142,14 @@ def no_show_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return no_show_risk(appointments, silver.values("patients"), scratch_folder(spark, "model"))
 
 
+def scheduled_no_show_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk that each still scheduled appointment is missed, to choose whom to remind."""
+    silver, folder = open_extract(spark, data_dir).silver, scratch_folder(spark, "model")
+    appointments, patients = silver.rows("appointments", cluster_by="appointment_id"), silver.values("patients")
+    no_show_risk(appointments, patients, folder)
+    return score_scheduled(appointments, patients, RiskModel.load(spark, folder))
+
+
 def bill_nonpayment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn which bills stay unpaid, and score those from July 2024 on for collection."""
     silver = open_extract(spark, data_dir).silver
@@ -157,12 +161,30 @@ def _history(excess: Column, outcomes: Column) -> Column:
     return excess / (outcomes + HISTORY_DAMPING)
 
 
+def _bookings(appointments: DataFrame) -> DataFrame:
+    bookings = unambiguous_rows(appointments.drop("doctor_id", "duration_minutes"), "appointment_id")
+    return bookings.withColumn("day", F.col("appointment_date"))
+
+
+def _booking_features() -> dict[str, Column]:
+    days_ahead = F.datediff("day", F.col("booked_at").cast("date"))
+    return {
+        "weeks_ahead": F.when(days_ahead >= 0, F.least(days_ahead, F.lit(120)) / 7),
+        "booking": F.when(days_ahead == 0, "same day").when(days_ahead > 0, "ahead").otherwise("unknown"),
+        "weekday": F.dayofweek("day").cast("string"),
+        "hour": F.floor(F.col("start_minute") / 60).cast("string"),
+        "reason": F.lower("reason_for_visit"),
+        "is_follow_up": is_known("follow_up_of"),
+        **_patient_features(),
+    }
+
+
 def _with_patient(examples: DataFrame, patients: DataFrame) -> DataFrame:
-    """The dated, labelled examples with their patient's insurer and birth date, where those are known."""
+    """The dated examples with their patient's insurer and birth date, where those are known."""
     attributes = patients.groupBy("patient_id").agg(
         F.min(F.lower("insurance_provider")).alias("insurer"), F.max("date_of_birth").alias("date_of_birth")
     )
-    return lookup(materialize(examples.dropna(subset=["label", "day"])), attributes, "patient_id")
+    return lookup(materialize(examples.dropna(subset=["day"])), attributes, "patient_id")
 
 
 def _patient_features() -> dict[str, Column]:

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from wardlake.functions.measures import money_total, pending_total
 from wardlake.operators.aggregates import count_ids
 from wardlake.operators.frames import zero_fill
+from wardlake.scratch import materialize
 from wardlake.session import side_by_side
 from wardlake.sources.extract import open_extract
-from wardlake.sources.scratch import materialize
 
 MEASURES = ("visits", "billed", "unpaid")
 

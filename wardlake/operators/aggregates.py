@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardlake.operators.frames import zero_fill
 from wardlake.operators.skew import key_hash, lookup
-from wardlake.sources.scratch import materialize
+from wardlake.scratch import materialize
 
 
 def count_ids(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardlake.functions.measures import or_zero
 from wardlake.operators.frames import union_all
 from wardlake.operators.skew import lookup
-from wardlake.sources.scratch import materialize
+from wardlake.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wardlake.functions.measures import any_of
 from wardlake.operators.frames import small_frame
 from wardlake.operators.skew import hot_keys, key_hash
-from wardlake.sources.scratch import materialize
+from wardlake.scratch import materialize
 
 _RANGE, _ROW, _SHIFT, _POSITION, _BLOCK = "_range", "_row", "_shift", "_position", "_block"
 

@@ -9,8 +9,8 @@ from dataclasses import asdict, dataclass, field
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wardlake.monitoring.runs import rows_of_run
 from wardlake.operators.frames import small_frame
 from wardlake.operators.profiling import profile_table
 from wardlake.schemas import AUDIT_LOG, AUDIT_TABLE, FAILED, SOURCES, SUCCESS, Source
@@ -98,7 +98,7 @@ class Auditor:
         run = run or Run()
         # One file for the five rows, so that a run is in the log either whole or not at all.
         monitoring.append(self.check_all(run).coalesce(1), AUDIT_TABLE)
-        return rows_of_run(monitoring.read(AUDIT_TABLE), run.run_id)
+        return logged_rows(monitoring.read(AUDIT_TABLE), run.run_id)
 
     def _measure(self, source: Source, audit: SourceAudit) -> int:
         """Fill in the figures, and return the number of bronze rows that lack a required key."""
@@ -119,6 +119,11 @@ class Auditor:
         return bronze.missing_key_count
 
 
+def logged_rows(audit: DataFrame, run_id: str) -> DataFrame:
+    """The audit rows of one run, ordered by table."""
+    return audit.filter(F.col("run_id") == run_id).orderBy("table_name")
+
+
 def rows_if_present(tables: Tables, table: str) -> int:
     """The table's row count, or 0 with a warning if it does not exist. Any other fault is raised."""
     if tables.exists(table):

@@ -16,9 +16,9 @@ from wardlake.plans import marts
 from wardlake.plans.silver import scratch_silver
 from wardlake.plans.stage import loading, show
 from wardlake.schemas import APPOINTMENTS, BILLING, DOCTORS, PATIENTS, TREATMENTS
+from wardlake.scratch import materialize
 from wardlake.session import side_by_side
 from wardlake.sources.extract import Extract, open_extract
-from wardlake.sources.scratch import materialize
 from wardlake.sources.silver_tables import SilverTables
 from wardlake.sources.tables import Database, Lakehouse, Tables
 

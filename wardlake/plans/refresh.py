@@ -9,13 +9,12 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.monitoring.runs import rows_of_run
-from wardlake.plans.audit import Auditor, Run
+from wardlake import folders
+from wardlake.plans.audit import Auditor, Run, logged_rows
 from wardlake.plans.bronze import load_bronze
 from wardlake.plans.gold import MARTS, load_gold
 from wardlake.plans.silver import load_silver
 from wardlake.schemas import AUDIT_TABLE, SOURCES
-from wardlake.sources import folders
 from wardlake.sources.extract import open_extract
 from wardlake.sources.landing import LandingFolder, landing_of
 from wardlake.sources.tables import Lakehouse
@@ -81,7 +80,7 @@ def refresh(
         Auditor.of(lake, landing).record(lake.monitoring, Run(progress.run_id))
     progress.finished = True
     progress.save(lake)
-    return rows_of_run(lake.monitoring.read(AUDIT_TABLE), progress.run_id)
+    return logged_rows(lake.monitoring.read(AUDIT_TABLE), progress.run_id)
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,4 +103,4 @@ def _resume_or_start(lake: Lakehouse, landing: LandingFolder | None) -> Progress
 
 def _is_audited(lake: Lakehouse, run_id: str) -> bool:
     """A run can stop between appending its audit rows and noting that it has finished."""
-    return lake.monitoring.exists(AUDIT_TABLE) and not rows_of_run(lake.monitoring.read(AUDIT_TABLE), run_id).isEmpty()
+    return lake.monitoring.exists(AUDIT_TABLE) and not logged_rows(lake.monitoring.read(AUDIT_TABLE), run_id).isEmpty()

@@ -11,10 +11,10 @@ from wardlake.functions.text import label
 from wardlake.operators.frames import least_row
 from wardlake.operators.skew import lookup
 from wardlake.schemas import SOURCES, TEXT, TREATMENTS, Source
+from wardlake.scratch import materialize
 from wardlake.session import side_by_side
 from wardlake.sources.extract import open_extract
 from wardlake.sources.landing import infer_types, is_from, is_header, is_record, landing_of, typed_columns
-from wardlake.sources.scratch import materialize
 from wardlake.sources.tables import Database, Lakehouse, VerificationError
 
 QUARANTINE_TABLE = "landing_quarantine"

@@ -9,8 +9,8 @@ from wardlake.functions.dates import month_start
 from wardlake.functions.measures import ratio
 from wardlake.operators.frames import literal_rows, union_all
 from wardlake.operators.skew import lookup
+from wardlake.scratch import materialize
 from wardlake.sources.extract import open_extract
-from wardlake.sources.scratch import materialize
 
 # For each table, the date by which its rows fall into months and the labels to watch.
 WATCHED_LABELS = {

@@ -13,8 +13,8 @@ from wardlake.operators.cleansing import count_copies
 from wardlake.operators.frames import literal_rows, union_all
 from wardlake.operators.skew import lookup
 from wardlake.schemas import DOCTORS, PATIENTS, SOURCES, Source
+from wardlake.scratch import materialize
 from wardlake.sources.extract import open_extract
-from wardlake.sources.scratch import materialize
 from wardlake.sources.silver_tables import SilverTables
 
 

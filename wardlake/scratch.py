@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.sources import folders
+from wardlake import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -1 +1 @@
-"""Reading and writing: landing files, Parquet extracts, stored tables and scratch space."""
+"""Reading and writing: landing files, Parquet extracts, change feeds and stored tables."""

@@ -7,9 +7,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlake import folders
 from wardlake.operators.cleansing import conform_types
 from wardlake.schemas import AUDIT_TABLE, SCHEMAS
-from wardlake.sources import folders
 from wardlake.sources.silver_tables import CleansedTables, SilverTables
 from wardlake.sources.tables import table_format
 

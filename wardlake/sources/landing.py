@@ -13,8 +13,8 @@ from wardlake.functions.text import column
 from wardlake.operators.frames import literal_rows
 from wardlake.operators.sizing import fitting_tasks
 from wardlake.schemas import SOURCES, TEXT, Source, schema_of
+from wardlake.scratch import scratch_folder
 from wardlake.sources.extract import Extract
-from wardlake.sources.scratch import scratch_folder
 
 
 @dataclass(frozen=True)

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardlake import folders
 from wardlake.operators.sizing import is_small
 from wardlake.operators.skew import key_hash
-from wardlake.sources import folders
 
 # Unless there is little data, each partition is written by at least this many tasks, as one may hold most rows.
 SHARES_OF_PARTITION = 4

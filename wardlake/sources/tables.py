@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import uuid
 from dataclasses import dataclass
 from typing import Protocol
@@ -11,9 +12,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardlake import folders
 from wardlake.functions.text import column
-from wardlake.sources import folders
-from wardlake.sources.scratch import scratch_folder
+from wardlake.scratch import scratch_folder
 
 TABLE_FORMAT_SETTING = "spark.wardlake.tableFormat"
 
@@ -41,6 +42,11 @@ def table_format(spark: SparkSession) -> str:
     return spark.conf.get(TABLE_FORMAT_SETTING, "parquet")
 
 
+def has_permanent_catalog(spark: SparkSession) -> bool:
+    """Whether the session's databases are kept in a metastore that outlives the application."""
+    return spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+
+
 def schema_differences(stored: StructType, offered: StructType) -> list[str]:
     """Describe each column that was added, dropped or retyped. Order and nullability do not matter."""
     old, new = ({field.name: field.dataType.simpleString() for field in schema} for schema in (stored, offered))
@@ -166,8 +172,18 @@ class Lakehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lakehouse:
         """An empty lakehouse on shared storage that lasts as long as the application."""
-        return cls.at(spark, scratch_folder(spark, "lake"), prefix=f"scratch_{uuid.uuid4().hex[:12]}_")
+        prefix = f"scratch_{uuid.uuid4().hex[:12]}_"
+        if has_permanent_catalog(spark):
+            atexit.register(_drop_scratch_databases, spark, prefix)
+        return cls.at(spark, scratch_folder(spark, "lake"), prefix)
 
     @property
     def spark(self) -> SparkSession:
         return self.silver.spark
+
+
+def _drop_scratch_databases(spark: SparkSession, prefix: str) -> None:
+    """Drop what ``Lakehouse.scratch`` made under its random prefix, unless the session has already been stopped."""
+    if SparkSession.getActiveSession():
+        for database in spark.catalog.listDatabases(f"{prefix}*"):
+            spark.sql(f"DROP DATABASE `{database.name}` CASCADE")

@@ -12,9 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from wardlake.operators.sizing import fitting_tasks
 from wardlake.operators.skew import hot_keys
 from wardlake.schemas import SCHEMAS
+from wardlake.scratch import scratch_folder
 from wardlake.session import temporary_settings
 from wardlake.sources.extract import Extract
-from wardlake.sources.scratch import scratch_folder
 from wardlake.streaming.tables import UpsertTable
 
 # Copies can arrive any time apart, so state never expires. RocksDB keeps it on disk rather than on the heap.

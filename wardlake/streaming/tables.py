@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wardlake import folders
 from wardlake.operators.frames import latest_row, small_frame
 from wardlake.schemas import LONG
-from wardlake.sources import folders
 
 
 @dataclass(frozen=True)

@@ -12,10 +12,10 @@ from wardlake.plans.gold import MARTS, scratch_gold
 from wardlake.plans.silver import scratch_silver
 from wardlake.quality.profiles import missing_key_count
 from wardlake.schemas import BILLING, DOCTORS, FAILED, SCHEMAS, SOURCES, SUCCESS
+from wardlake.scratch import materialize
 from wardlake.session import side_by_side
 from wardlake.sources.extract import open_extract
 from wardlake.sources.feeds import arrival_batches
-from wardlake.sources.scratch import materialize
 from wardlake.sources.tables import Lakehouse
 
 
