@@ -146,6 +146,11 @@ def test_held_out_costs_are_predicted_closely(spark, medium_dir):
     assert np.median(abs(predicted - costs) / costs) <= 0.175
 
 
+def test_costs_do_not_depend_on_how_rows_are_split(spark, medium_dir):
+    treatments, doctors = map(Extract(spark, medium_dir).silver.rows, ("treatments", "doctors"))
+    assert_same(*(impute_costs(treatments.repartition(parts, "treatment_id"), doctors) for parts in (1, 7)))
+
+
 def test_costs_ignore_held_out_rows_and_wild_prices(spark):
     priced = [("T1", "MRI", 100), ("T2", "mri", 100), ("T3", "MRI", 10_000), ("T4", "ECG", 100)]
     to_predict = [*((f"T{number}0", "MRI", 7) for number in range(1, 5)), ("T5", "never seen", None)]
@@ -182,6 +187,7 @@ def test_segments_are_tight(request, spark, extract):
     segments, logs = table[:, 0].astype(int), np.log1p(table[:, 1:])
     points = (logs - logs.mean(axis=0)) / logs.std(axis=0)
     assert set(segments) == set(range(5))
+    assert np.all(np.diff([points[segments == each].mean() for each in range(5)]) > 0)
     distances = np.array([((points - points[segments == each].mean(axis=0)) ** 2).sum(axis=1) for each in range(5)])
     assert (distances.argmin(axis=0) == segments).mean() >= 0.97
     assert distances[segments, np.arange(len(points))].sum() <= 0.2 * (points**2).sum()

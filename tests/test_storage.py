@@ -61,7 +61,8 @@ def test_append_conforms_rows_and_keeps_history(spark, lake, rows):
 def test_tables_are_found_again_by_their_folders(spark, lake, rows):
     lake.silver.replace(rows, "things")
     reopened = Lakehouse.at(spark, lake.root, prefix=f"again_{lake.silver.name}_")
-    assert rows_of(reopened.silver.read("things")) == rows_of(rows)
+    for found in side_by_side(spark, reopened.silver.read, ["things"] * 6):
+        assert rows_of(found) == rows_of(rows)
     with pytest.raises(LookupError):
         reopened.silver.read("others")
 

@@ -36,6 +36,11 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or []]
 
 
+def partition_number(path: str) -> int:
+    """The number in a partition folder's name, such as 7 for ``.../batch=7``."""
+    return int(path.rpartition("=")[2])
+
+
 def create_temporary(spark: SparkSession, folder: str) -> None:
     """Create a new folder that is removed when the application ends. An existing folder is never taken over."""
     file_system, hadoop_path = _resolve(spark, folder)

@@ -59,6 +59,15 @@ def pending_total(amount: str | Column = "amount", status: str | Column = "payme
     return money_total(amount, ~is_paid(status))
 
 
+def log_quantile(positive: str | Column, fraction: float) -> Column:
+    """The logarithm of a quantile of positive values, the same however the rows are split.
+
+    Values are rounded to four significant digits first, which bounds the counts that Spark has to keep for a group.
+    """
+    unit = F.pow(F.lit(10), F.floor(F.log10(column(positive))) - 3)
+    return F.log(F.percentile(F.rint(column(positive) / unit) * unit, fraction))
+
+
 def ratio(part: str | Column, whole: str | Column) -> Column:
     """``part / whole`` as a double; null if the whole is 0."""
     return F.try_divide(column(part).cast("double"), column(whole).cast("double"))

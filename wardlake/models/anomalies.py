@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.functions.measures import added, money_total
+from wardlake.functions.measures import added, log_quantile, money_total
 from wardlake.functions.text import has_label, is_known
 from wardlake.operators.frames import latest_row
 from wardlake.operators.skew import lookup
@@ -28,6 +28,9 @@ COST_TOLERANCE = 1.1
 # An amount is high beyond this many interquartile ranges above the upper quartile of its type's log amounts.
 AMOUNT_FENCE = 1.5
 
+# Where a type has one fixed price, its range is taken to be this wide, so that a few cents more are no sign.
+LEAST_SPREAD = 0.05
+
 # A sign is named as a reason from this surprise on, about one in twenty.
 NOTABLE_SURPRISE = 3.0
 
@@ -57,8 +60,8 @@ def traced_bills(silver: SilverTables) -> DataFrame:
 
 def flag_bills(bills: DataFrame) -> DataFrame:
     """Each traced bill with one true-or-false column for each of the ``SIGNS``."""
-    quartiles = F.percentile_approx(F.log("amount"), [0.25, 0.75])
-    fence = quartiles[1] + AMOUNT_FENCE * (quartiles[1] - quartiles[0])
+    lower, upper = (log_quantile("amount", fraction) for fraction in (0.25, 0.75))
+    fence = upper + AMOUNT_FENCE * F.greatest(upper - lower, F.lit(LEAST_SPREAD))
     fences = materialize(bills.groupBy("treatment_type").agg(fence.alias("fence")))
     signs = {
         "high_amount": F.log("amount") > F.col("fence"),

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.functions.measures import or_zero
+from wardlake.functions.measures import log_quantile, or_zero
 from wardlake.functions.text import is_known, or_unknown
 from wardlake.operators.aggregates import unambiguous_rows
 from wardlake.operators.skew import lookup
@@ -34,10 +34,9 @@ class CostModel:
 
         Medians are used throughout, so the odd cost that was entered a hundred times too high does no harm.
         """
-        log_cost = F.log("cost")
-        model = cls(priced.agg(F.percentile_approx(log_cost, 0.5)).first()[0] or 0.0, {})
+        model = cls(priced.agg(log_quantile("cost", 0.5)).first()[0] or 0.0, {})
         for factor, half_trust in FACTORS.items():
-            residual = F.percentile_approx(log_cost - F.log("predicted_cost"), 0.5, accuracy=1000)
+            residual = log_quantile(F.col("cost") / F.col("predicted_cost"), 0.5)
             effect = residual * F.count("*") / (F.count("*") + half_trust)
             effects = materialize(model.predict(priced).groupBy(factor).agg(effect.alias("effect")))
             model = cls(model.base, model.effects | {factor: effects})

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +36,7 @@ def segment(activity: DataFrame, measures: Sequence[str] = MEASURES, segments: i
     """Add a ``segment`` found by k-means on the standardized logarithms of the measures.
 
     Logarithms keep a shared account from claiming a segment by its size alone. K-means can settle on a poor split, so
-    it is started several times and the tightest result is kept.
+    it is started several times and the tightest result is kept. Segments are numbered from the lightest use up.
     """
     activity = materialize(activity)
     logs = [F.log1p(name) for name in measures]
@@ -49,7 +50,8 @@ def segment(activity: DataFrame, measures: Sequence[str] = MEASURES, segments: i
         return KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
 
     best = min(side_by_side(activity.sparkSession, fit, range(starts)), key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+    numbers = np.sum(best.clusterCenters(), axis=1).argsort().argsort().tolist()
+    return best.transform(points).withColumn("segment", F.get(F.lit(numbers), F.col("segment"))).drop("features")
 
 
 def patient_segments(spark: SparkSession, data_dir: str) -> DataFrame:

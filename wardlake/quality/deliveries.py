@@ -67,9 +67,8 @@ def header_drift(lines: DataFrame) -> DataFrame:
 def judge_records(lines: DataFrame) -> DataFrame:
     """Every record of the five sources with the first ``reason`` for which it is malformed, or null if it is sound."""
     line, fields, width = F.col("line_text"), F.col("fields"), F.col("width")
-    lines = lines.filter(is_from(*SOURCES))
     widths = lines.filter(is_header()).select("file_id", F.size(header_fields(line)).alias("width"))
-    records = lines.filter(is_record()).select("file_id", "line_no", "source_file", "line_text")
+    records = lines.filter(is_record() & is_from(*SOURCES)).select("file_id", "line_no", "source_file", "line_text")
     reason = (
         F.when(width.isNull(), "no_header")
         .when(has_open_quote(line), "open_quote")

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlake import folders
+from wardlake.scratch import scratch_folder
+
 
-def arrival_batches(changes: DataFrame, period: str) -> Iterator[DataFrame]:
+def arrival_batches(changes: DataFrame, period: str) -> list[DataFrame]:
     """The feed's rows for each calendar ``period`` (``month`` or ``year``) of ``arrived_at``, oldest first.
 
-    A batch is a plain range of the column, so Parquet statistics let it skip the files of other periods.
+    The feed is divided once into a folder for each period. A merge then reads only its own batch, and its joins are
+    planned for that batch's size.
     """
-    arrived = F.col("arrived_at")
-    spans = changes.groupBy(F.trunc(arrived.cast("date"), period)).agg(
-        F.min(arrived).cast("string"), F.max(arrived).cast("string")
-    )
-    for _, *bounds in sorted(spans.collect()):
-        yield changes.filter(arrived.between(*(F.lit(bound).cast("timestamp_ntz") for bound in bounds)))
+    spark = changes.sparkSession
+    folder = f"{scratch_folder(spark, 'feed')}/batches"
+    first_day = F.unix_date(F.trunc(F.col("arrived_at").cast("date"), period))
+    changes.withColumn("first_day", first_day).write.parquet(folder, partitionBy="first_day")
+    paths = sorted(folders.matching(spark, f"{folder}/first_day=*"), key=folders.partition_number)
+    return [spark.read.schema(changes.schema).parquet(path) for path in paths]

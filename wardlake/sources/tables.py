@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import threading
 import uuid
 from dataclasses import dataclass
 from typing import Protocol
@@ -18,6 +19,9 @@ from wardlake.scratch import scratch_folder
 
 TABLE_FORMAT_SETTING = "spark.wardlake.tableFormat"
 
+# Jobs that run side by side can come upon the same unregistered table.
+_registering = threading.Lock()
+
 
 class SchemaChangeError(ValueError):
     """A load would change the columns of a table whose schema is fixed."""
@@ -90,7 +94,8 @@ class Database:
             return False
         self.create()
         name, source = self.qualified(table), table_format(self.spark)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING {source} LOCATION {{path}}", path=self.path(table))
+        with _registering:
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING {source} LOCATION {{path}}", path=self.path(table))
         return True
 
     def read(self, table: str) -> DataFrame:

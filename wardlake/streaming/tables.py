@@ -51,7 +51,7 @@ class UpsertTable:
         markers = folders.matching(self.spark, f"{self.folder}/*/*/_SUCCESS")
         complete = [marker.removesuffix("/_SUCCESS") for marker in markers]
         live = []
-        for batch_id, path in sorted(((int(path.rpartition("=")[2]), path) for path in complete), reverse=True):
+        for batch_id, path in sorted(((folders.partition_number(path), path) for path in complete), reverse=True):
             if batch_id < before:
                 live.append(path)
                 if path.endswith(f"kind=snapshot/batch={batch_id}"):
