@@ -46,6 +46,12 @@ def test_lookup_equals_the_join_and_spreads_hot_keys(facts, parents, how, as_if_
     assert largest_task_share(found) < 0.3 < 0.55 < largest_task_share(facts.join(parents, "key", how))
 
 
+def test_lookup_spreads_a_flood_of_identical_rows(facts, parents, as_if_large):
+    found = lookup(facts.select("key"), parents, "key")
+    assert_same(found, facts.select("key").join(parents, "key", "left"))
+    assert largest_task_share(found) < 0.3
+
+
 def test_lookup_is_the_plain_join_without_hot_keys(facts, parents, as_if_large):
     even = facts.filter("key > 0")
     assert hot_keys(even, ["key"]) == {}

@@ -72,9 +72,7 @@ class BillingLedger:
         stored = self.table.read()
         version = F.struct(*CHANGE_ORDER)
         winners = materialize(winning_changes(changes)).withColumn("bill_month", month_name("bill_date"))
-        # The amount is only there to tell the rows of a hot id apart, so that the lookup can spread them.
-        versions = stored.select("bill_id", "bill_month", "amount", *CHANGE_ORDER)
-        matched = lookup(versions, winners, "bill_id", "left_semi")
+        matched = lookup(stored.select("bill_id", "bill_month", *CHANGE_ORDER), winners, "bill_id", "left_semi")
         known = matched.groupBy("bill_id").agg(
             F.min(version).alias("oldest"), F.max(version).alias("newest"), F.collect_set("bill_month").alias("months")
         )

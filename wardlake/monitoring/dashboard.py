@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardlake.functions.measures import count_total, health, percentage_text, quality_percentage
 from wardlake.monitoring.runs import latest_rows, read_log
 from wardlake.operators.frames import literal_rows
+from wardlake.operators.ordering import sort_evenly
 from wardlake.operators.profiling import row_counts
 from wardlake.plans.gold import MARTS, scratch_gold
 from wardlake.sources.extract import open_extract
@@ -44,19 +45,15 @@ def flow(audit: DataFrame) -> DataFrame:
 
 def datasets(audit: DataFrame) -> DataFrame:
     """The layer counts, quality counts and status of each source in the latest run, ordered by table."""
-    return (
-        latest_rows(audit)
-        .orderBy("table_name")
-        .select(
-            F.col("source_file").alias("dataset"),
-            "bronze_record_count",
-            "silver_record_count",
-            "rejected_record_count",
-            "duplicate_record_count",
-            "null_record_count",
-            "data_quality_percentage",
-            "pipeline_status",
-        )
+    return sort_evenly(latest_rows(audit), "table_name").select(
+        F.col("source_file").alias("dataset"),
+        "bronze_record_count",
+        "silver_record_count",
+        "rejected_record_count",
+        "duplicate_record_count",
+        "null_record_count",
+        "data_quality_percentage",
+        "pipeline_status",
     )
 
 

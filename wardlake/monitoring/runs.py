@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.measures import has_failed, health, quality_percentage
-from wardlake.operators.ordering import number_rows
+from wardlake.operators.ordering import number_rows, sort_evenly
 from wardlake.plans.audit import logged_rows
 from wardlake.schemas import AUDIT_TABLE
 from wardlake.sources.extract import open_extract
@@ -37,7 +37,7 @@ def latest_rows(audit: DataFrame, among: Column | None = None) -> DataFrame:
 
 def rows_of_run(audit: DataFrame, run_id: str | None = None) -> DataFrame:
     """The rows of one run, ordered by table. By default this is the run that failed last."""
-    return latest_rows(audit, has_failed()).orderBy("table_name") if run_id is None else logged_rows(audit, run_id)
+    return logged_rows(audit, run_id) if run_id else sort_evenly(latest_rows(audit, has_failed()), "table_name")
 
 
 def run_totals(audit: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardlake.functions.measures import count_total, health, or_zero, percentage, percentage_text, quality_percentage
 from wardlake.monitoring.runs import latest_rows, newest_first, read_log
 from wardlake.operators.frames import stack
+from wardlake.operators.ordering import sort_evenly
 
 
 def log_totals(audit: DataFrame) -> DataFrame:
@@ -58,5 +59,5 @@ def loss_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loads_worst_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """All audited loads from the lowest data quality up; among equals, the newest comes first."""
-    loads = read_log(spark, data_dir).orderBy("data_quality_percentage", *newest_first(), "table_name")
+    loads = sort_evenly(read_log(spark, data_dir), "data_quality_percentage", *newest_first(), "table_name")
     return loads.select("run_id", "table_name", "data_quality_percentage", "pipeline_status")

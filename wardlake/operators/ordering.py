@@ -20,19 +20,19 @@ from wardlake.scratch import materialize
 _RANGE, _ROW, _SHIFT, _POSITION, _BLOCK = "_range", "_row", "_shift", "_position", "_block"
 
 
+def sort_evenly(df: DataFrame, *order: str | Column) -> DataFrame:
+    """``df.orderBy(*order)``, with the input partition breaking ties so that a flood of equal rows is spread too."""
+    return df.withColumn(_RANGE, F.spark_partition_id()).orderBy(*order, _RANGE).drop(_RANGE)
+
+
 def number_rows(df: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
     """Number all rows 1, 2, 3 and so on in the given order; ties take consecutive numbers.
 
     The rows are sorted into ranges and stored, which fixes their places. Each range's numbers then start after the
     sizes of the ranges before it, so only one figure for each range is collected and broadcast.
     """
-    # The input partition breaks ties between ranges, so that a flood of equal rows is spread too.
-    ranged = df.withColumn(_RANGE, F.spark_partition_id()).repartitionByRange(*order, _RANGE)
-    placed = materialize(
-        ranged.sortWithinPartitions(*order).withColumns(
-            {_RANGE: F.spark_partition_id(), _ROW: F.monotonically_increasing_id()}
-        )
-    )
+    place = {_RANGE: F.spark_partition_id(), _ROW: F.monotonically_increasing_id()}
+    placed = materialize(sort_evenly(df, *order).withColumns(place))
     shifts, rows_before = [], 0
     for range_id, first_row, size in sorted(placed.groupBy(_RANGE).agg(F.min(_ROW), F.count("*")).collect()):
         shifts.append((range_id, rows_before + 1 - first_row))

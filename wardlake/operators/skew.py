@@ -101,8 +101,9 @@ def _measure_hot_keys(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 def _sliced_join(facts: DataFrame, parents: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Join two sides that both carry their key's number of slices, null meaning one."""
     slices = F.coalesce(_SLICES, F.lit(1))
-    # A hash of the row, unlike a random number, sends it to the same slice if its task has to run again.
-    dealt = facts.withColumn(_SLICE, F.pmod(key_hash(facts.columns), slices).cast("int"))
+    # The partition spreads identical rows. Unlike a random number, this draw is the same if a task has to run again.
+    draw = key_hash(facts.columns) % slices + F.spark_partition_id()
+    dealt = facts.withColumn(_SLICE, F.when(slices > 1, F.pmod(draw, slices)).otherwise(0).cast("int"))
     repeated = parents.withColumn(_SLICE, F.explode(F.sequence(F.lit(0), slices - 1)))
     # Leading with a hash also speeds up the join's sort, since ids tend to begin alike.
     dealt, repeated = (df.withColumn(_SLICE, key_hash([*keys, _SLICE])).drop(_SLICES) for df in (dealt, repeated))

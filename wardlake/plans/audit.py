@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.frames import small_frame
+from wardlake.operators.ordering import sort_evenly
 from wardlake.operators.profiling import profile_table
 from wardlake.schemas import AUDIT_LOG, AUDIT_TABLE, FAILED, SOURCES, SUCCESS, Source
 from wardlake.session import side_by_side
@@ -121,7 +122,7 @@ class Auditor:
 
 def logged_rows(audit: DataFrame, run_id: str) -> DataFrame:
     """The audit rows of one run, ordered by table."""
-    return audit.filter(F.col("run_id") == run_id).orderBy("table_name")
+    return sort_evenly(audit.filter(F.col("run_id") == run_id), "table_name")
 
 
 def rows_if_present(tables: Tables, table: str) -> int:
