@@ -11,12 +11,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, plan_of, rows_of
+from tests.support import AS_IF_LARGE, assert_same, plan_of, rows_of
 from wardlake.operators import similarity
 from wardlake.operators.aggregates import count_ids, surplus_paths
 from wardlake.operators.frames import least_row, small_frame
 from wardlake.operators.graph import connected_components, page_rank, trace_to_roots
 from wardlake.operators.ordering import OrderedGroups, exact_quantiles, number_rows
+from wardlake.operators.sizing import is_small
 from wardlake.operators.skew import hot_keys, lookup
 from wardlake.session import temporary_settings
 
@@ -76,6 +77,14 @@ def test_a_few_facts_thin_out_many_parents_before_any_shuffle(spark, facts, how)
     assert_same(found, facts.join(many.filter("key < 3000"), "key", how))
 
 
+def test_lookup_slices_if_a_small_input_grows_too_big_to_broadcast(spark, facts):
+    widened = spark.range(3000).select(F.col("id").alias("key"), F.col("id").cast("string").alias("tag"))
+    many = facts.union(facts)
+    with temporary_settings(spark, AS_IF_LARGE | {"spark.sql.autoBroadcastJoinThreshold": 30_000}):
+        assert is_small(widened) and "explode" in plan_of(lookup(many, widened, "key"))
+        assert "explode" not in plan_of(lookup(many, widened.drop("tag"), "key"))
+
+
 def test_lookup_refuses_what_it_would_get_wrong(facts, parents):
     with pytest.raises(ValueError):
         lookup(facts, parents, "key", "full")

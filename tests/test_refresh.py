@@ -22,6 +22,7 @@ from wardlake.schemas import APPOINTMENTS, AUDIT_TABLE, BILLING, DOCTORS, PATIEN
 from wardlake.sources.extract import open_extract
 from wardlake.sources.landing import LandingFolder
 from wardlake.sources.tables import Lakehouse
+from wardlake.streaming.layers import stream_hospital_revenue
 
 COUNTS = [f"{name}_record_count" for name in ("landing", "bronze", "silver", "gold", "duplicate", "rejected", "null")]
 
@@ -113,6 +114,7 @@ def test_jobs_read_a_lakehouse_without_cleansing_it_again(spark, loaded):
     assert all("/silver/" in path for path in treatments.inputFiles())
     assert rows_of(dashboard.monitor_kpis(spark, loaded.root), "bronze_records") == [(22,)]
     assert open_extract(spark, loaded.root).raw("billing").schema == BILLING.schema
+    assert_same(stream_hospital_revenue(spark, loaded.root), loaded.gold.read(BILLING.mart))
 
 
 def test_a_delivery_with_its_own_columns_gives_the_same_marts(spark, loaded, lake, tmp_path):

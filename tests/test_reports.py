@@ -10,6 +10,7 @@ from wardlake.finance.payment_times import bill_lifetimes, unpaid_curve
 from wardlake.identity.golden_records import merge_registrations
 from wardlake.identity.master_index import master_index
 from wardlake.operators.cleansing import standardize
+from wardlake.plans.marts import hospital_revenue
 from wardlake.quality.deliveries import judge_records, landing_record_repair, rejoin_records
 from wardlake.schemas import BILLING
 from wardlake.sources.extract import Extract
@@ -53,6 +54,14 @@ def test_open_and_deleted_bills_count_for_as_long_as_they_were_seen(spark):
     assert rows_of(unpaid_curve(bill_lifetimes(feed))) == [("card", 2, 4, 1, 0.75), ("card", 5, 2, 1, 0.375)]
 
 
+def test_an_uncleansed_bill_without_a_status_is_neither_paid_nor_pending(spark):
+    bills = frame(spark, "billing", "bill_id amount payment_status", ("B1", 5, None), ("B2", 7, "Failed"))
+    assert rows_of(hospital_revenue(bills), "total_billed_amount", "total_paid_amount", "total_pending_amount") == [
+        (5, 0, 0),
+        (7, 0, 7),
+    ]
+
+
 def test_a_double_booked_minute_is_busy_once(spark):
     slots = [("A1", 540, 30, "Completed"), ("A2", 555, 30, None), ("A3", 600, 60, "No-show"), ("A4", 0, 9, "Cancelled")]
     columns = "doctor_id appointment_date appointment_id start_minute duration_minutes status"

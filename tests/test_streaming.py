@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from tests.support import arrow_table, assert_same, records, rows_of, run_sql
 from wardlake.definitions import definition
+from wardlake.folders import MARK_COMPLETE
 from wardlake.operators.frames import small_frame
 from wardlake.schemas import APPOINTMENTS, BILLING, INT, SOURCES, TEXT, schema_of
+from wardlake.session import temporary_settings
 from wardlake.sources.extract import Extract
 from wardlake.streaming import billing, layers, run_health
 from wardlake.streaming.job import StreamJob, read_stream, replay, thin_copies
@@ -136,6 +138,13 @@ def test_upsert_table_across_snapshots_repeats_and_cut_off_batches(spark, tmp_pa
     assert dict(rows_of(table.read())) == expected
 
 
+def test_batches_are_seen_on_a_cluster_that_writes_no_success_markers(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), schema_of(key=TEXT, value=INT), ["key"])
+    with temporary_settings(spark, dict.fromkeys(MARK_COMPLETE, "false")):
+        table.upsert(small_frame(spark, [("a", 1)], table.schema), 0)
+    assert rows_of(table.read()) == [("a", 1)]
+
+
 def test_thinning_shrinks_a_flood_and_loses_no_distinct_row(spark, odd_dir):
     bills = Extract(spark, odd_dir).raw("billing")
     flood = bills.limit(1).select("*", F.explode(F.sequence(F.lit(1), F.lit(50_000)))).select(*bills.columns)

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+# The write option that leaves the marker for which ``is_complete`` looks, even on a cluster that has turned it off.
+MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 _PATH_CLASS = "org.apache.hadoop.fs.Path"
 
 

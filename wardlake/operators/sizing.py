@@ -1,4 +1,7 @@
-"""How big a DataFrame's input is, measured against the session's settings. Nothing here runs a job."""
+"""How big a DataFrame is, measured against the session's settings. Nothing here runs a job.
+
+PySpark has no public call for a plan's statistics, so this module is the one place that asks the JVM for them.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +13,7 @@ from pyspark.sql import DataFrame
 def input_bytes(df: DataFrame) -> int:
     """The size of everything that the frame reads, according to Spark's statistics."""
     leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
+    return sum(_size(leaves.apply(index)) for index in range(leaves.size()))
 
 
 def is_small(df: DataFrame) -> bool:
@@ -18,6 +21,11 @@ def is_small(df: DataFrame) -> bool:
     return input_bytes(df) <= _settings(df).autoBroadcastJoinThreshold()
 
 
+def will_broadcast(df: DataFrame) -> bool:
+    """Whether Spark, going by its estimate of the frame's own size, plans to broadcast it in a join."""
+    return _size(df._jdf.queryExecution().optimizedPlan()) <= _settings(df).autoBroadcastJoinThreshold()
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     return _settings(df).numShufflePartitions()
 
@@ -27,5 +35,9 @@ def fitting_tasks(df: DataFrame) -> int:
     return max(1, min(shuffle_partitions(df), math.ceil(input_bytes(df) / _settings(df).filesOpenCostInBytes())))
 
 
+def _size(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))
+
+
 def _settings(df: DataFrame):
     return df.sparkSession._jsparkSession.sessionState().conf()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.text import column
 from wardlake.operators.frames import small_frame
-from wardlake.operators.sizing import is_small, shuffle_partitions
+from wardlake.operators.sizing import is_small, shuffle_partitions, will_broadcast
 
 # A key is hot if it has more rows than this setting says. Unless it is set, that is one shuffle partition's even share
 # of the rows, but no fewer than any task can work through in a moment.
@@ -55,9 +55,9 @@ def lookup(
 ) -> DataFrame:
     """``facts.join(parents, on, how)`` for facts in which one key may hold a large part of all rows.
 
-    If either side is small, or no key is hot, this is a plain join. Otherwise the facts of each hot key are dealt
-    over several slices, and only that key's parent rows are repeated for each. Spark's adaptive skew join cannot stand
-    in for this: it does not apply when a side has just been aggregated by the join key, as parents usually have.
+    If the parents will be broadcast, the facts are few, or no key is hot, this is a plain join. Otherwise the facts of
+    each hot key are dealt over several slices, and only that key's parent rows are repeated for each. Spark's adaptive
+    skew join cannot stand in for this: it does not apply when a side has just been aggregated by the join key.
 
     Looking for hot keys takes one pass over the facts, at once. If they are costly to compute, give as ``sized_by``
     the stored rows that they come from. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
@@ -68,11 +68,12 @@ def lookup(
     if any(facts.schema[key].dataType != parents.schema[key].dataType for key in keys):
         raise TypeError(f"the two sides give {', '.join(keys)} different types, which hash differently")
 
-    if is_small(parents):
+    few_facts = not facts.isStreaming and is_small(facts)
+    if (few_facts and is_small(parents)) or will_broadcast(parents):
         return facts.join(parents, keys, how)
     if facts.isStreaming:
         return _sliced_join(*(df.withColumn(_SLICES, F.lit(STREAM_SLICES)) for df in (facts, parents)), keys, how)
-    if is_small(facts):
+    if few_facts:
         # Spark cannot broadcast the left side of a left join, but can use its keys to thin out the other side's scan.
         return facts.join(parents.join(facts.select(*keys), keys, "left_semi"), keys, how)
     hot = hot_keys(facts if sized_by is None else sized_by, keys)

@@ -77,7 +77,10 @@ def patient_summary(silver: SilverTables) -> DataFrame:
     amounts = {"total_treatment_cost": F.col("cost"), **billed}
     totals = _totals_by("patient_id", silver, ["completed"], treatments, amounts)
     patients = patient_labels(silver.rows("patients", cluster_by="patient_id"))
-    return _with_pending(attach_totals(patients, "patient_id", totals, sized_by=silver.values("patients")))
+    summary = attach_totals(patients, "patient_id", totals, sized_by=silver.values("patients"))
+    # Every silver bill has a status, so whatever is not paid is pending.
+    pending = F.col("total_billed_amount") - F.col("total_paid_amount")
+    return summary.withColumn("total_pending_amount", pending.cast(MONEY_TOTAL))
 
 
 def doctor_performance(silver: SilverTables) -> DataFrame:
@@ -119,8 +122,12 @@ def treatment_analysis(treatments: DataFrame) -> DataFrame:
 
 def with_settlement(totals: DataFrame) -> DataFrame:
     """Add paid and pending amounts to totals that are grouped by payment status, where each is all or nothing."""
-    paid = F.when(is_paid(), F.col("total_billed_amount")).otherwise(0)
-    return _with_pending(totals.withColumn("total_paid_amount", paid))
+
+    def billed_if(condition: Column) -> Column:
+        return F.when(condition, F.col("total_billed_amount")).otherwise(0)
+
+    paid = is_paid()
+    return totals.withColumns({"total_paid_amount": billed_if(paid), "total_pending_amount": billed_if(~paid)})
 
 
 def hospital_revenue(billing: DataFrame) -> DataFrame:
@@ -129,12 +136,6 @@ def hospital_revenue(billing: DataFrame) -> DataFrame:
     return with_settlement(billing.groupBy(*REVENUE_GRAIN).agg(bills, billed))
 
 
-def _with_pending(totals: DataFrame) -> DataFrame:
-    """Every silver bill has a status, so whatever is not paid is pending, failed and refunded bills included."""
-    pending = F.col("total_billed_amount") - F.col("total_paid_amount")
-    return totals.withColumn("total_pending_amount", pending.cast(MONEY_TOTAL))
-
-
 def _distinct_treatments(silver: SilverTables) -> DataFrame:
     """Each treatment id once for each appointment, with the number of its rows there and their summed cost."""
     treatments = silver.rows("treatments", cluster_by="treatment_id").groupBy("treatment_id", "appointment_id")

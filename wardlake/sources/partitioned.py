@@ -66,5 +66,5 @@ class PartitionedTable:
         return rows.select(*self.schema.names, share).hint("rebalance", self.partition, "_share").drop("_share")
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
+        writer = rows.write.options(partitionOverwriteMode=overwrite_mode, **folders.MARK_COMPLETE)
         writer.parquet(self.folder, mode="overwrite", partitionBy=self.partition)

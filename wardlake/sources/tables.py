@@ -109,7 +109,7 @@ class Database:
     def replace(self, df: DataFrame, table: str) -> None:
         """Replace the table's rows and its schema."""
         self.create()
-        writer = df.write.format(table_format(self.spark)).mode("overwrite")
+        writer = df.write.format(table_format(self.spark)).options(**folders.MARK_COMPLETE).mode("overwrite")
         writer.saveAsTable(self.qualified(table), path=self.path(table))
 
     def overwrite(self, df: DataFrame, table: str) -> None:

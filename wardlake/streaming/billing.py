@@ -107,4 +107,5 @@ def stream_payment_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_billing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match streams of visits and bills, and return the visits that were not billed within two weeks."""
-    return overdue_visits(backfill(open_extract(spark, data_dir), watch_billing_delays, "appointments", "billing"))
+    extract = open_extract(spark, data_dir)
+    return overdue_visits(backfill(extract, watch_billing_delays, "appointments", "billing", deduplicates=False))

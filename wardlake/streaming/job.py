@@ -116,12 +116,15 @@ class StreamJob:
             self._queries.append(writer.trigger(**self._trigger).start())
 
 
-def backfill(extract: Extract, start: Callable[..., None], *tables: str) -> StreamJob:
-    """Run ``start(job, *streams)`` over an extract's tables in scratch space, and return the job once it is done."""
+def backfill(extract: Extract, start: Callable[..., None], *tables: str, deduplicates: bool = True) -> StreamJob:
+    """Run ``start(job, *streams)`` over an extract's tables in scratch space, and return the job once it is done.
+
+    For a job that ``deduplicates``, a table that is found to hold a flood of one row is thinned first.
+    """
 
     def stream_of(table: str) -> DataFrame:
-        is_flooded = hot_keys(extract.raw(table), SCHEMAS[table].names)
-        return thin_copies(replay(extract, table)) if is_flooded else replay(extract, table)
+        stream = replay(extract, table)
+        return thin_copies(stream) if deduplicates and hot_keys(extract.raw(table), stream.columns) else stream
 
     state_partitions = max(fitting_tasks(extract.raw(table)) for table in tables)
     job = StreamJob(extract.spark, scratch_folder(extract.spark, "stream"), state_partitions=state_partitions)

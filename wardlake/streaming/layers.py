@@ -73,7 +73,7 @@ def maintain_dashboard(job: StreamJob, appointments: DataFrame, silver_doctors:
 
 def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the delivered lines into bronze, and return the stored records and null cells of each file."""
-    job = backfill(open_extract(spark, data_dir), ingest_lines, "landing_lines")
+    job = backfill(open_extract(spark, data_dir), ingest_lines, "landing_lines", deduplicates=False)
     records = {
         source.name: job.read(bronze_table(source)).select("file_id", nulls_in_row(source.schema.names).alias("nulls"))
         for source in SOURCES

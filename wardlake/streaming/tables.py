@@ -30,13 +30,12 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store one micro-batch's rows, at most one for each key. Fit for ``foreachBatch``."""
-        if batch_id % self.snapshot_every:
-            rows.write.parquet(f"{self.folder}/kind=changes/batch={batch_id}", mode="overwrite")
-            return
-        if earlier := self._live_batches(before=batch_id):
+        kind = "changes" if batch_id % self.snapshot_every else "snapshot"
+        if kind == "snapshot" and (earlier := self._live_batches(before=batch_id)):
             stamped = rows.selectExpr("*", f"{batch_id}L AS batch")
             rows = self._newest(self._load(earlier, rows.sparkSession).unionByName(stamped))
-        rows.write.parquet(f"{self.folder}/kind=snapshot/batch={batch_id}", mode="overwrite")
+        writer = rows.write.options(**folders.MARK_COMPLETE)
+        writer.parquet(f"{self.folder}/kind={kind}/batch={batch_id}", mode="overwrite")
 
     def read(self) -> DataFrame:
         """The current rows. A batch that is still being written, or was cut off, is not seen."""
