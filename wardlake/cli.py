@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 import wardlake
+from wardlake import care, finance, identity, models, monitoring, plans, quality, streaming, upkeep
 from wardlake.finance.coverage import CoverageHistory
 from wardlake.finance.ledger import RevenueMart
 from wardlake.monitoring import dashboard, incidents, runs
@@ -30,6 +31,8 @@ log = logging.getLogger(__name__)
 
 SHOWN_ROWS = 40
 
+JOB_PACKAGES = (care, finance, identity, models, monitoring, plans, quality, streaming)
+
 # The views of the audit log that ``monitor`` can show.
 PANELS = {
     "kpis": dashboard.headline_figures,
@@ -61,8 +64,12 @@ STREAMS = {
 
 
 def extract_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every public function of the package that takes a session and an extract folder, by name."""
-    modules = [importlib.import_module(found.name) for found in pkgutil.walk_packages(wardlake.__path__, "wardlake.")]
+    """Every public function of the lake's packages that takes a session and an extract folder, by name."""
+    modules = [upkeep] + [
+        importlib.import_module(found.name)
+        for package in JOB_PACKAGES
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    ]
     return {
         name: function
         for module in modules

@@ -10,6 +10,8 @@ MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 _PATH_CLASS = "org.apache.hadoop.fs.Path"
 
+_temporary: set[str] = set()
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = getattr(spark._jvm, _PATH_CLASS)(path)
@@ -51,6 +53,17 @@ def create_temporary(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(folder)
     file_system.mkdirs(hadoop_path)
     file_system.deleteOnExit(hadoop_path)
+    _temporary.add(folder)
+
+
+def remove_temporary(spark: SparkSession, folder: str) -> None:
+    """Remove a folder ahead of time. Any folder that this process did not get from ``create_temporary`` is refused."""
+    if folder not in _temporary:
+        raise ValueError(f"{folder} is not a temporary folder of this application")
+    file_system, hadoop_path = _resolve(spark, folder)
+    file_system.delete(hadoop_path, True)
+    file_system.cancelDeleteOnExit(hadoop_path)
+    _temporary.remove(folder)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

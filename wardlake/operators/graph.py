@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardlake.functions.measures import or_zero
 from wardlake.operators.frames import union_all
 from wardlake.operators.skew import lookup
-from wardlake.scratch import materialize
+from wardlake.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,7 +21,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.filter(one != other).select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     links = materialize(links.distinct())
     while not _is_star_forest(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        earlier, halfway = links, materialize(_large_star(links))
+        links = materialize(_small_star(halfway))
+        release(earlier, halfway)
     return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ from wardlake import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_stored_in: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -38,7 +41,15 @@ def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     planned from the stored size instead of an estimate that grows with every iteration.
     """
     spark = df.sparkSession
-    path = f"{scratch_folder(spark, 'stage')}/rows"
-    df.write.parquet(path, partitionBy=partition_by)
-    stored = spark.read.schema(df.schema).parquet(path)
-    return stored.select(*df.columns) if partition_by else stored
+    folder = scratch_folder(spark, "stage")
+    df.write.parquet(f"{folder}/rows", partitionBy=partition_by)
+    stored = spark.read.schema(df.schema).parquet(f"{folder}/rows")
+    stored = stored.select(*df.columns) if partition_by else stored
+    _stored_in[stored] = folder
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Free the space of frames that ``materialize`` returned. Nothing that derives from them may run afterwards."""
+    for df in stored:
+        folders.remove_temporary(df.sparkSession, _stored_in.pop(df))
