@@ -46,6 +46,12 @@ def partition_number(path: str) -> int:
     return int(path.rpartition("=")[2])
 
 
+def create(spark: SparkSession, folder: str) -> None:
+    """Create a folder and any missing parents."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    file_system.mkdirs(hadoop_path)
+
+
 def create_temporary(spark: SparkSession, folder: str) -> None:
     """Create a new folder that is removed when the application ends. An existing folder is never taken over."""
     file_system, hadoop_path = _resolve(spark, folder)
