@@ -58,8 +58,8 @@ def place_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     between their pieces. Pieces of one length are dealt out by a hash of their row, which also keeps a sequence from
     holding only neighbouring documents.
     """
-    carried = pieces.drop("sequence_id", "offset")
-    rows = store(carried.select(F.struct("*").alias("piece"), "length", F.xxhash64("*").alias("draw")))
+    keys = ["length", F.xxhash64("*").alias("draw"), F.monotonically_increasing_id().alias("row")]
+    rows = store(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"), *keys))
     # Clamping bounds the histogram even if the lengths are wrong.
     clamped = F.least(F.greatest("length", F.lit(0)), F.lit(capacity + 1))
     counts = dict(sorted(rows.groupBy(clamped).count().collect()))
@@ -69,16 +69,18 @@ def place_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     schema = "length long, first_rank long, stop_rank long, first_sequence long, each long, first_offset long"
     slots = small_frame(pieces.sparkSession, _slots(plan_sequences(counts, capacity), counts), schema)
     rank = F.col("rank") - F.col("first_rank")
-    return (
-        number_rows(rows, ["length", "draw"], "rank")
+    # Only the keys are ranked; the pieces themselves, which can hold all the ids, move once.
+    places = (
+        number_rows(rows.drop("piece"), ["length", "draw"], "rank")
         .join(F.broadcast(slots), "length")
         .filter((rank >= 0) & (F.col("rank") < F.col("stop_rank")))
         .select(
-            "piece.*",
+            "row",
             (F.col("first_sequence") + F.call_function("div", rank, F.col("each"))).alias("sequence_id"),
             (F.col("first_offset") + rank % F.col("each") * F.col("length")).alias("offset"),
         )
     )
+    return rows.join(places, "row").select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
