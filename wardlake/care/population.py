@@ -56,6 +56,6 @@ def patient_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_patient_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a patient sketch for each department and month, and estimate the reach of every period from them."""
-    silver, gold = open_extract(spark, data_dir).silver, Lakehouse.scratch(spark).gold
+    silver, gold = open_extract(spark, data_dir).silver, Lakehouse.for_products(spark).gold
     gold.replace(monthly_reach_sketches(silver.values("appointments"), silver.values("doctors")), REACH_TABLE)
     return reach_by_period(gold.read(REACH_TABLE))

@@ -10,7 +10,7 @@ from wardlake.functions.measures import money_total
 from wardlake.operators.frames import least_row
 from wardlake.operators.skew import lookup
 from wardlake.plans.marts import doctor_labels
-from wardlake.scratch import materialize, scratch_folder
+from wardlake.scratch import materialize, product_folder
 from wardlake.sources.extract import open_extract
 from wardlake.sources.partitioned import PartitionedTable
 from wardlake.sources.silver_tables import SilverTables
@@ -58,4 +58,4 @@ def export_facts(silver: SilverTables, folder: str) -> DataFrame:
 def billing_fact_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the wide billing facts, verify them against silver billing, and return them as read back."""
     silver = open_extract(spark, data_dir).silver
-    return export_facts(silver, f"{scratch_folder(spark, 'export')}/billing_facts")
+    return export_facts(silver, product_folder(spark, "billing_facts"))

@@ -10,7 +10,9 @@ MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 _PATH_CLASS = "org.apache.hadoop.fs.Path"
 
+# Only folders that this process made are ever removed: temporary ones, and lasting ones that nobody has changed since.
 _temporary: set[str] = set()
+_written: dict[str, tuple[int, ...]] = {}
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -72,6 +74,36 @@ def remove_temporary(spark: SparkSession, folder: str) -> None:
     _temporary.remove(folder)
 
 
+def move(spark: SparkSession, folder: str, new_name: str) -> None:
+    """Give a folder a name that is not taken."""
+    file_system, source = _resolve(spark, folder)
+    _, target = _resolve(spark, new_name)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise OSError(f"could not move {folder} to {new_name}")
+    if folder in _written:
+        _written[new_name] = _written.pop(folder)
+
+
+def note_as_own(spark: SparkSession, folder: str) -> None:
+    """Record that this process has just written the whole folder."""
+    _written[folder] = _signature(spark, folder)
+
+
+def remove_if_own(spark: SparkSession, folder: str) -> bool:
+    """Remove a folder if it is still just as this process wrote it, and tell whether it was."""
+    if folder not in _written or _written.pop(folder) != _signature(spark, folder):
+        return False
+    file_system, hadoop_path = _resolve(spark, folder)
+    return file_system.delete(hadoop_path, True)
+
+
+def _signature(spark: SparkSession, folder: str) -> tuple[int, ...]:
+    file_system, hadoop_path = _resolve(spark, folder)
+    content = file_system.getContentSummary(hadoop_path)
+    return content.getFileCount(), content.getLength(), file_system.getFileStatus(hadoop_path).getModificationTime()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Store a short note."""
     file_system, hadoop_path = _resolve(spark, path)

@@ -60,6 +60,6 @@ def master_index(raw_patients: DataFrame) -> DataFrame:
 
 def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the master patient index."""
-    gold = Lakehouse.scratch(spark).gold
+    gold = Lakehouse.for_products(spark).gold
     gold.replace(master_index(open_extract(spark, data_dir).raw("patients")), MASTER_INDEX_TABLE)
     return gold.read(MASTER_INDEX_TABLE)

@@ -15,7 +15,7 @@ from wardlake.schemas import SOURCES, Source
 from wardlake.session import side_by_side
 from wardlake.sources.extract import open_extract
 from wardlake.sources.landing import LandingFolder, landing_of
-from wardlake.sources.tables import Database, Lakehouse
+from wardlake.sources.tables import Database, Draft, Lakehouse
 
 log = logging.getLogger(__name__)
 
@@ -29,12 +29,15 @@ class BronzeLoad(NamedTuple):
     null_cells: int
 
 
-def inspect_delivery(landing: LandingFolder, source: Source) -> tuple[DataFrame, BronzeLoad]:
-    """Read one source and report its schema, sample rows, size, nulls and duplicates. Nothing is rejected."""
+def draft_delivery(landing: LandingFolder, bronze: Database, source: Source) -> tuple[Draft, BronzeLoad]:
+    """Write one source beside its table, and report the schema, sample rows, size, nulls and duplicates of that draft.
+
+    The CSV files are parsed twice, to infer types and to write. Nothing is rejected.
+    """
     with loading("bronze", source.name):
-        records = landing.read_inferred(source)
-        show(source.file_name, records)
-        profile = profile_table(records).first()
+        draft = bronze.draft(landing.read_inferred(source), source.name, keep_schema=True)
+        show(source.file_name, draft.rows)
+        profile = profile_table(draft.rows).first()
     log.info(
         "%s has %d rows, %d duplicates and these nulls: %s",
         source.file_name,
@@ -42,22 +45,22 @@ def inspect_delivery(landing: LandingFolder, source: Source) -> tuple[DataFrame,
         profile.duplicate_count,
         profile.nulls_by_column,
     )
-    return records, BronzeLoad(source.name, profile.row_count, profile.duplicate_count, profile.null_cells)
+    return draft, BronzeLoad(source.name, profile.row_count, profile.duplicate_count, profile.null_cells)
 
 
 def load_bronze(landing: LandingFolder, bronze: Database, sources: Sequence[Source] = SOURCES) -> Iterator[BronzeLoad]:
     """Replace each source's bronze table, yielding its profile once it is stored.
 
-    Inspecting only reads, so all sources are inspected at once. They are then written in order, up to the first that
+    Drafts change no table, so all are written at once. They are then swapped in one by one, up to the first source that
     cannot be read or whose schema differs from the stored table's.
     """
-    for records, load in side_by_side(bronze.spark, lambda source: inspect_delivery(landing, source), sources):
+    for draft, load in side_by_side(bronze.spark, lambda source: draft_delivery(landing, bronze, source), sources):
         with loading("bronze", load.table_name):
-            bronze.overwrite(records, load.table_name)
+            bronze.swap_in(draft)
         yield load
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archived delivery into bronze, and return each table's rows, duplicates and null cells."""
-    loads = load_bronze(landing_of(open_extract(spark, data_dir)), Lakehouse.scratch(spark).bronze)
+    loads = load_bronze(landing_of(open_extract(spark, data_dir)), Lakehouse.for_products(spark).bronze)
     return small_frame(spark, loads, "table_name string, row_count long, duplicate_count long, null_cells long")

@@ -16,11 +16,10 @@ from wardlake.plans import marts
 from wardlake.plans.silver import scratch_silver
 from wardlake.plans.stage import loading, show
 from wardlake.schemas import APPOINTMENTS, BILLING, DOCTORS, PATIENTS, TREATMENTS
-from wardlake.scratch import materialize
 from wardlake.session import side_by_side
 from wardlake.sources.extract import Extract, open_extract
 from wardlake.sources.silver_tables import SilverTables
-from wardlake.sources.tables import Database, Lakehouse, Tables
+from wardlake.sources.tables import Database, Draft, Lakehouse, Tables
 
 log = logging.getLogger(__name__)
 
@@ -61,12 +60,12 @@ class GoldLoad(NamedTuple):
     control_total: int
 
 
-def build_mart(silver: SilverTables, mart: Mart) -> DataFrame:
-    """Compute one mart into scratch space, and report its schema and sample rows."""
+def draft_mart(silver: SilverTables, gold: Database, mart: Mart) -> tuple[Draft, GoldLoad]:
+    """Write one mart beside its table, report its schema and sample rows, and verify what was stored."""
     with loading("gold", mart.name):
-        built = materialize(mart.build(silver))
-        show(mart.name, built)
-    return built
+        draft = gold.draft(mart.build(silver), mart.name)
+        show(mart.name, draft.rows)
+        return draft, GoldLoad(mart.name, *draft.verify(count_total(mart.control_column)))
 
 
 def load_gold(silver: Tables, gold: Database, selected: Sequence[Mart] = MARTS) -> Iterator[GoldLoad]:
@@ -75,13 +74,11 @@ def load_gold(silver: Tables, gold: Database, selected: Sequence[Mart] = MARTS)
     Building changes no table, so all marts are built at once, and readers keep the old ones meanwhile. They are then
     published in order, up to the first that could not be built or stored.
     """
-    builds = side_by_side(gold.spark, partial(build_mart, SilverTables(silver.read)), selected)
-    for mart, built in zip(selected, builds):
-        with loading("gold", mart.name):
-            rows = gold.publish(built, mart.name)
-            control_total = gold.read(mart.name).agg(count_total(mart.control_column)).first()[0]
-        log.info("%s: verified %d stored rows", mart.name, rows)
-        yield GoldLoad(mart.name, rows, control_total)
+    for draft, load in side_by_side(gold.spark, partial(draft_mart, SilverTables(silver.read), gold), selected):
+        with loading("gold", load.table_name):
+            gold.swap_in(draft)
+        log.info("%s: verified %d stored rows", load.table_name, load.row_count)
+        yield load
 
 
 def scratch_gold(extract: Extract) -> Lakehouse:
@@ -126,6 +123,6 @@ def gold_hospital_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _published(spark: SparkSession, data_dir: str, mart: Mart) -> DataFrame:
-    gold = Lakehouse.scratch(spark).gold
+    gold = Lakehouse.for_products(spark).gold
     gold.publish(mart.build(open_extract(spark, data_dir).silver), mart.name)
     return gold.read(mart.name)

@@ -83,7 +83,7 @@ def scratch_silver(extract: Extract, sources: Sequence[Source] = SOURCES) -> Lak
 
 def silver_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleanse all five tables into silver, and return for each where its rows went."""
-    loads = load_silver(open_extract(spark, data_dir), Lakehouse.scratch(spark).silver)
+    loads = load_silver(open_extract(spark, data_dir), Lakehouse.for_products(spark).silver)
     schema = (
         "table_name string, bronze_rows long, duplicates_removed long, missing_key_rejected long, "
         "silver_rows long, null_dates long"
@@ -117,6 +117,6 @@ def silver_billing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
-    silver = Lakehouse.scratch(spark).silver
+    silver = Lakehouse.for_products(spark).silver
     cleanse_table(open_extract(spark, data_dir), silver, source)
     return silver.read(source.name)

@@ -36,5 +36,6 @@ def loading(layer: str, table: str) -> Iterator[None]:
 def show(name: str, df: DataFrame) -> None:
     """Log a table's schema and a few of its rows."""
     log.info("%s has the schema %s", name, df.schema.simpleString())
-    for row in preview(df).collect():
-        sample_log.info("%s sample: %s", name, row.asDict())
+    if sample_log.isEnabledFor(logging.INFO):
+        for row in preview(df).collect():
+            sample_log.info("%s sample: %s", name, row.asDict())

@@ -107,7 +107,7 @@ def repeated_keys(raw: DataFrame, source: Source) -> DataFrame:
 
 def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every row lost between bronze and silver, and explain the losses by table, id and reason."""
-    return keep_rejects(open_extract(spark, data_dir), Lakehouse.scratch(spark).monitoring)
+    return keep_rejects(open_extract(spark, data_dir), Lakehouse.for_products(spark).monitoring)
 
 
 def date_parse_report(spark: SparkSession, data_dir: str) -> DataFrame:

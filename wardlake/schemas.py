@@ -140,6 +140,8 @@ SOURCES_BY_NAME = {source.name: source for source in SOURCES}
 
 LANDING_LINES = schema_of(file_id=LONG, line_no=LONG, source_file=TEXT, delivered_at=TIMESTAMP, line_text=TEXT)
 
+DOCTOR_SHIFTS = schema_of(shift_id=LONG, doctor_id=TEXT, shift_date=DATE, start_minute=INT, end_minute=INT)
+
 BILLING_CHANGES = T.StructType(
     schema_of(change_id=LONG, changed_at=TIMESTAMP, arrived_at=TIMESTAMP, change_type=TEXT).fields
     + BILLING.schema.fields
@@ -172,6 +174,8 @@ AUDIT_LOG = schema_of(
 SCHEMAS = {
     **{source.name: source.schema for source in SOURCES},
     "landing_lines": LANDING_LINES,
+    "branch_lines": LANDING_LINES,
+    "doctor_shifts": DOCTOR_SHIFTS,
     "billing_changes": BILLING_CHANGES,
     "coverage_changes": COVERAGE_CHANGES,
     AUDIT_TABLE: AUDIT_LOG,

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlake import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PRODUCT_ROOT_SETTING = "spark.wardlake.productRoot"
 
 _stored_in: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -34,6 +35,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def product_folder(spark: SparkSession, name: str) -> str:
+    """Where a job keeps an export or a model: under ``spark.wardlake.productRoot`` if set, else in scratch space."""
+    return f"{spark.conf.get(PRODUCT_ROOT_SETTING, None) or scratch_folder(spark, 'product')}/{name}"
+
+
 def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once, store them and read them back, which cuts their lineage.
 

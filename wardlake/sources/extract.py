@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlake import folders
 from wardlake.operators.cleansing import conform_types
-from wardlake.schemas import AUDIT_TABLE, SCHEMAS
+from wardlake.schemas import AUDIT_TABLE, SCHEMAS, SOURCES
 from wardlake.sources.silver_tables import CleansedTables, SilverTables
-from wardlake.sources.tables import table_format
+from wardlake.sources.tables import Layer, table_format
 
 
 @dataclass(frozen=True)
@@ -49,21 +49,25 @@ class StoredLayers(Extract):
 
     is_streamable = False
 
+    def layer(self, name: str) -> Layer:
+        return Layer(self.spark, f"{self.folder}/{name}")
+
     def path(self, table: str) -> str:
-        return f"{self.folder}/{'monitoring' if table == AUDIT_TABLE else 'bronze'}/{table}"
+        return self._layer_of(table).path(table)
 
     def read(self, table: str) -> DataFrame:
-        return self._load(self.path(table))
+        return self.spark.read.load(self.path(table), format=table_format(self.spark))
 
     def raw(self, table: str) -> DataFrame:
         return conform_types(self.read(table), SCHEMAS[table]).to(SCHEMAS[table])
 
     @cached_property
     def silver(self) -> SilverTables:
-        return SilverTables(lambda table: self._load(f"{self.folder}/silver/{table}"))
+        return SilverTables(self.layer("silver").read)
 
-    def _load(self, path: str) -> DataFrame:
-        return self.spark.read.load(path, format=table_format(self.spark))
+    def _layer_of(self, table: str) -> Layer:
+        homes = {AUDIT_TABLE: "monitoring"} | {source.mart: "gold" for source in SOURCES}
+        return self.layer(homes.get(table, "bronze"))
 
 
 def open_extract(spark: SparkSession, folder: str) -> Extract:

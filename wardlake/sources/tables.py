@@ -1,23 +1,31 @@
-"""Stored tables: the databases of the lakehouse and the rules for writing to them."""
+"""Stored tables: the databases of the lakehouse and the rules for writing to them.
+
+A table is never written in place. Its new rows go to a draft beside it, and the folders are swapped once the draft is
+whole, so a load that fails leaves the old table as it was. A replaced version that an earlier application wrote is
+kept under ``_replaced`` for its owner to expire.
+"""
 
 from __future__ import annotations
 
 import atexit
 import threading
 import uuid
+import zlib
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from typing import Protocol
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlake import folders
 from wardlake.functions.text import column
-from wardlake.scratch import scratch_folder
+from wardlake.scratch import PRODUCT_ROOT_SETTING, scratch_folder
 
 TABLE_FORMAT_SETTING = "spark.wardlake.tableFormat"
+SESSION_CATALOG = "spark_catalog"
 
 # Jobs that run side by side can come upon the same unregistered table.
 _registering = threading.Lock()
@@ -61,9 +69,50 @@ def schema_differences(stored: StructType, offered: StructType) -> list[str]:
     ]
 
 
+@dataclass(frozen=True)
+class Layer:
+    """A database's tables read straight from its folder, which changes neither storage nor the catalog."""
+
+    spark: SparkSession
+    folder: str
+
+    def path(self, table: str) -> str:
+        """Where the table's rows are. Between the two moves of a swap, that is the folder of the outgoing version."""
+        usual, outgoing = f"{self.folder}/{table}", self.outgoing(table)
+        return outgoing if not folders.exists(self.spark, usual) and folders.exists(self.spark, outgoing) else usual
+
+    def outgoing(self, table: str) -> str:
+        return f"{self.folder}/_outgoing/{table}"
+
+    def exists(self, table: str) -> bool:
+        return folders.is_complete(self.spark, self.path(table))
+
+    def read(self, table: str) -> DataFrame:
+        if not self.exists(table):
+            raise LookupError(f"table {table} does not exist in {self.folder}")
+        return self.spark.read.load(self.path(table), format=table_format(self.spark))
+
+
+@dataclass(frozen=True)
+class Draft:
+    """New rows for a table, written out but not yet visible. One that is never swapped in goes with the application."""
+
+    table: str
+    folder: str
+    rows: DataFrame
+    rows_written: int
+
+    def verify(self, *totals: Column) -> Row:
+        """The stored row count followed by any further totals, once that count is seen to equal the written one."""
+        stored = self.rows.agg(F.count("*"), *totals).first()
+        if stored[0] != self.rows_written:
+            raise VerificationError(f"{self.table} holds {stored[0]} rows, but {self.rows_written} were written")
+        return stored
+
+
 @dataclass(frozen=True)
 class Database:
-    """A catalog database whose tables each live in a subfolder of ``folder``.
+    """A catalog database whose tables each live in a subfolder of ``folder``. Each table takes one writer at a time.
 
     The folders are the truth: a table that an earlier application stored is registered again on first use, so the
     lakehouse works with a permanent metastore and without one.
@@ -73,76 +122,135 @@ class Database:
     name: str
     folder: str
     comment: str = ""
+    catalog: str = SESSION_CATALOG
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}"
 
     def qualified(self, table: str) -> str:
-        return f"`{self.name}`.`{table}`"
+        return f"{self._qualified_name}.`{table}`"
 
     def create(self) -> None:
         """Create the database, with its comment, unless it exists."""
-        if not self._is_registered():
-            statement = f"CREATE DATABASE IF NOT EXISTS `{self.name}` COMMENT {{comment}} LOCATION {{folder}}"
-            self.spark.sql(statement, comment=self.comment, folder=folders.qualified(self.spark, self.folder))
+        with _registering:
+            if not self._is_registered():
+                statement = f"CREATE DATABASE IF NOT EXISTS {self._qualified_name} COMMENT {{comment}} LOCATION {{at}}"
+                self.spark.sql(statement, comment=self.comment, at=folders.qualified(self.spark, self.folder))
 
     def exists(self, table: str) -> bool:
-        """Whether the table is in the catalog, registering it first if only its folder is there."""
-        if self._is_registered() and self.spark.catalog.tableExists(self.qualified(table)):
-            return True
-        if not folders.is_complete(self.spark, self.path(table)):
-            return False
-        self.create()
-        name, source = self.qualified(table), table_format(self.spark)
-        with _registering:
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING {source} LOCATION {{path}}", path=self.path(table))
-        return True
+        """Whether a complete version of the table is stored."""
+        return self._layer.exists(table)
 
     def read(self, table: str) -> DataFrame:
         """The table's current rows. A missing table is an error."""
-        if not self.exists(table):
-            raise LookupError(f"table {self.name}.{table} does not exist")
-        # Another application may have rewritten the files since this one last listed them.
-        self.spark.catalog.refreshTable(self.qualified(table))
+        if not folders.is_complete(self.spark, self.path(table)):
+            return self._layer.read(table)
+        self._register(table)
         return self.spark.table(self.qualified(table))
 
-    def replace(self, df: DataFrame, table: str) -> None:
-        """Replace the table's rows and its schema."""
+    def draft(self, df: DataFrame, table: str, keep_schema: bool = False) -> Draft:
+        """Write rows beside the table. With ``keep_schema``, other columns or types than the table's are refused."""
         self.create()
-        writer = df.write.format(table_format(self.spark)).options(**folders.MARK_COMPLETE).mode("overwrite")
-        writer.saveAsTable(self.qualified(table), path=self.path(table))
+        if keep_schema and self.exists(table):
+            stored = self.read(table).schema
+            if changes := ", ".join(schema_differences(stored, df.schema)):
+                raise SchemaChangeError(f"{self.name}.{table} keeps its schema; the load changes {changes}")
+            df = df.select(*map(column, stored.names))
+        folder, written, source = f"{self.folder}/_drafts/{uuid.uuid4().hex}", Observation(), table_format(self.spark)
+        folders.create_temporary(self.spark, folder)
+        try:
+            writer = df.observe(written, F.count("*").alias("rows")).write
+            writer.save(f"{folder}/{table}", source, **folders.MARK_COMPLETE)
+        except Exception:
+            folders.remove_temporary(self.spark, folder)
+            raise
+        return Draft(table, folder, self.spark.read.load(f"{folder}/{table}", source, df.schema), written.get["rows"])
+
+    def swap_in(self, draft: Draft) -> None:
+        """Make a draft the table's content. No rows are copied, and a stop at any point leaves one whole version."""
+        table, name = draft.table, self.qualified(draft.table)
+        self._settle(table)
+        if folders.exists(self.spark, self.path(table)):
+            folders.move(self.spark, self.path(table), self._layer.outgoing(table))
+        if self.spark.catalog.tableExists(name) and self.spark.table(name).dtypes != draft.rows.dtypes:
+            self.spark.sql(f"DROP TABLE {name}")
+        folders.move(self.spark, f"{draft.folder}/{table}", self.path(table))
+        folders.note_as_own(self.spark, self.path(table))
+        folders.remove_temporary(self.spark, draft.folder)
+        self._register(table, draft.rows.schema)
+        self._settle(table)
+
+    def replace(self, df: DataFrame, table: str) -> None:
+        """Replace the table's rows and its schema. The rows may be computed from the table itself."""
+        self.swap_in(self.draft(df, table))
 
     def overwrite(self, df: DataFrame, table: str) -> None:
         """Replace the table's rows, creating it if need be. A different schema is refused before anything changes."""
-        if not self.exists(table):
-            self.replace(df, table)
-            return
-        stored = self.read(table).schema
-        if differences := schema_differences(stored, df.schema):
-            raise SchemaChangeError(f"{self.name}.{table} keeps its schema; the load changes {', '.join(differences)}")
-        df.select(*map(column, stored.names)).write.insertInto(self.qualified(table), overwrite=True)
+        self.swap_in(self.draft(df, table, keep_schema=True))
 
     def publish(self, df: DataFrame, table: str) -> int:
-        """Replace rows and schema, and return the stored row count once it is seen to equal the written one."""
-        written = Observation()
-        self.replace(df.observe(written, F.count("*").alias("rows")), table)
-        expected, stored = written.get["rows"], self.read(table).count()
-        if stored != expected:
-            raise VerificationError(f"{self.name}.{table} holds {stored} rows, but {expected} were written")
-        return stored
+        """Replace rows and schema once the stored row count is seen to equal the written one, and return that count."""
+        draft = self.draft(df, table)
+        draft.verify()
+        self.swap_in(draft)
+        return draft.rows_written
 
     def append(self, df: DataFrame, table: str) -> None:
         """Add rows, conformed by name to the table's columns and types. The first append creates the table."""
+        self._settle(table)
         if self.exists(table):
             df.to(self.read(table).schema).write.insertInto(self.qualified(table))
         else:
             self.replace(df, table)
 
+    def withdraw(self, table: str) -> None:
+        """Take a table out of the database. Its rows are treated like a replaced version."""
+        self.create()
+        self._settle(table)
+        self._retire(self.path(table), table)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
+
+    def old_copies(self) -> list[str]:
+        """The folders that hold rows but are no table: replaced versions, and whatever a killed application left."""
+        return folders.matching(self.spark, f"{self.folder}/_{{replaced,outgoing,drafts}}/*")
+
+    @property
+    def _layer(self) -> Layer:
+        return Layer(self.spark, self.folder)
+
+    @property
+    def _qualified_name(self) -> str:
+        return f"`{self.catalog}`.`{self.name}`"
+
+    def _settle(self, table: str) -> None:
+        """Finish a swap whose new version is in place, or undo one that stopped before that."""
+        outgoing = self._layer.outgoing(table)
+        if not folders.exists(self.spark, outgoing):
+            return
+        if folders.exists(self.spark, self.path(table)):
+            self._retire(outgoing, table)
+        else:
+            folders.move(self.spark, outgoing, self.path(table))
+
+    def _retire(self, version: str, table: str) -> None:
+        if not folders.remove_if_own(self.spark, version):
+            moment = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S.%f")
+            folders.move(self.spark, version, f"{self.folder}/_replaced/{table}-{moment}")
+
+    def _register(self, table: str, schema: StructType | None = None) -> None:
+        self.create()
+        with _registering:
+            if self.spark.catalog.tableExists(name := self.qualified(table)):
+                # The files may have been replaced since the session last listed them.
+                self.spark.catalog.refreshTable(name)
+            else:
+                self.spark.catalog.createTable(name, self.path(table), table_format(self.spark), schema)
+
     def _is_registered(self) -> bool:
         """Whether the catalog has the database. One of this name that lives elsewhere is somebody else's."""
-        if not self.spark.catalog.databaseExists(self.name):
+        if not self.spark.catalog.databaseExists(self._qualified_name):
             return False
-        location = unquote(self.spark.catalog.getDatabase(self.name).locationUri)
+        location = unquote(self.spark.catalog.getDatabase(self._qualified_name).locationUri)
         if folders.qualified(self.spark, location) != folders.qualified(self.spark, self.folder):
             raise ValueError(f"database {self.name} lives in {location}, not in {self.folder}; choose another prefix")
         return True
@@ -159,12 +267,12 @@ class Lakehouse:
     monitoring: Database
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str, prefix: str = "") -> Lakehouse:
+    def at(cls, spark: SparkSession, root: str, prefix: str = "", catalog: str = SESSION_CATALOG) -> Lakehouse:
         """The lakehouse under ``root``, with databases named ``<prefix>bronze``, ``<prefix>silver`` and so on."""
         root = folders.qualified(spark, root)
 
         def layer(name: str, comment: str) -> Database:
-            return Database(spark, prefix + name, f"{root}/{name}", comment)
+            return Database(spark, prefix + name, f"{root}/{name}", comment, catalog)
 
         return cls(
             root,
@@ -182,6 +290,12 @@ class Lakehouse:
             atexit.register(_drop_scratch_databases, spark, prefix)
         return cls.at(spark, scratch_folder(spark, "lake"), prefix)
 
+    @classmethod
+    def for_products(cls, spark: SparkSession) -> Lakehouse:
+        """Where a job keeps the tables that it makes: under ``spark.wardlake.productRoot`` if set, else in scratch."""
+        root = spark.conf.get(PRODUCT_ROOT_SETTING, None)
+        return cls.at(spark, root, f"products_{zlib.crc32(root.encode()):08x}_") if root else cls.scratch(spark)
+
     @property
     def spark(self) -> SparkSession:
         return self.silver.spark
