@@ -11,7 +11,7 @@ from wardlake.operators.frames import literal_rows
 from wardlake.operators.ordering import sort_evenly
 from wardlake.operators.profiling import row_counts
 from wardlake.plans.gold import MARTS, scratch_gold
-from wardlake.sources.extract import open_extract
+from wardlake.sources.extract import StoredLayers, open_extract
 from wardlake.sources.tables import Tables
 
 
@@ -123,5 +123,6 @@ def monitor_dq_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monitor_gold_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the five marts, and count the rows that each then holds."""
-    return mart_sizes(scratch_gold(open_extract(spark, data_dir)).gold)
+    """Count the stored rows of the five marts. A bare extract has none, so they are first built in scratch space."""
+    extract = open_extract(spark, data_dir)
+    return mart_sizes(extract.layer("gold") if isinstance(extract, StoredLayers) else scratch_gold(extract).gold)

@@ -17,7 +17,7 @@ from wardlake.operators.profiling import profile_table
 from wardlake.schemas import AUDIT_LOG, AUDIT_TABLE, FAILED, SOURCES, SUCCESS, Source
 from wardlake.session import side_by_side
 from wardlake.sources.landing import LandingFolder
-from wardlake.sources.tables import Database, Lakehouse, Tables
+from wardlake.sources.tables import Database, Lakehouse, Layer, Tables
 
 log = logging.getLogger(__name__)
 
@@ -71,7 +71,7 @@ class Auditor:
     landing: LandingFolder | None
     bronze: Tables
     silver: Tables
-    gold: Database
+    gold: Database | Layer
 
     @classmethod
     def of(cls, lake: Lakehouse, landing: LandingFolder | None) -> Auditor:

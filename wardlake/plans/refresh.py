@@ -32,6 +32,8 @@ class Progress:
     inputs: str
     stored: list[str] = field(default_factory=list)
     finished: bool = False
+    # The arguments of the run's ``LandingFolder``, so that a later audit can count the same delivery.
+    landing: dict | None = None
 
     @classmethod
     def load(cls, lake: Lakehouse) -> Progress | None:
@@ -83,9 +85,18 @@ def refresh(
     return logged_rows(lake.monitoring.read(AUDIT_TABLE), progress.run_id)
 
 
+def last_landing(lake: Lakehouse) -> LandingFolder | None:
+    """The landing folder of the latest refresh, if it had one and the folder is still there."""
+    progress = Progress.load(lake)
+    if progress and progress.landing and folders.exists(lake.spark, progress.landing["folder"]):
+        return LandingFolder(lake.spark, **progress.landing)
+    log.warning("the landing folder of %s is unknown or gone", lake.root)
+    return None
+
+
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the archived delivery through bronze, silver and gold, and return the audit of each source."""
-    audit = refresh(Lakehouse.scratch(spark), landing_of(open_extract(spark, data_dir)))
+    audit = refresh(Lakehouse.for_products(spark), landing_of(open_extract(spark, data_dir)))
     return audit.drop("run_id", "run_timestamp", "source_file", "layer_name", "valid_record_count", "error_message")
 
 
@@ -96,7 +107,7 @@ def _resume_or_start(lake: Lakehouse, landing: LandingFolder | None) -> Progress
     if earlier and not earlier.finished and earlier.inputs == inputs:
         log.info("resuming run %s after %d stored tables", earlier.run_id, len(earlier.stored))
         return earlier
-    progress = Progress(Run().run_id, inputs)
+    progress = Progress(Run().run_id, inputs, landing=landing and landing.arguments())
     progress.save(lake)
     return progress
 

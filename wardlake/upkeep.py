@@ -9,12 +9,12 @@ from wardlake.monitoring.runs import run_totals
 from wardlake.operators.frames import small_frame
 from wardlake.plans.audit import Auditor, Run, key_rule_violation, rows_if_present
 from wardlake.plans.gold import MARTS, scratch_gold
+from wardlake.plans.refresh import last_landing
 from wardlake.plans.silver import scratch_silver
 from wardlake.quality.profiles import missing_key_count
 from wardlake.schemas import BILLING, DOCTORS, FAILED, SCHEMAS, SOURCES, SUCCESS
-from wardlake.scratch import materialize
 from wardlake.session import side_by_side
-from wardlake.sources.extract import open_extract
+from wardlake.sources.extract import StoredLayers, open_extract
 from wardlake.sources.feeds import arrival_batches
 from wardlake.sources.tables import Lakehouse
 
@@ -32,15 +32,14 @@ def reloaded_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     extract = open_extract(spark, data_dir)
     silver = scratch_silver(extract, [BILLING]).silver
-    changed = materialize(apply_changes(silver.read(BILLING.name), extract.raw("billing_changes")))
-    silver.overwrite(changed, BILLING.name)
+    silver.overwrite(apply_changes(silver.read(BILLING.name), extract.raw("billing_changes")), BILLING.name)
     return silver.read(BILLING.name)
 
 
 def published_run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the totals of every audit run as a gold table, and return its name and verified row count."""
-    table = "gold_run_totals"
-    rows = Lakehouse.scratch(spark).gold.publish(run_totals(open_extract(spark, data_dir).raw("audit_log")), table)
+    gold, table = Lakehouse.for_products(spark).gold, "gold_run_totals"
+    rows = gold.publish(run_totals(open_extract(spark, data_dir).raw("audit_log")), table)
     return small_frame(spark, [(table, rows)], "gold_table string, row_count long")
 
 
@@ -55,17 +54,26 @@ def archived_billing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that an extract holds of each known table and mart; one that it lacks counts 0, with a warning."""
+    """The stored rows of each known table and mart; one that is absent counts 0, with a warning."""
     extract, tables = open_extract(spark, data_dir), [*SCHEMAS, *(mart.name for mart in MARTS)]
     counts = side_by_side(spark, lambda table: (table, rows_if_present(extract, table)), tables)
     return small_frame(spark, counts, "table_name string, row_count long")
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load silver and gold from an extract, and reconcile each source across the layers without logging a run."""
+    """Reconcile each source across landing, bronze, silver and gold without logging a run.
+
+    A lakehouse is measured as it is stored, against the landing folder of its latest refresh. A bare extract has only
+    the raw tables, so silver and gold are first built from it in scratch space.
+    """
     extract = open_extract(spark, data_dir)
-    lake = scratch_gold(extract)
-    audit = Auditor(None, extract, lake.silver, lake.gold).check_all(Run())
+    if isinstance(extract, StoredLayers):
+        landing = last_landing(Lakehouse.at(spark, data_dir))
+        auditor = Auditor(landing, *map(extract.layer, ("bronze", "silver", "gold")))
+    else:
+        lake = scratch_gold(extract)
+        auditor = Auditor(None, extract, lake.silver, lake.gold)
+    audit = auditor.check_all(Run())
     return audit.drop("run_id", "run_timestamp", "source_file", "layer_name", "pipeline_status", "error_message")
 
 
