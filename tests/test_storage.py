@@ -1,5 +1,6 @@
 """Databases, partitioned tables, landing folders and scratch space."""
 
+from dataclasses import replace
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -10,13 +11,21 @@ from pyspark.sql import functions as F
 
 from tests.support import files_under, rows_of
 from wardlake import folders
+from wardlake.functions.fields import split_fields
 from wardlake.operators.frames import small_frame
 from wardlake.schemas import BILLING, INT, TEXT, schema_of
-from wardlake.scratch import materialize, shared_root
+from wardlake.scratch import materialize, release, shared_root
 from wardlake.session import side_by_side, temporary_settings
-from wardlake.sources.landing import LandingFolder
+from wardlake.sources.landing import LandingFolder, typed_columns
 from wardlake.sources.partitioned import PartitionedTable
-from wardlake.sources.tables import TABLE_FORMAT_SETTING, Database, Lakehouse, SchemaChangeError, VerificationError
+from wardlake.sources.tables import (
+    TABLE_FORMAT_SETTING,
+    Database,
+    Lakehouse,
+    Layer,
+    SchemaChangeError,
+    VerificationError,
+)
 
 
 @pytest.fixture
@@ -45,11 +54,41 @@ def test_publish_creates_the_commented_database_and_may_change_the_schema(spark,
     assert spark.catalog.getDatabase(lake.gold.name).description == lake.gold.comment
 
 
-def test_publish_notices_lost_rows(lake, rows, monkeypatch):
-    read = Database.read
-    monkeypatch.setattr(Database, "read", lambda database, table: read(database, table).limit(2))
+def test_publish_notices_lost_rows_and_keeps_the_old_table(lake, rows, monkeypatch):
+    lake.gold.publish(rows.limit(1), "things")
+    draft = Database.draft
+    monkeypatch.setattr(Database, "draft", lambda *arguments: replace(draft(*arguments), rows=rows.limit(2)))
     with pytest.raises(VerificationError, match="holds 2 rows, but 3 were written"):
         lake.gold.publish(rows, "things")
+    assert lake.gold.read("things").count() == 1
+
+
+@pytest.mark.parametrize("write", [Database.overwrite, Database.replace, Database.publish])
+def test_a_write_that_fails_halfway_changes_nothing(spark, lake, write):
+    numbers = spark.range(1000, numPartitions=4)
+    failing = numbers.select(F.when(F.col("id") < 900, F.col("id")).otherwise(F.raise_error("lost")).alias("id"))
+    for is_stored in (False, True):
+        with pytest.raises(Exception, match="lost"):
+            write(lake.silver, failing, "things")
+        assert lake.silver.exists("things") == is_stored and lake.silver.old_copies() == []
+        assert not is_stored or spark.table(lake.silver.qualified("things")).count() == 4
+        write(lake.silver, numbers.limit(4), "things")
+
+
+def test_a_stop_in_the_middle_of_a_swap_leaves_the_old_rows_readable(spark, lake, rows):
+    lake.silver.replace(rows, "things")
+    folders.move(spark, lake.silver.path("things"), Layer(spark, lake.silver.folder).outgoing("things"))
+    assert rows_of(lake.silver.read("things")) == rows_of(rows)
+    lake.silver.overwrite(rows.limit(1), "things")
+    assert lake.silver.read("things").count() == 1 and lake.silver.old_copies() == []
+
+
+def test_a_version_that_another_application_wrote_is_kept(spark, lake, rows):
+    rows.write.parquet(lake.silver.path("things"))
+    for count in (1, 2):
+        lake.silver.overwrite(rows.limit(count), "things")
+    (kept,) = lake.silver.old_copies()
+    assert rows_of(spark.read.parquet(kept)) == rows_of(rows) and lake.silver.read("things").count() == 2
 
 
 def test_append_conforms_rows_and_keeps_history(spark, lake, rows):
@@ -128,6 +167,21 @@ def test_landing_keeps_damaged_records_and_junk(spark, tmp_path):
     assert rows_of(landing.read_declared(BILLING), "bill_id", "amount") == [("B1", 7.5), ("B2", None), ("B3", None)]
 
 
+def test_files_and_streams_read_an_open_quote_and_a_very_wide_record_alike(spark, tmp_path):
+    lines = ['B1,"', "B2,P2" + ",x" * 30_000, 'B3,"P\\"3"']
+    (tmp_path / "billing.csv").write_text("\n".join(["header", *lines]))
+    loaded = LandingFolder(spark, str(tmp_path)).read_declared(BILLING)
+    archived = small_frame(spark, zip(lines), "line string")
+    assert rows_of(loaded) == rows_of(archived.select(*typed_columns(split_fields(F.col("line")), BILLING)))
+    assert rows_of(loaded, "bill_id", "patient_id") == [("B1", None), ("B2", "P2"), ("B3", 'P"3')]
+
+
+def test_options_can_set_another_dialect(spark, tmp_path):
+    (tmp_path / "billing.csv").write_text("header\nB1;P,1\n")
+    landing = LandingFolder(spark, str(tmp_path), options={"sep": ";"})
+    assert rows_of(landing.read_text(BILLING), "bill_id", "patient_id") == [("B1", "P,1")]
+
+
 def test_a_header_can_name_the_columns(spark, tmp_path):
     (tmp_path / "billing.csv").write_text("\ufeffAMOUNT, Bill_ID ,desk.no\n7.5,B1,3\nwaived,B2\n", encoding="utf-8")
     landing = LandingFolder(spark, str(tmp_path), by_header=True)
@@ -149,6 +203,15 @@ def test_materialized_rows_lie_in_the_shared_folder(spark, rows):
     assert all(shared_root(spark).removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_only_folders_of_this_application_can_be_removed(spark, rows, tmp_path):
+    stored = materialize(rows)
+    release(stored)
+    assert not any(folders.exists(spark, path) for path in stored.inputFiles())
+    with pytest.raises(ValueError):
+        folders.remove_temporary(spark, str(tmp_path))
+    assert not folders.remove_if_own(spark, str(tmp_path)) and tmp_path.exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

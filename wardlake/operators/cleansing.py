@@ -45,13 +45,16 @@ def drop_keyless(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def conform_types(df: DataFrame, declared: T.StructType) -> DataFrame:
     """Give documented columns their documented types; a value that cannot be read becomes null.
 
-    Raw types are inferred anew for each delivery, so one stray word can turn an amount column into text.
+    Raw types are inferred anew for each delivery, so one stray word can turn a column of numbers into text, and one
+    fraction a column of integers into doubles. Each value is therefore read on its own, and fractions are rounded.
     """
 
     def conformed(field: T.StructField) -> Column:
         if isinstance(field.dataType, T.DateType):
             return _as_date(column(field.name))
-        return column(field.name).cast("string").try_cast(field.dataType)
+        text = column(field.name).cast("string")
+        readable = text.try_cast("decimal(20,0)") if isinstance(field.dataType, T.IntegralType) else text
+        return readable.try_cast(field.dataType)
 
     found = {field.name: field.dataType for field in df.schema}
     retyped = [field for field in declared if found.get(field.name, field.dataType) != field.dataType]

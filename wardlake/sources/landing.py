@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.functions.fields import INFERRED_TYPES, fitting_types, narrowest_type, parse_field
+from wardlake.functions.fields import INFERRED_TYPES, fitting_types, narrowest_type, parse_field, split_fields
 from wardlake.functions.text import column
 from wardlake.operators.frames import literal_rows
 from wardlake.operators.sizing import fitting_tasks
@@ -16,6 +17,14 @@ from wardlake.schemas import SOURCES, TEXT, Source, schema_of
 from wardlake.scratch import scratch_folder
 from wardlake.sources.extract import Extract
 
+# Unicode reserves these two code points for a program's own use, so no delivered text holds them.
+_WHOLE_LINES = {"sep": "\ufdd0", "quote": "\ufdd1", "escape": "\ufdd1"}
+
+# Reader options that change how a line is divided into values.
+_DIALECT_OPTIONS = set(
+    "sep delimiter quote escape multiline nullvalue emptyvalue ignoreleadingwhitespace ignoretrailingwhitespace".split()
+)
+
 
 @dataclass(frozen=True)
 class LandingFolder:
@@ -24,7 +33,7 @@ class LandingFolder:
     Fields map to a source's documented columns by position, whatever a header says. With ``by_header``, the header
     names the columns instead, in any case and order; further columns are then kept, and all files of a source must
     have the same header. Either way, short records are padded with nulls, long ones are cut, and none is dropped.
-    ``options`` go to Spark's CSV reader.
+    ``options`` go to Spark's CSV reader; if they set another dialect, that reader's ``maxColumns`` applies too.
     """
 
     spark: SparkSession
@@ -38,11 +47,15 @@ class LandingFolder:
 
     def read_text(self, source: Source) -> DataFrame:
         """Every field as the text that was delivered; empty fields are null."""
-        reader = self.spark.read.options(header=True, **self.options)
-        if not self.by_header:
-            return reader.schema(schema_of(**dict.fromkeys(source.schema.names, TEXT))).csv(self.path(source))
-        text = reader.csv(self.path(source), enforceSchema=False)
-        return text.toDF(*(name.strip().lower() for name in text.columns))
+        if not self._has_usual_dialect():
+            return self._read_csv(source, source.schema.names)
+        lines = self._read_lines(source)
+        names = source.schema.names
+        if self.by_header:
+            header = next(csv.reader(lines.columns, escapechar="\\"))
+            names = [name.strip() or f"_c{position}" for position, name in enumerate(header)]
+        fields = lines.select(split_fields(column(lines.columns[0])).alias("fields"))
+        return fields.select(*(parse_field(F.get("fields", at), TEXT).alias(name) for at, name in enumerate(names)))
 
     def read_declared(self, source: Source) -> DataFrame:
         """The records in the source's documented types; a value that does not fit is null."""
@@ -62,7 +75,25 @@ class LandingFolder:
 
     def record_count(self, source: Source) -> int:
         """The number of records, without headers and blank lines."""
-        return self.read_text(source).count()
+        return (self._read_lines(source) if self._has_usual_dialect() else self.read_text(source)).count()
+
+    def arguments(self) -> dict:
+        """What it takes, besides a session, to open this folder again."""
+        return {name: value for name, value in vars(self).items() if name != "spark"}
+
+    def _has_usual_dialect(self) -> bool:
+        return not _DIALECT_OPTIONS & {name.lower() for name in self.options}
+
+    def _read_lines(self, source: Source) -> DataFrame:
+        """Each record as one value, to be split as streams and checks split it, however many fields it has."""
+        return self._read_csv(source, ["line"], **_WHOLE_LINES)
+
+    def _read_csv(self, source: Source, names: Sequence[str], **options: str) -> DataFrame:
+        reader = self.spark.read.options(header=True, **self.options, **options)
+        if not self.by_header:
+            return reader.schema(schema_of(**dict.fromkeys(names, TEXT))).csv(self.path(source))
+        text = reader.csv(self.path(source), enforceSchema=False)
+        return text.toDF(*(name.strip().lower() for name in text.columns))
 
 
 def infer_types(records: DataFrame, fields: Column, keys: Sequence[str] = ()) -> DataFrame:
