@@ -143,6 +143,15 @@ class OddRows:
     def coverage_change(self, change_id: int) -> dict:
         return {**self.change(change_id), "patient_id": self.key("P", 24), "insurance_provider": self.text(INSURERS)}
 
+    def shift(self, shift_id: int) -> dict:
+        return {
+            "shift_id": shift_id,
+            "doctor_id": self.key("D", 9),
+            "shift_date": self.day(),
+            "start_minute": self.pick([None, 0, 480, 555, 1380]),
+            "end_minute": self.pick([None, 480, 560, 780, 1800]),
+        }
+
     def audit_run(self, number: int) -> list[dict]:
         started = self.moment(8)
         counts = ["landing", "bronze", "silver", "gold", "duplicate", "rejected", "null", "valid"]
@@ -193,7 +202,9 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     tables["audit_log"] = [row for number in range(30) for row in odd.audit_run(number)]
     for name in sizes:
         tables[name].append({})
-    return {name: odd.with_copies(rows) for name, rows in tables.items()} | {"landing_lines": odd.landing_lines()}
+    tables = {name: odd.with_copies(rows) for name, rows in tables.items()}
+    tables |= {"landing_lines": odd.landing_lines(), "branch_lines": odd.landing_lines()}
+    return tables | {"doctor_shifts": odd.with_copies([odd.shift(number) for number in range(300)])}
 
 
 def _csv_line(record: dict) -> str:

@@ -15,6 +15,7 @@ from wardlake.scratch import materialize
 from wardlake.session import side_by_side
 from wardlake.sources.extract import open_extract
 from wardlake.sources.landing import infer_types, is_from, is_header, is_record, landing_of, typed_columns
+from wardlake.sources.records import delimit_records
 from wardlake.sources.tables import Database, Lakehouse, VerificationError
 
 QUARANTINE_TABLE = "landing_quarantine"
@@ -81,19 +82,13 @@ def judge_records(lines: DataFrame) -> DataFrame:
 
 
 def rejoin_records(lines: DataFrame) -> DataFrame:
-    """The records that one line break inside quotes cut in two, whole again, with the place of their first half.
+    """The records that line breaks inside quotes cut up, whole again, with the place of their first line.
 
-    A line that ends inside quotes is tried with the next line of its file, and kept if the two make a sound record.
+    Lines are joined until the quote closes, however many that takes, and kept if they then make a sound record.
     """
     line = F.col("line_text")
-    second_halves = lines.filter(line.contains('"')).select("file_id", F.col("line_no") - 1, line)
-    rejoined = (
-        lines.filter(is_record() & has_open_quote(line))
-        .join(second_halves.toDF("file_id", "line_no", "rest"), ["file_id", "line_no"])
-        .withColumn("line_text", F.concat_ws("\n", line, "rest"))
-        .drop("rest")
-    )
-    judged = judge_records(materialize(rejoined.unionByName(lines.filter(is_header()))))
+    rejoined = delimit_records(lines.filter(is_from(*SOURCES))).filter("n_lines > 1").drop("n_lines", "is_closed")
+    judged = judge_records(materialize(rejoined.unionByName(lines.filter(is_header()).select(*rejoined.columns))))
     return judged.filter(F.isnull("reason")).select("file_id", "line_no", "source_file", line.alias("record_text"))
 
 
@@ -140,12 +135,12 @@ def landing_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sound records, and return the malformed ones with their place and reason."""
-    lake = Lakehouse.scratch(spark)
+    lake = Lakehouse.for_products(spark)
     return quarantine(open_extract(spark, data_dir).raw("landing_lines"), lake.bronze, lake.monitoring)
 
 
 def landing_record_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantined records that were only split by a line break, put together for redelivery."""
+    """Quarantined records that were only split by line breaks, put together for redelivery."""
     return rejoin_records(open_extract(spark, data_dir).raw("landing_lines"))
 
 
