@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from tests.support import AS_IF_LARGE, assert_same, plan_of, rows_of
 from wardlake.operators import similarity
-from wardlake.operators.aggregates import count_ids, surplus_paths
+from wardlake.operators.aggregates import count_ids, repeated_links, surplus_paths
 from wardlake.operators.frames import least_row, small_frame
 from wardlake.operators.graph import connected_components, page_rank, trace_to_roots
 from wardlake.operators.ordering import OrderedGroups, exact_quantiles, number_rows
 from wardlake.operators.sizing import is_small
-from wardlake.operators.skew import hot_keys, lookup
+from wardlake.operators.skew import fan_out, hot_keys, lookup
 from wardlake.session import temporary_settings
 
 
@@ -137,7 +137,9 @@ def test_count_ids_skips_null_ids(spark):
 
 
 @pytest.mark.parametrize("seed", range(3))
-def test_surplus_turns_summed_counts_into_distinct_counts(spark, seed):
+@pytest.mark.parametrize("narrow_link_owners", [1, 4, 100])
+def test_surplus_turns_summed_counts_into_distinct_counts(spark, seed, narrow_link_owners, monkeypatch):
+    monkeypatch.setattr("wardlake.operators.aggregates.NARROW_LINK_OWNERS", narrow_link_owners)
     random = Random(seed)
     items = [(random.randrange(25), random.choice([0, 0, 1, random.randrange(15)])) for _ in range(70)]
     owners = [(random.choice([0, 1, random.randrange(18)]), random.randrange(12)) for _ in range(40)]
@@ -145,11 +147,24 @@ def test_surplus_turns_summed_counts_into_distinct_counts(spark, seed):
     for item, link in set(items):
         for owner in {owner for held, owner in owners if held == link}:
             reached[owner].append(item)
-    pairs = small_frame(spark, items, "item int, link int"), small_frame(spark, owners, "link int, owner int")
-    found = dict(rows_of(surplus_paths(*pairs, "item", "link", "owner")))
+    paths = repeated_links(small_frame(spark, items, "item int, link int"), "item", "link")
+    held = small_frame(spark, owners, "link int, owner int")
+    found = dict(rows_of(surplus_paths(paths, held, "item", "link", "owner")))
     assert Counter(found) == Counter({owner: len(seen) - len(set(seen)) for owner, seen in reached.items()})
 
 
+@pytest.mark.parametrize("how, facts, parents", [("left", 300, 300), ("inner", 1, 30_000)])
+def test_small_inputs_with_a_huge_fan_out_are_joined_across_tasks(spark, how, facts, parents):
+    def side(rows, name):
+        key = F.when(F.col("id") < rows, 0).when(F.col("id") % 2 == 0, F.col("id") - rows + len(name))
+        return spark.range(rows + 400, numPartitions=1).select(key.alias("key"), F.col("id").alias(name))
+
+    left, right = side(facts, "fact"), side(parents, "parent")
+    joined = fan_out(left, right, "key", how)
+    assert_same(joined, left.join(right, "key", how))
+    assert largest_task_share(joined) < 0.5
+
+
 def test_connected_components_of_a_long_shuffled_chain_a_hub_and_noise(spark):
     random = Random(5)
     chain = random.sample(range(300), 300)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from wardlake.functions.measures import count_total
 from wardlake.functions.text import is_known
 from wardlake.operators.graph import page_rank, trace_to_roots
-from wardlake.operators.skew import lookup
+from wardlake.operators.skew import fan_out, lookup
+from wardlake.scratch import materialize
 from wardlake.sources.extract import open_extract
 
 
@@ -53,7 +54,7 @@ def handovers(appointments: DataFrame) -> DataFrame:
         .count()
     )
     return (
-        lookup(counted, earlier.distinct(), "follow_up_of", "inner", sized_by=later)
+        fan_out(materialize(counted), materialize(earlier.distinct()), "follow_up_of", "inner")
         .filter(F.col("source") != F.col("target"))
         .groupBy("source", "target")
         .agg((count_total("count", F.isnull("kept_id")) + F.count_distinct("kept_id")).alias("weight"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardlake.functions.dates import PLACEHOLDER_BIRTH_DATE
 from wardlake.functions.text import full_name, is_known
 from wardlake.operators.similarity import near_pairs
-from wardlake.operators.skew import lookup
+from wardlake.operators.skew import fan_out
 from wardlake.scratch import materialize
 from wardlake.sources.extract import open_extract
 
@@ -29,10 +29,10 @@ def similar_registrations(patients: DataFrame) -> DataFrame:
     name_pairs = materialize(near_pairs(names, "date_of_birth", "name").union(same))
 
     def with_holders(pairs: DataFrame, name: str, holder: str) -> DataFrame:
-        return lookup(people.toDF("date_of_birth", name, holder), pairs, ["date_of_birth", name], "inner")
+        return fan_out(people.toDF("date_of_birth", name, holder), pairs, ["date_of_birth", name], "inner")
 
     return (
-        with_holders(with_holders(name_pairs, "text_a", "one"), "text_b", "other")
+        with_holders(materialize(with_holders(name_pairs, "text_a", "one")), "text_b", "other")
         .filter(F.col("one") != F.col("other"))
         .groupBy(F.least("one", "other").alias("patient_id_a"), F.greatest("one", "other").alias("patient_id_b"))
         .agg(F.min("distance").alias("distance"))

@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.frames import zero_fill
-from wardlake.operators.skew import key_hash, lookup
+from wardlake.operators.skew import fan_out, key_hash, lookup
 from wardlake.scratch import materialize
 
+# Joining an item to the owners of a link is linear work as long as the link has no more than this many.
+NARROW_LINK_OWNERS = 8
+
 
 def count_ids(
     df: DataFrame, keys: Sequence[str], id_column: str, total: str, where: Mapping[str, Column] | None = None
@@ -58,30 +61,52 @@ def attach_totals(members: DataFrame, key: str, *totals: DataFrame, sized_by: Da
     return zero_fill(lookup(members, combined, key, sized_by=sized_by), metrics)
 
 
-def surplus_paths(items: DataFrame, owners: DataFrame, item: str, link: str, owner: str) -> DataFrame:
-    """For each owner, how many too many its distinct items come to when they are added up link by link.
+def repeated_links(items: DataFrame, item: str, link: str) -> DataFrame:
+    """The distinct (item, link) pairs of the items that have several rows, stored."""
+    return materialize(rows_of_repeated_keys(items.select(item, link), item).distinct())
 
-    ``items`` holds (item, link) pairs and ``owners`` (link, owner) pairs, in which copies do not matter. Counting
-    distinct items over their join would pair every item of a link with every owner of it, and a placeholder link has
-    a great many of both. Adding up each link's count is linear, and is wrong only for items with several links;
-    ``surplus`` corrects for those.
 
-    Even those items are not expanded along their most shared link: for the owners that their other links reach, one
-    more lookup tells whether they hold that link too.
+def surplus_paths(paths: DataFrame, owners: DataFrame, item: str, link: str, owner: str) -> DataFrame:
+    """For each owner, how many too many its distinct items come to when they are added up link by link.
+
+    ``paths`` comes from ``repeated_links``, and ``owners`` holds (link, owner) pairs in which copies do not matter.
+    Counting distinct items over their join would pair every item of a link with every owner of it, and a placeholder
+    link has a great many of both. Adding up each link's count is linear, and is wrong only for items with several
+    links; ``surplus`` corrects for those.
     """
-    paths = materialize(rows_of_repeated_keys(items.select(item, link), item).distinct())
     pairs = lookup(owners.select(link, owner), paths.select(link).distinct(), link, "left_semi", sized_by=owners)
     pairs = materialize(pairs.distinct())
+    wide_links = pairs.groupBy(link).agg(F.count("*").alias("owners")).filter(F.col("owners") > NARROW_LINK_OWNERS)
+    if not wide_links.isEmpty():
+        return _surplus_with_wide_links(materialize(lookup(paths, wide_links, link)), pairs, item, link, owner)
+    reached = lookup(paths, pairs, link, "inner").groupBy(owner, item).count()
+    return reached.groupBy(owner).agg(F.sum(F.col("count") - 1).alias("surplus"))
 
-    widths = lookup(paths, pairs.groupBy(link).agg(F.count("*").alias("owners")), link, "inner")
-    widest = widths.groupBy(item).agg(F.max(F.struct("owners", link))[link].alias("widest"))
-    narrow_paths = lookup(paths, widest, item, "inner").filter(F.col(link) != F.col("widest"))
+
+def _surplus_with_wide_links(paths: DataFrame, pairs: DataFrame, item: str, link: str, owner: str) -> DataFrame:
+    """The same where some links have many ``owners``, without expanding any single item along those.
+
+    Items with the same set of wide links reach the same owners through them, so each set is expanded once, for all its
+    items. Its widest link is not expanded at all: the owners that the others reach are asked whether they hold it.
+    """
+    wide, narrow = paths.dropna(subset="owners"), paths.filter(F.isnull("owners"))
+    link_set = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), link)) for half in range(2))).alias("link_set")
+    sets = materialize(wide.groupBy(item).agg(link_set, F.max(F.struct("owners", link))[link].alias("widest")))
+    examples = sets.groupBy("link_set", "widest").agg(F.min(item).alias(item), F.count("*").alias("items"))
+    set_links = materialize(lookup(wide, examples, item, "inner").filter(F.col(link) != F.col("widest")))
+
+    group = [owner, "link_set", "widest"]
+    by_set = fan_out(set_links, pairs, link, "inner").select(*group, "items", F.col("items").alias("paths"))
+    by_item = (
+        lookup(lookup(narrow, sets, item), pairs, link, "inner", sized_by=paths)
+        .groupBy(*group)
+        .agg(F.count_distinct(item).alias("items"), F.count("*").alias("paths"))
+    )
+    # An owner that a wide link of the set reaches has all the set's items, including those reached one by one.
     reached = (
-        lookup(narrow_paths, pairs, link, "inner", sized_by=paths)
-        .groupBy(owner, item, "widest")
-        .agg(F.count("*").alias("paths"))
-        .groupBy(owner, F.col("widest").alias(link))
-        .agg(F.count("*").alias("items"), F.sum("paths").alias("paths"))
+        by_set.unionByName(by_item)
+        .groupBy(owner, "link_set", F.col("widest").alias(link))
+        .agg(F.max("items").alias("items"), F.sum("paths").alias("paths"))
     )
     checked = reached.join(pairs.withColumn("holds_widest", F.lit(True)), [link, owner], "left")
     surplus = F.when(F.col("holds_widest"), F.col("paths")).otherwise(F.col("paths") - F.col("items"))

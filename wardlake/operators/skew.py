@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Sequence
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.functions.measures import any_of
 from wardlake.functions.text import column
 from wardlake.operators.frames import small_frame
 from wardlake.operators.sizing import is_small, shuffle_partitions, will_broadcast
@@ -30,6 +32,7 @@ STREAM_SLICES = 16
 _KEY_HASH, _SLICES, _SLICE = "_key_hash", "_slices", "_slice"
 
 _measured: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], dict[int, int]]] = WeakKeyDictionary()
+_measuring: WeakKeyDictionary[DataFrame, threading.Lock] = WeakKeyDictionary()
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -44,9 +47,10 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     columns, once for each frame. At most as many keys are returned as there are shuffle partitions. No more are needed:
     any further key holds less than one partition's even share of the rows.
     """
-    known = _measured.setdefault(df, {})
-    if tuple(keys) not in known:
-        known[tuple(keys)] = _measure_hot_keys(df, keys)
+    with _measuring.setdefault(df, threading.Lock()):
+        known = _measured.setdefault(df, {})
+        if tuple(keys) not in known:
+            known[tuple(keys)] = _measure_hot_keys(df, keys)
     return known[tuple(keys)]
 
 
@@ -61,6 +65,8 @@ def lookup(
 
     Looking for hot keys takes one pass over the facts, at once. If they are costly to compute, give as ``sized_by``
     the stored rows that they come from. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+
+    This is for keys with one or a few parent rows each. Where both sides can repeat a key, use ``fan_out``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if how not in ("left", "inner", "left_semi", "left_anti"):
@@ -84,6 +90,52 @@ def lookup(
     return _sliced_join(*(side.drop(_KEY_HASH) for side in sides), keys, how)
 
 
+def fan_out(facts: DataFrame, parents: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+    """A ``left`` or ``inner`` join in which a key can have many rows on both sides, however small the inputs are.
+
+    A key's work is its fact rows times its parent rows. Where that is too much for one task, both sides are cut into
+    slices, and each pair of slices is joined on its own. Both sides are counted first, so give stored frames.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    if how not in ("left", "inner"):
+        raise ValueError(f"a {how} join does not multiply rows")
+    grids = _grids_of_heavy_keys(facts, parents, keys)
+    if not grids:
+        return lookup(facts, parents, keys, how)
+    shapes = F.broadcast(small_frame(facts.sparkSession, grids, f"{_KEY_HASH} long, {_SLICES} array<int>"))
+    partitions = shuffle_partitions(facts)
+
+    def in_cells(df: DataFrame, side: int) -> DataFrame:
+        slices = F.col(_SLICES)
+        own = F.pmod(key_hash(df.columns) % slices[side] + F.spark_partition_id(), slices[side]).cast("int")
+        rows = df.withColumn(_KEY_HASH, key_hash(keys)).join(shapes, _KEY_HASH)
+        rows = rows.withColumn(_SLICE, F.explode(F.sequence(F.lit(0), slices[1 - side] - 1)))
+        cell = F.xxhash64(_KEY_HASH, _SLICE, own) if side else F.xxhash64(_KEY_HASH, own, _SLICE)
+        # A fixed number of partitions keeps Spark from merging inputs that are small until they are joined.
+        return rows.select(*map(column, df.columns), cell.alias(_SLICE)).repartition(partitions, _SLICE, *keys)
+
+    heavy = in_cells(facts, 0).join(in_cells(parents, 1).hint("merge"), [_SLICE, *keys]).drop(_SLICE)
+    is_light = ~key_hash(keys).isin([key for key, _ in grids]) | any_of(column(key).isNull() for key in keys)
+    return lookup(facts.filter(is_light), parents.filter(is_light), keys, how).unionByName(heavy)
+
+
+def _grids_of_heavy_keys(facts: DataFrame, parents: DataFrame, keys: list[str]) -> list[tuple[int, list[int]]]:
+    """The hashes of the keys with most joined rows, at most one for each partition, with the slices of each side."""
+    chosen_rows, partitions = facts.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, None), shuffle_partitions(facts)
+    hot_rows, has_key = int(chosen_rows or FEWEST_HOT_KEY_ROWS), ~any_of(column(key).isNull() for key in keys)
+    left, right = (df.filter(has_key).select(key_hash(keys).alias(_KEY_HASH)) for df in (facts, parents))
+    sides = left.withColumn("is_fact", F.lit(True)).union(right.withColumn("is_fact", F.lit(False)))
+    sizes = sides.groupBy(_KEY_HASH).agg(F.count_if("is_fact").alias("facts"), F.count("*").alias("rows"))
+    sizes = sizes.withColumn("rows", F.col("facts").cast("double") * (F.col("rows") - F.col("facts")))
+    grids = []
+    for key, fact_rows, rows in sizes.filter(F.col("rows") > hot_rows).orderBy(F.desc("rows")).take(partitions):
+        cells = SLICES_PER_TASK * min(math.ceil(rows / hot_rows), partitions)
+        # Square cells repeat the fewest rows.
+        fact_slices = min(max(round(fact_rows * math.sqrt(cells / rows)), 1), cells)
+        grids.append((key, [fact_slices, math.ceil(cells / fact_slices)]))
+    return grids
+
+
 def _measure_hot_keys(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     chosen_rows, partitions = df.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, None), shuffle_partitions(df)
     hot_rows = int(chosen_rows or FEWEST_HOT_KEY_ROWS)

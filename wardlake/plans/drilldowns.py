@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.measures import is_paid, money_total, or_zero
 from wardlake.functions.text import has_label, or_unknown
 from wardlake.operators.aggregates import attach_totals, count_ids
-from wardlake.operators.skew import lookup
+from wardlake.operators.skew import fan_out
+from wardlake.plans.lineage import follow_bills, visit_owners
 from wardlake.plans.marts import billed_totals, cost_statistics, doctor_labels, patient_labels
+from wardlake.scratch import materialize
 from wardlake.sources.extract import open_extract
 from wardlake.sources.silver_tables import SilverTables
 
@@ -17,29 +19,28 @@ LARGEST_BILLS = 7
 
 
 def credit_treatments(silver: SilverTables) -> DataFrame:
-    """Each treatment row with the number of ``paths`` along which the marts count it, and the patient they lead to.
+    """Each treatment row once for each patient of its appointment, with the ``paths`` along which the marts count it.
 
-    An appointment id can repeat with different patients. The least and the greatest of them are then shown, so that a
-    placeholder id cannot multiply the rows. A treatment without an appointment stays, with nulls.
+    A treatment without an appointment stays, with nulls.
     """
-    visits = silver.rows("appointments").groupBy("appointment_id").agg(
-        F.count("*").alias("paths"),
-        F.min("patient_id").alias("first_patient_id"),
-        F.max("patient_id").alias("last_patient_id"),
-    )
-    treatments = silver.rows("treatments").select("appointment_id", "treatment_id", "cost")
-    return lookup(treatments, visits, "appointment_id", sized_by=silver.values("treatments"))
+    visits = visit_owners(silver.rows("appointments"), "patient_id").toDF("appointment_id", "patient_id", "paths")
+    treatments = materialize(silver.rows("treatments").select("appointment_id", "treatment_id", "cost"))
+    return fan_out(treatments, visits, "appointment_id")
 
 
 def credit_bills(silver: SilverTables) -> DataFrame:
-    """The same for each bill row, followed through its treatment."""
-    treatments = credit_treatments(silver).groupBy("treatment_id").agg(
-        F.sum("paths").alias("paths"),
-        F.min("first_patient_id").alias("first_patient_id"),
-        F.max("last_patient_id").alias("last_patient_id"),
-    )
-    bills = silver.rows("billing").select("treatment_id", "bill_id", "amount")
-    return lookup(bills, treatments, "treatment_id", sized_by=silver.values("billing"))
+    """The same for each bill row, followed through its treatment. Paths that end early share one row of nulls."""
+
+    def path_count(ways: Column) -> list[Column]:
+        return [F.sum(F.col("paths") * ways).alias("paths")]
+
+    bills = materialize(silver.rows("billing").select("treatment_id", "bill_id", "amount"))
+    billed = bills.select("treatment_id", F.lit(1).alias("paths")).distinct()
+    treatments = materialize(silver.rows("treatments").select("treatment_id", "appointment_id"))
+    visits = visit_owners(silver.rows("appointments"), "patient_id")
+    patients = follow_bills(billed, treatments, visits, ["treatment_id"], path_count)
+    patients = patients.withColumn("paths", F.when(F.col("owner_id").isNotNull(), F.col("paths")))
+    return fan_out(bills, materialize(patients.withColumnRenamed("owner_id", "patient_id")), "treatment_id")
 
 
 def patient_directory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,12 +110,12 @@ def settlement_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def settlement_by_bill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each raw bill row would add to the paid and the pending sum, with refunds noted."""
+    """What each raw bill row would add to the paid and the pending sum; a null status adds to neither."""
     amount = or_zero("amount")
     return open_extract(spark, data_dir).raw("billing").select(
         or_unknown("bill_id").alias("bill_id"),
         F.when(is_paid(), amount).otherwise(0).alias("paid_amount"),
-        F.when(is_paid(), 0).otherwise(amount).alias("pending_amount"),
+        F.when(~is_paid(), amount).otherwise(0).alias("pending_amount"),
         F.when(amount < 0, "refund").alias("note"),
     )
 

@@ -25,7 +25,7 @@ from wardlake.functions.measures import (
     times,
 )
 from wardlake.functions.text import full_name, has_label
-from wardlake.operators.aggregates import attach_totals, count_ids, surplus_paths
+from wardlake.operators.aggregates import attach_totals, count_ids, repeated_links, surplus_paths
 from wardlake.operators.frames import zero_fill
 from wardlake.operators.skew import lookup
 from wardlake.schemas import MONEY_TOTAL
@@ -142,6 +142,10 @@ def _distinct_treatments(silver: SilverTables) -> DataFrame:
     return treatments.agg(F.count("*").alias("rows"), money_total("cost").alias("cost"))
 
 
+def _repeated_treatments(silver: SilverTables) -> DataFrame:
+    return repeated_links(silver.values("treatments"), "treatment_id", "appointment_id")
+
+
 def _totals_by(
     owner: str, silver: SilverTables, outcomes: list[str], treatments: DataFrame, amounts: Mapping[str, Column]
 ) -> DataFrame:
@@ -151,7 +155,7 @@ def _totals_by(
     visits = appointments.groupBy("appointment_id", owner).agg(F.count("*").alias("rows"), *flags)
     sums = [money_total(value).alias(name) for name, value in amounts.items()]
     given = treatments.groupBy("appointment_id").agg(F.count("treatment_id").alias("treatments"), *sums)
-    visit_links, treatment_links = silver.values("appointments"), silver.values("treatments")
+    visit_links = silver.values("appointments")
     totals = (
         lookup(visits, given, "appointment_id", sized_by=visit_links)
         .groupBy(owner)
@@ -162,6 +166,6 @@ def _totals_by(
             *(money_total(times(name, "rows")).alias(name) for name in amounts),
         )
     )
-    surplus = surplus_paths(treatment_links, visit_links, "treatment_id", "appointment_id", owner)
+    surplus = surplus_paths(silver.once(_repeated_treatments), visit_links, "treatment_id", "appointment_id", owner)
     corrected = F.col("total_treatments") - or_zero("surplus")
     return totals.join(surplus, owner, "left").withColumn("total_treatments", corrected).drop("surplus")

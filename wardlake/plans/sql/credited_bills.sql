@@ -1,7 +1,7 @@
-SELECT treatment_id, bill_id, amount, paths, first_patient_id, last_patient_id
+SELECT treatment_id, bill_id, amount, t.patient_id, paths
 FROM silver_billing
 LEFT JOIN (
-    SELECT treatment_id, count(*) AS paths, min(a.patient_id) AS first_patient_id, max(a.patient_id) AS last_patient_id
-    FROM silver_treatments JOIN silver_appointments a USING (appointment_id)
-    GROUP BY ALL
-) USING (treatment_id)
+    SELECT treatment_id, a.patient_id, nullif(count(a.patient_id), 0) AS paths
+    FROM silver_treatments LEFT JOIN silver_appointments a USING (appointment_id)
+    GROUP BY treatment_id, a.patient_id
+) t USING (treatment_id)

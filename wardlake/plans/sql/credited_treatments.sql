@@ -1,7 +1,5 @@
-SELECT appointment_id, treatment_id, cost, paths, first_patient_id, last_patient_id
+SELECT appointment_id, treatment_id, cost, a.patient_id, paths
 FROM silver_treatments
 LEFT JOIN (
-    SELECT appointment_id, count(*) AS paths, min(patient_id) AS first_patient_id, max(patient_id) AS last_patient_id
-    FROM silver_appointments
-    GROUP BY ALL
-) USING (appointment_id)
+    SELECT appointment_id, patient_id, count(*) AS paths FROM silver_appointments GROUP BY ALL
+) a USING (appointment_id)

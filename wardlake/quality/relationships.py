@@ -12,6 +12,7 @@ from wardlake.functions.text import is_known, is_missing
 from wardlake.operators.cleansing import count_copies
 from wardlake.operators.frames import literal_rows, union_all
 from wardlake.operators.skew import lookup
+from wardlake.plans.lineage import follow_bills, visit_owners
 from wardlake.schemas import DOCTORS, PATIENTS, SOURCES, Source
 from wardlake.scratch import materialize
 from wardlake.sources.extract import open_extract
@@ -59,19 +60,13 @@ def broken_references(raw: Mapping[str, DataFrame]) -> DataFrame:
 
 def misattributed_bills(billing: DataFrame, treatments: DataFrame, appointments: DataFrame) -> DataFrame:
     """Bills that name one patient while their treatment's appointment, which the marts go by, names another."""
-    visitors = appointments.select("appointment_id", F.col("patient_id").alias("visit_patient_id")).distinct()
-    links = treatments.select("treatment_id", "appointment_id").distinct()
-    treated = lookup(links, visitors, "appointment_id", "inner", sized_by=treatments).drop("appointment_id").distinct()
-    bills = (
-        billing.filter(is_known("patient_id"))
-        .groupBy("bill_id", F.col("patient_id").alias("billed_patient_id"), "treatment_id")
-        .agg(F.max("amount").alias("amount"))
-    )
+    bill, greatest = ["bill_id", "billed_patient_id"], F.max("amount").alias("amount")
+    bills = billing.filter(is_known("patient_id")).withColumnRenamed("patient_id", "billed_patient_id")
+    visits = visit_owners(appointments, "patient_id")
     return (
-        lookup(bills, treated, "treatment_id", "inner", sized_by=billing)
+        follow_bills(bills.groupBy(*bill, "treatment_id").agg(greatest), treatments, visits, bill, lambda _: [greatest])
+        .withColumnRenamed("owner_id", "visit_patient_id")
         .filter(F.col("billed_patient_id") != F.col("visit_patient_id"))
-        .groupBy("bill_id", "billed_patient_id", "visit_patient_id")
-        .agg(F.max("amount").alias("amount"))
     )
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import DataFrame
 
 from wardlake.operators.cleansing import cleanse, standardize
+from wardlake.operators.sizing import is_small
 from wardlake.operators.skew import hot_keys
 from wardlake.schemas import SOURCES_BY_NAME
 
@@ -18,6 +20,8 @@ class SilverTables:
     def __init__(self, read: Callable[[str], DataFrame]):
         # One frame for each table, so that its hot keys are measured only once.
         self._read = cache(read)
+        self._derived = cache(lambda derive: derive(self))
+        self._reading, self._deriving = threading.Lock(), threading.Lock()
 
     def values(self, table: str) -> DataFrame:
         """The table's rows, though maybe with exact copies still in.
@@ -25,7 +29,13 @@ class SilverTables:
         This is always a plain scan that filters and column pruning reach, so it is the one to use wherever copies
         cannot change the result, as in distinct counts and least or greatest values.
         """
-        return self._read(table)
+        with self._reading:
+            return self._read(table)
+
+    def once(self, derive: Callable[[SilverTables], DataFrame]) -> DataFrame:
+        """What a function stores from these tables, shared by all who ask for it, even side by side."""
+        with self._deriving:
+            return self._derived(derive)
 
     def rows(self, table: str, cluster_by: str | None = None) -> DataFrame:
         """Exactly the table's rows.
@@ -33,7 +43,8 @@ class SilverTables:
         Name as ``cluster_by`` the column by which they are grouped or joined next, and all those steps share one
         shuffle. If that column has a hot value, each step keeps its own shuffle and is reduced before it.
         """
-        is_even = cluster_by is not None and not hot_keys(self.values(table), [cluster_by])
+        values = self.values(table)
+        is_even = cluster_by is not None and (is_small(values) or not hot_keys(values, [cluster_by]))
         return self._exact_rows(table, cluster_by if is_even else None)
 
     def _exact_rows(self, table: str, cluster_by: str | None) -> DataFrame:
