@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.measures import or_zero
 from wardlake.operators.frames import union_all
+from wardlake.operators.sizing import fitting_tasks
 from wardlake.operators.skew import lookup
 from wardlake.scratch import materialize, release
 
+# The outgoing edges of a hub are divided over tasks in slices of about this many.
+EDGES_IN_SLICE = 20_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map nodes to the least node of their component: ``node`` and ``component``, for all but that least node.
@@ -87,30 +91,47 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
 
     Returns ``node``, ``weight_in``, ``weight_out`` and ``score``. Nodes without outgoing edges share their score among
     all nodes. Scores always sum to 1, so whatever was not passed along an edge is what remains to be shared evenly.
+
+    Edges are shuffled by source once and stay where they are, so an iteration moves only scores. If an executor is
+    lost, its share is rebuilt from the stored edges.
     """
     edges = materialize(edges)
     zero = F.lit(0).cast(edges.schema["weight"].dataType)
-    ends = edges.select("target", "weight", zero).union(edges.select("source", zero, "weight"))
+    ends = edges.select("target", "weight", zero, F.lit(0)).union(edges.select("source", zero, "weight", F.lit(1)))
     nodes = materialize(
-        ends.toDF("node", "weight_in", "weight_out")
+        ends.toDF("node", "weight_in", "weight_out", "edges_out")
         .groupBy("node")
-        .agg(F.sum("weight_in").alias("weight_in"), F.sum("weight_out").alias("weight_out"))
+        .agg(
+            F.sum("weight_in").alias("weight_in"),
+            F.sum("weight_out").alias("weight_out"),
+            F.ceil(F.sum("edges_out") / EDGES_IN_SLICE).alias("slices"),
+        )
     )
     node_count = nodes.count()
     if node_count == 0:
-        return nodes.withColumn("score", F.lit(0.0))
-    shares = materialize(
+        return nodes.drop("slices").withColumn("score", F.lit(0.0))
+    stored_shares = materialize(
         lookup(edges.withColumnRenamed("source", "node"), nodes, "node").select(
-            "node", "target", (damping * F.col("weight") / F.col("weight_out")).alias("share")
+            "node",
+            F.pmod(F.xxhash64("target"), "slices").alias("slice"),
+            "target",
+            (damping * F.col("weight") / F.col("weight_out")).alias("share"),
         )
     )
+    place = ["node", "slice"]
+    shares = stored_shares.repartition(fitting_tasks(stored_shares), *place).sortWithinPartitions(*place).persist()
+    senders = nodes.filter("slices > 0").select("node", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
 
-    received, even_share = nodes.select("node", F.lit(0.0).alias("received")), 1 / node_count
+    received, even_share = materialize(nodes.select("node", F.lit(0.0).alias("received"))), 1 / node_count
     for _ in range(iterations):
-        passed = Observation()
-        flows = lookup(shares, received, "node").groupBy(F.col("target").alias("node"))
+        earlier, passed = received, Observation()
+        scores = senders.toDF(*place).join(earlier, "node", "left")
+        flows = shares.join(scores, place, "left").groupBy(F.col("target").alias("node"))
         inflow = flows.agg(F.sum(F.col("share") * (or_zero("received") + even_share)).alias("received"))
         received = materialize(inflow.observe(passed, F.sum("received").alias("total")))
         even_share = (1 - passed.get["total"]) / node_count
+        release(earlier)
+    shares.unpersist()
+    release(edges, stored_shares)
     score = or_zero("received") + even_share
-    return nodes.join(received, "node", "left").select(*nodes.columns, score.alias("score"))
+    return nodes.join(received, "node", "left").select("node", "weight_in", "weight_out", score.alias("score"))
