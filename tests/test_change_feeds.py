@@ -13,6 +13,7 @@ from wardlake.finance.ledger import BillingLedger, RevenueMart
 from wardlake.operators.cleansing import cleanse
 from wardlake.plans.marts import hospital_revenue
 from wardlake.sources.extract import Extract
+from wardlake.sources.partitioned import PartitionedTable
 
 
 def changes(spark, *rows):
@@ -53,13 +54,31 @@ def test_late_changes_neither_override_nor_revive(spark, ledger, tmp_path):
     assert amounts(ledger)[0] == ("B1", 10)
 
 
+def test_a_small_batch_rewrites_no_file(spark, ledger, tmp_path):
+    files, ledger.fold_share = files_under(tmp_path), 0.3
+    ledger.merge(changes(spark, (1, "2025-01-05", "update", "B1", "2024-04-20", 10)))
+    assert files < files_under(tmp_path) and amounts(ledger)[0] == ("B1", 10)
+
+    ledger.merge(changes(spark, (2, "2025-01-06", "delete", "B4", None, None)))
+    assert {path.parent.name for path in files - files_under(tmp_path)} == {"bill_month=2024-01", "bill_month=2024-04"}
+    assert rows_of(ledger.table.read(), "bill_id", "amount") == [("B1", 10), ("B2", 2), ("B2", 2), ("B3", 3)]
+
+
 @pytest.mark.parametrize("month_done", ["2024-01", "2024-04"])
-def test_a_move_between_months_that_stopped_halfway_is_finished(spark, ledger, month_done):
-    move = changes(spark, (1, "2025-01-05", "update", "B1", "2024-04-20", 10))
-    merge = ledger.prepare(move)
-    ledger.commit(merge._replace(months=[month_done], rows=merge.rows.filter(F.col("bill_month") == month_done)))
-    ledger.merge(move)
-    assert amounts(ledger) == [("B1", 10), ("B2", 2), ("B2", 2), ("B3", 3), ("B4", 4)]
+def test_a_move_between_months_that_stopped_halfway_is_finished(spark, ledger, month_done, monkeypatch):
+    def stop_halfway(table, rows, _):
+        replace_partitions(table, rows.filter(F.col("bill_month") == month_done), [month_done])
+        raise InterruptedError
+
+    replace_partitions, ledger.fold_share = PartitionedTable.replace_partitions, 1
+    ledger.merge(changes(spark, (1, "2025-01-05", "update", "B1", "2024-04-20", 10)))
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(PartitionedTable, "replace_partitions", stop_halfway)
+        ledger.fold()
+    moved = [("B1", 10), ("B2", 2), ("B2", 2), ("B3", 3), ("B4", 4)]
+    assert amounts(ledger) == moved
+    ledger.fold()
+    assert rows_of(ledger.table.read(), "bill_id", "amount") == moved
 
 
 def test_the_mart_rewrites_only_touched_months(spark, ledger, tmp_path):
@@ -80,7 +99,7 @@ def test_the_mart_rewrites_only_touched_months(spark, ledger, tmp_path):
 
 
 def test_late_coverage_changes_split_and_join_periods(spark, tmp_path):
-    history = CoverageHistory(spark, str(tmp_path / "coverage"), buckets=4)
+    history = CoverageHistory(spark, str(tmp_path / "coverage"))
 
     def merge(*rows):
         history.merge(frame(spark, "coverage_changes", "change_id changed_at patient_id insurance_provider", *rows))
@@ -96,19 +115,24 @@ def test_late_coverage_changes_split_and_join_periods(spark, tmp_path):
     assert merge((3, march, "P1", "Beta"), (5, march, None, "Beta")) == unbroken
 
 
-def test_a_stored_history_keeps_its_number_of_buckets(spark, tmp_path):
-    columns, patients = "change_id changed_at patient_id insurance_provider", [f"P{number}" for number in range(12)]
-    for buckets, change in ((3, (1, "2024-01-01")), (5, (2, "2024-02-01"))):
-        batch = frame(spark, "coverage_changes", columns, *((*change, patient, "Acme") for patient in patients))
-        history = CoverageHistory(spark, str(tmp_path), buckets)
-        history.merge(batch)
-    assert rows_of(history.periods(), "patient_id") == sorted((patient,) for patient in patients)
+def test_a_coverage_batch_writes_only_its_own_patients_and_only_once(spark, tmp_path):
+    def merge(change, patients):
+        columns = "change_id changed_at insurance_provider patient_id"
+        history = CoverageHistory(spark, str(tmp_path))
+        history.merge(frame(spark, "coverage_changes", columns, *((*change, patient) for patient in patients)))
+        return files_under(tmp_path)
+
+    before = merge((1, "2024-01-01", "Acme"), [f"P{number}" for number in range(12)])
+    after, again = (merge((2, "2024-02-01", "Beta"), ["P1"]) for _ in range(2))
+    assert before < after == again
+    assert spark.read.parquet(*(str(tmp_path / path) for path in after - before)).count() == 2
+    assert CoverageHistory(spark, str(tmp_path)).periods().count() == 13
 
 
 def test_results_do_not_depend_on_batching(spark, odd_dir, tmp_path):
     extract = Extract(spark, odd_dir)
     ledger = BillingLedger(spark, str(tmp_path / "ledger"))
-    history = CoverageHistory(spark, str(tmp_path / "coverage"), buckets=3)
+    history = CoverageHistory(spark, str(tmp_path / "coverage"))
     ledger.load(extract.silver.rows("billing"))
     for part in (2, 0, 1):
         ledger.merge(extract.raw("billing_changes").filter(F.col("change_id") % 3 == part))

@@ -15,9 +15,9 @@ from wardlake.operators.frames import small_frame
 from wardlake.schemas import APPOINTMENTS, BILLING, INT, SOURCES, TEXT, schema_of
 from wardlake.session import temporary_settings
 from wardlake.sources.extract import Extract
+from wardlake.sources.upserts import UpsertTable
 from wardlake.streaming import billing, layers, run_health
 from wardlake.streaming.job import StreamJob, read_stream, replay, thin_copies
-from wardlake.streaming.tables import UpsertTable
 
 
 class Inbox:
@@ -138,6 +138,14 @@ def test_upsert_table_across_snapshots_repeats_and_cut_off_batches(spark, tmp_pa
     assert dict(rows_of(table.read())) == expected
 
 
+def test_superseded_batches_are_released(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), schema_of(key=INT, value=INT), ["key"], snapshot_every=2)
+    for batch_id in range(5):
+        table.upsert(small_frame(spark, [(batch_id, 1)], table.schema), table.next_batch_id())
+    assert sorted(path.name for path in tmp_path.glob("*/*")) == ["batch=2", "batch=3", "batch=4"]
+    assert table.read().count() == 5
+
+
 def test_batches_are_seen_on_a_cluster_that_writes_no_success_markers(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), schema_of(key=TEXT, value=INT), ["key"])
     with temporary_settings(spark, dict.fromkeys(MARK_COMPLETE, "false")):

@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake import folders
 from wardlake.operators.cleansing import standardize
 from wardlake.operators.frames import latest_row
 from wardlake.operators.ordering import OrderedGroups
-from wardlake.operators.sizing import fitting_tasks
 from wardlake.operators.skew import lookup
 from wardlake.schemas import INT, LONG, TEXT, TIMESTAMP, schema_of
-from wardlake.scratch import materialize, scratch_folder
+from wardlake.scratch import materialize, product_folder, release
 from wardlake.sources.extract import open_extract
 from wardlake.sources.feeds import arrival_batches
-from wardlake.sources.partitioned import PartitionedTable
+from wardlake.sources.upserts import UpsertTable
 
-BUCKETS_FILE = "_buckets"
+MOMENT = ["patient_id", "changed_at"]
 
 HISTORY_SCHEMA = schema_of(
     patient_id=TEXT,
@@ -26,7 +24,6 @@ HISTORY_SCHEMA = schema_of(
     insurance_provider=TEXT,
     version=INT,
     valid_to=TIMESTAMP,
-    bucket=INT,
 )
 
 
@@ -54,31 +51,25 @@ def mark_periods(changes: DataFrame) -> DataFrame:
 
 
 class CoverageHistory:
-    """The stored history, divided by patient. ``buckets`` counts only for a new history; a stored one keeps its own.
+    """The stored history. A merge writes only the timelines that it changes, and rewrites no stored file.
 
     Changes that only restated the insurer are kept as well, since a backdated change can turn one into a switch.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int):
-        self.table = PartitionedTable(spark, folder, HISTORY_SCHEMA, "bucket")
-        note = f"{folder}/{BUCKETS_FILE}"
-        if not self.table.exists():
-            folders.write_text(spark, note, str(buckets))
-        self.buckets = int(folders.read_text(spark, note))
+    def __init__(self, spark: SparkSession, folder: str):
+        self.table = UpsertTable(spark, folder, HISTORY_SCHEMA, MOMENT)
 
     def merge(self, changes: DataFrame) -> None:
         """Fit a batch of changes into place, recomputing the periods of only the patients that it names."""
         incoming = cleanse_coverage(changes)
         patients = incoming.select("patient_id").distinct()
-        touched = [bucket for (bucket,) in incoming.select(self._bucket()).distinct().collect()]
-        if not touched:
-            return
-        stored = self.table.read(touched)
-        earlier, others = (lookup(stored, patients, "patient_id", how) for how in ("left_semi", "left_anti"))
-        combined = earlier.select(*incoming.columns).unionByName(incoming)
-        timelines = materialize(latest_row(combined, ["patient_id", "changed_at"], ["change_id"]))
-        recomputed = mark_periods(timelines).withColumn("bucket", self._bucket())
-        self.table.replace_partitions(others.unionByName(recomputed), touched)
+        earlier = self.table.read(lambda stored: lookup(stored, patients, "patient_id", "left_semi"))
+        earlier = earlier.select(*incoming.columns, F.lit(True).alias("is_stored"))
+        combined = earlier.unionByName(incoming.withColumn("is_stored", F.lit(False)))
+        timelines = materialize(latest_row(combined, MOMENT, ["change_id", "is_stored"]))
+        if not timelines.filter(~F.col("is_stored")).isEmpty():
+            self.table.upsert(mark_periods(timelines).select(*HISTORY_SCHEMA.names), self.table.next_batch_id())
+        release(timelines)
 
     def periods(self) -> DataFrame:
         """One row for each patient and period. ``valid_to`` is exclusive, and null for the current period."""
@@ -90,14 +81,11 @@ class CoverageHistory:
             .withColumn("is_current", F.isnull("valid_to"))
         )
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64("patient_id"), F.lit(self.buckets)).cast(INT)
-
 
 def coverage_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the coverage feed into a stored history, one year of arrivals at a time, and return the periods."""
     changes = open_extract(spark, data_dir).raw("coverage_changes")
-    history = CoverageHistory(spark, f"{scratch_folder(spark, 'coverage')}/history", buckets=fitting_tasks(changes))
+    history = CoverageHistory(spark, product_folder(spark, "coverage_history"))
     for batch in arrival_batches(changes, "year"):
         history.merge(batch)
     return history.periods()

@@ -1,9 +1,9 @@
-"""Keeping stored bills and the revenue mart current from the change feed, rewriting only the months it touches."""
+"""Keeping stored bills and the revenue mart current from the change feed, at a cost that follows the changes."""
 
 from __future__ import annotations
 
 import logging
-from typing import NamedTuple
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,19 +13,21 @@ from wardlake import folders
 from wardlake.finance.changes import CHANGE_ORDER, winning_changes
 from wardlake.functions.dates import month_name
 from wardlake.functions.text import is_missing
+from wardlake.operators.frames import latest_row, small_frame
 from wardlake.operators.skew import lookup
 from wardlake.plans.marts import hospital_revenue
-from wardlake.schemas import BILLING, DATE, LONG, MONEY_TOTAL, TEXT, TIMESTAMP, schema_of
-from wardlake.scratch import materialize, scratch_folder
+from wardlake.schemas import BILLING, DATE, INT, LONG, MONEY_TOTAL, TEXT, TIMESTAMP, schema_of
+from wardlake.scratch import materialize, product_folder, release
 from wardlake.sources.extract import open_extract
 from wardlake.sources.feeds import arrival_batches
 from wardlake.sources.partitioned import PartitionedTable
 
 log = logging.getLogger(__name__)
 
-LEDGER_SCHEMA = StructType(
-    BILLING.schema.fields
-    + schema_of(changed_at=TIMESTAMP, change_id=LONG, is_deleted=BooleanType(), bill_month=TEXT).fields
+LEDGER_SCHEMA = StructType(BILLING.schema.fields + schema_of(bill_month=TEXT).fields)
+
+JOURNAL_SCHEMA = StructType(
+    BILLING.schema.fields + schema_of(changed_at=TIMESTAMP, change_id=LONG, is_deleted=BooleanType(), batch=INT).fields
 )
 
 REVENUE_SCHEMA = schema_of(
@@ -40,62 +42,79 @@ REVENUE_SCHEMA = schema_of(
 )
 
 
-class Merge(NamedTuple):
-    """What a batch of changes comes to: the months it touches, and all rows that those months then hold."""
-
-    months: list[str]
-    rows: DataFrame
-    skipped_changes: int
-
-
 class BillingLedger:
-    """Silver bills stored by month of their date.
+    """Silver bills stored by month of their date, with a journal of the changes accepted since the last full load.
 
-    Each row remembers the change that made it, and a deleted bill leaves a marker. A change that arrives late or for
-    a second time is recognised by that and has no effect.
+    A merge reads and writes only the journal, which also tells a late or repeated change from a new one. Reading lays
+    the journal's pending batches over the months. Once those exceed ``fold_share`` of the table, they are folded into
+    the months that they touch, so rewriting is paid for by many changes and never by a few.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.table = PartitionedTable(spark, folder, LEDGER_SCHEMA, "bill_month")
+    def __init__(self, spark: SparkSession, folder: str, fold_share: float = 0.1):
+        self.spark, self.fold_share, self._folded_note = spark, fold_share, f"{folder}/_folded"
+        self.table = PartitionedTable(spark, f"{folder}/months", LEDGER_SCHEMA, "bill_month")
+        self.journal = PartitionedTable(spark, f"{folder}/journal", JOURNAL_SCHEMA, "batch")
 
     def load(self, billing: DataFrame) -> None:
         """Start from a full load, which counts as older than any change."""
-        stamped = billing.withColumns({"is_deleted": F.lit(False), "bill_month": month_name("bill_date")})
-        self.table.replace_all(stamped.to(LEDGER_SCHEMA))
-
-    def bills(self) -> DataFrame:
-        """The current bills."""
-        return live_bills(self.table.read())
-
-    def prepare(self, changes: DataFrame) -> Merge:
-        """Work out a batch's effect without writing. Of the months it leaves alone, only ids and versions are read."""
-        stored = self.table.read()
-        version = F.struct(*CHANGE_ORDER)
-        winners = materialize(winning_changes(changes)).withColumn("bill_month", month_name("bill_date"))
-        matched = lookup(stored.select("bill_id", "bill_month", *CHANGE_ORDER), winners, "bill_id", "left_semi")
-        known = matched.groupBy("bill_id").agg(
-            F.min(version).alias("oldest"), F.max(version).alias("newest"), F.collect_set("bill_month").alias("months")
-        )
-        # Comparing with the oldest row too finishes a move between months that a stop left half done.
-        is_news = F.isnull("newest") | ((version >= F.col("newest")) & (version > F.col("oldest")))
-        accepted = materialize(winners.join(known, "bill_id", "left").filter(is_news).drop("oldest", "newest"))
-
-        touched = accepted.select(F.explode("months")).union(accepted.select("bill_month")).distinct()
-        months = sorted(month for (month,) in touched.collect())
-        kept = lookup(stored.filter(F.col("bill_month").isin(months)), accepted, "bill_id", "left_anti")
-        return Merge(months, kept.unionByName(accepted.drop("months")), changes.filter(is_missing("bill_id")).count())
-
-    def commit(self, merge: Merge) -> None:
-        """Write what ``prepare`` worked out."""
-        if merge.months:
-            self.table.replace_partitions(merge.rows, merge.months)
-        log.info("rewrote %d months; skipped %d changes without a bill_id", len(merge.months), merge.skipped_changes)
+        self.table.replace_all(_with_month(billing))
+        folders.write_text(self.spark, self._folded_note, "0")
+        self.journal.replace_all(small_frame(self.spark, [], JOURNAL_SCHEMA))
+
+    def bills(self, months: Collection[str] | None = None) -> DataFrame:
+        """The current bills, or those of some months without opening the others."""
+        stored = self.table.read(months)
+        if batches := self._pending_batches():
+            stored = _overlaid(stored, self._last_changes(batches), months)
+        return stored.drop("bill_month")
+
+    def news(self, changes: DataFrame) -> DataFrame:
+        """The last change of each bill in a batch, unless the journal already holds that one or a later one."""
+        winners = materialize(winning_changes(changes))
+        known = lookup(self.journal.read().select("bill_id", *CHANGE_ORDER), winners, "bill_id", "left_semi")
+        newest = known.groupBy("bill_id").agg(F.max(F.struct(*CHANGE_ORDER)).alias("newest"))
+        is_news = F.isnull("newest") | (F.struct(*CHANGE_ORDER) > F.col("newest"))
+        news = materialize(winners.join(newest, "bill_id", "left").filter(is_news).drop("newest"))
+        release(winners)
+        return news
+
+    def accept(self, news: DataFrame) -> None:
+        """Add the result of ``news`` to the journal."""
+        if news.isEmpty():
+            return
+        batch = max(self._batches(), default=0) + 1
+        self.journal.replace_partitions(news.withColumn("batch", F.lit(batch)), [batch])
+        if self.journal.read(self._pending_batches()).count() > self.fold_share * self.table.read().count():
+            self.fold()
 
     def merge(self, changes: DataFrame) -> int:
         """Apply a batch of inserts, updates and deletes, and return how many were skipped for naming no bill."""
-        merge = self.prepare(changes)
-        self.commit(merge)
-        return merge.skipped_changes
+        news, skipped = self.news(changes), changes.filter(is_missing("bill_id")).count()
+        self.accept(news)
+        release(news)
+        log.info("skipped %d changes without a bill_id", skipped)
+        return skipped
+
+    def fold(self) -> None:
+        """Rewrite the months that pending changes touch. If this stops halfway, the journal still overrides them."""
+        if batches := self._pending_batches():
+            pending = materialize(self._last_changes(batches))
+            months = touched_months(self.table.read(), pending)
+            self.table.replace_partitions(_overlaid(self.table.read(months), pending, months), months)
+            folders.write_text(self.spark, self._folded_note, str(max(batches)))
+            release(pending)
+            log.info("folded %d batches into %d months", len(batches), len(months))
+
+    def _batches(self) -> list[int]:
+        return list(map(folders.partition_number, folders.matching(self.spark, f"{self.journal.folder}/batch=*")))
+
+    def _pending_batches(self) -> list[int]:
+        # A note that was cut off names too early a batch, which only means that some are laid over the months again.
+        folded = int(folders.read_text(self.spark, self._folded_note) or 0)
+        return [batch for batch in self._batches() if batch > folded]
+
+    def _last_changes(self, batches: list[int]) -> DataFrame:
+        return latest_row(self.journal.read(batches).drop("batch"), ["bill_id"], CHANGE_ORDER)
 
 
 class RevenueMart:
@@ -123,25 +142,29 @@ class RevenueMart:
 
         The ledger is written last: until it is, a repeated call finds the same months to do.
         """
-        merge = self.ledger.prepare(changes)
-        if merge.months:
-            self.table.replace_partitions(_monthly_revenue(live_bills(merge.rows)), merge.months)
-        self.ledger.commit(merge)
-        return merge.months
+        news = self.ledger.news(changes)
+        if months := touched_months(self.ledger.bills(), news):
+            bills = _overlaid(_with_month(self.ledger.bills(months)), news, months)
+            self.table.replace_partitions(_monthly_revenue(bills), months)
+        self.ledger.accept(news)
+        release(news)
+        return months
 
     def read(self) -> DataFrame:
         return self.table.read().drop("bill_month")
 
 
-def live_bills(ledger_rows: DataFrame) -> DataFrame:
-    """Ledger rows as plain bills, without markers and versions."""
-    return ledger_rows.filter(~F.col("is_deleted")).select(*BILLING.schema.names)
+def touched_months(bills: DataFrame, changes: DataFrame) -> list[str]:
+    """The months that changed bills leave or enter. Of the bills, only ids and dates are read."""
+    old = lookup(bills.select("bill_id", "bill_date"), changes, "bill_id", "left_semi")
+    both = old.union(changes.filter(~F.col("is_deleted")).select(*old.columns))
+    return sorted(month for (month,) in both.select(month_name("bill_date")).distinct().collect())
 
 
 def billing_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver billing, merge the change feed into it one month of arrivals at a time, and return the bills."""
     extract = open_extract(spark, data_dir)
-    ledger = BillingLedger(spark, f"{scratch_folder(spark, 'ledger')}/billing")
+    ledger = BillingLedger(spark, product_folder(spark, "billing_ledger"))
     ledger.load(extract.silver.rows("billing"))
     for batch in arrival_batches(extract.raw("billing_changes"), "month"):
         ledger.merge(batch)
@@ -151,10 +174,21 @@ def billing_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the revenue mart, bring only the months that the change feed touches up to date, and return the mart."""
     extract = open_extract(spark, data_dir)
-    mart = RevenueMart.open(scratch_folder(spark, "revenue"), extract.silver.rows("billing"))
+    mart = RevenueMart.open(product_folder(spark, "revenue"), extract.silver.rows("billing"))
     mart.refresh(extract.raw("billing_changes"))
     return mart.read()
 
 
+def _overlaid(stored: DataFrame, changes: DataFrame, months: Collection[str] | None) -> DataFrame:
+    """The rows of some months, or of all, after one change for each of some bills."""
+    changed = _with_month(changes.filter(~F.col("is_deleted"))).select(*stored.columns)
+    arriving = changed if months is None else changed.filter(F.col("bill_month").isin(list(months)))
+    return lookup(stored, changes.select("bill_id"), "bill_id", "left_anti").unionByName(arriving)
+
+
+def _with_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("bill_month", month_name("bill_date"))
+
+
 def _monthly_revenue(bills: DataFrame) -> DataFrame:
-    return hospital_revenue(bills).withColumn("bill_month", month_name("bill_date"))
+    return _with_month(hospital_revenue(bills))

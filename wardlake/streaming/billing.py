@@ -9,7 +9,7 @@ from wardlake.finance.changes import CHANGE_ORDER, cleanse_changes
 from wardlake.functions.measures import is_paid, money_total
 from wardlake.functions.text import has_label, is_missing
 from wardlake.sources.extract import open_extract
-from wardlake.streaming.job import StreamJob, backfill
+from wardlake.streaming.job import StreamJob, backfill, thin_copies
 
 BILL_STATE = "bill_state"
 PAYMENT_WINDOWS = "payment_windows"
@@ -21,6 +21,7 @@ def track_bills(job: StreamJob, changes: DataFrame) -> None:
     state = F.struct(*CHANGE_ORDER, "is_deleted", "amount", "payment_status")
     bills = (
         cleanse_changes(changes)
+        .transform(thin_copies)
         .dropDuplicates(["change_id"])
         .groupBy("bill_id")
         .agg(
@@ -49,6 +50,7 @@ def total_payments(
     is_late = F.col("arrived_at") > F.col("changed_at") + F.make_dt_interval(F.lit(0), F.lit(late_after_hours))
     totals = (
         changes.filter((F.col("change_type") != "delete") & is_paid())
+        .transform(thin_copies)
         .dropDuplicates(["change_id"])
         .groupBy(F.window("changed_at", window, slide)["start"].alias("window_start"))
         .agg(
@@ -108,4 +110,4 @@ def stream_payment_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_billing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match streams of visits and bills, and return the visits that were not billed within two weeks."""
     extract = open_extract(spark, data_dir)
-    return overdue_visits(backfill(extract, watch_billing_delays, "appointments", "billing", deduplicates=False))
+    return overdue_visits(backfill(extract, watch_billing_delays, "appointments", "billing"))

@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardlake.operators.sizing import fitting_tasks
-from wardlake.operators.skew import hot_keys
 from wardlake.schemas import SCHEMAS
 from wardlake.scratch import scratch_folder
 from wardlake.session import temporary_settings
 from wardlake.sources.extract import Extract
-from wardlake.streaming.tables import UpsertTable
+from wardlake.sources.upserts import UpsertTable
 
 # Copies can arrive any time apart, so state never expires. RocksDB keeps it on disk rather than on the heap.
 STATE_SETTINGS = {
@@ -38,8 +37,8 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_in_batch: in
 def thin_copies(stream: DataFrame) -> DataFrame:
     """Drop the exact copies that lie close together, for a job that counts copies once anyway.
 
-    A stream's deduplication has no step before its shuffle, so a flood of one row would all go to one task. This
-    passes every row through Arrow, which pays only if there is such a flood.
+    A stream's deduplication has no step before its shuffle, so a flood of one row would all go to one task. Nobody
+    can tell beforehand whether one will come, so every job that deduplicates does this first.
     """
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,18 +115,10 @@ class StreamJob:
             self._queries.append(writer.trigger(**self._trigger).start())
 
 
-def backfill(extract: Extract, start: Callable[..., None], *tables: str, deduplicates: bool = True) -> StreamJob:
-    """Run ``start(job, *streams)`` over an extract's tables in scratch space, and return the job once it is done.
-
-    For a job that ``deduplicates``, a table that is found to hold a flood of one row is thinned first.
-    """
-
-    def stream_of(table: str) -> DataFrame:
-        stream = replay(extract, table)
-        return thin_copies(stream) if deduplicates and hot_keys(extract.raw(table), stream.columns) else stream
-
+def backfill(extract: Extract, start: Callable[..., None], *tables: str) -> StreamJob:
+    """Run ``start(job, *streams)`` over an extract's tables in scratch space, and return the job once it is done."""
     state_partitions = max(fitting_tasks(extract.raw(table)) for table in tables)
     job = StreamJob(extract.spark, scratch_folder(extract.spark, "stream"), state_partitions=state_partitions)
-    start(job, *map(stream_of, tables))
+    start(job, *(replay(extract, table) for table in tables))
     job.wait()
     return job

@@ -24,7 +24,7 @@ from wardlake.plans.marts import (
 from wardlake.schemas import APPOINTMENTS, BILLING, SOURCES, Source
 from wardlake.sources.extract import open_extract
 from wardlake.sources.landing import is_from, is_record, typed_columns
-from wardlake.streaming.job import StreamJob, backfill
+from wardlake.streaming.job import StreamJob, backfill, thin_copies
 
 SILVER_APPOINTMENTS = "silver_appointments"
 REJECTED_APPOINTMENTS = "rejected_appointments"
@@ -45,8 +45,8 @@ def ingest_lines(job: StreamJob, lines: DataFrame) -> None:
 def cleanse_appointments(job: StreamJob, appointments: DataFrame) -> None:
     """Append each distinct raw appointment once: cleansed to silver, or unchanged to quarantine without a patient."""
     keys = APPOINTMENTS.required_keys
-    job.append(cleanse(drop_keyless(appointments, keys)), SILVER_APPOINTMENTS)
-    job.append(drop_copies(appointments.filter(lacks_key(keys))), REJECTED_APPOINTMENTS)
+    job.append(cleanse(thin_copies(drop_keyless(appointments, keys))), SILVER_APPOINTMENTS)
+    job.append(drop_copies(thin_copies(appointments.filter(lacks_key(keys)))), REJECTED_APPOINTMENTS)
 
 
 def maintain_revenue(job: StreamJob, billing: DataFrame) -> None:
@@ -55,8 +55,8 @@ def maintain_revenue(job: StreamJob, billing: DataFrame) -> None:
     A stream cannot count distinct values, so two streams feed one aggregate: each distinct row adds its amount, and
     each bill id adds 1 the first time that it appears in a group.
     """
-    amounts = cleanse(billing).select(*REVENUE_GRAIN, "amount")
-    new_ids = standardize(billing).select(*REVENUE_GRAIN, "bill_id").dropDuplicates()
+    amounts = cleanse(thin_copies(billing)).select(*REVENUE_GRAIN, "amount")
+    new_ids = thin_copies(standardize(billing).select(*REVENUE_GRAIN, "bill_id")).dropDuplicates()
     groups = amounts.unionByName(new_ids, allowMissingColumns=True).groupBy(*REVENUE_GRAIN)
     totals = groups.agg(F.count("bill_id").alias("total_bills"), money_total("amount").alias("total_billed_amount"))
     job.upsert(with_settlement(totals), BILLING.mart, REVENUE_GRAIN)
@@ -65,7 +65,7 @@ def maintain_revenue(job: StreamJob, billing: DataFrame) -> None:
 def maintain_dashboard(job: StreamJob, appointments: DataFrame, silver_doctors: DataFrame) -> None:
     """Keep the appointment dashboard current from raw appointments. Only ids are counted, so copies need no step."""
     visits = standardize(appointments, APPOINTMENTS.required_keys)
-    visits = visits.select("appointment_id", "doctor_id", "appointment_date", "status")
+    visits = thin_copies(visits.select("appointment_id", "doctor_id", "appointment_date", "status"))
     new_ids = lookup(visits, doctor_departments(silver_doctors), "doctor_id").drop("doctor_id").dropDuplicates()
     counts = new_ids.groupBy(*DASHBOARD_GRAIN).agg(F.count("*").alias("total_appointments"))
     job.upsert(with_outcome_counts(counts), APPOINTMENTS.mart, DASHBOARD_GRAIN)
@@ -73,7 +73,7 @@ def maintain_dashboard(job: StreamJob, appointments: DataFrame, silver_doctors:
 
 def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the delivered lines into bronze, and return the stored records and null cells of each file."""
-    job = backfill(open_extract(spark, data_dir), ingest_lines, "landing_lines", deduplicates=False)
+    job = backfill(open_extract(spark, data_dir), ingest_lines, "landing_lines")
     records = {
         source.name: job.read(bronze_table(source)).select("file_id", nulls_in_row(source.schema.names).alias("nulls"))
         for source in SOURCES

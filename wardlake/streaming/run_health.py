@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.measures import has_failed, health, quality_percentage
 from wardlake.sources.extract import open_extract
-from wardlake.streaming.job import StreamJob, backfill
+from wardlake.streaming.job import StreamJob, backfill, thin_copies
 
 RUN_HEALTH = "run_health"
 ALERTS = "alerts"
@@ -20,7 +20,8 @@ def follow_audit(job: StreamJob, audit: DataFrame) -> None:
     """
     is_stale = (F.col("landing_record_count") != F.col("bronze_record_count")) | (F.col("rejected_record_count") < 0)
     runs = (
-        audit.dropDuplicates(["run_id", "table_name"])
+        thin_copies(audit)
+        .dropDuplicates(["run_id", "table_name"])
         .groupBy("run_id")
         .agg(
             F.max("run_timestamp").alias("run_timestamp"),
@@ -33,7 +34,7 @@ def follow_audit(job: StreamJob, audit: DataFrame) -> None:
     )
     job.upsert(runs, RUN_HEALTH, ["run_id"])
     failures = audit.filter(has_failed()).select("run_id", "run_timestamp", "table_name", "error_message")
-    job.append(failures.dropDuplicates(["run_id"]), ALERTS)
+    job.append(thin_copies(failures).dropDuplicates(["run_id"]), ALERTS)
 
 
 def stream_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
