@@ -40,15 +40,6 @@ PREDICTIONS = {
             AND appointment_date >= '2024-07-01' AND lower(status) IN ('no-show', 'completed')
         """,
     ),
-    scheduled_no_show_risk: (
-        "risk",
-        lambda risk: 0 <= risk <= 1,
-        """
-        SELECT appointment_id, patient_id, appointment_date FROM silver_appointments
-        QUALIFY count(*) OVER (PARTITION BY appointment_id) = 1
-            AND appointment_date IS NOT NULL AND lower(status) = 'scheduled'
-        """,
-    ),
     bill_nonpayment_model: (
         "risk",
         lambda risk: 0 <= risk <= 1,
@@ -140,6 +131,19 @@ def test_a_scheduled_appointment_gets_the_risk_that_it_would_get_when_held_out(s
     assert held_out and held_out.items() <= dict(rows_of(scored, "appointment_id", "risk")).items()
 
 
+@pytest.mark.parametrize("extract", ["odd_dir", "empty_dir"])
+def test_every_upcoming_id_is_scored_once_and_no_past_one(request, spark, extract):
+    upcoming = """
+        SELECT appointment_id, patient_id, appointment_date FROM silver_appointments
+        WHERE appointment_date >= '2024-07-01' AND lower(status) = 'scheduled'
+    """
+    data_dir = request.getfixturevalue(extract)
+    due = set(rows_of(run_sql(self_contained(upcoming), data_dir)))
+    scored = rows_of(scheduled_no_show_risk(spark, data_dir))
+    assert [row[0] for row in scored] == sorted({row[0] for row in due})
+    assert all(row[:3] in due and 0 <= row[3] <= 1 for row in scored)
+
+
 def test_held_out_costs_are_predicted_closely(spark, medium_dir):
     held_out = treatment_cost_imputation(spark, medium_dir).filter("role = 'holdout'")
     costs, predicted = np.array(rows_of(held_out, "cost", "predicted_cost"), dtype=float).T
@@ -224,6 +228,28 @@ def test_linkage_finds_planted_doubles_but_not_households(spark):
     assert merged <= doubles and len(merged) >= 0.95 * len(doubles)
 
 
+def test_linkage_sees_through_a_crowded_address_and_compares_every_value(spark):
+    random = Random(3)
+
+    def word():
+        return "".join(random.choices("bcdefghijklmnop", k=8))
+
+    # Made-up people, of whom 60 live in one care home. Each tenth registers twice, with a misspelt last name.
+    people = [
+        (f"P{n}", word(), word(), str(date(1930, 1, 1) + timedelta(n)), word(), "Care Home" if n < 60 else word())
+        for n in range(300)
+    ]
+    doubles = [(f"Q{row[0]}", row[1], row[2][:-1], *row[3:]) for row in people[::10]]
+    only_by_address = ("R1", *people[1][1:3], None, None, "Care Home")
+    by_second_email = [("R99", *people[99][1:3], None, email, None) for email in ("a", people[99][4])]
+    columns = "patient_id first_name last_name date_of_birth email address"
+    raw = frame(spark, "patients", columns, *people, *doubles, only_by_address, *by_second_email)
+    found = {row[:2]: row[2:] for row in rows_of(link_registrations(standardize(raw)))}
+    assert found["P1", "R1"][0] > 0.5 and found["P1", "R1"][1] == "first_name,last_name,address"
+    assert found["P99", "R99"][1:] == ("first_name,last_name,email", "P99")
+    assert all(master is None for (_, other), (*_, master) in found.items() if other.startswith("P"))
+
+
 def test_anomaly_scores_point_to_the_planted_doctor_and_bill(spark, tmp_path):
     numbers = range(600)
 

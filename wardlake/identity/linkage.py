@@ -2,7 +2,8 @@
 
 Two registrations are compared field by field. How often strangers agree on a field is measured on random pairs; how
 often two registrations of one person agree, and how common such pairs are, is learned by expectation maximisation.
-Spark counts how often each pattern of agreement occurs, and only those few thousand counts at most are fitted.
+An equal value weighs by how few ids hold it, so a placeholder says next to nothing without being told apart. Spark
+counts how often each pattern of agreement occurs, and only those counts, whose number is bounded, are fitted.
 """
 
 from __future__ import annotations
@@ -12,22 +13,24 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from wardlake.functions.dates import PLACEHOLDER_BIRTH_DATE
 from wardlake.functions.measures import added
 from wardlake.functions.text import is_known
-from wardlake.identity.master_index import CONTACT_COLUMNS, shared_values
+from wardlake.identity.master_index import CONTACT_COLUMNS
 from wardlake.identity.name_matches import similar_registrations
 from wardlake.operators.graph import connected_components
+from wardlake.operators.ordering import OrderedGroups
 from wardlake.operators.similarity import MAX_EDITS
-from wardlake.operators.skew import lookup
+from wardlake.operators.skew import fan_out, lookup
 from wardlake.scratch import materialize
 from wardlake.sources.extract import open_extract
 
 log = logging.getLogger(__name__)
 
+PAIR = ["patient_id_a", "patient_id_b"]
 NAME_FIELDS = ("first_name", "last_name")
 SHARED_FIELDS = (*CONTACT_COLUMNS, "address")
 FIELDS = (*NAME_FIELDS, "date_of_birth", *SHARED_FIELDS)
@@ -46,14 +49,16 @@ class LinkageModel:
     @classmethod
     def fit(cls, candidates: DataFrame, strangers: DataFrame, registrations: int, iterations: int = 50) -> LinkageModel:
         """Learn from compared candidate pairs, given compared random pairs and the number of registrations."""
-        patterns, counts = _pattern_counts(candidates)
-        among_strangers = _outcome_shares(*_pattern_counts(strangers))
+        patterns, counts, rarities = _pattern_counts(candidates)
+        among_strangers = _outcome_shares(*_pattern_counts(strangers)[:2])
+        # How often strangers hold an equal value depends on the value, and comes in through its rarity.
+        among_strangers[:, EQUAL] = 1
         among_matches = np.tile([0.1, 0.1, 0.8], (len(FIELDS), 1))
         all_pairs, matches = registrations * (registrations - 1) / 2, counts / 2
         for _ in range(iterations):
             prior = math.log((matches.sum() + 0.5) / (all_pairs - matches.sum() + 0.5))
             weights = np.log(among_matches / among_strangers)
-            log_odds = prior + np.einsum("pfo,fo->p", patterns, weights)
+            log_odds = prior + rarities + np.einsum("pfo,fo->p", patterns, weights)
             matches = counts * np.exp(-np.logaddexp(0, -log_odds))
             among_matches = _outcome_shares(patterns, matches)
         log.info("expecting %.0f true matches among %d candidate pairs", matches.sum(), counts.sum())
@@ -62,60 +67,86 @@ class LinkageModel:
     def probability(self) -> Column:
         """The probability that a compared pair is one person."""
         log_odds = self.prior + added(F.get(F.lit(weights), F.col(name)) for name, weights in self.weights.items())
-        return 1 / (1 + F.exp(-log_odds))
+        return 1 / (1 + F.exp(-log_odds - F.col("rarity")))
 
 
-def registrations_of(patients: DataFrame) -> DataFrame:
-    """One row for each id, with its ``details``: the least usable value of each field in lower case, or null."""
+def usable_details(patients: DataFrame) -> DataFrame:
+    """The rows that have an id, with each field in lower case, or null if it says nothing."""
 
     def usable(name: str) -> Column:
         if name == "date_of_birth":
             return F.when(F.col(name) > PLACEHOLDER_BIRTH_DATE, F.col(name).cast("string"))
         return F.when(is_known(name), F.lower(name))
 
-    details = F.struct(*(F.min(usable(name)).alias(name) for name in FIELDS))
-    return patients.filter(is_known("patient_id")).groupBy("patient_id").agg(details.alias("details"))
+    return patients.filter(is_known("patient_id")).select("patient_id", *(usable(name).alias(name) for name in FIELDS))
 
 
-def candidate_pairs(patients: DataFrame, registrations: DataFrame) -> DataFrame:
-    """The pairs worth comparing, each with the fields in which it ``shares`` a value that is not a placeholder.
+def entered_values(registrations: DataFrame, count: int) -> DataFrame:
+    """Every distinct ``field`` and ``value`` of every id, with its ``rarity``: the log of all ids over its holders."""
+    held = materialize(registrations.unpivot("patient_id", list(FIELDS), "field", "value").dropna().distinct())
+    rarities = held.groupBy("field", "value").agg(F.log(count / F.count("*")).alias("rarity"))
+    return lookup(held, rarities, ["field", "value"]).select("patient_id", "field", "value", "rarity")
 
-    A pair qualifies by sharing such a value, or by having one birth date and nearly one name.
+
+def candidate_pairs(patients: DataFrame, registrations: DataFrame, neighbours: int = 20) -> DataFrame:
+    """The pairs worth comparing: those with one birth date and nearly one name, and those that share a value.
+
+    The holders of a value are ordered by a second key, once by name and once by birth date, and each is paired with
+    its next ``neighbours``. A household is thus compared in full, and in a care home or under a placeholder the
+    registrations that resemble each other still meet, at a cost that is linear in the holders.
     """
-    holders = materialize(shared_values(registrations.select("patient_id", "details.*"), SHARED_FIELDS))
-    one, other = (holders.select("field", "value", F.col("patient_id").alias(f"patient_id_{side}")) for side in "ab")
-    by_value = one.join(other, ["field", "value"]).filter(F.col("patient_id_a") < F.col("patient_id_b"))
+    orders = [("first_name", "last_name", "date_of_birth"), ("date_of_birth", "last_name", "first_name")]
+    second_keys = F.posexplode(F.array(*(F.concat_ws("|", *order) for order in orders))).alias("order", "second_key")
+    holders = materialize(
+        registrations.select("patient_id", *SHARED_FIELDS, second_keys)
+        .unpivot(["patient_id", "order", "second_key"], list(SHARED_FIELDS), "field", "value")
+        .dropna()
+        .distinct()
+    )
+
+    def following(window: WindowSpec) -> dict[str, Column]:
+        return {"others": F.collect_list("patient_id").over(window.rowsBetween(1, neighbours))}
+
+    in_order = OrderedGroups.of(holders, ["field", "value", "order"], ["second_key", "patient_id"])
     return (
-        by_value.unionByName(similar_registrations(patients), allowMissingColumns=True)
-        .groupBy("patient_id_a", "patient_id_b")
-        .agg(F.collect_set("field").alias("shares"))
+        in_order.sliding(neighbours, following)
+        .rows()
+        .select("patient_id", F.explode("others").alias("other"))
+        .filter(F.col("patient_id") != F.col("other"))
+        .select(F.least("patient_id", "other"), F.greatest("patient_id", "other"))
+        .toDF(*PAIR)
+        .union(similar_registrations(patients).select(*PAIR))
+        .distinct()
     )
 
 
 def random_pairs(registrations: DataFrame, count: int) -> DataFrame:
-    """Pairs of unrelated registrations: they are hashed into small groups, whose first and last are paired."""
-    drawn = F.struct(F.xxhash64("patient_id").alias("draw"), "details")
+    """Pairs of unrelated ids: they are hashed into small groups, whose first and last are paired."""
+    drawn = F.struct(F.xxhash64("patient_id").alias("draw"), "patient_id")
     return (
         registrations.groupBy(F.pmod(F.hash("patient_id"), F.lit(count // 3 + 1)))
         .agg(F.min(drawn).alias("a"), F.max(drawn).alias("b"))
-        .filter(F.col("a.draw") != F.col("b.draw"))
-        .select("a.details", "b.details", F.lit([]).cast("array<string>"))
-        .toDF("a", "b", "shares")
+        .filter(F.col("a") != F.col("b"))
+        .select("a.patient_id", "b.patient_id")
+        .toDF(*PAIR)
     )
 
 
-def compare(pairs: DataFrame) -> DataFrame:
-    """Replace the details ``a`` and ``b`` of each pair with the outcome of comparing each field."""
+def compare(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """Each pair's best outcome for each field over all values of both ids, and the ``rarity`` of what is equal."""
+    pairs = materialize(pairs)
+    ones = fan_out(pairs, values.toDF(PAIR[0], "field", "a", "rarity"), PAIR[0])
+    both = fan_out(materialize(ones), values.drop("rarity").toDF(PAIR[1], "field", "b"), [PAIR[1], "field"])
+    a, b = F.col("a"), F.col("b")
+    is_similar = F.col("field").isin(*NAME_FIELDS) & (F.levenshtein(a, b, MAX_EDITS) > 0)
+    outcome = F.when(a == b, EQUAL).when(is_similar, SIMILAR).when(a != b, DIFFERENT)
 
-    def outcome(name: str) -> Column:
-        a, b = F.col("a")[name], F.col("b")[name]
-        # Equal values that the pair does not share as an identifier are placeholders.
-        is_placeholder = (a == b) & ~F.array_contains("shares", name) if name in SHARED_FIELDS else F.lit(False)
-        is_similar = F.levenshtein(a, b, MAX_EDITS) > 0 if name in NAME_FIELDS else F.lit(False)
-        comparable = F.when(a == b, EQUAL).when(is_similar, SIMILAR).otherwise(DIFFERENT)
-        return F.when(a.isNull() | b.isNull() | is_placeholder, NOT_COMPARABLE).otherwise(comparable)
+    def best(name: str, value: Column, otherwise: float) -> Column:
+        return F.coalesce(F.max(F.when(F.col("field") == name, value)), F.lit(otherwise))
 
-    return pairs.withColumns({name: outcome(name) for name in FIELDS}).drop("a", "b", "shares")
+    rarity = added(best(name, F.when(a == b, F.col("rarity")), 0.0) for name in FIELDS)
+    outcomes = (best(name, outcome, NOT_COMPARABLE).alias(name) for name in FIELDS)
+    return both.groupBy(*PAIR).agg(*outcomes, rarity.alias("rarity"))
 
 
 def link_registrations(patients: DataFrame, merge_from: float = 0.95) -> DataFrame:
@@ -124,16 +155,14 @@ def link_registrations(patients: DataFrame, merge_from: float = 0.95) -> DataFra
     Pairs of at least ``merge_from`` carry the ``master_id`` under which they, and all that they are chained to in the
     same way, should be merged. The others are left for a person to judge.
     """
-    registrations = materialize(registrations_of(patients))
-    count = registrations.count()
-    pairs = materialize(candidate_pairs(patients, registrations))
-    for side in "ab":
-        pairs = lookup(pairs, registrations.toDF(f"patient_id_{side}", side), f"patient_id_{side}", "inner")
-    compared = materialize(compare(pairs))
-    model = LinkageModel.fit(compared, compare(random_pairs(registrations, count)), count)
+    registrations = materialize(usable_details(patients).distinct())
+    count = registrations.select("patient_id").distinct().count()
+    values = materialize(entered_values(registrations, count))
+    compared = materialize(compare(candidate_pairs(patients, registrations), values))
+    model = LinkageModel.fit(compared, compare(random_pairs(registrations, count), values), count)
 
     agreeing = F.concat_ws(",", *(F.when(F.col(name).isin(SIMILAR, EQUAL), name) for name in FIELDS))
-    scored = compared.withColumns({"match_probability": model.probability(), "agreeing_fields": agreeing}).drop(*FIELDS)
+    scored = compared.select(*PAIR, model.probability().alias("match_probability"), agreeing.alias("agreeing_fields"))
     is_match = F.col("match_probability") >= merge_from
     masters = connected_components(scored.filter(is_match).select("patient_id_a", "patient_id_b"))
     with_master = lookup(scored, masters.toDF("patient_id_b", "master_id"), "patient_id_b")
@@ -145,10 +174,11 @@ def patient_linkage_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_registrations(open_extract(spark, data_dir).silver.values("patients"))
 
 
-def _pattern_counts(compared: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The patterns that occur, as indicators by pattern, field and informative outcome, and how often each does."""
-    table = np.array(sorted(compared.groupBy(*FIELDS).count().collect()), dtype=np.int64).reshape(-1, len(FIELDS) + 1)
-    return (table[:, :-1, None] == np.arange(NOT_COMPARABLE)).astype(float), table[:, -1].astype(float)
+def _pattern_counts(compared: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The patterns that occur, as indicators by field and informative outcome, with their counts and rounded rarity."""
+    counted = compared.groupBy(*FIELDS, F.rint("rarity")).count().collect()
+    table = np.array(sorted(counted), dtype=float).reshape(-1, len(FIELDS) + 2)
+    return (table[:, :-2, None] == np.arange(NOT_COMPARABLE)).astype(float), table[:, -1], table[:, -2]
 
 
 def _outcome_shares(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:

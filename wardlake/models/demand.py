@@ -62,10 +62,11 @@ def forecast_demand(demand: DataFrame, start: date) -> DataFrame:
     departments = demand.filter(days_ago > 0).groupBy("department").agg(*(c.alias(n) for n, c in counts.items()))
     hospital = departments.agg(*(count_total(name).alias(name) for name in counts)).first()
 
-    # A history that began only a year ago would make its own start look like a season.
-    has_season = 2 * hospital.before_that > hospital.recent_a_year_ago
+    # A history that began only a year ago would make its own start look like a season, so last year's change counts
+    # as far as the weeks before it were already as busy.
+    established = min(hospital.before_that / (hospital.recent_a_year_ago + 1), 1)
     horizon_rate = hospital.horizon_a_year_ago * RECENT_DAYS / HORIZON_DAYS
-    season = (horizon_rate + HALF_TRUST) / (hospital.recent_a_year_ago + HALF_TRUST) if has_season else 1.0
+    season = ((horizon_rate + HALF_TRUST) / (hospital.recent_a_year_ago + HALF_TRUST)) ** established
 
     expected = F.col("year") * (hospital.recent / max(hospital.year, 1))
     level = expected * (F.col("recent") + HALF_TRUST) / (expected + HALF_TRUST) / RECENT_DAYS

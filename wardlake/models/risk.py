@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, timezone
 from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -20,16 +20,20 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake import folders
 from wardlake.functions.measures import is_paid, or_zero
 from wardlake.functions.text import has_label, is_known
 from wardlake.operators.aggregates import unambiguous_rows
-from wardlake.operators.frames import literal_rows
+from wardlake.operators.frames import latest_row, literal_rows
 from wardlake.operators.skew import lookup
-from wardlake.scratch import materialize, scratch_folder
+from wardlake.scratch import materialize, product_folder
 from wardlake.sources.extract import open_extract
 
 log = logging.getLogger(__name__)
 
+AS_OF_SETTING = "spark.wardlake.asOf"
+NO_SHOW_MODELS, NONPAYMENT_MODELS = "models/no_show", "models/nonpayment"
+
 TRAINING_ENDS = date(2024, 7, 1)
 HASHED_FEATURES = 4096
 
@@ -78,7 +82,7 @@ class RiskModel:
     def save(self, folder: str) -> None:
         """Store the model in a folder that does not hold one yet."""
         self.classifier.save(f"{folder}/classifier")
-        self.histories.write.parquet(f"{folder}/histories")
+        self.histories.write.options(**folders.MARK_COMPLETE).parquet(f"{folder}/histories")
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``risk``, the probability of outcome 1. The rows need no label."""
@@ -115,11 +119,29 @@ def no_show_risk(appointments: DataFrame, patients: DataFrame, folder: str, cuto
     return train_and_score(_with_patient(examples, patients), _booking_features(), ["appointment_id"], folder, cutoff)
 
 
-def score_scheduled(appointments: DataFrame, patients: DataFrame, model: RiskModel) -> DataFrame:
-    """The risk of each appointment that has yet to take place, by a model that ``no_show_risk`` has saved."""
-    scheduled = _with_patient(_bookings(appointments).filter(has_label("status", "scheduled")), patients)
+def score_scheduled(
+    appointments: DataFrame, patients: DataFrame, model: RiskModel, as_of: date = TRAINING_ENDS
+) -> DataFrame:
+    """The risk of each appointment id that is scheduled for ``as_of`` or later, by a model saved earlier.
+
+    Every scheduled row is scored, and an id with several is listed with its riskiest one.
+    """
+    upcoming = appointments.withColumn("day", F.col("appointment_date")).filter(F.col("day") >= as_of)
+    scheduled = _with_patient(upcoming.filter(has_label("status", "scheduled")), patients)
     scored = model.score(scheduled.withColumns(_booking_features()))
-    return scored.select("appointment_id", "patient_id", "appointment_date", "risk")
+    risks = scored.select("appointment_id", "patient_id", "appointment_date", "risk")
+    return latest_row(risks, ["appointment_id"], ["risk"])
+
+
+def new_version(models: str) -> str:
+    """A folder under ``models`` for a model that is trained now."""
+    return f"{models}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"
+
+
+def newest_version(spark: SparkSession, models: str) -> str | None:
+    """The folder under ``models`` of the last model that was saved completely."""
+    marker = max(folders.matching(spark, f"{models}/*/histories/_SUCCESS"), default=None)
+    return marker and marker.removesuffix("/histories/_SUCCESS")
 
 
 def nonpayment_risk(billing: DataFrame, patients: DataFrame, folder: str, cutoff: date = TRAINING_ENDS) -> DataFrame:
@@ -139,22 +161,29 @@ def no_show_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn which appointments are missed, and score those from July 2024 on."""
     silver = open_extract(spark, data_dir).silver
     appointments = silver.rows("appointments", cluster_by="appointment_id")
-    return no_show_risk(appointments, silver.values("patients"), scratch_folder(spark, "model"))
+    return no_show_risk(appointments, silver.values("patients"), new_version(product_folder(spark, NO_SHOW_MODELS)))
 
 
 def scheduled_no_show_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The risk that each still scheduled appointment is missed, to choose whom to remind."""
-    silver, folder = open_extract(spark, data_dir).silver, scratch_folder(spark, "model")
-    appointments, patients = silver.rows("appointments", cluster_by="appointment_id"), silver.values("patients")
-    no_show_risk(appointments, patients, folder)
-    return score_scheduled(appointments, patients, RiskModel.load(spark, folder))
+    """The risk that each upcoming appointment is missed, to choose whom to remind.
+
+    The newest model that ``no_show_model`` has kept is used; one is trained only if there is none. Appointments are
+    upcoming from the date in ``spark.wardlake.asOf``, by default the first day after the training period.
+    """
+    silver, models = open_extract(spark, data_dir).silver, product_folder(spark, NO_SHOW_MODELS)
+    patients, folder = silver.values("patients"), newest_version(spark, models)
+    if folder is None:
+        folder = new_version(models)
+        no_show_risk(silver.rows("appointments", cluster_by="appointment_id"), patients, folder)
+    as_of = date.fromisoformat(spark.conf.get(AS_OF_SETTING, str(TRAINING_ENDS)))
+    return score_scheduled(silver.values("appointments"), patients, RiskModel.load(spark, folder), as_of)
 
 
 def bill_nonpayment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn which bills stay unpaid, and score those from July 2024 on for collection."""
     silver = open_extract(spark, data_dir).silver
     billing = silver.rows("billing", cluster_by="bill_id")
-    return nonpayment_risk(billing, silver.values("patients"), scratch_folder(spark, "model"))
+    return nonpayment_risk(billing, silver.values("patients"), new_version(product_folder(spark, NONPAYMENT_MODELS)))
 
 
 def _history(excess: Column, outcomes: Column) -> Column:
@@ -169,7 +198,7 @@ def _bookings(appointments: DataFrame) -> DataFrame:
 def _booking_features() -> dict[str, Column]:
     days_ahead = F.datediff("day", F.col("booked_at").cast("date"))
     return {
-        "weeks_ahead": F.when(days_ahead >= 0, F.least(days_ahead, F.lit(120)) / 7),
+        "log_weeks_ahead": F.when(days_ahead >= 0, F.log1p(days_ahead / 7)),
         "booking": F.when(days_ahead == 0, "same day").when(days_ahead > 0, "ahead").otherwise("unknown"),
         "weekday": F.dayofweek("day").cast("string"),
         "hour": F.floor(F.col("start_minute") / 60).cast("string"),
