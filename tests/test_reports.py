@@ -18,7 +18,7 @@ from wardlake.sources.extract import Extract
 
 def test_split_records_are_rejoined_only_if_that_makes_them_sound(spark):
     start = "B1,P1,A1,T1,2024-01-05,7.50,"
-    repairable = [start + '"by hand, see\nsheet 2",Paid', start + 'Card,"said \\"later\\"\n"']
+    repairable = [start + '"by hand,\n\n\\"see\\",\nsheet 2",Paid', start + 'Card,"said \\"later\\"\n"']
     beyond_repair = [start + '"too\nfew"', start + '"never closed', 'B2,P1,A1,T1,TBD,1,"bad\ndate",Paid', 'x,"last']
     sound = start + '"Card",Paid'
     text = "\n".join([",".join(BILLING.schema.names), repairable[0], sound, repairable[1], *beyond_repair])
@@ -27,7 +27,7 @@ def test_split_records_are_rejoined_only_if_that_makes_them_sound(spark):
     archive = frame(spark, "landing_lines", "file_id line_no source_file line_text", *lines, *headerless)
     assert rows_of(rejoin_records(archive), "file_id", "line_no", "record_text") == [
         (1, 2, repairable[0]),
-        (1, 5, repairable[1]),
+        (1, 7, repairable[1]),
     ]
 
 
@@ -66,7 +66,40 @@ def test_a_double_booked_minute_is_busy_once(spark):
     slots = [("A1", 540, 30, "Completed"), ("A2", 555, 30, None), ("A3", 600, 60, "No-show"), ("A4", 0, 9, "Cancelled")]
     columns = "doctor_id appointment_date appointment_id start_minute duration_minutes status"
     appointments = standardize(frame(spark, "appointments", columns, *(("D1", "2024-03-05", *slot) for slot in slots)))
-    assert rows_of(utilization(appointments)) == [("D1", date(2024, 3, 1), 1, 120, 105, 120, 0.875)]
+    shifts = [("D1", "2024-03-05", 480, 600), ("D1 ", "2024-03-05", 540, 630), ("D1", "2024-03-06", None, 600)]
+    roster = frame(spark, "doctor_shifts", "doctor_id shift_date start_minute end_minute", *shifts)
+    assert rows_of(utilization(appointments, roster)) == [("D1", date(2024, 3, 1), 150, 120, 75, 30, 0.5)]
+
+
+def test_one_short_visit_does_not_fill_a_night_shift(spark):
+    slots = [("D1", "2024-03-06", 60, 30), ("D1", "2099-12-31", 60, 30), ("D2", "2024-03-06", 60, 30)]
+    appointments = frame(spark, "appointments", "doctor_id appointment_date start_minute duration_minutes", *slots)
+    shift = ("D1", "2024-03-05", 1320, 1620)
+    roster = frame(spark, "doctor_shifts", "doctor_id shift_date start_minute end_minute", shift)
+    assert rows_of(utilization(standardize(appointments), roster), "doctor_id", "utilization") == [
+        ("D1", 0.1),
+        ("D2", None),
+    ]
+
+
+def test_a_revived_bill_counts_as_paid_and_a_deleted_one_ends_at_its_first_standing_delete(spark):
+    kinds = {"B1": ["insert", "delete", "update", "update"], "B2": ["insert", "delete", "delete", "delete"]}
+    feed = [
+        (bill, day, f"2025-01-0{day}", kind, "Paid" if day == 4 else "Pending")
+        for bill, changes in kinds.items()
+        for day, kind in enumerate(changes, start=1)
+    ]
+    changes = frame(spark, "billing_changes", "bill_id change_id changed_at change_type payment_status", *feed)
+    assert rows_of(bill_lifetimes(changes), "days", "paid") == [(1, False), (3, True)]
+
+
+def test_placeholder_contacts_displace_no_real_ones(spark):
+    person = [("P1", "2020-01-01", "N1", "555", "ada@mail.example"), ("P2", "2023-01-01", "N1", "+999-0000", "d@desk")]
+    others = [(f"Q{number}", None, None, None, "D@desk") for number in range(20)]
+    columns = "patient_id registration_date insurance_number contact_number email"
+    raw = frame(spark, "patients", columns, *person, *others)
+    merged = merge_registrations(standardize(raw), master_index(raw))
+    assert set(rows_of(merged, "contact_number", "email")) == {("555", "ada@mail.example"), (None, None)}
 
 
 def test_a_golden_record_takes_the_newest_usable_value_of_each_field(spark):

@@ -10,6 +10,7 @@ from wardlake.functions.dates import month_number, month_start, real_date
 from wardlake.functions.measures import count_total, ratio
 from wardlake.functions.text import has_label, is_known
 from wardlake.operators.aggregates import count_ids
+from wardlake.operators.cleansing import trim_text
 from wardlake.operators.frames import literal_rows
 from wardlake.operators.ordering import holds_quantile, running_counts
 from wardlake.operators.skew import lookup
@@ -17,6 +18,7 @@ from wardlake.scratch import materialize
 from wardlake.sources.extract import open_extract
 
 DOCTOR_DAY = ["doctor_id", "appointment_date"]
+MINUTES_IN_DAY = 1440
 
 
 def busiest_doctors(appointments: DataFrame, doctors: DataFrame, places: int = 3) -> DataFrame:
@@ -83,23 +85,27 @@ def lead_times(appointments: DataFrame, doctors: DataFrame) -> DataFrame:
     )
 
 
+def booked_slots(appointments: DataFrame) -> DataFrame:
+    """The distinct slots that take up a known doctor's time: dated, not cancelled and of some length."""
+    booked = (F.col("duration_minutes") > 0) & ~has_label("status", "cancelled") & is_known("doctor_id")
+    slots = dated(appointments).filter(booked).select("appointment_id", *DOCTOR_DAY, "start_minute", "duration_minutes")
+    return slots.distinct()
+
+
 def slot_timeline(appointments: DataFrame) -> DataFrame:
-    """Each ``minute`` of a doctor's day at which slots start or end, with those ``running`` and for how many minutes.
+    """Each ``minute`` of a doctor's day at which slots start or end, with those ``running`` from then on.
 
     Slots are first reduced to ``starts`` and ``ends`` by minute, so even the duty account's day is a short window.
     """
-    booked = (F.col("duration_minutes") > 0) & ~has_label("status", "cancelled") & is_known("doctor_id")
-    slots = dated(appointments).filter(booked).select("appointment_id", *DOCTOR_DAY, "start_minute", "duration_minutes")
     start = F.col("start_minute").cast("long")
     end = start + F.col("duration_minutes")
     day = Window.partitionBy(*DOCTOR_DAY).orderBy("minute")
     return (
-        slots.distinct()
+        booked_slots(appointments)
         .select(*DOCTOR_DAY, literal_rows([{"minute": start, "opens": True}, {"minute": end, "opens": False}]))
         .groupBy(*DOCTOR_DAY, "minute")
         .agg(F.count_if("opens").alias("starts"), F.count_if(~F.col("opens")).alias("ends"))
         .withColumn("running", F.sum(F.col("starts") - F.col("ends")).over(day))
-        .withColumn("lasting", F.lead("minute").over(day) - F.col("minute"))
     )
 
 
@@ -122,21 +128,40 @@ def double_bookings(appointments: DataFrame) -> DataFrame:
     )
 
 
-def utilization(appointments: DataFrame) -> DataFrame:
-    """For each doctor and month, the share of the time from each day's first to its last slot in which any is running.
+def utilization(appointments: DataFrame, raw_shifts: DataFrame) -> DataFrame:
+    """For each doctor and month, the share of the rostered minutes in which a slot is running; null without a roster.
 
-    ``booked_minutes`` adds up the slots, while ``busy_minutes`` counts a double-booked minute once.
+    ``booked_minutes`` adds up all slots. The other figures count a minute once, however many shifts or slots cover it:
+    ``rostered_minutes``, and the minutes with a slot inside (``busy``) and outside (``unrostered``) the shifts. What
+    runs past midnight belongs to the month of its date. Placeholder dates and shifts without a length are left out.
     """
+
+    def edges(rows: DataFrame, day: str, end_minute: Column, kind: str) -> DataFrame:
+        midnight = F.unix_date(day).cast("long") * MINUTES_IN_DAY
+        steps = [{"minute": midnight + F.col("start_minute"), kind: 1}, {"minute": midnight + end_minute, kind: -1}]
+        is_usable = real_date(day).isNotNull() & is_known("doctor_id") & (end_minute > F.col("start_minute"))
+        return rows.filter(is_usable).select("doctor_id", month_start(day).alias("visit_month"), literal_rows(steps))
+
+    slot_end = F.col("start_minute").cast("long") + F.col("duration_minutes")
+    slots = edges(booked_slots(appointments), "appointment_date", slot_end, "slots")
+    shifts = edges(trim_text(raw_shifts), "shift_date", F.col("end_minute"), "shifts")
+    month, kinds = ["doctor_id", "visit_month"], ("slots", "shifts")
+    timeline = Window.partitionBy(*month).orderBy("minute")
+    is_booked, is_rostered = F.col("slots") > 0, F.col("shifts") > 0
     return (
-        slot_timeline(appointments)
-        .groupBy("doctor_id", month_start("appointment_date").alias("visit_month"))
+        slots.unionByName(shifts, allowMissingColumns=True)
+        .groupBy(*month, "minute")
+        .agg(*(count_total(kind).alias(kind) for kind in kinds))
+        .withColumns({kind: F.sum(kind).over(timeline) for kind in kinds})
+        .withColumn("lasting", F.lead("minute").over(timeline) - F.col("minute"))
+        .groupBy(*month)
         .agg(
-            F.count_if(F.isnull("lasting")).alias("working_days"),
-            F.sum(F.col("lasting") * F.col("running")).alias("booked_minutes"),
-            count_total("lasting", F.col("running") > 0).alias("busy_minutes"),
-            F.sum("lasting").alias("present_minutes"),
+            count_total("lasting", is_rostered).alias("rostered_minutes"),
+            count_total(F.col("lasting") * F.col("slots")).alias("booked_minutes"),
+            count_total("lasting", is_booked & is_rostered).alias("busy_minutes"),
+            count_total("lasting", is_booked & ~is_rostered).alias("unrostered_minutes"),
         )
-        .withColumn("utilization", ratio("busy_minutes", "present_minutes"))
+        .withColumn("utilization", ratio("busy_minutes", "rostered_minutes"))
     )
 
 
@@ -158,8 +183,9 @@ def doctor_double_booking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def doctor_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each doctor's working day is filled with appointments, by month."""
-    return utilization(open_extract(spark, data_dir).silver.values("appointments"))
+    """How much of each doctor's rostered time is filled with appointments, by month."""
+    extract = open_extract(spark, data_dir)
+    return utilization(extract.silver.values("appointments"), extract.raw("doctor_shifts"))
 
 
 def booking_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,9 +18,11 @@ from wardlake.sources.extract import open_extract
 def switch_flows(coverage_changes: DataFrame) -> DataFrame:
     """By year, the switches from one insurer to another, and for how many days the patients had been with the first.
 
-    Insurers are compared in lower case, so that a corrected spelling is no switch.
+    Insurers are compared in lower case, so that a corrected spelling is no switch. A change that names no insurer
+    says nothing, and is left out.
     """
-    changes = cleanse_coverage(coverage_changes).withColumn("to_insurer", F.lower("insurance_provider"))
+    named = cleanse_coverage(coverage_changes).filter(is_known("insurance_provider"))
+    changes = named.withColumn("to_insurer", F.lower("insurance_provider"))
     moments = materialize(latest_row(changes.drop("insurance_provider"), ["patient_id", "changed_at"], ["change_id"]))
     day = F.col("changed_at").cast("date")
     return (

@@ -9,26 +9,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlake.finance.changes import cleanse_changes
+from wardlake.finance.changes import CHANGE_ORDER, cleanse_changes
 from wardlake.functions.measures import is_paid, ratio
 from wardlake.operators.ordering import running_counts
+from wardlake.operators.skew import lookup
+from wardlake.scratch import materialize
 from wardlake.sources.extract import open_extract
 
 
 def bill_lifetimes(changes: DataFrame) -> DataFrame:
-    """For each bill that the feed inserts, the ``days`` until it was first ``paid``, deleted, or the feed ended."""
+    """For each bill that the feed inserts, the ``days`` until it was first ``paid``, deleted, or the feed ended.
+
+    A delete counts only if it stands, with no later change reviving the bill.
+    """
     day, is_deleted, is_insert = F.col("changed_at").cast("date"), F.col("is_deleted"), F.col("is_insert")
     last_day = F.lit(changes.agg(F.max(day)).first()[0]).cast("date")
-    bills = (
-        cleanse_changes(changes.withColumn("is_insert", F.col("change_type") == "insert"))
+    cleansed = cleanse_changes(changes.withColumn("is_insert", F.col("change_type") == "insert"))
+    version = F.struct(*CHANGE_ORDER)
+    bills = materialize(
+        cleansed.filter(~is_deleted)
         .groupBy("bill_id")
         .agg(
             F.min(F.when(is_insert, F.lower("payment_method"))).alias("payment_method"),
             F.min(F.when(is_insert, day)).alias("issued_on"),
-            F.min(F.when(is_paid() & ~is_deleted, day)).alias("paid_on"),
-            F.min(F.when(is_deleted, day)).alias("deleted_on"),
+            F.min(F.when(is_paid(), day)).alias("paid_on"),
+            F.max(version).alias("last_alive"),
         )
     )
+    standing = lookup(cleansed.filter(is_deleted), bills, "bill_id", "inner").filter(version > F.col("last_alive"))
+    bills = bills.join(standing.groupBy("bill_id").agg(F.min(day).alias("deleted_on")), "bill_id", "left")
     ended_on = F.least("paid_on", "deleted_on", last_day)
     return bills.filter(ended_on >= F.col("issued_on")).select(
         "payment_method",

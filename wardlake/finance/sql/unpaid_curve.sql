@@ -2,8 +2,13 @@ WITH bills AS (
     SELECT min(lower(coalesce(trim(payment_method, ' '), 'Unknown'))) FILTER (change_type = 'insert') AS method,
         min(changed_at::DATE) FILTER (change_type = 'insert') AS issued_on,
         min(changed_at::DATE) FILTER (change_type <> 'delete' AND lower(trim(payment_status, ' ')) = 'paid') AS paid_on,
-        min(changed_at::DATE) FILTER (change_type = 'delete') AS deleted_on
-    FROM billing_changes
+        min(changed_at::DATE) FILTER (stays_deleted) AS deleted_on
+    FROM (
+        SELECT *, bool_and(change_type = 'delete') OVER (
+            PARTITION BY trim(bill_id, ' ') ORDER BY changed_at DESC, change_id DESC
+        ) AS stays_deleted
+        FROM billing_changes
+    )
     WHERE trim(bill_id, ' ') <> ''
     GROUP BY trim(bill_id, ' ')
 ), lifetimes AS (

@@ -13,7 +13,8 @@ UNDATED = "undated"
 
 # What the source systems enter for a birth date, and for any other date, that they do not know.
 PLACEHOLDER_BIRTH_DATE = date(1900, 1, 1)
-PLACEHOLDER_DATES = (PLACEHOLDER_BIRTH_DATE, date(1970, 1, 1), date(2099, 12, 31))
+PLACEHOLDER_EVENT_DATES = (date(1970, 1, 1), date(2099, 12, 31))
+PLACEHOLDER_DATES = (PLACEHOLDER_BIRTH_DATE, *PLACEHOLDER_EVENT_DATES)
 
 # Spark's cast alone would also take signed, five-digit and zero years, which in these exports are typing errors.
 _TEXT_DATE = r"(?s)^\s*(?!0000)\d{4}(-\d{1,2}(-\d{1,2}([ T].*)?)?)?\s*\z"
@@ -25,6 +26,16 @@ def parse_date(text: str | Column) -> Column:
     return F.when(text.rlike(_TEXT_DATE), text.try_cast("date"))
 
 
+def last_day_meant(text: str | Column) -> Column:
+    """The last day that a text date can stand for: the end of a bare year or month, otherwise the date itself."""
+    text, first_day = column(text), parse_date(text)
+    return (
+        F.when(~text.contains("-"), F.last_day(F.add_months(first_day, 11)))
+        .when(~text.like("%-%-%"), F.last_day(first_day))
+        .otherwise(first_day)
+    )
+
+
 def real_date(moment: str | Column) -> Column:
     """The day of a date or timestamp; null if it is a placeholder."""
     day = column(moment).cast("date")

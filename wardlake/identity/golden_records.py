@@ -6,19 +6,37 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.dates import PLACEHOLDER_BIRTH_DATE, real_date
-from wardlake.functions.text import is_known
-from wardlake.identity.master_index import master_index
+from wardlake.functions.text import is_known, label
+from wardlake.identity.master_index import CONTACT_COLUMNS, MOST_HOLDERS, master_index
 from wardlake.operators.skew import lookup
 from wardlake.schemas import PATIENTS
+from wardlake.scratch import materialize
 from wardlake.sources.extract import open_extract
 
 MERGED_FIELDS = [name for name in PATIENTS.schema.names if name not in ("patient_id", "registration_date")]
 
+# What gets typed when a contact value is required but not known: a number that is all zeros after any country code,
+# or a mailbox whose name says that there is none.
+FILLER_CONTACT = r"(?i)^(\+\d{1,3})?[ ().-]*0[0 ().-]*$|^(none|no-?e?mail|no-?reply|unknown|n/?a)@"
+
+
+def without_placeholders(patients: DataFrame) -> DataFrame:
+    """Blank the contact values that are fillers, or that the master index finds too widely held to be anyone's own."""
+    cleared = patients
+    for name in CONTACT_COLUMNS:
+        held = patients.filter(is_known(name)).select(label(name).alias("value"), "patient_id").distinct()
+        crowded = materialize(held.groupBy("value").count().filter(F.col("count") > MOST_HOLDERS))
+        is_placeholder = F.col("count").isNotNull() | F.col(name).rlike(FILLER_CONTACT)
+        marked = lookup(cleared.withColumn("value", label(name)), crowded, "value")
+        cleared = marked.withColumn(name, F.when(is_placeholder, "").otherwise(F.col(name))).drop("value", "count")
+    return cleared
+
 
 def merge_registrations(patients: DataFrame, index: DataFrame) -> DataFrame:
     """For each ``master_id`` of the index, each field from the newest registration that has a usable value for it.
 
-    An undated registration counts as the oldest, and of two from one day the greater value is taken.
+    Placeholder dates and contacts are not usable. An undated registration counts as the oldest, and of two from one day
+    the greater value is taken.
     """
     registered = real_date("registration_date")
 
@@ -28,7 +46,7 @@ def merge_registrations(patients: DataFrame, index: DataFrame) -> DataFrame:
         return F.max(F.when(is_usable, F.struct(registered, value)))[name].alias(name)
 
     return (
-        lookup(patients, index, "patient_id", "inner")
+        lookup(without_placeholders(patients), index, "patient_id", "inner", sized_by=patients)
         .groupBy("master_id", F.col("cluster_size").alias("registrations"))
         .agg(F.min(registered).alias("first_registered"), *map(newest, MERGED_FIELDS))
     )

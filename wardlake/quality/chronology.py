@@ -7,12 +7,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.functions.dates import real_date
+from wardlake.functions.dates import last_day_meant, parse_date, real_date
 from wardlake.functions.text import is_known
+from wardlake.operators.cleansing import standardize
 from wardlake.operators.frames import stack
 from wardlake.operators.skew import lookup
 from wardlake.schemas import APPOINTMENTS, BILLING, PATIENTS, TREATMENTS, Source
-from wardlake.sources.extract import open_extract
+from wardlake.sources.extract import Extract, open_extract
 from wardlake.sources.silver_tables import SilverTables
 
 
@@ -30,12 +31,15 @@ BIRTH, REGISTRATION = Event(PATIENTS, "date_of_birth"), Event(PATIENTS, "registr
 BOOKING, VISIT = Event(APPOINTMENTS, "booked_at"), Event(APPOINTMENTS, "appointment_date")
 TREATMENT, BILL = Event(TREATMENTS, "treatment_date"), Event(BILLING, "bill_date")
 
+# A treatment dated only by year or month is too early only if all of that period is.
+TREATMENT_AT_LATEST = Event(TREATMENTS, "treated_by")
+
 # What it is called when the second event comes before the first.
 EXPECTED_ORDER = {
     "registered_before_birth": (BIRTH, REGISTRATION),
     "visit_before_registration": (REGISTRATION, VISIT),
     "visit_before_booking": (BOOKING, VISIT),
-    "treated_before_visit": (VISIT, TREATMENT),
+    "treated_before_visit": (VISIT, TREATMENT_AT_LATEST),
     "billed_before_treatment": (TREATMENT, BILL),
 }
 
@@ -58,7 +62,14 @@ def out_of_order(silver: SilverTables, first: Event, then: Event) -> DataFrame:
     )
 
 
+def with_treatment_periods(extract: Extract) -> SilverTables:
+    """Silver with the last day that each treatment's date can mean, which only the raw text still tells."""
+    last_day = F.when(real_date(parse_date(TREATMENT.column)).isNotNull(), last_day_meant(TREATMENT.column))
+    treatments = standardize(extract.raw(TREATMENTS.name).withColumn(TREATMENT_AT_LATEST.column, last_day))
+    return SilverTables(lambda table: treatments if table == TREATMENTS.name else extract.silver.values(table))
+
+
 def date_order_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records dated before the birth, registration, booking, visit or treatment that they should follow."""
-    silver = open_extract(spark, data_dir).silver
+    silver = with_treatment_periods(open_extract(spark, data_dir))
     return stack({finding: out_of_order(silver, *events) for finding, events in EXPECTED_ORDER.items()}, "finding")

@@ -2,6 +2,11 @@ WITH events(event, table_name, record_id, parent_id, day) AS (
     SELECT 'registration', 'patients', patient_id, NULL, registration_date FROM silver_patients
     UNION ALL SELECT 'visit', 'appointments', appointment_id, patient_id, appointment_date FROM silver_appointments
     UNION ALL SELECT 'treatment', 'treatments', treatment_id, appointment_id, treatment_date FROM silver_treatments
+    UNION ALL SELECT 'treatment at the latest', 'treatments', coalesce(trim(treatment_id, ' '), 'Unknown'),
+        trim(appointment_id, ' '),
+        CASE len(split(text, '-')) WHEN 1 THEN make_date(year(day), 12, 31) WHEN 2 THEN last_day(day) ELSE day END
+    FROM treatments JOIN text_dates ON text = treatment_date
+    WHERE day NOT IN ('1900-01-01', '1970-01-01')
     UNION ALL SELECT 'bill', 'billing', bill_id, treatment_id, bill_date FROM silver_billing
 ), placeholders(day) AS (
     VALUES (DATE '1900-01-01'), (DATE '1970-01-01'), (DATE '2099-12-31')
@@ -15,7 +20,8 @@ WITH events(event, table_name, record_id, parent_id, day) AS (
     UNION ALL
     SELECT finding, table_name, record_id, day, due
     FROM (
-        VALUES ('visit_before_registration', 'registration', 'visit'), ('treated_before_visit', 'visit', 'treatment'),
+        VALUES ('visit_before_registration', 'registration', 'visit'),
+            ('treated_before_visit', 'visit', 'treatment at the latest'),
             ('billed_before_treatment', 'treatment', 'bill')
     ) rules(finding, first_event, event)
     JOIN events USING (event)
