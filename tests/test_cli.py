@@ -3,6 +3,7 @@
 import json
 import logging
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -40,6 +41,11 @@ def test_refresh_audit_and_monitor(tmp_path, capsys, caplog):
     assert capsys.readouterr().out.count("FAILED") == 1
     assert all(main(["monitor", panel, *lake]) == 0 for panel in [*PANELS, "marts"])
 
+    pq.write_table(pa.table({"patient_id": ["P1"]}), tmp_path / "erase.parquet")
+    assert main(["erase", *lake, "--patients", str(tmp_path / "erase.parquet")]) == 0
+    assert pq.read_table(tmp_path / "lake" / "bronze" / "patients").num_rows == 2
+    assert main(["verify", *lake]) == 0
+
 
 def test_a_failed_load_ends_with_status_1(tmp_path, caplog):
     lake = ["--root", str(tmp_path / "lake"), "--prefix", "cli_failed_"]
@@ -57,7 +63,7 @@ def test_an_archived_delivery_is_reloaded_and_then_kept_current(spark, small_dir
     loaded = open_extract(spark, str(tmp_path)).silver.rows("billing")
     changed = apply_changes(loaded, open_extract(spark, small_dir).raw("billing_changes"))
     assert_same(RevenueMart.open(f"{tmp_path}/merged", loaded).read(), hospital_revenue(changed))
-    history = CoverageHistory(spark, f"{tmp_path}/merged/coverage", buckets=1)
+    history = CoverageHistory(spark, f"{tmp_path}/merged/coverage")
     assert_same(history.periods(), run_sql(definition("coverage_periods"), small_dir))
 
 
@@ -66,6 +72,14 @@ def test_run_writes_a_jobs_result(small_dir, tmp_path):
     assert pq.read_table(tmp_path / "runs").num_rows == 7
 
 
+def test_a_kept_model_outlives_the_run_and_is_not_trained_again(small_dir, tmp_path):
+    kept = ["--data", small_dir, "--keep", str(tmp_path / "kept")]
+    assert main(["run", "no_show_model", *kept]) == 0
+    assert main(["run", "scheduled_no_show_risk", *kept, "--as-of", "2024-11-01", "--output", f"{tmp_path}/out"]) == 0
+    assert len(list((tmp_path / "kept" / "models" / "no_show").iterdir())) == 1
+    assert str(min(pq.read_table(tmp_path / "out")["appointment_date"].to_pylist())) >= "2024-11-01"
+
+
 def test_stream_catches_up_and_ends(spark, odd_dir, tmp_path):
     (tmp_path / "audit_log").mkdir()
     pq.write_table(pq.read_table(f"{odd_dir}/audit_log.parquet"), tmp_path / "audit_log" / "1.parquet")

@@ -8,8 +8,8 @@ from datetime import date
 import pytest
 
 from tests.delivery import RECORDS, deliver
-from tests.support import assert_same, frame, rows_of
-from wardlake import folders
+from tests.support import assert_same, files_under, frame, rows_of
+from wardlake import folders, upkeep
 from wardlake.monitoring import dashboard
 from wardlake.plans import drilldowns
 from wardlake.plans.audit import Auditor, Run
@@ -18,6 +18,7 @@ from wardlake.plans.gold import HOSPITAL_REVENUE, MARTS, load_gold
 from wardlake.plans.refresh import PROGRESS_FILE, Progress, refresh
 from wardlake.plans.silver import cleanse_table, load_silver
 from wardlake.plans.stage import LoadError
+from wardlake.quality.staleness import check_layers
 from wardlake.schemas import APPOINTMENTS, AUDIT_TABLE, BILLING, DOCTORS, PATIENTS, SOURCES
 from wardlake.sources.extract import open_extract
 from wardlake.sources.landing import LandingFolder
@@ -117,6 +118,46 @@ def test_jobs_read_a_lakehouse_without_cleansing_it_again(spark, loaded):
     assert_same(stream_hospital_revenue(spark, loaded.root), loaded.gold.read(BILLING.mart))
 
 
+def test_monitors_count_the_stored_marts(spark, loaded):
+    sizes = dict(zip((mart.name for mart in MARTS), [3, 2, 4, 2, 3]))
+    outputs = dashboard.monitor_gold_outputs(spark, loaded.root)
+    assert dict(rows_of(outputs)) == sizes
+    assert all(loaded.gold.folder.removeprefix("file:") in path for path in outputs.inputFiles())
+    inventory = dict(rows_of(upkeep.extract_inventory(spark, loaded.root)))
+    assert (sizes | {"appointments": 8, "audit_log": 5, "billing_changes": 0}).items() <= inventory.items()
+
+
+def test_a_fraction_spoils_no_other_value_and_drift_between_layers_shows(spark, tmp_path):
+    doctors = [f"DR{number},Ira,Fox,Cardiology,North,{years},x" for number, years in enumerate([12, 30, 7.5])]
+    appointments = ["A1,P1,DR1,2024-01-01,Completed,540,30", "A2,P1,DR1,,Completed,600.25,n/a", "A3,P1,,,,1,2.0"]
+    lake = Lakehouse.at(spark, str(tmp_path / "lake"), prefix="drifting_")
+    refresh(lake, LandingFolder(spark, deliver(tmp_path / "landing", doctors=doctors, appointments=appointments)))
+    assert rows_of(lake.silver.read("doctors"), "years_experience") == [(8,), (12,), (30,)]
+    slots = rows_of(lake.silver.read("appointments"), "start_minute", "duration_minutes")
+    assert slots == [(1, 2), (540, 30), (600, 0)]
+
+    lake.silver.overwrite(lake.silver.read("billing").filter("bill_id = 'B1'"), "billing")
+    lake.bronze.overwrite(lake.bronze.read("treatments").replace("head", "knee"), "treatments")
+    lake.gold.withdraw(DOCTORS.mart)
+    deliver(tmp_path / "landing")
+    files = files_under(tmp_path)
+    found = {name: rest for name, *rest in rows_of(upkeep.layer_reconciliation(spark, lake.root))}
+    assert (found["billing"][:4], found["doctors"][:4]) == ([4, 4, 1, 3], [2, 3, 3, 0])
+    assert rows_of(check_layers(spark, lake.bronze, lake.silver, lake.gold).filter("state <> 'current'")) == [
+        ("gold", "gold_doctor_performance", 0, 3, 3, 0, "absent"),
+        ("gold", "gold_hospital_revenue", 3, 1, 1, 3, "stale"),
+        ("gold", "gold_patient_summary", 3, 3, 1, 1, "stale"),
+        ("silver", "billing", 1, 4, 3, 0, "stale"),
+        ("silver", "treatments", 4, 4, 1, 1, "stale"),
+    ]
+    assert files_under(tmp_path) == files
+
+
+def test_tables_without_the_layer_before_are_unchecked(spark, loaded, lake):
+    report = check_layers(spark, loaded.bronze, lake.silver, loaded.gold)
+    assert set(rows_of(report, "layer", "state")) == {("silver", "absent"), ("gold", "unchecked")}
+
+
 def test_a_delivery_with_its_own_columns_gives_the_same_marts(spark, loaded, lake, tmp_path):
     unused = {"email", "address", "description", "booked_at", "start_minute"}
     for source in SOURCES:

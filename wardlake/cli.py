@@ -12,26 +12,31 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 import wardlake
-from wardlake import care, finance, identity, models, monitoring, plans, quality, streaming, upkeep
+from wardlake import care, finance, identity, models, monitoring, plans, privacy, quality, streaming, upkeep
 from wardlake.finance.coverage import CoverageHistory
 from wardlake.finance.ledger import RevenueMart
+from wardlake.models.risk import AS_OF_SETTING
 from wardlake.monitoring import dashboard, incidents, runs
 from wardlake.plans.audit import Auditor
+from wardlake.plans.branches import BranchTables
 from wardlake.plans.refresh import refresh
 from wardlake.plans.stage import LoadError, sample_log
-from wardlake.schemas import AUDIT_TABLE, BILLING_CHANGES, COVERAGE_CHANGES
-from wardlake.session import start_session
+from wardlake.privacy.erasure import erase_patients
+from wardlake.quality.staleness import check_layers
+from wardlake.schemas import AUDIT_TABLE, BILLING_CHANGES, COVERAGE_CHANGES, LANDING_LINES
+from wardlake.scratch import PRODUCT_ROOT_SETTING
+from wardlake.session import start_session, temporary_settings
 from wardlake.sources.extract import open_extract
 from wardlake.sources.landing import LandingFolder, landing_of
-from wardlake.sources.tables import Lakehouse
+from wardlake.sources.tables import SESSION_CATALOG, Lakehouse, VerificationError
 from wardlake.streaming import billing, layers, run_health
-from wardlake.streaming.job import StreamJob, read_stream, thin_copies
+from wardlake.streaming.job import StreamJob, read_stream
 
 log = logging.getLogger(__name__)
 
 SHOWN_ROWS = 40
 
-JOB_PACKAGES = (care, finance, identity, models, monitoring, plans, quality, streaming)
+JOB_PACKAGES = (care, finance, identity, models, monitoring, plans, privacy, quality, streaming)
 
 # The views of the audit log that ``monitor`` can show.
 PANELS = {
@@ -79,14 +84,14 @@ def extract_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a table could not be loaded or found."""
+    """Run one command. The exit status is 1 if a table could not be loaded, found or verified."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("wardlake").setLevel(logging.INFO)
     sample_log.setLevel(logging.INFO if options.show_samples else logging.WARNING)
     try:
         options.command(options)
-    except (LoadError, LookupError) as error:
+    except (LoadError, LookupError, VerificationError) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -111,6 +116,24 @@ def _monitor(options: argparse.Namespace) -> None:
     _show(PANELS[options.panel](runs.rows_of_run(audit, options.run_id) if options.run_id else audit))
 
 
+def _verify(options: argparse.Namespace) -> None:
+    lake = _lake(options)
+    report = check_layers(lake.spark, lake.bronze, lake.silver, lake.gold)
+    _show(report)
+    if faulty := [f"{row.layer}.{row.table_name}" for row in report.collect() if row.state != "current"]:
+        raise VerificationError(f"not current: {', '.join(faulty)}")
+
+
+def _erase(options: argparse.Namespace) -> None:
+    lake = _lake(options)
+    _show(erase_patients(lake, lake.spark.read.parquet(options.patients)))
+
+
+def _load_branches(options: argparse.Namespace) -> None:
+    lake = _lake(options)
+    BranchTables(lake.spark, f"{lake.root}/branches").load(lake.spark.read.schema(LANDING_LINES).parquet(options.lines))
+
+
 def _merge_bills(options: argparse.Namespace) -> None:
     lake = _lake(options)
     mart = RevenueMart.open(f"{lake.root}/merged", lake.silver.read("billing"))
@@ -119,7 +142,7 @@ def _merge_bills(options: argparse.Namespace) -> None:
 
 def _merge_coverage(options: argparse.Namespace) -> None:
     lake = _lake(options)
-    history = CoverageHistory(lake.spark, f"{lake.root}/merged/coverage", options.buckets)
+    history = CoverageHistory(lake.spark, f"{lake.root}/merged/coverage")
     history.merge(lake.spark.read.schema(COVERAGE_CHANGES).parquet(options.changes))
 
 
@@ -128,18 +151,18 @@ def _stream(options: argparse.Namespace) -> None:
     start, streamed, stored = STREAMS[options.name]
     job = StreamJob(lake.spark, f"{lake.root}/streams/{options.name}", options.interval)
     streams = [read_stream(lake.spark, f"{options.inbox}/{table}", table) for table in streamed]
-    if options.thin_copies:
-        streams = map(thin_copies, streams)
     start(job, *streams, *map(lake.silver.read, stored))
     job.wait()
 
 
 def _run(options: argparse.Namespace) -> None:
-    result = extract_jobs()[options.job](start_session(options.master), options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        _show(result)
+    spark, chosen = start_session(options.master), {PRODUCT_ROOT_SETTING: options.keep, AS_OF_SETTING: options.as_of}
+    with temporary_settings(spark, {name: value for name, value in chosen.items() if value}):
+        result = extract_jobs()[options.job](spark, options.data)
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            _show(result)
 
 
 def _jobs(_: argparse.Namespace) -> None:
@@ -148,7 +171,7 @@ def _jobs(_: argparse.Namespace) -> None:
 
 
 def _lake(options: argparse.Namespace) -> Lakehouse:
-    return Lakehouse.at(start_session(options.master), options.root, options.prefix)
+    return Lakehouse.at(start_session(options.master), options.root, options.prefix, options.catalog)
 
 
 def _landing(lake: Lakehouse, options: argparse.Namespace) -> LandingFolder | None:
@@ -173,6 +196,7 @@ def _parser() -> argparse.ArgumentParser:
         if on_lake:
             sub.add_argument("--root", required=True, help="the folder of the lakehouse")
             sub.add_argument("--prefix", default="", help="put before the names of its databases")
+            sub.add_argument("--catalog", default=SESSION_CATALOG, help="the catalog that holds those databases")
         return sub
 
     for sub in (
@@ -188,22 +212,30 @@ def _parser() -> argparse.ArgumentParser:
     monitor.add_argument("panel", choices=[*PANELS, "marts"])
     monitor.add_argument("--run-id", help="look only at this run of the audit log")
 
+    add("verify", _verify, "check silver and gold row by row against the layer before")
+
+    erase = add("erase", _erase, "erase patients with their visits, treatments and bills from all three layers")
+    erase.add_argument("--patients", required=True, help="a Parquet file or folder with the column patient_id")
+
+    branches = add("load-branches", _load_branches, "append the branches' files to the tables under ROOT/branches")
+    branches.add_argument("--lines", required=True, help="a Parquet file or folder with the lines of whole files")
+
     bills = add("merge-bills", _merge_bills, "apply billing changes to the bills and revenue under ROOT/merged")
     coverage = add("merge-coverage", _merge_coverage, "fit coverage changes into the history under ROOT/merged")
     for sub in (bills, coverage):
         sub.add_argument("--changes", required=True, help="a Parquet file or folder with one batch of the feed")
-    coverage.add_argument("--buckets", type=int, default=64, help="how many parts a new history is divided into")
 
     stream = add("stream", _stream, "keep a table under ROOT/streams current from arriving Parquet files")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="the folder with one subfolder of arriving files for each table")
     stream.add_argument("--interval", help="keep running at this pace, such as '1 minute'; by default, only catch up")
-    stream.add_argument("--thin-copies", action="store_true", help="guard against floods of one repeated row")
 
     run = add("run", _run, "run one job and show or store its result", on_lake=False)
     run.add_argument("job", choices=sorted(extract_jobs()), metavar="job", help="a name listed by the jobs command")
     run.add_argument("--data", required=True, help="a lakehouse's folder, or one with a <table>.parquet for each table")
     run.add_argument("--output", help="a new folder to write the result to as Parquet; by default, it is shown")
+    run.add_argument("--keep", help="a lasting folder for the tables, exports and models that the job makes or reuses")
+    run.add_argument("--as-of", help="the first day, as yyyy-mm-dd, on which an appointment counts as upcoming")
 
     add("jobs", _jobs, "list the jobs that the run command knows", on_lake=False)
     return parser
