@@ -14,7 +14,7 @@ _SCAN_STRIDE = 512
 
 def words_in(text: str | Column) -> Column:
     """The runs of characters between ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -22,7 +22,7 @@ SYMBOLS = r"[#*$%&|<>]"
 
 # Character classes within words. White space comes before these in a histogram, and all other characters after them.
 CHARACTER_CLASSES = {
-    "small or caseless letters": r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]",
+    "small or caseless letters": r"[a-z\p{Ll}\p{Lo}\p{Lm}\p{M}]",
     "clause marks": r"[.,;:'’、。，-]",
     "capitals": r"[\p{Lu}\p{Lt}]",
     "symbols": SYMBOLS,
@@ -173,7 +173,19 @@ def _word_histogram(words: Column, common: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a three-word window that occurs twice or more. Sorting puts equal windows side by side."""
+    """How many words lie in a three-word window that occurs twice or more.
+
+    Sorting puts equal windows side by side. Numbers sort much faster than text, so the windows are first sorted as a
+    hash above their start, and only those whose hash repeats are sorted and compared as words.
+    """
+
+    def suspects(keys: Column) -> Column:
+        def follows_equal_hash(index: Column) -> Column:
+            return F.shiftright(keys[index].bitwiseXOR(keys[index - 1]), 32) == 0
+
+        seconds = F.filter(F.sequence(F.lit(1), F.size(keys) - 1), follows_equal_hash)
+        both = F.array_distinct(F.flatten(F.transform(seconds, lambda index: F.array(keys[index - 1], keys[index]))))
+        return F.transform(both, lambda key: key.bitwiseAND(2**31 - 1).cast("int"))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, index: Column) -> Column:
@@ -189,7 +201,11 @@ def _repeated_words(words: Column) -> Column:
         three = F.concat_ws(" ", *(words[start + step] for step in range(3)))
         return F.struct(three.alias("words"), start.alias("start"))
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - 3), window)
+    def sort_key(start: Column) -> Column:
+        return F.shiftleft(F.hash(*(words[start + step] for step in range(3))).cast("long"), 32).bitwiseOR(start)
+
+    keys = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), sort_key))
+    windows = F.transform(let(keys, suspects), window)
     return F.when(F.size(words) > 3, let(let(F.sort_array(windows), repeated_starts), covered)).otherwise(0)
 
 
