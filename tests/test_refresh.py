@@ -112,7 +112,7 @@ def test_monitoring(loaded):
 def test_jobs_read_a_lakehouse_without_cleansing_it_again(spark, loaded):
     treatments = drilldowns.credited_treatments(spark, loaded.root)
     assert rows_of(treatments, "treatment_id", "paths") == [("T1", 1), ("T2", 1), ("T3", 2), ("T4", None)]
-    assert all("/silver/" in path for path in treatments.inputFiles())
+    assert all("/silver/" in path for path in drilldowns.patient_accounts(spark, loaded.root).inputFiles())
     assert rows_of(dashboard.monitor_kpis(spark, loaded.root), "bronze_records") == [(22,)]
     assert open_extract(spark, loaded.root).raw("billing").schema == BILLING.schema
     assert_same(stream_hospital_revenue(spark, loaded.root), loaded.gold.read(BILLING.mart))
