@@ -14,7 +14,7 @@ from wardlake import folders
 from wardlake.functions.fields import split_fields
 from wardlake.operators.frames import small_frame
 from wardlake.schemas import BILLING, INT, TEXT, schema_of
-from wardlake.scratch import materialize, release, shared_root
+from wardlake.scratch import materialize, release, shared_root, tracking_steps
 from wardlake.session import side_by_side, temporary_settings
 from wardlake.sources.landing import LandingFolder, typed_columns
 from wardlake.sources.partitioned import PartitionedTable
@@ -212,6 +212,17 @@ def test_only_folders_of_this_application_can_be_removed(spark, rows, tmp_path):
     assert not folders.remove_if_own(spark, str(tmp_path)) and tmp_path.exists()
 
 
+def test_a_block_lists_the_steps_that_it_left_stored(rows):
+    materialize(rows)
+    with tracking_steps() as outer:
+        first = materialize(rows)
+        with tracking_steps() as inner:
+            release(materialize(rows))
+            second = materialize(first)
+    materialize(rows)
+    assert outer == [first, second] and inner == [second]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +17,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PRODUCT_ROOT_SETTING = "spark.wardlake.productRoot"
 
 _stored_in: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_trackers: ContextVar[tuple[list[DataFrame], ...]] = ContextVar("trackers", default=())
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -52,9 +56,23 @@ def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     stored = spark.read.schema(df.schema).parquet(f"{folder}/rows")
     stored = stored.select(*df.columns) if partition_by else stored
     _stored_in[stored] = folder
+    for steps in _trackers.get():
+        steps.append(stored)
     return stored
 
 
+@contextmanager
+def tracking_steps() -> Iterator[list[DataFrame]]:
+    """List what this thread materializes within a block and does not release, to be freed once the result is stored."""
+    steps: list[DataFrame] = []
+    outer = _trackers.set((*_trackers.get(), steps))
+    try:
+        yield steps
+    finally:
+        _trackers.reset(outer)
+        steps[:] = [step for step in steps if step in _stored_in]
+
+
 def release(*stored: DataFrame) -> None:
     """Free the space of frames that ``materialize`` returned. Nothing that derives from them may run afterwards."""
     for df in stored:
