@@ -17,7 +17,7 @@ from wardlake.llm.pii import redact_personal_data
 from wardlake.llm.quality import drop_low_quality
 from wardlake.llm.simhash import drop_near_duplicates
 from wardlake.llm.tokenizing import read_tokenizer
-from wardlake.scratch import release
+from wardlake.scratch import release, tracking_steps
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,10 +57,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet to shared storage and read by the next."""
+    """Apply all stages to ``documents``. Each result is written as Parquet to shared storage and read by the next.
+
+    Once a result is stored, the one before it and the stage's own intermediate tables are freed.
+    """
     docs, finished = spark.read.parquet(f"{sf_dir}/documents.parquet"), []
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-        release(*finished)
+        with tracking_steps() as steps:
+            result = stage(spark, docs, sf_dir)
+        docs = store(result)
+        release(*finished, *steps)
         finished = [docs]
     return docs

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.support import bag, documents, library_ids, odd_rows, prose
 from tests.llm.test_token_shards import WORD_BPE, as_bytes
+from wardlake import folders
 from wardlake.llm import reports
 from wardlake.llm.corpus import store
+from wardlake.scratch import shared_root
 
 ITEM = prose(99, 30)
 
@@ -28,14 +30,17 @@ def no_documents(spark, tmp_path_factory):
     return write_tables(spark, tmp_path_factory.mktemp("no_documents"), [])
 
 
-def test_every_stage_takes_effect(spark, tmp_path):
+def test_every_stage_takes_effect_and_only_the_result_stays_stored(spark, tmp_path):
     clean = {number: prose(number, 300) for number in range(15)}
     flawed = {20: "too short", 21: prose(21, 300).upper(), 22: clean[3], 23: f"{prose(23, 300)} {ITEM}"}
     personal = {24: f"{prose(24, 300)} someone@mail.example"}
     data_dir = write_tables(spark, tmp_path, [(*row, "aa") for row in (clean | flawed | personal).items()])
     expected = clean | {24: f"{prose(24, 300)} <EMAIL>"}
     ids = map(as_bytes, library_ids(WORD_BPE, expected.values(), 1))
+    scratch = f"{shared_root(spark)}/*"
+    stored_before = set(folders.matching(spark, scratch))
     found = bag(corpus_pipeline.run(spark, data_dir), "doc_id", "ids", "ids_crc32")
+    assert len(set(folders.matching(spark, scratch)) - stored_before) == 1
     assert found == Counter((doc_id, each, zlib.crc32(each)) for doc_id, each in zip(expected, ids))
 
 
