@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import bag, documents, odd_rows, prose, stored_rows, words_of
+from tests.support import plan_of
 from wardlake.llm.quality import drop_low_quality, jensen_shannon, judge_quality
 from wardlake.llm.reports import quality_verdicts
 
@@ -51,6 +52,13 @@ def test_each_histogram_rejects_its_kind_of_junk(spark):
     assert bag(kept, "doc_id", "text", "lang") == Counter(clean + guarded)
 
 
+def test_kept_rows_are_not_joined_back_to_their_verdicts(spark):
+    rows = [(number, prose(number, 300), "aa") for number in range(12)]
+    kept = drop_low_quality(documents(spark, [*rows, rows[0], (12, "too short", "aa")]).withColumn("row", F.lit(7)))
+    assert bag(kept, "doc_id", "text", "lang", "row") == Counter((*row, 7) for row in [*rows, rows[0]])
+    assert "hashpartitioning" not in plan_of(kept) and "xxhash64" not in plan_of(kept)
+
+
 def test_jensen_shannon_distance(spark):
     pairs = [([1, 1], [5, 5]), ([1, 0], [0, 2]), ([1, 0], [1, 1]), ([0, 0], [1, 1])]
     found = spark.range(1).select(*(jensen_shannon(F.lit(one), F.lit(other)) for one, other in pairs)).first()

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.llm.corpus import most_frequent, rows_among, store, texts_of
+from wardlake.llm.corpus import most_frequent, store, texts_of
 from wardlake.llm.expressions import WORD, let, words_in
 from wardlake.operators.skew import lookup
 
@@ -56,8 +56,33 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     theirs. A distance is null, and rejects nothing, if the document is too short for it or there is no reference. A
     null or rare language has no word reference, and borrows the character reference of the whole corpus.
     """
-    texts = texts_of(docs, F.col("lang").cast("string"))
-    measured = store(_measure(lookup(texts, _common_words(texts, rules.common_words), "lang"), rules))
+    return _judge(docs, rules)
+
+
+def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that ``judge_quality`` keeps.
+
+    Each row is stored beside its measures, so no verdict has to be joined back and no text is ever shuffled.
+    """
+    return _judge(docs, rules, row=F.struct("*")).filter("kept").select("row.*")
+
+
+def jensen_shannon(one: Column, other: Column) -> Column:
+    """The distance, from 0 to 1, between two histograms over the same bins. Null if either is null or all zero."""
+
+    def shares(histogram: Column) -> Column:
+        return let(_total(histogram), lambda total: F.transform(histogram, lambda count: F.try_divide(count, total)))
+
+    def divergence(p: Column, q: Column) -> Column:
+        return sum(F.when(share == 0, 0.0).otherwise(share * F.log2(2 * share / (p + q))) for share in (p, q)) / 2
+
+    return F.sqrt(F.abs(_total(F.zip_with(shares(one), shares(other), divergence))))
+
+
+def _judge(docs: DataFrame, rules: QualityRules, **carried: Column) -> DataFrame:
+    """The result of ``judge_quality``, followed by any named expressions over ``docs``."""
+    texts = texts_of(docs, F.col("lang").cast("string"), *(value.alias(name) for name, value in carried.items()))
+    measured = store(_measure(lookup(texts, _common_words(texts, rules.common_words), "lang"), rules, *carried))
     references = _references(measured, rules.min_reference_documents)
     # The reference of the whole corpus is one row of a few numbers.
     overall = references.filter("is_overall").first()
@@ -81,28 +106,10 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
         lookup(measured, by_language, "lang")
         .withColumns(distances)
         .withColumn("kept", ~F.col("base_failed") & (oddness <= 1))
-        .select("doc_id", "text_hash", *counts, "base_failed", "kept", *distances)
+        .select("doc_id", "text_hash", *counts, "base_failed", "kept", *distances, *carried)
     )
 
 
-def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that ``judge_quality`` keeps."""
-    rejected = judge_quality(docs, rules).filter(~F.col("kept")).select("doc_id", "text_hash")
-    return rows_among(docs, store(rejected.distinct()), "left_anti")
-
-
-def jensen_shannon(one: Column, other: Column) -> Column:
-    """The distance, from 0 to 1, between two histograms over the same bins. Null if either is null or all zero."""
-
-    def shares(histogram: Column) -> Column:
-        return let(_total(histogram), lambda total: F.transform(histogram, lambda count: F.try_divide(count, total)))
-
-    def divergence(p: Column, q: Column) -> Column:
-        return sum(F.when(share == 0, 0.0).otherwise(share * F.log2(2 * share / (p + q))) for share in (p, q)) / 2
-
-    return F.sqrt(F.abs(_total(F.zip_with(shares(one), shares(other), divergence))))
-
-
 def _excess(distance: Column, threshold: float, histogram: Column) -> Column:
     """The share of its threshold that a divergence uses up, beyond twice what sampling so few words gives."""
     noise = F.try_divide(F.size(histogram) - 1, 8 * math.log(2) * F.col("n_words"))
@@ -119,7 +126,7 @@ def _common_words(texts: DataFrame, count: int) -> DataFrame:
     return store(most_frequent(held.groupBy("lang", "word").count(), "lang", "word", count).toDF("lang", "common"))
 
 
-def _measure(texts: DataFrame, rules: QualityRules) -> DataFrame:
+def _measure(texts: DataFrame, rules: QualityRules, *carried: str) -> DataFrame:
     """The base counts and both histograms of each document, in one pass and without a shuffle."""
     words, characters = F.col("words"), F.col("characters")
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
@@ -142,6 +149,7 @@ def _measure(texts: DataFrame, rules: QualityRules) -> DataFrame:
             *(count.cast("long").alias(name) for name, count in counts.items()),
             "characters",
             _word_histogram(words, F.col("common")).alias("words"),
+            *carried,
         )
         .withColumn("base_failed", (n_words < rules.min_words) | is_repetitive)
     )
