@@ -68,6 +68,14 @@ def test_crowded_buckets_are_split_without_losing_a_link(spark):
     assert components(fingerprints, links) == components(fingerprints, close_pairs(fingerprints))
 
 
+def test_small_buckets_link_at_the_radius_and_not_beyond(spark):
+    far = 0x0F0F_0F0F_0F0F_0F00
+    at_radius = [(0, 0b1111), (-(2**63) + 0b111 + (0xFFFF << 24), 0xFFFF << 24)]
+    fingerprints = [*at_radius[0], *at_radius[1], far, far + 0b11111]
+    table = spark.createDataFrame([(each,) for each in fingerprints], "fingerprint long")
+    assert set(bag(simhash.link_fingerprints(table))) == set(at_radius)
+
+
 def test_a_limit_that_splitting_cannot_reach_is_refused(spark):
     with pytest.raises(ValueError):
         simhash.link_fingerprints(spark.range(1).toDF("fingerprint"), bucket_limit=4)

@@ -16,7 +16,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.llm.batches import Batches, Columns, map_texts, utf8
@@ -28,6 +28,7 @@ from wardlake.operators.skew import lookup
 HASH_SEED = 42
 
 _BUCKET = ["mask", "bits"]
+_SMALL_BUCKET = 16
 _VOTES_AT_ONCE = 65_535
 
 
@@ -64,11 +65,16 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, bucket_limit: int = 4096
 ) -> DataFrame:
-    """One row of each group, with all its columns: that with the least id, nulls last, and one of repeated rows."""
-    groups = _groups(store(fingerprint_documents(docs, shingle_words)), max_distance, bucket_limit)
-    firsts = groups.filter(F.col("fingerprint") == F.col("component")).select("first.*")
-    alone = rows_among(docs, firsts.filter("copies = 1"))
-    repeated = firsts.filter("copies > 1")
+    """One row of each group, with all its columns: that with the least id, nulls last, and one of repeated rows.
+
+    The documents are joined to the keys of those that go, which are usually far fewer than those that stay.
+    """
+    prints = store(fingerprint_documents(docs, shingle_words))
+    grouped = lookup(prints, _groups(prints, max_distance, bucket_limit), "fingerprint")
+    is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    surplus = grouped.filter(~is_first | (F.col("first.copies") > 1))
+    surplus = store(surplus.select("doc_id", "text_hash", is_first.alias("is_first")).distinct())
+    alone, repeated = rows_among(docs, surplus, "left_anti"), surplus.filter("is_first")
     if repeated.isEmpty():
         return alone
     key = spare_name(docs, "doc")
@@ -115,7 +121,8 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = 4, bucket_lim
         part.groupBy(*_BUCKET).agg(F.sort_array(F.collect_list("fingerprint")).alias("members"))
         for part in (*settled, members)
     )
-    return union_all(buckets).filter(F.size("members") > 1).select("members").mapInArrow(span, "one long, other long")
+    promising = union_all(buckets).filter(_may_hold_link(F.col("members"), max_distance))
+    return promising.select("members").mapInArrow(span, "one long, other long")
 
 
 def covering_pattern(max_distance: int) -> np.ndarray:
@@ -162,6 +169,16 @@ def _simhash(text: bytes, shingle_words: int) -> bytes:
     return np.packbits(2 * votes > len(hashes)).tobytes()
 
 
+def _may_hold_link(members: Column, max_distance: int) -> Column:
+    """Among billions of fingerprints nearly every bucket holds a few by chance. Those never have to leave the JVM."""
+
+    def has_partner(one: Column) -> Column:
+        return F.exists(members, lambda other: F.bit_count(one.bitwiseXOR(other)).between(1, max_distance))
+
+    size = F.size(members)
+    return (size > 1) & ((size > _SMALL_BUCKET) | F.exists(members, has_partner))
+
+
 def _spanning_links(members: np.ndarray, max_distance: int) -> np.ndarray:
     """Link each of the sorted fingerprints to the least one that it reaches within the bucket."""
     links = []
