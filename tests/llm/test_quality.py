@@ -2,6 +2,7 @@
 
 import math
 import random
+import zlib
 from collections import Counter
 
 import pytest
@@ -36,6 +37,12 @@ def test_base_counts_of_odd_rows(spark):
     assert set(bag(judged, "base_failed", "kept")) <= {(True, False), (False, True), (False, False)}
 
 
+def test_windows_with_equal_hashes_repeat_only_if_their_words_are_equal(spark):
+    assert zlib.crc32(b"plumless") == zlib.crc32(b"buckeroo")
+    rows = [(1, "a plumless b a buckeroo b"), (2, "a plumless b a buckeroo b c a plumless b")]
+    assert bag(judge_quality(documents(spark, rows)), "doc_id", "n_repeat_words") == Counter([(1, 0), (2, 6)])
+
+
 def test_each_histogram_rejects_its_kind_of_junk(spark):
     shuffled = random.Random(0)
     no_common_words = " ".join("".join(shuffled.choices("aeinorst", k=5)) for _ in range(400))

@@ -127,20 +127,28 @@ def _common_words(texts: DataFrame, count: int) -> DataFrame:
 
 
 def _measure(texts: DataFrame, rules: QualityRules, *carried: str) -> DataFrame:
-    """The base counts and both histograms of each document, in one pass and without a shuffle."""
-    words, characters = F.col("words"), F.col("characters")
+    """The base counts and both histograms of each document, in one pass and without a shuffle.
+
+    Spark interprets whatever stands inside a function that takes a lambda. Words are therefore hashed once, and the
+    hashes are sorted and counted in columns of their own, by compiled code.
+    """
+    words, hashes, characters = F.col("words"), F.col("hashes"), F.col("characters")
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length("text") - characters[0],
         "n_symbols": characters[1 + list(CHARACTER_CLASSES).index("symbols")],
         "n_dup_lines": let(lines, lambda worded: F.size(worded) - F.size(F.array_distinct(worded))),
-        "n_repeat_words": _repeated_words(words),
+        "n_repeat_words": _repeated_words(words, F.col("window_keys")),
     }
+    other_words = F.size(words) - _total(F.col("common_counts")).cast("int")
     n_words = F.col("n_words")
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     return (
         texts.withColumn("words", words_in("text"))
+        .withColumn("hashes", F.transform(words, _word_hash))
+        .withColumn("window_keys", _window_keys(hashes))
+        .withColumn("common_counts", _common_word_counts(hashes, F.col("common"), rules.common_words))
         .withColumn("characters", _character_histogram(F.col("text"), words))
         .select(
             "doc_id",
@@ -148,7 +156,7 @@ def _measure(texts: DataFrame, rules: QualityRules, *carried: str) -> DataFrame:
             "lang",
             *(count.cast("long").alias(name) for name, count in counts.items()),
             "characters",
-            _word_histogram(words, F.col("common")).alias("words"),
+            F.concat("common_counts", F.array(other_words)).alias("words"),
             *carried,
         )
         .withColumn("base_failed", (n_words < rules.min_words) | is_repetitive)
@@ -170,30 +178,36 @@ def _character_histogram(text: Column, words: Column) -> Column:
     return peel(text, F.array_join(words, ""), list(CHARACTER_CLASSES.values()))
 
 
-def _word_histogram(words: Column, common: Column) -> Column:
-    """How often each common word occurs, followed by the number of other words."""
+def _word_hash(word: Column) -> Column:
+    """32 bits for a word. Inside a lambda, a checksum takes a fraction of the time of Spark's hash functions."""
+    return F.crc32(word.cast("binary"))
 
-    def histogram(places: Column) -> Column:
-        counts = F.transform(common, lambda _, index: F.size(places) - F.size(F.array_remove(places, index + 1)))
-        return F.concat(counts, F.array(F.size(words) - F.size(places)))
 
-    return let(F.array_remove(F.transform(words, lambda word: F.array_position(common, word)), 0), histogram)
+def _common_word_counts(hashes: Column, common: Column, most: int) -> Column:
+    """How often each of up to ``most`` common words occurs among the hashed ones. Null without common words."""
+    counts = (F.size(hashes) - F.size(F.array_remove(hashes, _word_hash(F.get(common, rank)))) for rank in range(most))
+    return F.slice(F.array(*counts).cast("array<int>"), 1, F.array_size(common))
 
 
-def _repeated_words(words: Column) -> Column:
-    """How many words lie in a three-word window that occurs twice or more.
+def _window_keys(hashes: Column) -> Column:
+    """A number for each three-word window, with its hash above its start. Sorted, equal windows lie side by side."""
 
-    Sorting puts equal windows side by side. Numbers sort much faster than text, so the windows are first sorted as a
-    hash above their start, and only those whose hash repeats are sorted and compared as words.
-    """
+    def key(first: Column, start: Column) -> Column:
+        mixed = first.bitwiseXOR(F.shiftleft(hashes[start + 1], 1)).bitwiseXOR(F.shiftleft(hashes[start + 2], 2))
+        # Spark sorts an array as plain numbers only if it can tell that none is null.
+        return F.coalesce(F.shiftleft(mixed, 32).bitwiseOR(start), F.lit(0))
+
+    return F.sort_array(F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - 2, F.lit(0))), key))
 
-    def suspects(keys: Column) -> Column:
-        def follows_equal_hash(index: Column) -> Column:
-            return F.shiftright(keys[index].bitwiseXOR(keys[index - 1]), 32) == 0
 
-        seconds = F.filter(F.sequence(F.lit(1), F.size(keys) - 1), follows_equal_hash)
-        both = F.array_distinct(F.flatten(F.transform(seconds, lambda index: F.array(keys[index - 1], keys[index]))))
-        return F.transform(both, lambda key: key.bitwiseAND(2**31 - 1).cast("int"))
+def _repeated_words(words: Column, keys: Column) -> Column:
+    """How many words lie in a three-word window that occurs twice or more, given the ``_window_keys``.
+
+    Numbers sort much faster than text, so only the windows whose hash repeats are sorted and compared as words.
+    """
+
+    def follows_equal_hash(index: Column) -> Column:
+        return F.shiftright(keys[index].bitwiseXOR(keys[index - 1]), 32) == 0
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, index: Column) -> Column:
@@ -209,11 +223,9 @@ def _repeated_words(words: Column) -> Column:
         three = F.concat_ws(" ", *(words[start + step] for step in range(3)))
         return F.struct(three.alias("words"), start.alias("start"))
 
-    def sort_key(start: Column) -> Column:
-        return F.shiftleft(F.hash(*(words[start + step] for step in range(3))).cast("long"), 32).bitwiseOR(start)
-
-    keys = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), sort_key))
-    windows = F.transform(let(keys, suspects), window)
+    seconds = F.filter(F.sequence(F.lit(1), F.size(keys) - 1), follows_equal_hash)
+    suspects = F.array_distinct(F.flatten(F.transform(seconds, lambda index: F.array(keys[index - 1], keys[index]))))
+    windows = F.transform(suspects, lambda key: window(key.bitwiseAND(2**31 - 1).cast("int")))
     return F.when(F.size(words) > 3, let(let(F.sort_array(windows), repeated_starts), covered)).otherwise(0)
 
 
