@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.support import bag, documents, library_ids, odd_rows, prose
 from tests.llm.test_token_shards import WORD_BPE, as_bytes
-from wardlake import folders
 from wardlake.llm import reports
 from wardlake.llm.corpus import store
-from wardlake.scratch import shared_root
+from wardlake.scratch import tracking_steps
 
 ITEM = prose(99, 30)
 
@@ -37,10 +36,10 @@ def test_every_stage_takes_effect_and_only_the_result_stays_stored(spark, tmp_pa
     data_dir = write_tables(spark, tmp_path, [(*row, "aa") for row in (clean | flawed | personal).items()])
     expected = clean | {24: f"{prose(24, 300)} <EMAIL>"}
     ids = map(as_bytes, library_ids(WORD_BPE, expected.values(), 1))
-    scratch = f"{shared_root(spark)}/*"
-    stored_before = set(folders.matching(spark, scratch))
-    found = bag(corpus_pipeline.run(spark, data_dir), "doc_id", "ids", "ids_crc32")
-    assert len(set(folders.matching(spark, scratch)) - stored_before) == 1
+    with tracking_steps() as still_stored:
+        pieces = corpus_pipeline.run(spark, data_dir)
+    assert still_stored == [pieces]
+    found = bag(pieces, "doc_id", "ids", "ids_crc32")
     assert found == Counter((doc_id, each, zlib.crc32(each)) for doc_id, each in zip(expected, ids))
 
 
