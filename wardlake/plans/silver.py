@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,7 +19,7 @@ from wardlake.plans.stage import loading
 from wardlake.schemas import APPOINTMENTS, BILLING, DOCTORS, PATIENTS, SOURCES, TREATMENTS, Source
 from wardlake.session import side_by_side
 from wardlake.sources.extract import Extract, open_extract
-from wardlake.sources.tables import Database, Lakehouse, Tables
+from wardlake.sources.tables import Database, Draft, Lakehouse, Tables
 
 log = logging.getLogger(__name__)
 
@@ -34,8 +35,8 @@ class SilverLoad(NamedTuple):
     null_dates: int
 
 
-def cleanse_table(bronze: Tables, silver: Database, source: Source) -> SilverLoad:
-    """Replace one silver table with its cleansed bronze rows, in one scan and one shuffle.
+def draft_cleansed(bronze: Tables, silver: Database, source: Source) -> tuple[Draft, SilverLoad]:
+    """Write one source's cleansed bronze rows beside its silver table, in one scan and one shuffle.
 
     The counts are observed on the way. They are all taken after the shuffle, in the stage that writes, where Spark
     counts each task once even if it had to be run again.
@@ -50,9 +51,10 @@ def cleanse_table(bronze: Tables, silver: Database, source: Source) -> SilverLoa
         typed = conform_types(distinct.drop(copies), source.schema)
         rows = standardize(typed, source.required_keys, source.date_columns)
         null_dates = count_total(nulls_in_row(columns_of_type(rows, DateType)))
-        silver.overwrite(rows.observe(after, F.count("*").alias("rows"), null_dates.alias("null_dates")), source.name)
+        observed = rows.observe(after, F.count("*").alias("rows"), null_dates.alias("null_dates"))
+        draft = silver.draft(observed, source.name, keep_schema=True)
 
-    load = SilverLoad(
+    return draft, SilverLoad(
         table_name=source.name,
         bronze_rows=before.get["rows"],
         duplicates_removed=before.get["rows"] - before.get["distinct"],
@@ -60,24 +62,35 @@ def cleanse_table(bronze: Tables, silver: Database, source: Source) -> SilverLoa
         silver_rows=after.get["rows"],
         null_dates=after.get["null_dates"],
     )
-    log.info("%s: removed %d duplicate rows and stored %d", source.name, load.duplicates_removed, load.silver_rows)
-    if load.missing_key_rejected:
-        missing = " or ".join(source.required_keys)
-        log.warning("%s: rejected %d rows without a %s", source.name, load.missing_key_rejected, missing)
-    return load
 
 
 def load_silver(bronze: Tables, silver: Database, sources: Sequence[Source] = SOURCES) -> Iterator[SilverLoad]:
-    """Cleanse the tables in order, up to the first that fails, yielding each account once the table is stored."""
-    for source in sources:
-        yield cleanse_table(bronze, silver, source)
+    """Replace each source's silver table, yielding its account once it is stored.
+
+    Drafts change no table, so all are written at once. They are then swapped in one by one, up to the first source that
+    could not be cleansed or whose schema differs from the stored table's.
+    """
+    drafts = side_by_side(silver.spark, partial(draft_cleansed, bronze, silver), sources)
+    for source, (draft, load) in zip(sources, drafts):
+        with loading("silver", source.name):
+            silver.swap_in(draft)
+        log.info("%s: removed %d duplicate rows and stored %d", source.name, load.duplicates_removed, load.silver_rows)
+        if load.missing_key_rejected:
+            missing = " or ".join(source.required_keys)
+            log.warning("%s: rejected %d rows without a %s", source.name, load.missing_key_rejected, missing)
+        yield load
+
+
+def cleanse_table(bronze: Tables, silver: Database, source: Source) -> SilverLoad:
+    """Replace one silver table with its cleansed bronze rows."""
+    (load,) = load_silver(bronze, silver, [source])
+    return load
 
 
 def scratch_silver(extract: Extract, sources: Sequence[Source] = SOURCES) -> Lakehouse:
     """A scratch lakehouse whose silver layer is loaded from an extract, all tables at once."""
     lake = Lakehouse.scratch(extract.spark)
-    lake.silver.create()
-    list(side_by_side(lake.spark, lambda source: cleanse_table(extract, lake.silver, source), sources))
+    list(load_silver(extract, lake.silver, sources))
     return lake
 
 
