@@ -1,23 +1,16 @@
 """Placeholder ids that are wide on both sides cost joined rows in proportion to the input."""
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
+from tests.faults import measuring_joins
 from tests.support import records, rows_of, write_extract
 from wardlake.plans.gold import gold_doctor_performance, gold_patient_summary
 from wardlake.quality.relationships import bill_attribution_mismatch
-from wardlake.session import temporary_settings
+from wardlake.scratch import materialize
 
 SIZE = 300
 
 
-def largest_join(plan) -> int:
-    """The most rows that any join of an executed plan produced."""
-    children = plan.children()
-    own = plan.metrics().apply("numOutputRows").value() if "Join" in plan.nodeName() else 0
-    return max([own, *(largest_join(children.apply(index)) for index in range(children.size()))])
-
-
 @pytest.fixture(scope="module")
 def crowded_dir(tmp_path_factory):
     """Every treatment, patient and doctor is on both the null and the blank appointment id, and there is one bill."""
@@ -40,15 +33,7 @@ def crowded_dir(tmp_path_factory):
         (bill_attribution_mismatch, ["billed_patient_id", "amount"], [("P0", 5)] * (SIZE - 1)),
     ],
 )
-def test_no_join_pairs_all_treatments_with_all_owners(spark, crowded_dir, monkeypatch, job, columns, expected):
-    joined = []
-
-    def measure(df):
-        df.collect()
-        joined.append(largest_join(df._jdf.queryExecution().executedPlan()))
-        return df
-
-    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        monkeypatch.setattr(type(spark.range(0)), "write", property(lambda df: DataFrameWriter(measure(df))))
-        assert rows_of(measure(job(spark, crowded_dir)), *columns) == expected
+def test_no_join_pairs_all_treatments_with_all_owners(spark, crowded_dir, job, columns, expected):
+    with measuring_joins(spark) as joined:
+        assert rows_of(materialize(job(spark, crowded_dir)), *columns) == expected
     assert SIZE <= max(joined) <= 4 * SIZE
