@@ -6,7 +6,9 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+from tests.faults import measuring_joins
 from tests.llm.support import ascii_lower, bag, documents, odd_rows, prose, sha256, stored_rows
+from wardlake.llm.corpus import store
 from wardlake.llm.decontamination import find_contamination
 from wardlake.llm.reports import benchmark_overlap
 
@@ -65,6 +67,15 @@ def test_spans_cover_whole_passages_and_nine_words_are_too_few(spark):
     assert list(map(tuple, spans)) == [(1, 26), (37, 47)]
 
 
+def test_a_passage_that_all_items_share_joins_them_once_to_each_document(spark):
+    size, instructions = 80, " ".join(f"w{number}" for number in range(60))
+    rows, items = ([(number, f"{instructions} {side}{number}") for number in range(size)] for side in ("doc", "item"))
+    with measuring_joins(spark) as joined:
+        found = store(contamination(spark, rows, items))
+    assert bag(found.select("n_hit", F.size("item_ids"))) == {(60, size): size}
+    assert max(joined) == size * size
+
+
 def test_empty_benchmark(spark):
     assert_hits(spark, [(1, "some words")], [])
 

@@ -19,10 +19,11 @@ from wardlake.llm.batches import Batches, Columns, arrow_schema, lists, map_text
 from wardlake.llm.corpus import identity, rows_among, store, texts_of, whole_text
 from wardlake.llm.winnowing import SEED_COLUMNS, merge_spans, windows_of_seed, winnow
 from wardlake.llm.words import FOLDED, Words
-from wardlake.operators.skew import lookup
+from wardlake.operators.skew import fan_out, lookup
 
 # Items shorter than a window are winnowed with their own length, so each seed says how wide its windows are.
 _SEED_COLUMNS = f"{SEED_COLUMNS}, width int"
+_WINDOW = ["fingerprint", "words"]
 
 
 def find_contamination(
@@ -38,21 +39,21 @@ def find_contamination(
     """
     tests = store(_test_seeds(benchmark, window_words, gram_words))
     scanned = store(_training_seeds(docs, tests, gram_words, bitmap_bytes))
-    window = ["fingerprint", "words"]
     extension = F.inline(windows_of_seed(F.col("width")))
     item_windows = store(tests.select("item_id", "fingerprint", extension).drop("start").distinct())
+    windows, members = _item_sets(item_windows)
 
     test_fingerprints = tests.select("fingerprint").distinct()
     hits = lookup(scanned.select("doc", F.inline("seeds")), test_fingerprints, "fingerprint", "inner")
     extended = hits.select("doc", "fingerprint", "width", extension)
-    found = store(lookup(store(extended), item_windows.select(*window).distinct(), window, "inner"))
+    found = store(lookup(store(extended), windows, _WINDOW, "inner").drop(*_WINDOW))
 
     spans = merge_spans(found.withColumn("stop", F.col("start") + F.col("width")), ["doc"]).groupBy("doc")
     covered = spans.agg(
         F.sum(F.col("stop") - F.col("start")).alias("n_hit"),
         F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"),
     )
-    sources = lookup(found.select("doc", *window).distinct(), item_windows, window, "inner", sized_by=found)
+    sources = fan_out(store(found.select("doc", "item_set").distinct()), members, "item_set", "inner")
     items = sources.groupBy("doc").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     return scanned.join(covered.join(items, "doc"), "doc", "left").select(
         "doc.*",
@@ -67,6 +68,18 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
     return rows_among(docs, store(find_contamination(docs, benchmark, window_words).filter("n_hit > 0")), "left_anti")
 
 
+def _item_sets(item_windows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each distinct window with a 128-bit name for the set of items that hold it, and the items of each such set.
+
+    Many items can share a long passage, such as the instructions of a task. A document that holds it is then joined to
+    those items once, and not once for each of the passage's windows.
+    """
+    name = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "item_id")) for half in range(2)))
+    windows = store(item_windows.groupBy(*_WINDOW).agg(name.alias("item_set")))
+    examples = windows.groupBy("item_set").agg(F.min(F.struct(*_WINDOW)).alias("window")).select("item_set", "window.*")
+    return windows, store(lookup(item_windows, examples, _WINDOW, "inner").select("item_set", "item_id"))
+
+
 def _test_seeds(benchmark: DataFrame, window_words: int, gram_words: int) -> DataFrame:
     def task(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
