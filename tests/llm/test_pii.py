@@ -99,3 +99,18 @@ def test_report(spark, medium_dir):
     for doc_id, every in bag(found, "doc_id", "spans"):
         assert set(spans[doc_id].split(",")) <= {"", *every.split(",")}
     assert not re.search("Exchange|Python|Arrow", plan_of(found))
+
+
+def test_cards_and_phones_beside_other_numbers_are_redacted(spark):
+    # All numbers are made up for the test.
+    expected = {
+        "pay 4111 1111 1111 1111 12/29": "pay <ADJOINING_CARD> 12/29",
+        "1234567890123456 4111111111111111 7": "1234567890123456 <ADJOINING_CARD> 7",
+        "4111-1111-1111-1111 3782 822463 10005": "<ADJOINING_CARD> <ADJOINING_CARD>",
+        "+1 (202) 555-0143 4111 1111 1111 1111": "<ADJOINING_PHONE> <ADJOINING_CARD>",
+        "+44 20 7946 0958. 1234567890123456": "<ADJOINING_PHONE>. 1234567890123456",
+    }
+    unchanged = ["4111 1111 1111 1112 12/29", "1000 4111 1111 1111 1111 2000", "serial 4111111111111111 2024"]
+    expected |= {text: text for text in unchanged}
+    redacted = redact_personal_data(documents(spark, enumerate(expected)))
+    assert sorted(bag(redacted, "doc_id", "text")) == list(enumerate(expected.values()))

@@ -3,6 +3,9 @@
 For each kind, a regular expression proposes spans, leftmost first and without overlap. A validator, such as the Luhn
 or mod-97 checksum, confirms them; what it refuses is dropped and not tried again in part. Words just before and after
 a span then raise or lower its score.
+
+The patterns for cards and phones accept any grouping of digits, so they run on into a neighbouring number, such as an
+expiry date, and the whole is refused. Two further kinds find the usual written forms in just those places.
 """
 
 from __future__ import annotations
@@ -91,12 +94,25 @@ def _is_secret(match: Column) -> Column:
 _MAILBOX = "[A-Za-z0-9._%+-]"
 _EMAIL = rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 
+_CARD_WORDS = "card|credit|debit|visa|karte|carte|tarjeta"
+_PHONE_WORDS = "phone|tel|call|mobile|fax|telefon"
+
+# A card as it is usually written. Four groups with a fifth of their size beside them are taken for a row of a table.
+_CARD_FORM = (
+    r"(?:[0-9]{14,19}|[0-9]{4}(?:-[0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}"
+    r"|(?<!(?<!\S)[0-9]{4} )[0-9]{4}(?: [0-9]{4}){3}(?! [0-9]{4}\b))(?![.-]?[0-9])"
+)
+_ADJOINING_CARD = rf"(?=[0-9])(?<![0-9][.-]?)(?:(?<=[0-9] ){_CARD_FORM}|{_CARD_FORM}(?= [0-9]))"
+_ADJOINING_PHONE = (
+    r"\+(?:[0-9]{10,15}|[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-]?[0-9]{4})(?=[ ().-]++[0-9])"
+)
+
 # These four score high enough to be reported whatever stands near them.
 BASE_RECOGNIZERS = (
     Recognizer("email", _EMAIL, 0.9, "e?mail|contact"),
     Recognizer("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", 0.75, "ip|address|host|server|client", _is_ip),
-    Recognizer("card", r"[0-9](?:[ -]?[0-9])++", 0.8, "card|credit|debit|visa|karte|carte|tarjeta", _is_card),
-    Recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", 0.75, "phone|tel|call|mobile|fax|telefon", _is_phone),
+    Recognizer("card", r"[0-9](?:[ -]?[0-9])++", 0.8, _CARD_WORDS, _is_card),
+    Recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", 0.75, _PHONE_WORDS, _is_phone),
 )
 
 RECOGNIZERS = (
@@ -108,13 +124,15 @@ RECOGNIZERS = (
         "iban|account|bank|transfer|konto|compte|cuenta",
         _is_iban,
     ),
+    Recognizer("adjoining_card", _ADJOINING_CARD, 0.6, _CARD_WORDS, _is_card),
+    Recognizer("adjoining_phone", _ADJOINING_PHONE, 0.6, _PHONE_WORDS, _is_phone),
     # The shapes below are too common to mean anything without a supporting word.
     Recognizer("ssn", r"[0-9](?<![\w-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![\w-])", 0.3, "ssn|social security", _is_ssn),
     Recognizer(
         "local_phone",
         r"(?=[(0-9])(?<![\w+.-])(?<![0-9] )(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-])",
         0.3,
-        "phone|tel|call|mobile|fax|telefon",
+        _PHONE_WORDS,
     ),
     Recognizer("secret", r"(?<![\w-])[\w-]{20,}+", 0.3, "token|secret|password|passwd|key|bearer", _is_secret),
 )
