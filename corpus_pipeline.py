@@ -7,17 +7,22 @@ a null text counts as an empty one, and a row without an id is treated like any
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake import folders
 from wardlake.llm.corpus import store
 from wardlake.llm.decontamination import drop_contaminated
-from wardlake.llm.packing import cut_pieces, place_pieces
+from wardlake.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from wardlake.llm.pii import redact_personal_data
 from wardlake.llm.quality import drop_low_quality
 from wardlake.llm.simhash import drop_near_duplicates
 from wardlake.llm.tokenizing import read_tokenizer
 from wardlake.scratch import release, tracking_steps
+from wardlake.session import start_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,3 +74,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(*finished, *steps)
         finished = [docs]
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line and write one row for each training sequence."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, redact and pack a corpus for training.")
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the packed sequences, as Parquet")
+    parser.add_argument("--master", help="Spark master; leave unset under spark-submit")
+    arguments = parser.parse_args(argv)
+    spark = start_session(arguments.master)
+    if folders.exists(spark, arguments.output):
+        parser.error(f"{arguments.output} already exists")
+    assemble_sequences(run(spark, arguments.data)).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -43,6 +43,17 @@ def test_every_stage_takes_effect_and_only_the_result_stays_stored(spark, tmp_pa
     assert found == Counter((doc_id, each, zlib.crc32(each)) for doc_id, each in zip(expected, ids))
 
 
+def test_the_command_writes_sequences_and_refuses_an_existing_folder(spark, tmp_path):
+    data_dir = write_tables(spark, tmp_path, [(number, prose(number, 300), "aa") for number in range(15)])
+    arguments = ["--data", data_dir, "--output", f"{tmp_path}/sequences"]
+    corpus_pipeline.main(arguments)
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)
+    sequences = spark.read.parquet(f"{tmp_path}/sequences").collect()
+    assert sorted(doc_id for sequence in sequences for doc_id in sequence.doc_ids) == list(range(15))
+    assert all(len(sequence.ids) == 4 * sequence.n_tokens <= 4 * 4096 for sequence in sequences)
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:-1])
 def test_a_stage_returns_odd_rows_unchanged_or_not_at_all(spark, no_documents, name, stage):
     docs = store(documents(spark, odd_rows()).withColumn("n_chars", F.length("text").cast("long")))
