@@ -14,26 +14,30 @@ from wardlake.session import temporary_settings
 
 
 @contextmanager
-def losing_shuffle_output(spark: SparkSession, every_jobs: int = 3) -> Iterator[None]:
-    """Make Spark forget all shuffle output again and again while jobs run, as it does when an executor is lost."""
-    outputs = spark.sparkContext._jsc.sc().env().mapOutputTracker()
-    status, finished = spark.sparkContext.statusTracker(), threading.Event()
-
-    def lose() -> int:
-        losses, next_job = 0, 0
-        while not finished.wait(0.005):
-            if (job := max(status.getActiveJobsIds(), default=-1)) >= next_job:
-                outputs.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
-                losses, next_job = losses + 1, job + every_jobs
+def losing_shuffle_output(spark: SparkSession, every_shuffles: int = 3) -> Iterator[None]:
+    """Tell the scheduler again and again that the only machine is gone, as soon as a new shuffle has some output."""
+    context, finished = spark.sparkContext._jsc.sc(), threading.Event()
+    outputs, host = context.env().mapOutputTracker(), context.env().blockManager().blockManagerId().host()
+    shuffles = outputs.shuffleStatuses().keySet()
+
+    def newest_shuffle() -> int:
+        return max(map(int, shuffles.mkString(" ").split()), default=-1)
+
+    def lose(next_shuffle: int) -> int:
+        losses = 0
+        while not finished.wait(0.002):
+            if (shuffle := newest_shuffle()) >= next_shuffle and outputs.getNumAvailableOutputs(shuffle):
+                context.dagScheduler().workerRemoved("local", host, "lost for a test")
+                losses, next_shuffle = losses + 1, shuffle + every_shuffles
         return losses
 
     with ThreadPoolExecutor(max_workers=1) as pool:
-        losses = pool.submit(lose)
+        losses = pool.submit(lose, newest_shuffle() + 1)
         try:
             yield
         finally:
             finished.set()
-    assert losses.result() > 1
+    assert losses.result(), "the block had no shuffle output to lose"
 
 
 @contextmanager

@@ -1,5 +1,7 @@
 """Jobs give their defined results when shuffle output keeps getting lost and stages have to run again."""
 
+import time
+
 import pytest
 
 from tests.faults import losing_shuffle_output
@@ -18,10 +20,12 @@ def test_the_imitation_makes_finished_tasks_run_again(spark):
     def count_rows(batches):
         for batch in batches:
             rows_read.add(len(batch))
+            # The second task lags, so the first one's output is lost before anything can read it.
+            time.sleep(batch["id"][0].as_py() / 50)
             yield batch
 
-    rows = spark.range(100).mapInArrow(count_rows, "id long")
-    with losing_shuffle_output(spark, every_jobs=1):
+    rows = spark.range(100, numPartitions=2).mapInArrow(count_rows, "id long")
+    with losing_shuffle_output(spark, every_shuffles=1):
         assert rows.distinct().count() == 100
     assert rows_read.value > 100
 
