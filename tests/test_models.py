@@ -2,6 +2,7 @@
 
 import math
 from datetime import date, timedelta
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -250,6 +251,50 @@ def test_linkage_sees_through_a_crowded_address_and_compares_every_value(spark):
     assert all(master is None for (_, other), (*_, master) in found.items() if other.startswith("P"))
 
 
+def test_linkage_scores_every_pair_of_a_crowded_address(spark):
+    random = Random(5)
+
+    def word():
+        return "".join(random.choices("abcdefghijklmnop", k=8))
+
+    # Made-up people, of whom 200 live in one care home. The doubles of P0 sort far from it by name and by birth date.
+    people = [("P0", "Catherine", "Moreau", "1941-03-02", word(), "Care Home")] + [
+        (f"P{n}", word(), word(), str(date(1933, 1, 1) + timedelta(30 * n)), word(), "Care Home" if n < 200 else word())
+        for n in range(1, 600)
+    ]
+    doubles = [(f"Q{row[0]}", row[1][1:], *row[2:]) for row in people[200::10]]
+    of_resident = [
+        ("R1", "Katherine", "Moreau", None, None, "Care Home"),
+        ("R2", None, "Moreau", None, None, "Care Home"),
+        ("R3", "Katherine", "Vasseur", None, None, "Care Home"),
+    ]
+    columns = "patient_id first_name last_name date_of_birth email address"
+    raw = frame(spark, "patients", columns, *people, *doubles, *of_resident)
+    found = {row[:2]: row[2:] for row in rows_of(link_registrations(standardize(raw)))}
+    assert found["P0", "R1"][1:] == ("first_name,last_name,address", "P0")
+    assert found["P0", "R2"][1] == "last_name,address" and found["P0", "R3"][1] == "first_name,address"
+    assert found.keys() >= set(combinations(sorted(row[0] for row in people[:200] + of_resident), 2))
+    assert all(master is None for (_, other), (*_, master) in found.items() if other.startswith("P"))
+
+
+def test_linkage_keeps_apart_residents_who_share_all_contacts(spark):
+    random = Random(7)
+
+    def words(count):
+        return ["".join(random.choices("abcdefghijklmnop", k=8)) for _ in range(count)]
+
+    # Made-up people, of whom 200 give the phone, mailbox and address of their care home. Five others register twice.
+    home = words(3)
+    people = [
+        (f"P{n}", *words(2), str(date(1930, 1, 1) + timedelta(n)), *(home if n < 200 else words(3))) for n in range(600)
+    ]
+    doubles = [(f"Q{row[0]}", *row[1:]) for row in people[-5:]]
+    columns = "patient_id first_name last_name date_of_birth contact_number email address"
+    pairs = link_registrations(standardize(frame(spark, "patients", columns, *people, *doubles)))
+    merged = set(rows_of(pairs.dropna(subset=["master_id"]), "patient_id_a", "patient_id_b"))
+    assert merged == {(row[0][1:], row[0]) for row in doubles}
+
+
 def test_anomaly_scores_point_to_the_planted_doctor_and_bill(spark, tmp_path):
     numbers = range(600)
 

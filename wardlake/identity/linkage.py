@@ -13,7 +13,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.dates import PLACEHOLDER_BIRTH_DATE
@@ -22,7 +22,6 @@ from wardlake.functions.text import is_known
 from wardlake.identity.master_index import CONTACT_COLUMNS
 from wardlake.identity.name_matches import similar_registrations
 from wardlake.operators.graph import connected_components
-from wardlake.operators.ordering import OrderedGroups
 from wardlake.operators.similarity import MAX_EDITS
 from wardlake.operators.skew import fan_out, lookup
 from wardlake.scratch import materialize
@@ -32,8 +31,9 @@ log = logging.getLogger(__name__)
 
 PAIR = ["patient_id_a", "patient_id_b"]
 NAME_FIELDS = ("first_name", "last_name")
+PERSONAL_FIELDS = (*NAME_FIELDS, "date_of_birth")
 SHARED_FIELDS = (*CONTACT_COLUMNS, "address")
-FIELDS = (*NAME_FIELDS, "date_of_birth", *SHARED_FIELDS)
+FIELDS = (*PERSONAL_FIELDS, *SHARED_FIELDS)
 
 # The outcomes of comparing one field. The last one is no evidence either way.
 DIFFERENT, SIMILAR, EQUAL, NOT_COMPARABLE = range(4)
@@ -50,6 +50,9 @@ class LinkageModel:
     def fit(cls, candidates: DataFrame, strangers: DataFrame, registrations: int, iterations: int = 50) -> LinkageModel:
         """Learn from compared candidate pairs, given compared random pairs and the number of registrations."""
         patterns, counts, rarities = _pattern_counts(candidates)
+        # The residents of a home can share address, phone and mailbox at once, in more pairs than there are doubles.
+        # Only pairs that also agree in a name or the birth date may therefore teach what a match looks like.
+        counts = counts * patterns[:, : len(PERSONAL_FIELDS), [SIMILAR, EQUAL]].any(axis=(1, 2))
         among_strangers = _outcome_shares(*_pattern_counts(strangers)[:2])
         # How often strangers hold an equal value depends on the value, and comes in through its rarity.
         among_strangers[:, EQUAL] = 1
@@ -61,7 +64,7 @@ class LinkageModel:
             log_odds = prior + rarities + np.einsum("pfo,fo->p", patterns, weights)
             matches = counts * np.exp(-np.logaddexp(0, -log_odds))
             among_matches = _outcome_shares(patterns, matches)
-        log.info("expecting %.0f true matches among %d candidate pairs", matches.sum(), counts.sum())
+        log.info("expecting %.0f true matches among %d pairs alike in name or birth date", matches.sum(), counts.sum())
         return cls(prior, {name: [*row, 0.0] for name, row in zip(FIELDS, weights.tolist())})
 
     def probability(self) -> Column:
@@ -88,33 +91,18 @@ def entered_values(registrations: DataFrame, count: int) -> DataFrame:
     return lookup(held, rarities, ["field", "value"]).select("patient_id", "field", "value", "rarity")
 
 
-def candidate_pairs(patients: DataFrame, registrations: DataFrame, neighbours: int = 20) -> DataFrame:
-    """The pairs worth comparing: those with one birth date and nearly one name, and those that share a value.
+def candidate_pairs(patients: DataFrame, values: DataFrame) -> DataFrame:
+    """The pairs worth comparing: those with one birth date and nearly one name, and all that share a value.
 
-    The holders of a value are ordered by a second key, once by name and once by birth date, and each is paired with
-    its next ``neighbours``. A household is thus compared in full, and in a care home or under a placeholder the
-    registrations that resemble each other still meet, at a cost that is linear in the holders.
+    Every two holders of an address or contact value are paired, in a care home as in a household, since a double can
+    differ in any other field. A value thus costs the square of its holders, and a crowded one is spread over tasks.
     """
-    orders = [("first_name", "last_name", "date_of_birth"), ("date_of_birth", "last_name", "first_name")]
-    second_keys = F.posexplode(F.array(*(F.concat_ws("|", *order) for order in orders))).alias("order", "second_key")
-    holders = materialize(
-        registrations.select("patient_id", *SHARED_FIELDS, second_keys)
-        .unpivot(["patient_id", "order", "second_key"], list(SHARED_FIELDS), "field", "value")
-        .dropna()
-        .distinct()
-    )
-
-    def following(window: WindowSpec) -> dict[str, Column]:
-        return {"others": F.collect_list("patient_id").over(window.rowsBetween(1, neighbours))}
-
-    in_order = OrderedGroups.of(holders, ["field", "value", "order"], ["second_key", "patient_id"])
+    keys = ["field", "value"]
+    holders = values.filter(F.col("field").isin(*SHARED_FIELDS)).select("patient_id", *keys)
     return (
-        in_order.sliding(neighbours, following)
-        .rows()
-        .select("patient_id", F.explode("others").alias("other"))
-        .filter(F.col("patient_id") != F.col("other"))
-        .select(F.least("patient_id", "other"), F.greatest("patient_id", "other"))
-        .toDF(*PAIR)
+        fan_out(holders.toDF(PAIR[0], *keys), holders.toDF(PAIR[1], *keys), keys, "inner")
+        .filter(F.col(PAIR[0]) < F.col(PAIR[1]))
+        .select(*PAIR)
         .union(similar_registrations(patients).select(*PAIR))
         .distinct()
     )
@@ -158,7 +146,7 @@ def link_registrations(patients: DataFrame, merge_from: float = 0.95) -> DataFra
     registrations = materialize(usable_details(patients).distinct())
     count = registrations.select("patient_id").distinct().count()
     values = materialize(entered_values(registrations, count))
-    compared = materialize(compare(candidate_pairs(patients, registrations), values))
+    compared = materialize(compare(candidate_pairs(patients, values), values))
     model = LinkageModel.fit(compared, compare(random_pairs(registrations, count), values), count)
 
     agreeing = F.concat_ws(",", *(F.when(F.col(name).isin(SIMILAR, EQUAL), name) for name in FIELDS))
