@@ -4,7 +4,7 @@ import json
 import random
 import zlib
 from collections import Counter
-from itertools import accumulate, chain
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_TEXTS, bag, documents, library_ids, odd_rows, prose, stored_rows
 from wardlake.llm import tokenizing
-from wardlake.llm.grammar import compress
+from wardlake.llm.grammar import MIN_PAIR_COUNT, compress
 from wardlake.llm.reports import stored_token_ids
 from wardlake.llm.token_shards import Shard, read_token_range, read_token_shards, write_token_shards
 
@@ -73,6 +73,31 @@ def test_rules_build_on_rules():
     assert len(grammar.sequence) + 2 * len(grammar.lefts) < 60 and grammar.lengths.max() > 500
 
 
+def repeated_passage(length, times):
+    return np.tile(np.random.default_rng(0).integers(50_000, size=length, dtype=np.uint32), times)
+
+
+@pytest.mark.parametrize("further_ids", [0, 20_000])
+def test_rules_outgrow_narrow_symbols(further_ids):
+    ids = np.append(repeated_passage(150_000, 12), np.arange(50_000, 50_000 + further_ids, dtype=np.uint32))
+    grammar = compress(ids)
+    assert len(grammar.lefts) > 1 << 16 and sum(array.nbytes for array in grammar) < 1.5 * len(ids)
+    assert max(Counter(pairwise(grammar.sequence.tolist())).values()) < MIN_PAIR_COUNT
+    for start, stop in [(0, len(ids)), (149_990, 150_010), (len(ids) - 3, len(ids))]:
+        assert np.array_equal(grammar.decode(start, stop), ids[start:stop])
+
+
+def test_a_small_repeat_of_rising_ids_is_replaced_in_full():
+    grammar = compress(np.array([*range(1000, 40_000), *[*range(1000)] * 6], np.uint32))
+    assert len(grammar.sequence) < 39_000 + 30
+
+
+def test_symbols_stay_narrow_where_that_is_smaller():
+    ids = np.append(repeated_passage(30_000, 6), repeated_passage(400_000, 1))
+    grammar = compress(ids)
+    assert grammar.sequence.dtype == np.uint16 and np.array_equal(grammar.decode(0, len(ids)), ids)
+
+
 def test_round_trip_of_odd_rows(spark, tmp_path):
     rows, folder = odd_rows(), str(tmp_path / "token shards")
     manifest = write_token_shards(documents(spark, rows), folder, tokenizing.read_tokenizer(BYTE_BPE), 2, 1000)

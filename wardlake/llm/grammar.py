@@ -1,7 +1,7 @@
 """Re-Pair grammar compression (Larsson and Moffat, 1999) of one shard of token ids.
 
-Frequent pairs of neighbouring symbols are replaced by new symbols, again and again. Each pass replaces all pairs that
-are among the most frequent, instead of one, so that a shard takes a handful of array passes.
+Frequent pairs of neighbouring symbols are replaced by new symbols until none is left. Each pass replaces all frequent
+pairs that do not overlap, instead of one, so that a shard takes few array passes.
 """
 
 from __future__ import annotations
@@ -19,9 +19,7 @@ SAMPLE_EVERY = 256
 # A rule takes the room of four symbols, so a rarer pair is not worth one.
 MIN_PAIR_COUNT = 5
 
-# Compression ends with the first pass that shortens the sequence by less than this share.
-MIN_GAIN = 0.03
-
+_NARROW_SYMBOLS = 1 << 16
 _SLOT_BITS = 20
 
 
@@ -60,29 +58,45 @@ class Grammar(NamedTuple):
 
 
 def compress(ids: np.ndarray) -> Grammar:
-    """The grammar of one or more ids. Symbols take 16 bits unless the distinct ids leave no room for rules."""
+    """The grammar of one or more ids. Symbols take 16 bits, and are widened to 32 when the rules outgrow them.
+
+    Wide symbols double the bytes of the sequence. Where the further rules do not make up for that, the smaller grammar
+    of those rules that fit in 16 bits is returned.
+    """
     is_present = np.zeros(int(ids.max()) + 1, bool)
     is_present[ids] = True
     terminals = np.flatnonzero(is_present).astype(np.uint32)
-    symbol_type, max_symbols = (np.uint16, 1 << 16) if len(terminals) < 56_000 else (np.uint32, 2 * len(terminals))
-    sequence = (np.cumsum(is_present) - 1).astype(symbol_type)[ids]
-    lefts = rights = np.empty(0, symbol_type)
+    sequence = (np.cumsum(is_present) - 1).astype(_symbol_type(len(terminals)))[ids]
+    whole = _replace_pairs(terminals, sequence, may_widen=True)
+    if whole.sequence.dtype == sequence.dtype:
+        return whole
+    narrow = _replace_pairs(terminals, sequence, may_widen=False)
+    return min(whole, narrow, key=lambda grammar: sum(array.nbytes for array in grammar))
+
+
+def _symbol_type(symbols: int) -> type:
+    return np.uint16 if symbols <= _NARROW_SYMBOLS else np.uint32
+
+
+def _replace_pairs(terminals: np.ndarray, sequence: np.ndarray, may_widen: bool) -> Grammar:
+    lefts = rights = np.empty(0, sequence.dtype)
     lengths = np.ones(len(terminals), np.uint32)
 
-    # A pass may use up half the free symbols, which leaves room for pairs of the symbols that it makes.
-    while (allowed := min((max_symbols - len(lengths)) // 2, (1 << 16) - 1)) > 0:
+    # If symbols stay narrow, a pass uses up to half the free ones, which leaves room for pairs of those that it makes.
+    while (allowed := len(sequence) if may_widen else (_NARROW_SYMBOLS - len(lengths)) // 2) > 0:
         places, ranks = _occurrences_of_frequent_pairs(sequence, allowed)
-        examples = np.full(allowed + 1, -1)
+        if not len(places):
+            break
+        examples = np.full(int(ranks.max()) + 1, -1)
         examples[ranks] = places
-        new_symbols = (len(lengths) + np.cumsum(examples >= 0) - 1).astype(symbol_type)
+        sequence = sequence.astype(_symbol_type(len(lengths) + np.count_nonzero(examples >= 0)))
+        new_symbols = (len(lengths) + np.cumsum(examples >= 0) - 1).astype(sequence.dtype)
         examples = examples[examples >= 0]
         left, right = sequence[examples], sequence[examples + 1]
         lefts, rights = np.append(lefts, left), np.append(rights, right)
         lengths = np.append(lengths, lengths[left] + lengths[right])
         sequence[places] = new_symbols[ranks]
         sequence = np.delete(sequence, places + 1)
-        if len(places) < MIN_GAIN * len(sequence):
-            break
     samples = offsets(np.add.reduceat(lengths[sequence], np.arange(0, len(sequence), SAMPLE_EVERY)))[:-1]
     return Grammar(terminals, lefts, rights, lengths[len(terminals) :], samples, sequence)
 
@@ -93,15 +107,18 @@ def _occurrences_of_frequent_pairs(sequence: np.ndarray, allowed: int) -> tuple[
     pairs = sequence[:-1].astype(pair_type) << pair_type(8 * sequence.itemsize) | sequence[1:]
     distinct, counts = np.unique(pairs, return_counts=True)
     frequent = np.flatnonzero(counts >= MIN_PAIR_COUNT)
-    chosen = np.append(pair_type(0), distinct[frequent[np.argsort(counts[frequent], kind="stable")[-allowed:]]])
 
     def slots(values: np.ndarray) -> np.ndarray:
         bits = 8 * values.itemsize
         return values * pair_type(0x9E3779B97F4A7C15 >> (64 - bits)) >> pair_type(bits - _SLOT_BITS)
 
+    # Ties go by hash. By value, each pair of a rising passage would give way to the next, and a pass would do little.
+    in_order = frequent[np.argsort(counts[frequent] << _SLOT_BITS | slots(distinct[frequent]).astype(int), stable=True)]
+    chosen = np.append(pair_type(0), distinct[in_order[-allowed:]])
+
     # Of two pairs that hash to one slot the more frequent keeps it; the other waits for the next pass.
-    table = np.zeros(1 << _SLOT_BITS, np.uint16)
-    np.maximum.at(table, slots(chosen), np.arange(len(chosen), dtype=np.uint16))
+    table = np.zeros(1 << _SLOT_BITS, _symbol_type(len(chosen)))
+    np.maximum.at(table, slots(chosen), np.arange(len(chosen), dtype=table.dtype))
     ranks = table.take(slots(pairs))
     ranks *= chosen.take(ranks) == pairs
 
