@@ -11,7 +11,16 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same, frame, records, rows_of, run_sql, write_extract
 from wardlake.definitions import self_contained
-from wardlake.identity.linkage import link_registrations, patient_linkage_model
+from wardlake.identity.linkage import (
+    PAIR,
+    LinkageModel,
+    candidate_pairs,
+    compare,
+    entered_values,
+    link_registrations,
+    patient_linkage_model,
+    usable_details,
+)
 from wardlake.models.anomalies import billing_anomaly_scores
 from wardlake.models.costs import impute_costs, treatment_cost_imputation
 from wardlake.models.demand import FORECAST_STARTS, appointment_demand_forecast, forecast_demand
@@ -28,6 +37,7 @@ from wardlake.models.risk import (
 from wardlake.models.segments import patient_segments, segment
 from wardlake.operators.cleansing import standardize
 from wardlake.operators.frames import small_frame
+from wardlake.scratch import materialize
 from wardlake.sources.extract import Extract
 
 # For each model, the column that it predicts, the test that every prediction must pass, and its other columns in SQL.
@@ -295,6 +305,39 @@ def test_linkage_keeps_apart_residents_who_share_all_contacts(spark):
     assert merged == {(row[0][1:], row[0]) for row in doubles}
 
 
+def test_linkage_searches_a_placeholder_without_listing_its_strangers(spark, monkeypatch):
+    random, models, fit = Random(9), [], LinkageModel.fit
+    monkeypatch.setattr(LinkageModel, "fit", lambda *given: models.append(fit(*given)) or models[-1])
+
+    def word(missing=0.0):
+        return None if random.random() < missing else "".join(random.choices("abcdefghijklmnop", k=8))
+
+    # Made-up people, most with the desk's phone or mailbox. Doubles keep, misspell, change or lack each detail.
+    people = [
+        (f"P{n}", word(), word(), str(date(1930, 1, 1) + timedelta(n)), "0" if n < 600 else word(0.5), email)
+        for n, email in enumerate("desk" if n % 4 else word(0.5) for n in range(750))
+    ]
+    sure = [(f"Q{row[0]}", row[1], row[2][n % 2 :], *row[3:]) for n, row in enumerate(people[::10])]
+    vague = [
+        (
+            f"R{row[0]}",
+            *(random.choice([name, name[2:], word(), None]) for name in row[1:3]),
+            random.choice([row[3], None, None]),
+            *row[4:],
+        )
+        for row in people[:150] + people[:20]
+    ]
+    columns = "patient_id first_name last_name date_of_birth contact_number email"
+    patients = standardize(frame(spark, "patients", columns, *people, *sure, *vague))
+    found = {row[:2]: row[2] for row in rows_of(link_registrations(patients))}
+    assert len(found) < 5 * len(people)
+
+    values = materialize(entered_values(usable_details(patients), len({row[0] for row in people + sure + vague})))
+    scored = compare(candidate_pairs(patients, values), values).select(*PAIR, models[0].probability().alias("p"))
+    likely = {row[:2]: row[2] for row in rows_of(scored.filter("p >= 0.01"))}
+    assert len(likely) > 150 and {pair: found.get(pair) for pair in likely} == pytest.approx(likely)
+
+
 def test_anomaly_scores_point_to_the_planted_doctor_and_bill(spark, tmp_path):
     numbers = range(600)
 

@@ -4,6 +4,9 @@ Two registrations are compared field by field. How often strangers agree on a fi
 often two registrations of one person agree, and how common such pairs are, is learned by expectation maximisation.
 An equal value weighs by how few ids hold it, so a placeholder says next to nothing without being told apart. Spark
 counts how often each pattern of agreement occurs, and only those counts, whose number is bounded, are fitted.
+
+Nearly all pairs in a *crowd*, the very many holders of one address or contact value, are strangers. They are therefore
+searched rather than listed, in a way that misses none to which the model gives a probability worth a look.
 """
 
 from __future__ import annotations
@@ -17,12 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.dates import PLACEHOLDER_BIRTH_DATE
-from wardlake.functions.measures import added
+from wardlake.functions.measures import added, or_zero
 from wardlake.functions.text import is_known
 from wardlake.identity.master_index import CONTACT_COLUMNS
 from wardlake.identity.name_matches import similar_registrations
 from wardlake.operators.graph import connected_components
-from wardlake.operators.similarity import MAX_EDITS
+from wardlake.operators.similarity import MAX_EDITS, near_pairs
 from wardlake.operators.skew import fan_out, lookup
 from wardlake.scratch import materialize
 from wardlake.sources.extract import open_extract
@@ -38,6 +41,9 @@ FIELDS = (*PERSONAL_FIELDS, *SHARED_FIELDS)
 # The outcomes of comparing one field. The last one is no evidence either way.
 DIFFERENT, SIMILAR, EQUAL, NOT_COMPARABLE = range(4)
 
+# More holders of one value than even a large care home has are a crowd.
+LARGEST_HOME = 500
+
 
 @dataclass(frozen=True)
 class LinkageModel:
@@ -67,10 +73,81 @@ class LinkageModel:
         log.info("expecting %.0f true matches among %d pairs alike in name or birth date", matches.sum(), counts.sum())
         return cls(prior, {name: [*row, 0.0] for name, row in zip(FIELDS, weights.tolist())})
 
+    def log_odds(self) -> Column:
+        """The log odds that a compared pair is one person."""
+        evidence = added(F.get(F.lit(weights), F.col(name)) for name, weights in self.weights.items())
+        return self.prior + evidence + F.col("rarity")
+
     def probability(self) -> Column:
         """The probability that a compared pair is one person."""
-        log_odds = self.prior + added(F.get(F.lit(weights), F.col(name)) for name, weights in self.weights.items())
-        return 1 / (1 + F.exp(-log_odds - F.col("rarity")))
+        return _probability(self.log_odds())
+
+    def gain(self, outcome: int) -> Column:
+        """What an outcome in a row's ``field`` adds to the log odds of a pair that differs there, rarity aside."""
+        gains = {name: weights[outcome] - weights[DIFFERENT] for name, weights in self.weights.items()}
+        return F.coalesce(*(F.when(F.col("field") == name, gain) for name, gain in gains.items()))
+
+
+class Crowds:
+    """Searches for pairs among the holders of crowded values, given ``entered_values`` and which are crowded."""
+
+    def __init__(self, values: DataFrame, is_crowded: Column):
+        self._members = values.filter(is_crowded).select("patient_id", F.xxhash64("field", "value").alias("crowd"))
+        held = lookup(values, materialize(self._members.select("patient_id").distinct()), "patient_id", "left_semi")
+        self._values = materialize(held.withColumn("is_crowded", is_crowded))
+        self._names = self._values.filter(F.col("field").isin(*NAME_FIELDS))
+        names = materialize(self._names.select("field", "value").distinct())
+        near = near_pairs(names, "field", "value").drop("distance")
+        both_ways = near.union(near.select("field", "text_b", "text_a"))
+        self._spellings = materialize(names.withColumn("spelling", F.col("value")).union(both_ways))
+
+    def alike_pairs(self) -> DataFrame:
+        """Every two ids of a crowd that have one birth date, or that are equal or similar in both names."""
+
+        def with_field(ids: DataFrame, name: str) -> DataFrame:
+            held = self._values.filter(F.col("field") == name).select("patient_id", F.col("value").alias(name))
+            return materialize(fan_out(ids, held, "patient_id", "inner"))
+
+        named = with_field(with_field(self._members, "first_name"), "last_name")
+
+        def respelt(name: str) -> DataFrame:
+            spellings = self._spellings.filter(F.col("field") == name).select(F.col("value").alias(name), "spelling")
+            variants = fan_out(named, spellings, name, "inner").withColumn(name, F.col("spelling"))
+            return _blocks(variants, "crowd", *NAME_FIELDS)
+
+        born = _blocks(with_field(self._members, "date_of_birth"), "crowd", "date_of_birth")
+        # Each side varies one name, so an id costs the sum of its names' spellings and not their product.
+        return _pairs_in_blocks(born.union(respelt("first_name")), born.union(respelt("last_name")))
+
+    def likely_pairs(self, model: LinkageModel, least_probability: float) -> DataFrame:
+        """Candidates that include every pair which reaches a probability by crowded values and at most one name.
+
+        Ids are of one kind if they hold the same crowded values and fill the same fields. Two kinds fix the odds of
+        all their pairs that agree in nothing else, so an id can tell in which kinds a name is worth looking for.
+        """
+        crowded = F.when(F.col("is_crowded"), F.struct("field", "value", "rarity"))
+        traits = self._values.groupBy("patient_id").agg(
+            F.sort_array(F.collect_set("field")).alias("filled"), F.sort_array(F.collect_set(crowded)).alias("crowded")
+        )
+        kinds = materialize(traits.withColumn("kind", F.xxhash64("filled", "crowded")))
+        names = lookup(self._names, kinds.select("patient_id", "kind"), "patient_id")
+        clue = ["patient_id", "kind", "field", "value"]
+        clues = materialize(
+            kinds.select("patient_id", "kind", F.lit(""), F.lit(""), F.lit(True), F.lit(0.0))
+            .union(names.select(*clue, F.lit(True), model.gain(EQUAL) + F.col("rarity")))
+            .union(names.select(*clue, F.lit(False), model.gain(SIMILAR)))
+            .toDF(*clue, "is_equal", "gain")
+        )
+        odds = materialize(_compare_kinds(kinds).select("kind", "other_kind", model.log_odds().alias("log_odds")))
+        # The margin covers rounding, since a pair's own odds are added up in another order.
+        is_enough = _probability(F.col("log_odds") + F.col("gain") + 1e-9) >= least_probability
+        sought = materialize(fan_out(clues, odds, "kind", "inner").filter(is_enough).drop("kind", "gain", "log_odds"))
+        similar = fan_out(sought.filter(~F.col("is_equal")), self._spellings, ["field", "value"], "inner")
+        equal = sought.filter("is_equal").withColumn("spelling", F.col("value"))
+        return _pairs_in_blocks(
+            _blocks(equal.unionByName(similar), "other_kind", "field", "spelling"),
+            _blocks(clues.filter("is_equal"), "kind", "field", "value"),
+        )
 
 
 def usable_details(patients: DataFrame) -> DataFrame:
@@ -95,7 +172,7 @@ def candidate_pairs(patients: DataFrame, values: DataFrame) -> DataFrame:
     """The pairs worth comparing: those with one birth date and nearly one name, and all that share a value.
 
     Every two holders of an address or contact value are paired, in a care home as in a household, since a double can
-    differ in any other field. A value thus costs the square of its holders, and a crowded one is spread over tasks.
+    differ in any other field. A value thus costs the square of its holders, so crowded ones are for ``Crowds``.
     """
     keys = ["field", "value"]
     holders = values.filter(F.col("field").isin(*SHARED_FIELDS)).select("patient_id", *keys)
@@ -137,17 +214,29 @@ def compare(pairs: DataFrame, values: DataFrame) -> DataFrame:
     return both.groupBy(*PAIR).agg(*outcomes, rarity.alias("rarity"))
 
 
-def link_registrations(patients: DataFrame, merge_from: float = 0.95) -> DataFrame:
+def link_registrations(
+    patients: DataFrame, merge_from: float = 0.95, review_from: float = 0.01, largest_home: int = LARGEST_HOME
+) -> DataFrame:
     """Candidate pairs with their ``match_probability`` and the fields in which they agree.
 
     Pairs of at least ``merge_from`` carry the ``master_id`` under which they, and all that they are chained to in the
     same way, should be merged. The others are left for a person to judge.
+
+    Two ids that share an address or contact value lack a row only if all that they share has more than
+    ``largest_home`` holders and their probability is below both ``review_from`` and ``merge_from``.
     """
     registrations = materialize(usable_details(patients).distinct())
     count = registrations.select("patient_id").distinct().count()
     values = materialize(entered_values(registrations, count))
-    compared = materialize(compare(candidate_pairs(patients, values), values))
+    holders = F.rint(count * F.exp(-F.col("rarity")))
+    is_crowded = F.col("field").isin(*SHARED_FIELDS) & (holders > largest_home)
+    crowds = None if values.filter(is_crowded).isEmpty() else Crowds(values, is_crowded)
+    pairs = candidate_pairs(patients, values.filter(~is_crowded))
+    compared = materialize(compare(pairs.union(crowds.alike_pairs()).distinct() if crowds else pairs, values))
     model = LinkageModel.fit(compared, compare(random_pairs(registrations, count), values), count)
+    if crowds:
+        likely = crowds.likely_pairs(model, min(review_from, merge_from)).distinct().join(compared, PAIR, "left_anti")
+        compared = compared.union(materialize(compare(likely, values)))
 
     agreeing = F.concat_ws(",", *(F.when(F.col(name).isin(SIMILAR, EQUAL), name) for name in FIELDS))
     scored = compared.select(*PAIR, model.probability().alias("match_probability"), agreeing.alias("agreeing_fields"))
@@ -162,6 +251,38 @@ def patient_linkage_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_registrations(open_extract(spark, data_dir).silver.values("patients"))
 
 
+def _probability(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def _blocks(ids: DataFrame, *keys: str) -> DataFrame:
+    """Each id with a hash of its keys, stored. Keys that collide only add candidates."""
+    return materialize(ids.select("patient_id", F.xxhash64(*keys).alias("block")))
+
+
+def _pairs_in_blocks(ones: DataFrame, others: DataFrame) -> DataFrame:
+    met = fan_out(ones.toDF(PAIR[0], "block"), others.toDF(PAIR[1], "block"), "block", "inner")
+    return met.filter(F.col(PAIR[0]) < F.col(PAIR[1])).select(*PAIR)
+
+
+def _compare_kinds(ids: DataFrame) -> DataFrame:
+    """For each ``kind`` and ``other_kind`` in one crowd, what ``compare`` gives if only crowded values agree."""
+    kinds = materialize(ids.select("kind", "filled", "crowded").distinct().withColumn("crowd", F.explode("crowded")))
+    kinds = kinds.withColumn("crowd", F.xxhash64("crowd"))
+    both = fan_out(kinds, kinds.toDF("other_kind", "other_filled", "other_crowded", "crowd"), "crowd", "inner")
+    both = both.withColumns({name: F.array_intersect(name, f"other_{name}") for name in ("filled", "crowded")})
+
+    def rarity(name: str) -> Column:
+        return F.array_max(F.filter("crowded", lambda held: held["field"] == name)["rarity"])
+
+    def outcome(name: str) -> Column:
+        is_filled = F.array_contains("filled", name)
+        return F.when(rarity(name).isNotNull(), EQUAL).when(is_filled, DIFFERENT).otherwise(NOT_COMPARABLE)
+
+    rarities = added(or_zero(rarity(name)) for name in SHARED_FIELDS).alias("rarity")
+    return both.select("kind", "other_kind", *(outcome(name).alias(name) for name in FIELDS), rarities).distinct()
+
+
 def _pattern_counts(compared: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The patterns that occur, as indicators by field and informative outcome, with their counts and rounded rarity."""
     counted = compared.groupBy(*FIELDS, F.rint("rarity")).count().collect()
