@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_rows import odd_tables
-from tests.support import AS_IF_LARGE, write_extract
+from tests.support import AS_IF_LARGE, ORDERLY_ROWS, records, write_extract
 from wardlake.session import start_session, temporary_settings
 from wardlake.sources.tables import Lakehouse
 
@@ -52,6 +52,23 @@ def odd_dir(tmp_path_factory) -> str:
     return write_extract(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def orderly_dir(tmp_path_factory) -> str:
+    """Made-up visits with one treatment and one bill each. In each table, ten rows come twice and five ids again."""
+    numbers = [*((n, n) for n in [*range(ORDERLY_ROWS), *range(10)]), *((n, n + 1) for n in range(8, 13))]
+    visits = [(f"A{key}", f"P{n % 20}", f"D{n % 3}", "Completed") for key, n in numbers]
+    treatments = [(f"T{key}", f"A{n}", "ECG", n) for key, n in numbers]
+    bills = [(f"B{key}", f"P{n % 20}", f"T{n}", f"202{n % 2}-0{1 + n % 3}-01", n, "Paid") for key, n in numbers]
+    return write_extract(
+        tmp_path_factory.mktemp("orderly"),
+        patients=records("patient_id", *((f"P{n}",) for n in range(19))),
+        doctors=records("doctor_id", ("D0",), ("D1",)),
+        appointments=records("appointment_id patient_id doctor_id status", *visits),
+        treatments=records("treatment_id appointment_id treatment_type cost", *treatments),
+        billing=records("bill_id patient_id treatment_id bill_date amount payment_status", *bills),
+    )
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_extract(tmp_path_factory.mktemp("empty"))

@@ -1,4 +1,4 @@
-"""Imitating lost executors in a local session, and watching how many rows joins produce."""
+"""Imitating lost executors in a local session, and watching how many rows joins produce and shuffles move."""
 
 from __future__ import annotations
 
@@ -55,6 +55,34 @@ def measuring_joins(spark: SparkSession) -> Iterator[list[int]]:
             yield joined
 
 
+@contextmanager
+def measuring_shuffles(spark: SparkSession) -> Iterator[list[int]]:
+    """List, for each frame written or collected within the block, its shuffled rows with text. No input is small."""
+    shuffled: list[int] = []
+    frames = type(spark.range(0))
+    plain_collect = frames.collect
+
+    def collect(df: DataFrame) -> list:
+        rows = plain_collect(df)
+        shuffled.append(_shuffled_text_rows(df._jdf.queryExecution().executedPlan()))
+        return rows
+
+    def write(df: DataFrame) -> DataFrameWriter:
+        collect(df)
+        return DataFrameWriter(df)
+
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": -1}):
+        with patch.object(frames, "collect", collect), patch.object(frames, "write", property(write)):
+            yield shuffled
+
+
+def _shuffled_text_rows(plan) -> int:
+    children = plan.children()
+    moves_text = plan.nodeName() == "Exchange" and ":string" in plan.schema().catalogString()
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if moves_text else 0
+    return own + sum(_shuffled_text_rows(children.apply(index)) for index in range(children.size()))
+
+
 def _largest_join(plan) -> int:
     children = plan.children()
     own = plan.metrics().apply("numOutputRows").value() if "Join" in plan.nodeName() else 0

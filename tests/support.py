@@ -21,6 +21,9 @@ from wardlake.schemas import SCHEMAS
 # These make small inputs take the paths of large ones: nothing counts as small, and a few rows make a key hot.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": -1, HOT_KEY_ROWS_SETTING: 6}
 
+# The distinct visits, treatments and bills of the orderly extract.
+ORDERLY_ROWS = 2000
+
 _READERS = {T.DateType: date.fromisoformat, T.TimestampNTZType: datetime.fromisoformat, T.DecimalType: Decimal}
 
 

@@ -15,11 +15,15 @@ from wardlake.functions.dates import parse_date
 from wardlake.functions.measures import any_of
 from wardlake.functions.text import column, is_missing, or_unknown
 from wardlake.operators.frames import spare_name
+from wardlake.operators.repeats import split_repeats
 
 
 def drop_copies(df: DataFrame) -> DataFrame:
-    """Keep one of each set of identical rows; nulls equal each other."""
-    return df.dropDuplicates()
+    """Keep one of each set of identical rows; nulls equal each other. Only rows that may have a copy are shuffled."""
+    if df.isStreaming:
+        return df.dropDuplicates()
+    single, suspects = split_repeats(df, df.columns)
+    return single.union(suspects.dropDuplicates())
 
 
 def count_copies(df: DataFrame, name: str) -> DataFrame:
@@ -27,6 +31,12 @@ def count_copies(df: DataFrame, name: str) -> DataFrame:
     return df.groupBy(*map(column, df.columns)).agg(F.count("*").alias(name))
 
 
+def count_rare_copies(df: DataFrame, name: str) -> DataFrame:
+    """The same for a stored table in which most rows occur once. Only those that may have a copy are shuffled."""
+    single, suspects = split_repeats(df, df.columns)
+    return single.withColumn(name, F.lit(1).cast("long")).union(count_copies(suspects, name))
+
+
 def trim_text(df: DataFrame) -> DataFrame:
     """Remove outer spaces from every text column."""
     return _replaced(df, {field.name: _trimmed(column(field.name), field.dataType) for field in df.schema})
@@ -99,7 +109,7 @@ def cleanse(
         return standardize(drop_copies(df), required_keys, dates)
     values, cluster = _standard_values(df, dates), spare_name(df, "cluster")
     clustered = drop_keyless(df, required_keys).withColumn(cluster, values[cluster_by]).repartition(cluster)
-    return drop_copies(clustered).withColumns(values | {cluster_by: column(cluster)}).drop(cluster)
+    return clustered.dropDuplicates().withColumns(values | {cluster_by: column(cluster)}).drop(cluster)
 
 
 def columns_of_type(df: DataFrame, *types: type) -> list[str]:

@@ -27,6 +27,7 @@ from wardlake.functions.measures import (
 from wardlake.functions.text import full_name, has_label
 from wardlake.operators.aggregates import attach_totals, count_ids, repeated_links, surplus_paths
 from wardlake.operators.frames import zero_fill
+from wardlake.operators.repeats import flag_listed, split_suspects
 from wardlake.operators.skew import lookup
 from wardlake.schemas import MONEY_TOTAL
 from wardlake.sources.silver_tables import SilverTables
@@ -72,7 +73,8 @@ def patient_summary(silver: SilverTables) -> DataFrame:
         .groupBy("treatment_id")
         .agg(money_total("amount").alias("total_billed_amount"), paid_total().alias("total_paid_amount"))
     )
-    treatments = lookup(_distinct_treatments(silver), bills, "treatment_id", sized_by=silver.values("treatments"))
+    given = _distinct_treatments(silver.rows("treatments", cluster_by="treatment_id"))
+    treatments = lookup(given, bills, "treatment_id", sized_by=silver.values("treatments"))
     billed = {name: times(name, "rows") for name in bills.columns[1:]}
     amounts = {"total_treatment_cost": F.col("cost"), **billed}
     totals = _totals_by("patient_id", silver, ["completed"], treatments, amounts)
@@ -86,7 +88,12 @@ def patient_summary(silver: SilverTables) -> DataFrame:
 def doctor_performance(silver: SilverTables) -> DataFrame:
     """Workload and the value of the treatments given, for each doctor row."""
     amounts = {"total_treatment_revenue": F.col("cost")}
-    totals = _totals_by("doctor_id", silver, ["completed", "cancelled"], _distinct_treatments(silver), amounts)
+    given = silver.rows("treatments").select("treatment_id", "appointment_id", "cost")
+    # A treatment whose id does not repeat goes straight to its appointment.
+    repeated = silver.once(_repeated_treatments).select("treatment_id")
+    single, suspects = split_suspects(flag_listed(given, ["treatment_id"], repeated))
+    treatments = single.unionByName(_distinct_treatments(suspects).drop("rows"))
+    totals = _totals_by("doctor_id", silver, ["completed", "cancelled"], treatments, amounts)
     doctors = doctor_labels(silver.rows("doctors", cluster_by="doctor_id"))
     return attach_totals(doctors, "doctor_id", totals, sized_by=silver.values("doctors"))
 
@@ -136,10 +143,10 @@ def hospital_revenue(billing: DataFrame) -> DataFrame:
     return with_settlement(billing.groupBy(*REVENUE_GRAIN).agg(bills, billed))
 
 
-def _distinct_treatments(silver: SilverTables) -> DataFrame:
+def _distinct_treatments(treatments: DataFrame) -> DataFrame:
     """Each treatment id once for each appointment, with the number of its rows there and their summed cost."""
-    treatments = silver.rows("treatments", cluster_by="treatment_id").groupBy("treatment_id", "appointment_id")
-    return treatments.agg(F.count("*").alias("rows"), money_total("cost").alias("cost"))
+    grouped = treatments.groupBy("treatment_id", "appointment_id")
+    return grouped.agg(F.count("*").alias("rows"), money_total("cost").alias("cost"))
 
 
 def _repeated_treatments(silver: SilverTables) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from wardlake.functions.measures import count_total
-from wardlake.operators.cleansing import columns_of_type, conform_types, count_copies, standardize
+from wardlake.operators.cleansing import columns_of_type, conform_types, count_rare_copies, standardize
 from wardlake.operators.frames import small_frame, spare_name
 from wardlake.operators.profiling import nulls_in_row
 from wardlake.plans.stage import loading
@@ -36,7 +36,7 @@ class SilverLoad(NamedTuple):
 
 
 def draft_cleansed(bronze: Tables, silver: Database, source: Source) -> tuple[Draft, SilverLoad]:
-    """Write one source's cleansed bronze rows beside its silver table, in one scan and one shuffle.
+    """Write one source's cleansed bronze rows beside its silver table, shuffling only those that may have a copy.
 
     The counts are observed on the way. They are all taken after the shuffle, in the stage that writes, where Spark
     counts each task once even if it had to be run again.
@@ -45,7 +45,7 @@ def draft_cleansed(bronze: Tables, silver: Database, source: Source) -> tuple[Dr
     with loading("silver", source.name):
         raw = bronze.read(source.name)
         copies = spare_name(raw, "copies")
-        distinct = count_copies(raw, copies).observe(
+        distinct = count_rare_copies(raw, copies).observe(
             before, count_total(copies).alias("rows"), F.count("*").alias("distinct")
         )
         typed = conform_types(distinct.drop(copies), source.schema)
