@@ -13,6 +13,7 @@ from wardlake.functions.measures import count_total
 from wardlake.functions.text import column
 from wardlake.operators.cleansing import conform_types, drop_copies, standardize
 from wardlake.operators.frames import small_frame, spare_name
+from wardlake.operators.repeats import hashable_columns
 from wardlake.plans.gold import MARTS
 from wardlake.schemas import SOURCES, Source
 from wardlake.session import side_by_side
@@ -26,6 +27,8 @@ REPORT_SCHEMA = (
     " state string"
 )
 
+DIGEST_BUCKETS = 2048
+
 
 def compare_rows(stored: DataFrame, expected: DataFrame) -> tuple[int, int, int, int]:
     """The stored, expected, missing and surplus rows, as multisets. If the columns differ, no row matches."""
@@ -44,6 +47,33 @@ def compare_rows(stored: DataFrame, expected: DataFrame) -> tuple[int, int, int,
     return tuple(versions.agg(*totals).first())
 
 
+def compare_digests(stored: DataFrame, expected: DataFrame) -> tuple[int, int, int, int]:
+    """The same by a 128-bit digest of each row, for large tables that are cheap to read twice.
+
+    Digests are added up in buckets, with opposite signs for the two sides. Where they cancel out, a bucket has the same
+    rows on both, so only the digests of the other buckets are shuffled.
+    """
+    if schema_differences(stored.schema, expected.schema) or hashable_columns(stored) != stored.columns:
+        return compare_rows(stored, expected)
+    # A hash skips nulls, so their places are hashed too.
+    cells = [part for name in stored.columns for part in (column(name).isNull(), column(name))]
+    halves, sign = ("high", "low"), F.col("sign")
+    digest = [F.xxhash64(F.lit(half), *cells).alias(half) for half in halves]
+    has, wants, bucket = stored.select(*digest), expected.select(*digest), F.pmod("low", F.lit(DIGEST_BUCKETS))
+    quarters = [part for half in halves for part in (F.shiftright(half, 32), F.col(half).bitwiseAND(0xFFFFFFFF))]
+    buckets = (
+        has.withColumn("sign", F.lit(1))
+        .union(wants.withColumn("sign", F.lit(-1)))
+        .groupBy(bucket)
+        .agg(F.count_if(sign > 0), F.count_if(sign < 0), *(F.sum(sign * quarter) for quarter in quarters))
+        .collect()
+    )
+    missing = surplus = 0
+    if uneven := [number for number, found, wanted, *balances in buckets if found != wanted or any(balances)]:
+        *_, missing, surplus = compare_rows(has.filter(bucket.isin(uneven)), wants.filter(bucket.isin(uneven)))
+    return sum(row[1] for row in buckets), sum(row[2] for row in buckets), missing, surplus
+
+
 def check_layers(spark: SparkSession, bronze: Tables, silver: Tables, gold: Tables) -> DataFrame:
     """One row for each silver table and mart, whose ``state`` is ``current``, ``stale`` or ``absent``.
 
@@ -72,5 +102,7 @@ def _check_table(layer: str, tables: Tables, table: str, rebuild: Callable[[], D
         return layer, table, 0, rows, rows, 0, "absent"
     if expected is None:
         return layer, table, tables.read(table).count(), None, None, None, "unchecked"
-    *sizes, missing, surplus = compare_rows(tables.read(table), expected)
+    # A mart is small but costly to build, so its rows are compared in one pass.
+    compare = compare_digests if layer == "silver" else compare_rows
+    *sizes, missing, surplus = compare(tables.read(table), expected)
     return layer, table, *sizes, missing, surplus, "stale" if missing or surplus else "current"
