@@ -14,6 +14,7 @@ from wardlake.functions.measures import any_of, is_paid, money_total, paid_total
 from wardlake.functions.text import is_known, or_unknown
 from wardlake.operators.frames import latest_row
 from wardlake.operators.ordering import number_rows
+from wardlake.operators.repeats import SUSPECT, flag_repeats
 from wardlake.schemas import MONEY, MONEY_TOTAL
 from wardlake.sources.extract import open_extract
 
@@ -31,27 +32,29 @@ def rollup_by_period(billing: DataFrame) -> DataFrame:
 
     A distinct count under a roll-up would shuffle every bill once for each level. Instead, the few groups in which an
     id occurs are put in order, and the id is counted at a level wherever it enters a new group of that level.
+    Bills whose id surely occurs once count at every level, so they are added up at once, without their ids.
     """
     grain = ["bill_year", "bill_month", "payment_method"]
     levels = {"total": [], "year": grain[:1], "month": grain[:2], "method": grain}
     amounts = {"billed_amount": money_total("amount"), "paid_amount": paid_total(), "pending_amount": pending_total()}
     sums = [money_total(name).alias(name) for name in amounts]
 
-    def enters(keys: list[str]) -> Column:
-        return F.isnull("before") | any_of(F.col("before")[key] != F.col(key) for key in keys)
+    def entering(keys: list[str]) -> Column:
+        enters = F.isnull("before") | any_of(F.col("before")[key] != F.col(key) for key in keys)
+        return F.when(~F.col(SUSPECT), F.col("rows")).when(enters, 1).otherwise(0)
 
     def by_level(value: Callable[[str], Column]) -> Column:
         depth = len(grain) - F.bit_count(F.grouping_id())
         return F.coalesce(*(F.when(depth == len(keys), value(level)) for level, keys in levels.items()))
 
     return (
-        _dated(billing)
+        flag_repeats(_dated(billing), ["bill_id"])
         .withColumns({"bill_year": F.year("bill_date"), "bill_month": F.month("bill_date")})
-        .groupBy("bill_id", *grain)
-        .agg(*(total.alias(name) for name, total in amounts.items()))
-        .withColumn("before", F.lag(F.struct(*grain)).over(Window.partitionBy("bill_id").orderBy(*grain)))
+        .groupBy(SUSPECT, F.when(F.col(SUSPECT), F.col("bill_id")).alias("bill_id"), *grain)
+        .agg(F.count("*").alias("rows"), *(total.alias(name) for name, total in amounts.items()))
+        .withColumn("before", F.lag(F.struct(*grain)).over(Window.partitionBy(SUSPECT, "bill_id").orderBy(*grain)))
         .groupBy(*grain)
-        .agg(*(F.count_if(enters(keys)).alias(level) for level, keys in levels.items()), *sums)
+        .agg(*(F.sum(entering(keys)).alias(level) for level, keys in levels.items()), *sums)
         .rollup(*grain)
         .agg(by_level(F.lit).alias("level"), by_level(F.sum).alias("total_bills"), *sums)
         .select("level", *grain, "total_bills", *amounts)
@@ -181,7 +184,7 @@ def amount_quantiles(billing: DataFrame) -> DataFrame:
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billing by year, month and payment method, with subtotals and a grand total."""
-    return rollup_by_period(open_extract(spark, data_dir).silver.rows("billing", cluster_by="bill_id"))
+    return rollup_by_period(open_extract(spark, data_dir).silver.rows("billing"))
 
 
 def revenue_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
