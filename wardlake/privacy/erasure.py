@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.functions.measures import any_of
 from wardlake.functions.text import label
 from wardlake.operators.frames import small_frame, spare_name, stack, union_all
 from wardlake.operators.profiling import row_counts
+from wardlake.operators.repeats import flag_listed
 from wardlake.operators.skew import lookup
 from wardlake.plans.gold import load_gold
 from wardlake.plans.silver import load_silver
@@ -63,14 +65,20 @@ def _ids(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _divide(rows: DataFrame, source: Source, erased: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """The rows that name an erased id, and the others."""
-    marked, is_erased = rows, F.lit(False)
-    for key in sorted(erased.keys() & {source.key, *source.foreign_keys} & set(rows.columns)):
+    """The rows that name an erased id, and the others. Only those that may name one are joined with the ids."""
+    keys = sorted(erased.keys() & {source.key, *source.foreign_keys} & set(rows.columns))
+    flagged, flags = rows, [spare_name(rows, f"suspect_{key}") for key in keys]
+    for key, flag in zip(keys, flags):
+        flagged = flag_listed(flagged, [label(key)], erased[key], flag)
+    is_suspect = any_of(map(F.col, flags))
+    marked, is_erased = flagged.filter(is_suspect).drop(*flags), F.lit(False)
+    for key in keys:
         plain, found = spare_name(rows, f"plain_{key}"), spare_name(rows, f"erased_{key}")
         ids = erased[key].select("id", F.lit(True)).toDF(plain, found)
         marked = lookup(marked.withColumn(plain, label(key)), ids, plain, sized_by=rows.withColumn(plain, label(key)))
         is_erased |= F.col(found).isNotNull()
-    return marked.filter(is_erased).to(rows.schema), marked.filter(~is_erased).to(rows.schema)
+    kept = flagged.filter(~is_suspect).to(rows.schema).union(marked.filter(~is_erased).to(rows.schema))
+    return marked.filter(is_erased).to(rows.schema), kept
 
 
 def _layers(lake: Lakehouse) -> dict[str, dict[str, DataFrame]]:
