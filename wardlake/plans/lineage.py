@@ -10,8 +10,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.functions.measures import money_total, times
+from wardlake.functions.measures import money_total, or_zero, times
 from wardlake.operators.frames import stack
+from wardlake.operators.repeats import split_repeats
 from wardlake.operators.skew import fan_out, lookup
 from wardlake.schemas import DOCTORS, PATIENTS, Source
 from wardlake.scratch import materialize
@@ -55,9 +56,11 @@ def follow_bills(
         .groupBy("treatment_id", "sole_owner", "appointment_id")
         .agg(F.sum(_or_once("visit_rows")).alias("ways"))
     )
-    halfway = fan_out(materialize(bills), hops, "treatment_id").groupBy(*keys, "sole_owner", "appointment_id")
+    reached = fan_out(materialize(bills), hops, "treatment_id").groupBy(*keys, "sole_owner", "appointment_id")
+    halfway, is_waiting = materialize(reached.agg(*totals(_or_once("ways")))), F.col("appointment_id").isNotNull()
     return (
-        fan_out(materialize(halfway.agg(*totals(_or_once("ways")))), visits, "appointment_id")
+        fan_out(halfway.filter(is_waiting), visits, "appointment_id")
+        .unionByName(halfway.filter(~is_waiting), allowMissingColumns=True)
         .groupBy(*keys, F.coalesce("sole_owner", "owner_id").alias("owner_id"))
         .agg(*totals(_or_once("visit_rows")))
     )
@@ -73,12 +76,22 @@ def trace_marts(silver: SilverTables) -> DataFrame:
         return [F.sum(F.col("paths") * ways).alias("paths"), money_total(times("credited", ways)).alias("credited")]
 
     def records(rows: DataFrame, key: str, parent: str, amount: str) -> DataFrame:
-        grouped = rows.groupBy(F.col(key).alias("record_id"), parent)
-        return grouped.agg(F.count("*").alias("paths"), money_total(amount).alias("credited"))
+        keys = ["record_id", parent]
+        paths = rows.select(key, parent, F.lit(1).cast("long"), or_zero(amount)).toDF(*keys, "paths", "credited")
+        single, suspects = split_repeats(paths, keys)
+        return single.unionByName(suspects.groupBy(*keys).agg(*credits(F.lit(1))))
+
+    def visits_of(owner: Source) -> DataFrame:
+        """Each owner carries its membership along, which saves looking it up for every bill and treatment."""
+        members = silver.values(owner.name).select(owner.key, F.lit(True).alias("in_mart")).distinct()
+        owner_id = F.col(owner.key)
+        marked = F.when(owner_id.isNotNull(), F.struct(owner_id.alias("id"), "in_mart"))
+        named = lookup(appointments.select("appointment_id", owner.key), members, owner.key)
+        return visit_owners(named.withColumn(owner.key, marked), owner.key)
 
     treatments = materialize(silver.rows("treatments").select("treatment_id", "appointment_id", "cost"))
     appointments = materialize(silver.rows("appointments").select("appointment_id", "patient_id", "doctor_id"))
-    patients, doctors = (visit_owners(appointments, owner.key) for owner in (PATIENTS, DOCTORS))
+    patients, doctors = visits_of(PATIENTS), visits_of(DOCTORS)
     bills = records(silver.rows("billing"), "bill_id", "treatment_id", "amount")
     given = materialize(records(treatments, "treatment_id", "appointment_id", "cost"))
 
@@ -86,17 +99,13 @@ def trace_marts(silver: SilverTables) -> DataFrame:
         reached = fan_out(given, visits, "appointment_id").groupBy("record_id", "owner_id")
         return reached.agg(*credits(_or_once("visit_rows")))
 
-    def with_membership(lineage: DataFrame, owner: Source) -> DataFrame:
-        members = silver.values(owner.name).select(owner.key, F.lit(True)).distinct().toDF("owner_id", "in_mart")
-        marked = lookup(materialize(lineage), members, "owner_id")
-        return marked.select(*lineage.columns, F.col("in_mart").isNotNull().alias("in_mart"))
-
     measures = {
-        "patient_billed": with_membership(follow_bills(bills, treatments, patients, ["record_id"], credits), PATIENTS),
-        "patient_cost": with_membership(costs(patients), PATIENTS),
-        "doctor_cost": with_membership(costs(doctors), DOCTORS),
+        "patient_billed": follow_bills(bills, treatments, patients, ["record_id"], credits),
+        "patient_cost": costs(patients),
+        "doctor_cost": costs(doctors),
     }
-    return stack(measures, "measure")
+    membership = {"owner_id": F.col("owner_id.id"), "in_mart": F.col("owner_id.in_mart").isNotNull()}
+    return stack(measures, "measure").withColumns(membership)
 
 
 def mart_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
