@@ -25,6 +25,7 @@ from wardlake.functions.text import column
 from wardlake.scratch import PRODUCT_ROOT_SETTING, scratch_folder
 
 TABLE_FORMAT_SETTING = "spark.wardlake.tableFormat"
+PARQUET_CODEC_SETTING = "spark.sql.parquet.compression.codec"
 SESSION_CATALOG = "spark_catalog"
 
 # Jobs that run side by side can come upon the same unregistered table.
@@ -159,7 +160,9 @@ class Database:
         folder, written, source = f"{self.folder}/_drafts/{uuid.uuid4().hex}", Observation(), table_format(self.spark)
         folders.create_temporary(self.spark, folder)
         try:
-            writer = df.observe(written, F.count("*").alias("rows")).write
+            # Every load writes a whole table, even one that fails, so size counts for more than Snappy's speed.
+            codec = self.spark.conf.get(PARQUET_CODEC_SETTING, "zstd")
+            writer = df.observe(written, F.count("*").alias("rows")).write.option("parquet.compression", codec)
             writer.save(f"{folder}/{table}", source, **folders.MARK_COMPLETE)
         except Exception:
             folders.remove_temporary(self.spark, folder)
