@@ -1,4 +1,4 @@
-"""Measurements of a table's size and defects. Each takes one scan, and each count is 0 for an empty table."""
+"""Measurements of a table's size and defects. Most take one scan, and each count is 0 for an empty table."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from wardlake.functions.measures import added, count_total
 from wardlake.functions.text import column
-from wardlake.operators.cleansing import count_copies, lacks_key
+from wardlake.operators.cleansing import count_rare_copies, lacks_key
 from wardlake.operators.frames import literal_rows, spare_name, stack
 
 PREVIEW_ROWS = 5
@@ -37,12 +37,13 @@ def nulls_in_row(names: Sequence[str]) -> Column:
 def profile_table(df: DataFrame, required_keys: Sequence[str] = ()) -> DataFrame:
     """One row of ``row_count``, ``duplicate_count``, ``null_cells``, ``missing_key_count`` and ``nulls_by_column``.
 
-    Finding duplicates takes a grouping by all columns; the other figures ride along, weighted by the copies.
+    Finding duplicates takes a grouping by all columns; the other figures ride along, weighted by the copies. A large
+    table is scanned three times instead of once, so that only the rows that may have a copy are shuffled.
     """
     name = spare_name(df, "copies")
     copies = column(name)
     nulls = [count_total(copies, column(each).isNull()) for each in df.columns]
-    return count_copies(df, name).agg(
+    return count_rare_copies(df, name).agg(
         count_total(copies).alias("row_count"),
         count_total(copies - 1).alias("duplicate_count"),
         added(nulls).alias("null_cells"),
