@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.frames import zero_fill
+from wardlake.operators.repeats import SUSPECT, flag_repeats
 from wardlake.operators.skew import fan_out, key_hash, lookup
 from wardlake.scratch import materialize
 
@@ -32,6 +33,16 @@ def count_ids(
     )
 
 
+def count_records(df: DataFrame, keys: Sequence[str], id_column: str, total: str, *others: Column) -> DataFrame:
+    """For each key, the distinct non-null ids as ``total`` and any other aggregates, where most ids occur once.
+
+    Those are counted as rows, so that tasks hold and shuffle only the ids that may repeat.
+    """
+    may_repeat, record = F.col(SUSPECT), F.col(id_column)
+    distinct = F.count(F.when(~may_repeat, record)) + F.count_distinct(F.when(may_repeat, record))
+    return flag_repeats(df, [id_column]).groupBy(*keys).agg(distinct.alias(total), *others)
+
+
 def unambiguous_rows(df: DataFrame, key: str) -> DataFrame:
     """The rows whose key no other row has. This is an aggregate, so a hot key shrinks before the shuffle."""
     others = F.struct(*(name for name in df.columns if name != key))

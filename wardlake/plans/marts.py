@@ -25,7 +25,7 @@ from wardlake.functions.measures import (
     times,
 )
 from wardlake.functions.text import full_name, has_label
-from wardlake.operators.aggregates import attach_totals, count_ids, repeated_links, surplus_paths
+from wardlake.operators.aggregates import attach_totals, count_ids, count_records, repeated_links, surplus_paths
 from wardlake.operators.frames import zero_fill
 from wardlake.operators.repeats import flag_listed, split_suspects
 from wardlake.operators.skew import lookup
@@ -121,9 +121,7 @@ def appointment_dashboard(appointments: DataFrame, doctors: DataFrame) -> DataFr
 
 def treatment_analysis(treatments: DataFrame) -> DataFrame:
     """Cost statistics for each treatment type."""
-    statistics = treatments.groupBy("treatment_type").agg(
-        F.count_distinct("treatment_id").alias("total_treatments"), *cost_statistics()
-    )
+    statistics = count_records(treatments, ["treatment_type"], "treatment_id", "total_treatments", *cost_statistics())
     return zero_fill(statistics, statistics.columns[1:])
 
 
@@ -139,8 +137,8 @@ def with_settlement(totals: DataFrame) -> DataFrame:
 
 def hospital_revenue(billing: DataFrame) -> DataFrame:
     """Billed, paid and pending amounts by day, payment status and payment method."""
-    bills, billed = F.count_distinct("bill_id").alias("total_bills"), money_total("amount").alias("total_billed_amount")
-    return with_settlement(billing.groupBy(*REVENUE_GRAIN).agg(bills, billed))
+    billed = money_total("amount").alias("total_billed_amount")
+    return with_settlement(count_records(billing, REVENUE_GRAIN, "bill_id", "total_bills", billed))
 
 
 def _distinct_treatments(treatments: DataFrame) -> DataFrame:
