@@ -92,6 +92,15 @@ def test_a_small_repeat_of_rising_ids_is_replaced_in_full():
     assert len(grammar.sequence) < 39_000 + 30
 
 
+def test_rare_pairs_are_not_counted_again_in_every_pass(monkeypatch):
+    counted, unique = [], np.unique
+    monkeypatch.setattr(np, "unique", lambda pairs, **options: counted.append(len(pairs)) or unique(pairs, **options))
+    ids = np.array([*range(1000, 40_000), *[*range(1000)] * 6], np.uint32)
+    grammar = compress(ids)
+    assert len(counted) > 5 and sum(counted) < 1.5 * len(ids)
+    assert max(Counter(pairwise(grammar.sequence.tolist())).values()) < MIN_PAIR_COUNT
+
+
 def test_symbols_stay_narrow_where_that_is_smaller():
     ids = np.append(repeated_passage(30_000, 6), repeated_passage(400_000, 1))
     grammar = compress(ids)

@@ -1,7 +1,8 @@
 """Re-Pair grammar compression (Larsson and Moffat, 1999) of one shard of token ids.
 
 Frequent pairs of neighbouring symbols are replaced by new symbols until none is left. Each pass replaces all frequent
-pairs that do not overlap, instead of one, so that a shard takes few array passes.
+pairs that do not overlap, instead of one, so that a shard takes few array passes. A rare pair stays rare
+whatever its two symbols become part of, so later passes look only at the places where a pair was still frequent.
 """
 
 from __future__ import annotations
@@ -81,10 +82,11 @@ def _symbol_type(symbols: int) -> type:
 def _replace_pairs(terminals: np.ndarray, sequence: np.ndarray, may_widen: bool) -> Grammar:
     lefts = rights = np.empty(0, sequence.dtype)
     lengths = np.ones(len(terminals), np.uint32)
+    starts = np.arange(len(sequence) - 1, dtype=np.uint32)
 
     # If symbols stay narrow, a pass uses up to half the free ones, which leaves room for pairs of those that it makes.
     while (allowed := len(sequence) if may_widen else (_NARROW_SYMBOLS - len(lengths)) // 2) > 0:
-        places, ranks = _occurrences_of_frequent_pairs(sequence, allowed)
+        places, ranks, starts = _occurrences_of_frequent_pairs(sequence, starts, allowed)
         if not len(places):
             break
         examples = np.full(int(ranks.max()) + 1, -1)
@@ -96,15 +98,24 @@ def _replace_pairs(terminals: np.ndarray, sequence: np.ndarray, may_widen: bool)
         lefts, rights = np.append(lefts, left), np.append(rights, right)
         lengths = np.append(lengths, lengths[left] + lengths[right])
         sequence[places] = new_symbols[ranks]
-        sequence = np.delete(sequence, places + 1)
+        is_kept = np.ones(len(sequence), bool)
+        is_kept[1:][places] = False
+        sequence = sequence.compress(is_kept)
     samples = offsets(np.add.reduceat(lengths[sequence], np.arange(0, len(sequence), SAMPLE_EVERY)))[:-1]
     return Grammar(terminals, lefts, rights, lengths[len(terminals) :], samples, sequence)
 
 
-def _occurrences_of_frequent_pairs(sequence: np.ndarray, allowed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where to replace pairs, without overlap, and each one's rank from 1 to ``allowed``, the most frequent last."""
+def _occurrences_of_frequent_pairs(
+    sequence: np.ndarray, starts: np.ndarray, allowed: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where to replace pairs, without overlap, and each one's rank from 1 to ``allowed``, the most frequent last.
+
+    Only the pairs at ``starts`` are counted. Also returns where a frequent one can start once these are replaced.
+    """
     pair_type = np.dtype(f"u{2 * sequence.itemsize}").type
     pairs = sequence[:-1].astype(pair_type) << pair_type(8 * sequence.itemsize) | sequence[1:]
+    if len(starts) < len(pairs):
+        pairs = pairs.take(starts)
     distinct, counts = np.unique(pairs, return_counts=True)
     frequent = np.flatnonzero(counts >= MIN_PAIR_COUNT)
 
@@ -120,16 +131,20 @@ def _occurrences_of_frequent_pairs(sequence: np.ndarray, allowed: int) -> tuple[
     table = np.zeros(1 << _SLOT_BITS, _symbol_type(len(chosen)))
     np.maximum.at(table, slots(chosen), np.arange(len(chosen), dtype=table.dtype))
     ranks = table.take(slots(pairs))
+    may_be_frequent = (ranks > 0) | (len(frequent) > allowed)
     ranks *= chosen.take(ranks) == pairs
 
     # A pair gives way to a more frequent one that overlaps it. In a run of one symbol, even places go first.
-    priorities = np.zeros(len(pairs) + 2, np.uint32)
-    priorities[1:-1] = ranks
-    priorities *= 2
-    priorities[1:-1:2] += ranks[::2] > 0
-    is_replaced = np.zeros(len(priorities), bool)
+    priorities = ranks * np.uint32(2)
+    priorities += ~starts & (ranks > 0)
+    is_apart, is_replaced = np.diff(starts) > 1, np.zeros(len(pairs), bool)
     for _ in range(2):
-        is_replaced[1:-1] |= (priorities[1:-1] > priorities[:-2]) & (priorities[1:-1] > priorities[2:])
-        priorities[1:-1] *= ~(is_replaced[:-2] | is_replaced[2:])
-    places = np.flatnonzero(is_replaced[1:-1])
-    return places, ranks[places]
+        wins = priorities > 0
+        wins[1:] &= is_apart | (priorities[1:] > priorities[:-1])
+        wins[:-1] &= is_apart | (priorities[:-1] > priorities[1:])
+        is_replaced |= wins
+        priorities[1:] *= is_apart | ~is_replaced[:-1]
+        priorities[:-1] *= is_apart | ~is_replaced[1:]
+    replaced = np.flatnonzero(is_replaced)
+    later_starts = (starts - np.cumsum(is_replaced, dtype=starts.dtype)).compress(may_be_frequent & ~is_replaced)
+    return starts[replaced].astype(np.intp), ranks[replaced], later_starts
