@@ -44,8 +44,11 @@ class SilverTables:
         shuffle. If that column has a hot value, each step keeps its own shuffle and is reduced before it.
         """
         values = self.values(table)
-        is_even = cluster_by is not None and (is_small(values) or not hot_keys(values, [cluster_by]))
-        return self._exact_rows(table, cluster_by if is_even else None)
+        is_hot = cluster_by is not None and not is_small(values) and hot_keys(values, [cluster_by])
+        return self._spread_rows(table) if is_hot else self._exact_rows(table, cluster_by)
+
+    def _spread_rows(self, table: str) -> DataFrame:
+        return self.values(table)
 
     def _exact_rows(self, table: str, cluster_by: str | None) -> DataFrame:
         return self.values(table).repartition(cluster_by) if cluster_by else self.values(table)
@@ -62,6 +65,11 @@ class CleansedTables(SilverTables):
         source = SOURCES_BY_NAME[table]
         return standardize(self._raw(table), source.required_keys, source.date_columns)
 
+    def _spread_rows(self, table: str) -> DataFrame:
+        """One shuffle of whole rows drops the copies and spreads a hot value over all tasks."""
+        source = SOURCES_BY_NAME[table]
+        return standardize(self._raw(table).distinct(), source.required_keys, source.date_columns)
+
     def _exact_rows(self, table: str, cluster_by: str | None) -> DataFrame:
         source = SOURCES_BY_NAME[table]
         return cleanse(self._raw(table), source.required_keys, source.date_columns, cluster_by)
