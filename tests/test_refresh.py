@@ -4,19 +4,21 @@ import csv
 import logging
 from dataclasses import replace
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
 from tests.delivery import RECORDS, deliver
-from tests.support import assert_same, files_under, frame, rows_of
+from tests.support import assert_same, files_under, frame, rows_of, run_sql
 from wardlake import folders, upkeep
+from wardlake.definitions import definition
 from wardlake.monitoring import dashboard
 from wardlake.plans import drilldowns
 from wardlake.plans.audit import Auditor, Run
 from wardlake.plans.bronze import load_bronze
 from wardlake.plans.gold import HOSPITAL_REVENUE, MARTS, load_gold
 from wardlake.plans.refresh import PROGRESS_FILE, Progress, refresh
-from wardlake.plans.silver import cleanse_table, load_silver
+from wardlake.plans.silver import cleanse_table, draft_cleansed, load_silver
 from wardlake.plans.stage import LoadError
 from wardlake.quality.staleness import check_layers
 from wardlake.schemas import APPOINTMENTS, AUDIT_TABLE, BILLING, DOCTORS, PATIENTS, SOURCES
@@ -222,6 +224,17 @@ def test_restarts_finish_the_run_without_redoing_or_doubling_anything(loaded, la
     assert lake.monitoring.read(AUDIT_TABLE).count() == 5
 
 
+def test_a_stop_between_silver_tables_has_none_cleansed_twice(spark, lake, odd_dir):
+    lake = replace(lake, bronze=open_extract(spark, odd_dir))
+    with patch("wardlake.plans.silver.draft_cleansed", wraps=draft_cleansed) as cleansing:
+        for last_table in ("silver.appointments", "silver.billing"):
+            with pytest.raises(Stop):
+                refresh(lake, on_stored=stop_at(last_table))
+    assert [call.args[-1] for call in cleansing.call_args_list] == list(SOURCES)
+    for source in SOURCES:
+        assert_same(lake.silver.read(source.name), run_sql(definition(f"silver_{source.name}"), odd_dir))
+
+
 def test_a_new_delivery_after_a_stop_reloads_everything(spark, lake, tmp_path):
     landing = LandingFolder(spark, deliver(tmp_path))
     with pytest.raises(Stop):

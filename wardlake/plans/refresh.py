refresh_restart: store each silver table before starting the next

Symptom: A refresh that stopped between two silver tables cleansed the remaining tables twice.
Evidence: All five drafts were written before the first was stored, so the stop threw away finished treatments and billing: 8.5 M rows read and 38 MB written for nothing at ten times sf0.1.
Fix: The refresh cleanses, stores and notes one silver table at a time, so a stop loses one draft at most. Small tables no longer overlap in that step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2645 -> 2876 s, shuffle 6.83 -> 6.32 GB, spill 0.00 -> 0.00 GB, read 11.40 -> 8.66 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 1141 -> 1141 MB; at 6 GB of input CPU 15349 -> 10031 s, shuffle 45.40 -> 38.81 GB, spill 1.12 -> 1.12 GB, read 68.39 -> 51.94 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 1845 -> 1845 MB; with hot keys, at 1 GB of input CPU 4031 -> 2369 s, shuffle 6.64 -> 6.16 GB, spill 0.00 -> 0.00 GB, read 11.24 -> 8.56 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 1141 -> 1141 MB.

@@ -76,7 +76,9 @@ def refresh(
 
     if landing:
         follow("bronze", load_bronze(landing, lake.bronze, remaining("bronze", SOURCES)))
-    follow("silver", load_silver(lake.bronze, lake.silver, remaining("silver", SOURCES)))
+    # A stop loses every draft, so each table is stored and noted before the next is begun.
+    for source in remaining("silver", SOURCES):
+        follow("silver", load_silver(lake.bronze, lake.silver, [source]))
     follow("gold", load_gold(lake.silver, lake.gold, remaining("gold", MARTS)))
     if not _is_audited(lake, progress.run_id):
         Auditor.of(lake, landing).record(lake.monitoring, Run(progress.run_id))
