@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from unittest.mock import patch
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -55,16 +55,25 @@ def measuring_joins(spark: SparkSession) -> Iterator[list[int]]:
             yield joined
 
 
-@contextmanager
-def measuring_shuffles(spark: SparkSession) -> Iterator[list[int]]:
+def measuring_shuffles(spark: SparkSession) -> AbstractContextManager[list[int]]:
     """List, for each frame written or collected within the block, its shuffled rows with text. No input is small."""
-    shuffled: list[int] = []
+    return _measuring(spark, _shuffled_text_rows)
+
+
+def measuring_scans(spark: SparkSession, folder: str) -> AbstractContextManager[list[int]]:
+    """The same for the number of its scans of the table that is stored in a folder."""
+    return _measuring(spark, lambda plan: _scans(plan, folder))
+
+
+@contextmanager
+def _measuring(spark: SparkSession, measure: Callable[..., int]) -> Iterator[list[int]]:
+    measured: list[int] = []
     frames = type(spark.range(0))
     plain_collect = frames.collect
 
     def collect(df: DataFrame) -> list:
         rows = plain_collect(df)
-        shuffled.append(_shuffled_text_rows(df._jdf.queryExecution().executedPlan()))
+        measured.append(measure(df._jdf.queryExecution().executedPlan()))
         return rows
 
     def write(df: DataFrame) -> DataFrameWriter:
@@ -73,7 +82,14 @@ def measuring_shuffles(spark: SparkSession) -> Iterator[list[int]]:
 
     with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": -1}):
         with patch.object(frames, "collect", collect), patch.object(frames, "write", property(write)):
-            yield shuffled
+            yield measured
+
+
+def _scans(plan, folder: str) -> int:
+    children = plan.children()
+    reads_files = plan.getClass().getSimpleName() == "FileSourceScanExec"
+    own = reads_files and plan.relation().location().rootPaths().head().toString().endswith(folder)
+    return own + sum(_scans(children.apply(index), folder) for index in range(children.size()))
 
 
 def _shuffled_text_rows(plan) -> int:

@@ -1,7 +1,9 @@
 """The audit counts copies without shuffling whole tables."""
 
-from tests.faults import measuring_shuffles
+from tests.faults import measuring_scans, measuring_shuffles
 from tests.support import ORDERLY_ROWS
+from wardlake.operators.frames import small_frame
+from wardlake.operators.profiling import profile_table
 from wardlake.plans.audit import Auditor
 from wardlake.plans.silver import scratch_silver
 from wardlake.schemas import BILLING, SUCCESS
@@ -15,3 +17,18 @@ def test_the_audit_shuffles_only_rows_that_may_have_a_copy(spark, orderly_dir):
         audit = Auditor(None, extract, lake.silver, lake.gold).check(BILLING)
     assert (audit.bronze_record_count, audit.duplicate_record_count, audit.null_record_count) == (rows, 10, 2 * rows)
     assert audit.pipeline_status == SUCCESS and 0 < sum(shuffled) < ORDERLY_ROWS / 10
+
+
+def test_a_large_table_is_profiled_in_two_scans(spark, orderly_dir):
+    extract = Extract(spark, orderly_dir)
+    with measuring_scans(spark, extract.path("billing")) as scans:
+        (profile,) = profile_table(extract.raw("billing")).collect()
+    assert (profile.row_count, profile.duplicate_count, sum(scans)) == (ORDERLY_ROWS + 15, 10, 2)
+
+
+def test_defects_count_alike_in_single_and_repeated_rows(spark, as_if_large):
+    single = [("a", 1), ("b", 1), ("c", None), ("d", None), (None, 2), (None, 3), ("", 4)]
+    repeated = [(None, None)] * 3 + [(" ", 5)] * 2 + [("a", 2)] * 2
+    rows = small_frame(spark, single + repeated, "`a.b` string, defects int")
+    assert tuple(profile_table(rows, ["a.b"]).first()) == (14, 4, 10, 8, {"a.b": 5, "defects": 5})
+    assert tuple(profile_table(rows.limit(0), ["a.b"]).first()) == (0, 0, 0, 0, {"a.b": 0, "defects": 0})

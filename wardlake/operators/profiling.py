@@ -10,8 +10,9 @@ from pyspark.sql import types as T
 
 from wardlake.functions.measures import added, count_total
 from wardlake.functions.text import column
-from wardlake.operators.cleansing import count_rare_copies, lacks_key
+from wardlake.operators.cleansing import count_copies, lacks_key
 from wardlake.operators.frames import literal_rows, spare_name, stack
+from wardlake.operators.repeats import flag_repeats
 
 PREVIEW_ROWS = 5
 
@@ -38,16 +39,24 @@ def profile_table(df: DataFrame, required_keys: Sequence[str] = ()) -> DataFrame
     """One row of ``row_count``, ``duplicate_count``, ``null_cells``, ``missing_key_count`` and ``nulls_by_column``.
 
     Finding duplicates takes a grouping by all columns; the other figures ride along, weighted by the copies. A large
-    table is scanned three times instead of once, so that only the rows that may have a copy are shuffled.
+    table is first scanned for the rows that may have a copy. The others are grouped by their defects alone, so they
+    are added up before the shuffle.
     """
-    name = spare_name(df, "copies")
-    copies = column(name)
-    nulls = [count_total(copies, column(each).isNull()) for each in df.columns]
-    return count_rare_copies(df, name).agg(
+    flag, name, marks = (spare_name(df, wanted) for wanted in ("may_repeat", "copies", "defects"))
+    may_repeat, copies, defects_of_single = column(flag), column(name), column(marks)
+    defects = [lacks_key(required_keys), *(column(each).isNull() for each in df.columns)]
+    reduced = flag_repeats(df, df.columns, flag).select(
+        *(F.when(may_repeat, column(each)).alias(each) for each in df.columns),
+        F.when(~may_repeat, F.array(*defects)).alias(marks),
+    )
+    keyless, *nulls = (
+        count_total(copies, F.coalesce(defects_of_single[position], defect)) for position, defect in enumerate(defects)
+    )
+    return count_copies(reduced, name).agg(
         count_total(copies).alias("row_count"),
-        count_total(copies - 1).alias("duplicate_count"),
+        count_total(copies - 1, defects_of_single.isNull()).alias("duplicate_count"),
         added(nulls).alias("null_cells"),
-        count_total(copies, lacks_key(required_keys)).alias("missing_key_count"),
+        keyless.alias("missing_key_count"),
         F.map_from_arrays(F.lit(df.columns), F.array(*nulls)).alias("nulls_by_column"),
     )
 
