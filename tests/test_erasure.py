@@ -1,11 +1,27 @@
 """Erasure leaves the rows of other patients where they are."""
 
-from tests.faults import measuring_shuffles
-from tests.support import ORDERLY_ROWS, assert_same
+import pytest
+
+from tests.faults import measuring_scans, measuring_shuffles
+from tests.support import AS_IF_LARGE, ORDERLY_ROWS, assert_same, frame
 from wardlake.operators.frames import small_frame
-from wardlake.privacy.erasure import _divide
-from wardlake.schemas import BILLING
+from wardlake.privacy.erasure import _divide, _table_sizes, _verify
+from wardlake.schemas import BILLING, SOURCES
+from wardlake.session import temporary_settings
 from wardlake.sources.extract import Extract
+from wardlake.sources.tables import Lakehouse, VerificationError
+
+
+@pytest.fixture(scope="module")
+def layers(spark, orderly_dir):
+    """Orderly bronze, empty marts, and silver that is empty but for a few made-up patients and doctors."""
+    lake, extract = Lakehouse.scratch(spark), Extract(spark, orderly_dir)
+    ids = {"patients": [(" Q1",), (" Q1",), ("Unknown",), ("",), (None,)], "doctors": [("Q2",)]}
+    for source in SOURCES:
+        lake.bronze.replace(extract.raw(source.name), source.name)
+        lake.silver.replace(frame(spark, source.name, source.key, *ids.get(source.name, [])), source.name)
+        lake.gold.replace(frame(spark, source.name), source.mart)
+    return lake
 
 
 def test_only_bills_that_may_be_erased_are_shuffled(spark, orderly_dir):
@@ -18,3 +34,20 @@ def test_only_bills_that_may_be_erased_are_shuffled(spark, orderly_dir):
     assert_same(gone, bills.filter(is_erased))
     assert_same(kept, bills.filter(f"NOT ({is_erased})"))
     assert 0 < sum(shuffled) < ORDERLY_ROWS / 5
+
+
+def test_one_scan_verifies_and_counts_a_table_without_shuffling_its_rows(spark, layers):
+    erased = small_frame(spark, [("q2",)], "id string")
+    with measuring_scans(spark, "bronze/billing") as scans, measuring_shuffles(spark) as shuffled:
+        sizes = _verify(layers, erased)
+    assert sum(scans) == 1 and sum(shuffled) < ORDERLY_ROWS / 10
+    assert sizes["bronze", "billing"] == ORDERLY_ROWS + 15
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["small", "large"])
+def test_rows_that_name_nobody_are_counted_and_a_misspelt_leftover_is_found(spark, layers, settings):
+    with temporary_settings(spark, settings):
+        assert _verify(layers, small_frame(spark, [("unknown",), ("q2",)], "id string")) == _table_sizes(layers)
+        assert _verify(layers, small_frame(spark, [], "id string"))["silver", "patients"] == 5
+        with pytest.raises(VerificationError, match=r"named in bronze.appointments, bronze.billing, silver.patients$"):
+            _verify(layers, small_frame(spark, [("q1",), ("p19",)], "id string"))

@@ -6,14 +6,14 @@ match nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.measures import any_of
 from wardlake.functions.text import label
 from wardlake.operators.frames import small_frame, spare_name, stack, union_all
 from wardlake.operators.profiling import row_counts
-from wardlake.operators.repeats import flag_listed
+from wardlake.operators.repeats import SUSPECT, flag_listed
 from wardlake.operators.skew import lookup
 from wardlake.plans.gold import load_gold
 from wardlake.plans.silver import load_silver
@@ -54,9 +54,9 @@ def erase_patients(lake: Lakehouse, patients: DataFrame) -> DataFrame:
     list(load_silver(lake.bronze, lake.silver))
     list(load_gold(lake.silver, lake.gold))
 
-    _verify(lake, erased[PATIENTS.key])
+    after = _verify(lake, erased[PATIENTS.key])
     release(*erased.values())
-    rows = [(*table, before[table], after) for table, after in _table_sizes(lake).items()]
+    rows = [(*table, before[table], after[table]) for table in after]
     return small_frame(lake.spark, rows, "layer string, table_name string, rows_before long, rows_after long")
 
 
@@ -94,17 +94,33 @@ def _table_sizes(lake: Lakehouse) -> dict[tuple[str, str], int]:
     return {(layer, table): rows for layer, table, rows in sizes.collect()}
 
 
-def _verify(lake: Lakehouse, patients: DataFrame) -> None:
-    # After bronze, the filler for a null id names nobody, even if an erased id is spelt the same.
+def _verify(lake: Lakehouse, patients: DataFrame) -> dict[tuple[str, str], int]:
+    """Check that no stored table names one of the patients, and count each table's rows in the same pass."""
+    stored = {(layer, table): rows for layer, tables in _layers(lake).items() for table, rows in tables.items()}
     named = union_all(
-        rows.filter((F.col(PATIENTS.key).cast("string") != UNKNOWN) | F.lit(layer == "bronze")).select(
-            F.lit(f"{layer}.{table}").alias("table"), label(PATIENTS.key).alias("id")
-        )
-        for layer, tables in _layers(lake).items()
-        for table, rows in tables.items()
-        if PATIENTS.key in rows.columns
+        rows.select(F.lit(f"{layer}.{table}").alias("table"), _patient_named(layer, rows).alias("id"))
+        for (layer, table), rows in stored.items()
+    )
+    # Only ids that may be erased are told apart. Each is left with one row for each table, so none of them is hot.
+    suspect = F.when(F.col(SUSPECT), F.col("id")).alias("id")
+    counts = flag_listed(named, ["id"], patients).groupBy("table", suspect).count()
+    found = (
+        lookup(counts, patients.withColumn("is_erased", F.lit(True)), "id", sized_by=patients)
+        .groupBy("table")
+        .agg(F.sum("count").alias("rows"), F.count("is_erased").alias("erased_ids"))
+        .collect()
     )
-    if tables := lookup(named, patients, "id", "left_semi").select("table").distinct().collect():
-        raise VerificationError(f"erased patients are still named in {', '.join(sorted(row.table for row in tables))}")
+    if tables := sorted(row.table for row in found if row.erased_ids):
+        raise VerificationError(f"erased patients are still named in {', '.join(tables)}")
     if copies := [folder for database in (lake.bronze, lake.silver, lake.gold) for folder in database.old_copies()]:
         raise OldCopiesError(f"the tables are clean; to finish the erasure, delete {', '.join(copies)}")
+    sizes = {row.table: row.rows for row in found}
+    return {(layer, table): sizes.get(f"{layer}.{table}", 0) for layer, table in stored}
+
+
+def _patient_named(layer: str, rows: DataFrame) -> Column:
+    """The patient id of each row in the form in which it is compared, or null if the row names nobody."""
+    if PATIENTS.key not in rows.columns:
+        return F.lit(None).cast("string")
+    # After bronze, the filler for a null id names nobody, even if an erased id is spelt the same.
+    return F.when((F.col(PATIENTS.key).cast("string") != UNKNOWN) | F.lit(layer == "bronze"), label(PATIENTS.key))
