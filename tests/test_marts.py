@@ -2,10 +2,15 @@
 
 import pytest
 
-from tests.faults import measuring_shuffles
-from tests.support import ORDERLY_ROWS, assert_same, run_sql
+from tests.faults import measuring_scans, measuring_shuffles
+from tests.support import AS_IF_LARGE, ORDERLY_ROWS, assert_same, run_sql
 from wardlake.definitions import definition
+from wardlake.plans import gold
 from wardlake.plans.gold import gold_hospital_revenue, gold_treatment_analysis
+from wardlake.plans.silver import scratch_silver
+from wardlake.session import side_by_side, temporary_settings
+from wardlake.sources.extract import Extract
+from wardlake.sources.silver_tables import SilverTables
 
 
 @pytest.mark.parametrize(
@@ -16,3 +21,24 @@ def test_single_ids_are_counted_before_the_shuffle(spark, orderly_dir, job, expe
         mart = job(spark, orderly_dir)
     assert_same(mart, run_sql(definition(expected), orderly_dir))
     assert 0 < sum(shuffled) < ORDERLY_ROWS / 10
+
+
+def test_marts_search_for_repeated_treatments_and_their_visits_once(spark, orderly_dir):
+    extract = Extract(spark, orderly_dir)
+    silver = SilverTables(extract.raw)
+    with measuring_scans(spark, extract.path("appointments")) as searches:
+        gold.PATIENT_SUMMARY.build(silver)
+        gold.DOCTOR_PERFORMANCE.build(silver)
+    with measuring_scans(spark, extract.path("treatments")) as scans:
+        gold.TREATMENT_ANALYSIS.build(silver).collect()
+    # One of the two searches of the appointments is for hot keys.
+    assert (sum(searches), sum(scans)) == (2, 1)
+
+
+def test_marts_that_share_their_searches_are_exact_on_null_and_repeated_ids(spark, odd_dir):
+    silver = SilverTables(scratch_silver(Extract(spark, odd_dir)).silver.read)
+    sharing = [gold.PATIENT_SUMMARY, gold.DOCTOR_PERFORMANCE, gold.TREATMENT_ANALYSIS]
+    with temporary_settings(spark, AS_IF_LARGE):
+        built = side_by_side(spark, lambda mart: mart.build(silver).toArrow(), sharing)
+    for mart, rows in zip(sharing, built):
+        assert_same(rows, run_sql(definition(mart.name.removeprefix("gold_")), odd_dir))

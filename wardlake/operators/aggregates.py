@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.frames import zero_fill
-from wardlake.operators.repeats import SUSPECT, flag_repeats
+from wardlake.operators.repeats import SUSPECT, flag_listed, flag_repeats
 from wardlake.operators.skew import fan_out, key_hash, lookup
 from wardlake.scratch import materialize
 
@@ -33,14 +33,19 @@ def count_ids(
     )
 
 
-def count_records(df: DataFrame, keys: Sequence[str], id_column: str, total: str, *others: Column) -> DataFrame:
+def count_records(
+    df: DataFrame, keys: Sequence[str], id_column: str, total: str, *others: Column, repeated: DataFrame | None = None
+) -> DataFrame:
     """For each key, the distinct non-null ids as ``total`` and any other aggregates, where most ids occur once.
 
-    Those are counted as rows, so that tasks hold and shuffle only the ids that may repeat.
+    Those are counted as rows, so that tasks hold and shuffle only the ids that may repeat. Finding these takes another
+    scan, unless ``repeated`` already has all of them in its ``id_column``.
     """
+    ids = [id_column]
+    flagged = flag_repeats(df, ids) if repeated is None else flag_listed(df, ids, repeated.select(*ids))
     may_repeat, record = F.col(SUSPECT), F.col(id_column)
     distinct = F.count(F.when(~may_repeat, record)) + F.count_distinct(F.when(may_repeat, record))
-    return flag_repeats(df, [id_column]).groupBy(*keys).agg(distinct.alias(total), *others)
+    return flagged.groupBy(*keys).agg(distinct.alias(total), *others)
 
 
 def unambiguous_rows(df: DataFrame, key: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -41,7 +41,9 @@ APPOINTMENT_DASHBOARD = Mart(
     lambda silver: marts.appointment_dashboard(silver.values("appointments"), silver.values("doctors")),
 )
 TREATMENT_ANALYSIS = Mart(
-    TREATMENTS.mart, "total_treatments", lambda silver: marts.treatment_analysis(silver.rows("treatments"))
+    TREATMENTS.mart,
+    "total_treatments",
+    lambda silver: marts.treatment_analysis(silver.rows("treatments"), silver.once(marts.repeated_treatments)),
 )
 HOSPITAL_REVENUE = Mart(BILLING.mart, "total_bills", lambda silver: marts.hospital_revenue(silver.rows("billing")))
 
@@ -110,7 +112,9 @@ def gold_appointment_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_treatment_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return the cost statistics of each treatment type."""
-    return _published(spark, data_dir, TREATMENT_ANALYSIS)
+    # Storing the repeated treatments pays only where other marts need them too.
+    alone = replace(TREATMENT_ANALYSIS, build=lambda silver: marts.treatment_analysis(silver.rows("treatments")))
+    return _published(spark, data_dir, alone)
 
 
 def gold_hospital_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,7 @@ from wardlake.operators.frames import zero_fill
 from wardlake.operators.repeats import flag_listed, split_suspects
 from wardlake.operators.skew import lookup
 from wardlake.schemas import MONEY_TOTAL
+from wardlake.scratch import materialize
 from wardlake.sources.silver_tables import SilverTables
 
 DASHBOARD_GRAIN = ["appointment_date", "status", "department"]
@@ -66,6 +67,11 @@ def cost_statistics() -> list[Column]:
     ]
 
 
+def repeated_treatments(silver: SilverTables) -> DataFrame:
+    """The treatment ids that have several rows, each with its appointments, stored."""
+    return repeated_links(silver.values("treatments"), "treatment_id", "appointment_id")
+
+
 def patient_summary(silver: SilverTables) -> DataFrame:
     """Visits, treatments and billed, paid and pending amounts for each patient row."""
     bills = (
@@ -90,7 +96,7 @@ def doctor_performance(silver: SilverTables) -> DataFrame:
     amounts = {"total_treatment_revenue": F.col("cost")}
     given = silver.rows("treatments").select("treatment_id", "appointment_id", "cost")
     # A treatment whose id does not repeat goes straight to its appointment.
-    repeated = silver.once(_repeated_treatments).select("treatment_id")
+    repeated = silver.once(repeated_treatments).select("treatment_id")
     single, suspects = split_suspects(flag_listed(given, ["treatment_id"], repeated))
     treatments = single.unionByName(_distinct_treatments(suspects).drop("rows"))
     totals = _totals_by("doctor_id", silver, ["completed", "cancelled"], treatments, amounts)
@@ -119,9 +125,11 @@ def appointment_dashboard(appointments: DataFrame, doctors: DataFrame) -> DataFr
     return with_outcome_counts(count_ids(placed, DASHBOARD_GRAIN, "appointment_id", "total_appointments"))
 
 
-def treatment_analysis(treatments: DataFrame) -> DataFrame:
-    """Cost statistics for each treatment type."""
-    statistics = count_records(treatments, ["treatment_type"], "treatment_id", "total_treatments", *cost_statistics())
+def treatment_analysis(treatments: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
+    """Cost statistics for each treatment type. Giving the ``repeated_treatments`` of other marts saves a scan."""
+    statistics = count_records(
+        treatments, ["treatment_type"], "treatment_id", "total_treatments", *cost_statistics(), repeated=repeated
+    )
     return zero_fill(statistics, statistics.columns[1:])
 
 
@@ -147,8 +155,12 @@ def _distinct_treatments(treatments: DataFrame) -> DataFrame:
     return grouped.agg(F.count("*").alias("rows"), money_total("cost").alias("cost"))
 
 
-def _repeated_treatments(silver: SilverTables) -> DataFrame:
-    return repeated_links(silver.values("treatments"), "treatment_id", "appointment_id")
+def _visits_with_repeats(silver: SilverTables) -> DataFrame:
+    """The patient and doctor of every appointment that has a repeated treatment, and of a few others, stored."""
+    visits = silver.values("appointments").select("appointment_id", "patient_id", "doctor_id")
+    links = silver.once(repeated_treatments).select("appointment_id")
+    _, suspects = split_suspects(flag_listed(visits, ["appointment_id"], links))
+    return materialize(suspects)
 
 
 def _totals_by(
@@ -160,9 +172,8 @@ def _totals_by(
     visits = appointments.groupBy("appointment_id", owner).agg(F.count("*").alias("rows"), *flags)
     sums = [money_total(value).alias(name) for name, value in amounts.items()]
     given = treatments.groupBy("appointment_id").agg(F.count("treatment_id").alias("treatments"), *sums)
-    visit_links = silver.values("appointments")
     totals = (
-        lookup(visits, given, "appointment_id", sized_by=visit_links)
+        lookup(visits, given, "appointment_id", sized_by=silver.values("appointments"))
         .groupBy(owner)
         .agg(
             F.count("*").alias("total_appointments"),
@@ -171,6 +182,7 @@ def _totals_by(
             *(money_total(times(name, "rows")).alias(name) for name in amounts),
         )
     )
-    surplus = surplus_paths(silver.once(_repeated_treatments), visit_links, "treatment_id", "appointment_id", owner)
+    paths, owners = silver.once(repeated_treatments), silver.once(_visits_with_repeats)
+    surplus = surplus_paths(paths, owners, "treatment_id", "appointment_id", owner)
     corrected = F.col("total_treatments") - or_zero("surplus")
     return totals.join(surplus, owner, "left").withColumn("total_treatments", corrected).drop("surplus")

@@ -21,7 +21,7 @@ class SilverTables:
         # One frame for each table, so that its hot keys are measured only once.
         self._read = cache(read)
         self._derived = cache(lambda derive: derive(self))
-        self._reading, self._deriving = threading.Lock(), threading.Lock()
+        self._reading, self._deriving = threading.Lock(), threading.RLock()
 
     def values(self, table: str) -> DataFrame:
         """The table's rows, though maybe with exact copies still in.
